@@ -1,0 +1,79 @@
+"""File operations through Hadoop's file system, so that any path Spark can read will do."""
+
+from __future__ import annotations
+
+import posixpath
+import uuid
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import SparkSession
+
+
+class MissingTableError(FileNotFoundError):
+    """A table or model was read before anything was written to its location."""
+
+
+def _resolve(spark: SparkSession, path: str):
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at ``path``."""
+    system, location = _resolve(spark, path)
+    return system.exists(location)
+
+
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create the folder and its parents, unless they exist."""
+    system, location = _resolve(spark, path)
+    system.mkdirs(location)
+
+
+def make_temporary_folder(spark: SparkSession, parent: str, prefix: str) -> str:
+    """Create a new folder inside ``parent`` that is removed when the application ends."""
+    path = posixpath.join(parent, f"{prefix}-{uuid.uuid4().hex}")
+    system, location = _resolve(spark, path)
+    system.mkdirs(location)
+    system.deleteOnExit(location)
+    return path
+
+
+def list_names(spark: SparkSession, folder: str) -> list[str]:
+    """The sorted names in a folder; none if it doesn't exist."""
+    system, location = _resolve(spark, folder)
+    if not system.exists(location):
+        return []
+    return sorted(status.getPath().getName() for status in system.listStatus(location))
+
+
+@contextmanager
+def staged_folder(spark: SparkSession, target: str) -> Iterator[str]:
+    """Give a hidden folder to write into, and rename it to the new folder ``target`` on success.
+
+    Readers see all of the write or none of it, on file systems that rename folders atomically.
+    """
+    staging = posixpath.join(posixpath.dirname(target), f"_staging-{uuid.uuid4().hex}")
+    system, source = _resolve(spark, staging)
+    destination = _resolve(spark, target)[1]
+    try:
+        yield staging
+        if system.exists(destination) or not system.rename(source, destination):
+            raise OSError(f"could not commit {target}; it may have been written by another job")
+        # Renaming onto a folder that has just appeared moves the source inside it.
+        if exists(spark, posixpath.join(target, posixpath.basename(staging))):
+            raise OSError(f"could not commit {target}; another job was faster")
+    finally:
+        system.delete(source, True)
+
+
+def write_text(spark: SparkSession, path: str, chunks: Iterable[str]) -> None:
+    """Write one UTF-8 file chunk by chunk, in place of its earlier content."""
+    system, location = _resolve(spark, path)
+    stream = system.create(location, True)
+    try:
+        for chunk in chunks:
+            stream.write(chunk.encode())
+    finally:
+        stream.close()

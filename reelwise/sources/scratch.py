@@ -1,0 +1,38 @@
+"""Intermediate tables in the cluster's shared checkpoint folder."""
+
+from __future__ import annotations
+
+import posixpath
+import tempfile
+
+from pyspark.sql import DataFrame, SparkSession
+
+from reelwise.sources import files
+
+
+def _shared_root(spark: SparkSession) -> str:
+    context = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if root:
+        return root
+    if context.master != "local" and not context.master.startswith("local["):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="reelwise-"))
+    return context.getCheckpointDir()
+
+
+def scratch_folder(spark: SparkSession, label: str) -> str:
+    """A new, empty folder under ``spark.checkpoint.dir`` that lasts as long as the application."""
+    return files.make_temporary_folder(spark, _shared_root(spark), f"reelwise-{label}")
+
+
+def materialize(rows: DataFrame, label: str) -> DataFrame:
+    """Write ``rows`` to a scratch table and read them from there.
+
+    This cuts the lineage in a way that survives the loss of executors, and it tells the optimizer
+    the true size of the rows, so that it broadcasts them only if they are small.
+    """
+    spark = rows.sparkSession
+    path = posixpath.join(scratch_folder(spark, label), "rows")
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
