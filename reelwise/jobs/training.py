@@ -23,6 +23,10 @@ from reelwise.sources.scratch import materialize, scratch_folder
 
 logger = logging.getLogger(__name__)
 
+# The grid that tuning tries by default.
+RANKS = (5, 10)
+REG_PARAMS = (0.01, 0.1)
+
 
 def cleaned_table(ratings: DataFrame) -> DataFrame:
     """Clean ratings once and write them down, for the many passes that training makes."""
@@ -67,8 +71,8 @@ def train_and_publish(
 def tune(
     ratings: DataFrame,
     model_path: str,
-    ranks: Sequence[int] = (5, 10),
-    reg_params: Sequence[float] = (0.01, 0.1),
+    ranks: Sequence[int] = RANKS,
+    reg_params: Sequence[float] = REG_PARAMS,
     settings: AlsSettings = AlsSettings(),
     at_once: int = 4,
 ) -> DataFrame:

@@ -166,11 +166,12 @@ def correlation_matrix(rows: DataFrame, names: Sequence[str] | None = None) -> D
     ]
     # The extremes tell a constant column for certain; its computed variance need not be zero.
     varies = (F.min("a") < F.max("a")) & (F.min("b") < F.max("b"))
+    pearson = F.try_divide(F.covar_pop("a", "b"), F.stddev_pop("a") * F.stddev_pop("b"))
     figures = (
         values.select(_as_rows(records))
         .where(F.col("a").isNotNull() & F.col("b").isNotNull())
         .groupBy("couple")
-        .agg(F.count("*").alias("pair_count"), F.when(varies, F.corr("a", "b")).alias("correlation"))
+        .agg(F.count("*").alias("pair_count"), F.when(varies, pearson).alias("correlation"))
     )
     matrix = small_frame(
         rows.sparkSession,

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from reelwise.operators.frames import column
 from reelwise.sources.scratch import materialize
 
 Order = Sequence[Column | str]
@@ -40,7 +41,7 @@ def number_rows(
     of those before it. The ranges are written down first, because their borders are sampled and
     would come out differently a second time.
     """
-    keep = list(keep or rows.columns)
+    keep = [column(each) for each in keep or rows.columns]
     # The source partition as the last sort key lets a run of identical rows span several ranges.
     ranged = materialize(
         rows.withColumn("_source", F.spark_partition_id())

@@ -106,12 +106,6 @@ def stream_refresh_recommendations(spark: SparkSession, folder: str) -> DataFram
     """The lists of the users who sent a rating, recomputed with the stored model."""
     work = scratch_folder(spark, "refresh")
     store = list_store(spark, f"{work}/store")
-    refresh_lists(
-        _topic(spark, folder),
-        read_factor_tables(spark, folder),
-        earlier_ratings=read_table(spark, folder, "rating_log"),
-        new_ratings=rating_log(spark, f"{work}/ratings"),
-        store=store,
-        checkpoint=f"{work}/checkpoint",
-    ).awaitTermination()
+    model, log = read_factor_tables(spark, folder), read_table(spark, folder, "rating_log")
+    refresh_lists(_topic(spark, folder), model, log, store, f"{work}/checkpoint").awaitTermination()
     return lists.user_entries(store.read())

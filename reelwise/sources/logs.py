@@ -43,14 +43,15 @@ class AppendTable:
         writer, sequence = write_id or WriteId(uuid.uuid4().hex, 0)
         fields = StructType.fromDDL(self.schema).fields
         typed = rows.select([rows[field.name].cast(field.dataType) for field in fields])
-        output = typed.write.format(self.format)
         if self.format == "delta":
-            output.options(txnAppId=writer, txnVersion=sequence).mode("append").save(self.path)
+            typed.write.save(
+                path=self.path, format="delta", mode="append", txnAppId=writer, txnVersion=sequence
+            )
             return
         segment = posixpath.join(self.path, f"segment={writer}-{sequence}")
         if not files.exists(self.spark, segment):
             with files.staged_folder(self.spark, segment) as staging:
-                output.save(staging)
+                typed.write.save(staging, self.format)
 
     def read(self) -> DataFrame:
         """A snapshot of the rows written so far."""

@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from reelwise.sources import files
 
 
-def _shared_root(spark: SparkSession) -> str:
+def shared_root(spark: SparkSession) -> str:
+    """The folder that all executors can reach. Only a local session may fall back on its own."""
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if root:
@@ -23,7 +24,7 @@ def _shared_root(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """A new, empty folder under ``spark.checkpoint.dir`` that lasts as long as the application."""
-    return files.make_temporary_folder(spark, _shared_root(spark), f"reelwise-{label}")
+    return files.make_temporary_folder(spark, shared_root(spark), f"reelwise-{label}")
 
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:

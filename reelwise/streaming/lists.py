@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import posixpath
+
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
@@ -13,7 +15,7 @@ from reelwise.operators.messages import valid_ratings
 from reelwise.operators.ratings import distinct_ids, rated_pairs
 from reelwise.operators.recommend import Recommender
 from reelwise.sources.keyed_tables import KeyedTable
-from reelwise.sources.logs import AppendTable, WriteId
+from reelwise.sources.logs import WriteId, rating_log
 from reelwise.sources.topics import Topic
 from reelwise.streaming.sinks import for_each_batch
 
@@ -34,7 +36,6 @@ def refresh_lists(
     topic: Topic,
     model: FactorModel,
     earlier_ratings: DataFrame,
-    new_ratings: AppendTable,
     store: KeyedTable,
     checkpoint: str,
     interval: str | None = None,
@@ -42,9 +43,10 @@ def refresh_lists(
 ) -> StreamingQuery:
     """Recompute the list of every user who rates something, if the model has a vector for them.
 
-    The candidates are the movies of ``earlier_ratings``. The job records what it receives in
-    ``new_ratings``, so that after a restart it still leaves out everything a user has rated.
+    The candidates are the movies of ``earlier_ratings``. The job logs what it receives beside its
+    position in ``checkpoint``, so that after a restart it still leaves out all a user has rated.
     """
+    new_ratings = rating_log(store.spark, posixpath.join(checkpoint, "ratings"))
     recommender = Recommender(model.only_movies(rated_pairs(earlier_ratings)))
     store.create()
 
@@ -56,4 +58,5 @@ def refresh_lists(
             seen = lookup_join(rated, users, "user_id", "left_semi")
             store.upsert(pack_lists(recommender.lists(users, seen, k), users))
 
-    return for_each_batch(topic.subscribe(), refresh, checkpoint, interval)
+    position = posixpath.join(checkpoint, "position")
+    return for_each_batch(topic.subscribe(), refresh, position, interval)

@@ -59,3 +59,8 @@ def assert_matches_sql(result: DataFrame, statement: str, folder: str | Path) ->
     assert actual.schema.names == expected.schema.names, (actual.schema, expected.schema)
     assert actual.schema.types == expected.schema.types, (actual.schema, expected.schema)
     assert_same_rows(actual, expected)
+
+
+def physical_plan(rows: DataFrame) -> str:
+    """The plan that Spark runs, as text."""
+    return rows._jdf.queryExecution().executedPlan().toString()
