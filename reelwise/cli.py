@@ -27,6 +27,7 @@ from reelwise.sources.logs import AppendTable, quarantine, rating_log
 from reelwise.sources.models import load_model
 from reelwise.sources.topics import TOPIC_NAME, FolderTopic, KafkaTopic, Topic
 from reelwise.streaming import ingest, lists, monitors
+from reelwise.streaming.model_error import daily_model_error, track_model_error
 
 _MONITORS = {
     "health": monitors.INGEST_HEALTH,
@@ -208,11 +209,10 @@ def _monitor(spark: SparkSession, args: Namespace) -> None:
 
 @_command("monitor-model --topic --model --output --checkpoint --interval")
 def _monitor_model(spark: SparkSession, args: Namespace) -> None:
-    """Keep a table of a saved model's daily error on incoming ratings."""
+    """Track a saved model's daily error on incoming ratings, and show the latest days."""
     topic, model = open_topic(spark, args.topic), load_model(spark, args.model)
-    monitors.MODEL_ERROR.start(
-        topic, args.output, args.checkpoint, args.interval, model=model
-    ).awaitTermination()
+    track_model_error(topic, model, args.output, args.checkpoint, args.interval).awaitTermination()
+    daily_model_error(spark, args.output).orderBy("day_start", ascending=False).show()
 
 
 @_command("train --log --model --store --rank --iterations --reg-param --seed --top --format")

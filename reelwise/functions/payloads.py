@@ -57,8 +57,8 @@ def key_owner(store_key: Column) -> Column:
 
 
 def list_payload(entries: Column) -> Column:
-    """An array of ``(movie id, score)`` structs as a stored JSON list; null becomes ``[]``."""
-    return F.coalesce(F.to_json(entries.cast(LIST_TYPE)), F.lit("[]"))
+    """An array of ``(movie id, score)`` structs as a stored JSON list."""
+    return F.to_json(entries.cast(LIST_TYPE))
 
 
 def list_entries(payload: Column) -> Column:

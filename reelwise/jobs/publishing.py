@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 
 from reelwise.operators import lists
 from reelwise.operators.factors import FactorModel
-from reelwise.operators.ratings import distinct_ids, rated_pairs
 from reelwise.operators.recommend import recommend_unseen
 from reelwise.sources.keyed_tables import KeyedTable
 
@@ -18,8 +17,7 @@ def publish_recommendations(
 
     A list is always written whole, so publishing twice equals publishing once.
     """
-    users = distinct_ids(rated_pairs(ratings), "user_id")
-    store.upsert(lists.pack_lists(recommend_unseen(model, ratings, k, recall), users))
+    store.upsert(lists.pack_lists(recommend_unseen(model, ratings, k, recall)))
 
 
 def repair_store(store: KeyedTable, ratings: DataFrame, k: int = 10) -> None:

@@ -7,11 +7,12 @@ from collections.abc import Sequence
 from dataclasses import replace
 from functools import partial
 from itertools import product
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 
 from reelwise.jobs.publishing import publish_recommendations
-from reelwise.operators.factors import FactorModel, holdout_metrics
+from reelwise.operators.factors import FactorModel, holdout_metrics, rmse, score_pairs
 from reelwise.operators.frames import small_frame
 from reelwise.operators.ratings import clean_ratings, split_ratings, training_rows
 from reelwise.operators.training import AlsSettings, train_als
@@ -68,6 +69,18 @@ def train_and_publish(
     return metrics
 
 
+class _Trial(NamedTuple):
+    rank: int
+    reg_param: float
+    model: FactorModel
+    train_rmse: float | None
+    held_out: Row
+
+    def figures(self) -> tuple:
+        counts = self.held_out.rating_count, self.held_out.scored_count
+        return self.rank, self.reg_param, *counts, self.train_rmse, self.held_out.rmse
+
+
 def tune(
     ratings: DataFrame,
     model_path: str,
@@ -83,24 +96,26 @@ def tune(
     """
     spark = ratings.sparkSession
     split = split_ratings(cleaned_table(ratings), seed=settings.seed)
+    training = training_rows(split)
 
-    def attempt(rank: int, reg_param: float):
-        fitted = train_als(training_rows(split), replace(settings, rank=rank, reg_param=reg_param))
+    def attempt(rank: int, reg_param: float) -> _Trial:
+        fitted = train_als(training, replace(settings, rank=rank, reg_param=reg_param))
         model = save_model(fitted, scratch_folder(spark, "candidate"))
-        return model, holdout_metrics(split, model).first()
-
-    grid = list(product(ranks, reg_params))
-    tried = dict(zip(grid, run_together(spark, [partial(attempt, *p) for p in grid], at_once)))
-    errors = [(found.rmse, point) for point, (_, found) in tried.items() if found.rmse is not None]
-    best = min(errors)[1] if errors else None
+        own, held_out = rmse(score_pairs(training, model)), holdout_metrics(split, model)
+        return _Trial(rank, reg_param, model, own.first().rmse, held_out.first())
+
+    grid = product(ranks, reg_params)
+    trials = run_together(spark, [partial(attempt, *point) for point in grid], at_once)
+    best = min(
+        (trial for trial in trials if trial.held_out.rmse is not None),
+        key=lambda trial: (trial.held_out.rmse, trial.rank, trial.reg_param),
+        default=None,
+    )
     if best:
-        save_model(tried[best][0], model_path)
+        save_model(best.model, model_path)
     return small_frame(
         spark,
-        [
-            (*point, m.rating_count, m.scored_count, m.train_rmse, m.rmse, point == best)
-            for point, (_, m) in tried.items()
-        ],
+        [(*trial.figures(), trial is best) for trial in trials],
         "factor_rank int, reg_param double, rating_count bigint, scored_count bigint, "
         "train_rmse double, rmse double, is_best boolean",
     )

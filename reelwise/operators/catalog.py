@@ -15,8 +15,9 @@ from reelwise.functions.titles import (
     year_from_pattern,
     year_from_suffix,
 )
-from reelwise.operators.joins import lookup_join
+from reelwise.operators.joins import fits_broadcast, lookup_join
 from reelwise.operators.ranking import number_rows
+from reelwise.sources.scratch import materialize
 
 YearRule = Callable[[Column], Column]
 
@@ -93,6 +94,19 @@ def enrich_ratings(ratings: DataFrame, movies: DataFrame, how: str = "left") ->
     return lookup_join(ratings, movies, "movie_id", how)
 
 
+def repeat_per_catalog_row(ratings: DataFrame, movies: DataFrame) -> DataFrame:
+    """The rows of :func:`enrich_ratings` without the catalog's columns, at far less cost.
+
+    Only the ids with several catalog rows make a difference. They are usually few enough to
+    broadcast even if the catalog is not, which writing them down reveals.
+    """
+    ids = movies.select("movie_id")
+    if not fits_broadcast(ids):
+        repeated = ids.groupBy("movie_id").count().where(F.col("count") > 1)
+        ids = materialize(lookup_join(ids, repeated, "movie_id", "left_semi"), "repeated")
+    return enrich_ratings(ratings, ids)
+
+
 def register_views(movies: DataFrame, ratings: DataFrame) -> DataFrame:
     """Offer ``movies``, ``ratings`` and their join ``merged`` to SQL, and return the join."""
     catalog = with_release_year(movies)

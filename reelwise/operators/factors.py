@@ -51,25 +51,29 @@ def score_pairs(pairs: DataFrame, model: FactorModel, keep_unscored: bool = Fals
     scored = pairs
     for side, key, vectors in model.sides():
         lookup = vectors.select(key, F.col("features").alias(f"_{side}"))
-        if pairs.isStreaming:
-            scored = scored.join(lookup, key, how)
-        else:
-            scored = lookup_join(scored, lookup, key, how, KeySkew(pairs, key))
+        scored = lookup_join(scored, lookup, key, how, KeySkew(pairs, key))
     return scored.select(*pairs.columns, dot("_user", "_movie", model.rank).alias("prediction"))
 
 
-def error_figures() -> list[Column]:
-    """Aggregates over scored rows: ``rating_count``, ``scored_count`` and ``rmse``."""
-    return [
+def error_tallies(scored: DataFrame, *group_by: Column | str) -> DataFrame:
+    """The counts of rows and of scored rows, and the sum of squared errors, which all add up."""
+    error = F.col("rating") - F.col("prediction")
+    return scored.groupBy(*group_by).agg(
         F.count("*").alias("rating_count"),
         F.count("prediction").alias("scored_count"),
-        root_mean_square(F.col("rating") - F.col("prediction")).alias("rmse"),
-    ]
+        F.sum(error * error).alias("squared_error"),
+    )
+
+
+def with_rmse(tallies: DataFrame) -> DataFrame:
+    """Turn the ``squared_error`` of :func:`error_tallies` into the root-mean-square error."""
+    mean = F.try_divide("squared_error", "scored_count")
+    return tallies.withColumn("rmse", F.sqrt(mean)).drop("squared_error")
 
 
 def rmse(scored: DataFrame) -> DataFrame:
     """The row counts and the root-mean-square error, which is null if nothing was scored."""
-    return scored.agg(*error_figures())
+    return with_rmse(error_tallies(scored))
 
 
 def rmse_by_genre(scored: DataFrame, movies: DataFrame) -> DataFrame:
@@ -100,20 +104,19 @@ def holdout_metrics(split: DataFrame, model: FactorModel, *group_by: str) -> Dat
     ``baseline_rmse`` is the error of always predicting the overall training mean, on the same rows
     as ``rmse``. Both are null if no held-out row can be scored.
     """
-    mean = training_rows(split).agg(F.avg("rating")).first()[0]
-    held_out = F.col("split_name") == TEST
-    scored = held_out & F.col("prediction").isNotNull()
-    error = F.col("rating") - F.col("prediction")
+    training = training_rows(split)
+    mean = training.agg(F.avg("rating")).first()[0]
+    held_out, rating, prediction = F.col("split_name") == TEST, F.col("rating"), F.col("prediction")
     return (
-        score_pairs(split, model, keep_unscored=True)
+        score_pairs(split.where(held_out), model, keep_unscored=True)
+        .unionByName(training, allowMissingColumns=True)
         .groupBy(*group_by)
         .agg(
             F.count("*").alias("rating_count"),
             F.count_if(held_out).alias("test_count"),
-            F.count_if(scored).alias("scored_count"),
-            root_mean_square(F.when(held_out, error)).alias("rmse"),
-            root_mean_square(F.when(scored, F.col("rating") - mean)).alias("baseline_rmse"),
-            root_mean_square(F.when(~held_out, error)).alias("train_rmse"),
+            F.count(prediction).alias("scored_count"),
+            root_mean_square(rating - prediction).alias("rmse"),
+            root_mean_square(F.when(prediction.isNotNull(), rating - mean)).alias("baseline_rmse"),
         )
     )
 

@@ -24,6 +24,12 @@ def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> D
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
 
 
+def fetch_at_most(rows: DataFrame, limit: int) -> pa.Table | None:
+    """All the rows, to be broadcast, or None if there are more than ``limit``."""
+    fetched = rows.limit(limit + 1).toArrow()
+    return fetched if len(fetched) <= limit else None
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` on the executors for the length of a block."""

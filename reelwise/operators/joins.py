@@ -12,7 +12,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelwise.operators.frames import small_frame
+from reelwise.operators.frames import column, small_frame
 
 MAX_HOT_KEYS = 1000
 _TRACKED_KEYS = 50_000
@@ -52,34 +52,43 @@ def lookup_join(
 ) -> DataFrame:
     """The ``inner``, ``left``, ``left_semi`` or ``left_anti`` join of ``rows`` to ``lookup``.
 
-    If either side is small, this is a plain join. Otherwise the rows of each hot key are dealt out
-    over several tasks, and its lookup rows are copied to each of them. Pass ``skew`` to reuse a
-    measurement, or to take it from something cheaper to scan than ``rows``.
+    It is a plain join if either side is small, and a :func:`salted_join` otherwise.
     """
     if fits_broadcast(lookup) or fits_broadcast(rows):
-        joined = rows.join(lookup, key, how)
-    else:
-        joined = _salted_join(rows, lookup, key, how, skew or KeySkew(rows, key))
-    return joined.select(*rows.columns, *[n for n in joined.columns if n not in rows.columns])
+        return _own_columns_first(rows, rows.join(lookup, key, how))
+    return salted_join(rows, lookup, key, how, skew)
 
 
-def _salted_join(rows: DataFrame, lookup: DataFrame, key: str, how: str, skew: KeySkew) -> DataFrame:
+def salted_join(
+    rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner", skew: KeySkew | None = None
+) -> DataFrame:
+    """Join with each hot key's rows dealt out over several tasks, which all get its lookup rows.
+
+    Pass ``skew`` to reuse a measurement, or to take it from something cheaper to scan than ``rows``.
+    """
     spark = rows.sparkSession
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     hot_keys = small_frame(
         spark,
-        skew.pieces(partitions).items(),
+        (skew or KeySkew(rows, key)).pieces(partitions).items(),
         f"{key} {rows.schema[key].dataType.simpleString()}, _pieces int",
     )
     # Null keys match nothing, so they can go anywhere without copies on the other side.
     pieces = F.when(F.col(key).isNull(), 2 * partitions).otherwise(F.nvl("_pieces", F.lit(1)))
-    # Salting by source partition also separates identical rows, and a retried task salts alike.
-    salted = rows.join(F.broadcast(hot_keys), key, "left").withColumn(
-        "_salt", F.spark_partition_id() % pieces
-    )
+    # The salt comes from another id of the row, and from its source partition, which separates
+    # identical rows. Neither depends on row order, so a retried task salts its rows alike.
+    other_ids = [column(name) for name, kind in rows.dtypes if kind == "bigint" and name != key]
+    salt = F.pmod(F.hash(F.spark_partition_id(), *other_ids[:1]), pieces)
+    salted = rows.join(F.broadcast(hot_keys), key, "left").withColumn("_salt", salt)
     copied = (
         lookup.where(F.col(key).isNotNull())
         .join(F.broadcast(hot_keys), key, "left")
         .withColumn("_salt", F.explode(F.sequence(F.lit(0), pieces - 1)))
     )
-    return salted.drop("_pieces").join(copied.drop("_pieces"), [key, "_salt"], how).drop("_salt")
+    joined = salted.drop("_pieces").join(copied.drop("_pieces"), [key, "_salt"], how)
+    return _own_columns_first(rows, joined.drop("_salt"))
+
+
+def _own_columns_first(rows: DataFrame, joined: DataFrame) -> DataFrame:
+    added = [name for name in joined.columns if name not in rows.columns]
+    return joined.select([column(name) for name in rows.columns + added])

@@ -1,90 +1,75 @@
 """Fitting vectors to ratings from given vectors of the other side, which MLlib cannot do.
 
 A vector with ``n`` ratings minimises its squared errors plus ``reg_param * n`` times its squared
-length, as in MLlib's ALS. All that this needs of the ratings is a few sums of products, which Spark
-adds up before the shuffle. So no task ever holds the ratings of a busy user or movie.
+length, as in MLlib's ALS. All that this needs of the ratings is a few sums of products, which are
+added up before the shuffle. So no task ever holds all the ratings of a blockbuster.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from itertools import islice
 
-import numpy as np
 import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelwise.operators import normal_equations
 from reelwise.operators.factors import FactorModel, vector_length
-from reelwise.operators.frames import small_frame
+from reelwise.operators.frames import fetch_at_most, small_frame
 from reelwise.operators.joins import KeySkew, lookup_join
+from reelwise.operators.normal_equations import Solver
+from reelwise.operators.ratings import distinct_ids
 from reelwise.schemas import PAIR
 from reelwise.sources.scratch import materialize
 
 REG_PARAM = 0.01
+BROADCAST_MOVIES = 100_000
 
 _OTHER_SIDE = {"user_id": "movie_id", "movie_id": "user_id"}
 
+# The arithmetic is sent along with the tasks, so executors don't need this package installed.
+cloudpickle.register_pickle_by_value(normal_equations)
 
-def fit_vectors(
-    ratings: DataFrame,
-    key: str,
-    fixed: DataFrame,
-    rank: int,
-    reg_param: float = REG_PARAM,
-    skew: KeySkew | None = None,
+
+def _sum_and_solve(
+    rows: DataFrame, key: str, count: str, products: Iterable[str], solver: Solver
 ) -> DataFrame:
-    """The best vector for each ``key``, with the other side's vectors ``fixed``.
+    """Add up the SQL expressions ``count`` and ``products`` per key, and solve for the vectors."""
+    sums = F.expr("array(" + ", ".join(f"sum({product})" for product in products) + ")")
+    totals = rows.groupBy(key).agg(F.sum(F.expr(count)).alias("rating_count"), sums.alias("products"))
+    schema = f"{key} bigint, rating_count bigint, features array<double>, squared_error double"
+    return totals.mapInArrow(solver.solve_batches, schema)
 
-    Gives ``features`` in double precision, ``rating_count`` and the remaining ``squared_error``.
-    Ratings without a fixed vector are ignored.
-    """
+
+def _fit_side(
+    ratings: DataFrame, key: str, fixed: DataFrame, solver: Solver, skew: KeySkew | None = None
+) -> DataFrame:
+    """The best vector for each ``key``, from its ratings that have a vector in ``fixed``."""
     other = _OTHER_SIDE[key]
-    # With the rating as one more component, the sums form the upper triangle of one matrix.
-    upper = np.triu_indices(rank + 1)
-    products = ", ".join(f"sum(x{i} * x{j})" for i, j in zip(*upper))
-    sums = (
-        lookup_join(ratings.select(*PAIR, "rating"), fixed.select(other, "features"), other, skew=skew)
-        .selectExpr(key, *[f"double(features[{i}]) x{i}" for i in range(rank)], f"rating x{rank}")
-        .groupBy(key)
-        .agg(F.count("*").alias("rating_count"), F.expr(f"array({products})").alias("products"))
+    joined = lookup_join(
+        ratings.select(*PAIR, "rating"), fixed.select(other, "features"), other, skew=skew
     )
+    components = [f"double(features[{i}])" for i in range(solver.rank)] + ["rating"]
+    rows = joined.selectExpr(key, *[f"{part} AS x{i}" for i, part in enumerate(components)])
+    return _sum_and_solve(rows, key, "1", [f"x{i} * x{j}" for i, j in solver.pairs], solver)
+
 
-    def solve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            matrix = np.empty((len(batch), rank + 1, rank + 1))
-            triangle = batch["products"].flatten().to_numpy().reshape(-1, len(upper[0]))
-            matrix[:, upper[0], upper[1]] = matrix[:, upper[1], upper[0]] = triangle
-            gram, target, squares = matrix[:, :-1, :-1], matrix[:, :-1, -1], matrix[:, -1, -1]
-            penalty = reg_param * batch["rating_count"].to_numpy()
-            system = gram + penalty[:, None, None] * np.eye(rank)
-            vectors = np.linalg.solve(system, target[..., None])[..., 0]
-            explained = (vectors * (target + penalty[:, None] * vectors)).sum(axis=1)
-            offsets = np.arange(len(batch) + 1, dtype=np.int32) * rank
-            yield pa.record_batch(
-                {
-                    key: batch[key],
-                    "features": pa.ListArray.from_arrays(offsets, vectors.ravel()),
-                    "rating_count": batch["rating_count"],
-                    "squared_error": np.maximum(squares - explained, 0.0),
-                }
-            )
-
-    schema = f"{key} bigint, features array<double>, rating_count bigint, squared_error double"
-    return sums.mapInArrow(solve, schema)
-
-
-def fold_in_users(cleaned: DataFrame, model: FactorModel, reg_param: float = REG_PARAM) -> DataFrame:
+def fold_in_users(
+    cleaned: DataFrame, model: FactorModel, reg_param: float = REG_PARAM
+) -> DataFrame:
     """Vectors for the users that the model lacks, from their ratings of movies that it has."""
     newcomers = lookup_join(cleaned, model.users.select("user_id"), "user_id", "left_anti")
-    fitted = fit_vectors(newcomers, "user_id", model.movies, model.rank, reg_param)
+    solver, skew = Solver(model.rank, reg_param), KeySkew(cleaned, "movie_id")
+    fitted = _fit_side(newcomers, "user_id", model.movies, solver, skew)
     return fitted.select("user_id", "features", "rating_count")
 
 
 @dataclass(frozen=True)
 class Sweep:
-    """The vectors after refitting all users and then all movies."""
+    """The vectors after refitting all users and then all movies, in double precision."""
 
     users: DataFrame
     movies: DataFrame
@@ -100,43 +85,94 @@ class Sweep:
         return self.movies.agg(F.sqrt(F.sum("squared_error") / F.sum("rating_count"))).first()[0]
 
 
-def sweeps(ratings: DataFrame, movies: DataFrame, reg_param: float = REG_PARAM) -> Iterator[Sweep]:
+def sweeps(
+    cleaned: DataFrame,
+    movies: DataFrame,
+    reg_param: float = REG_PARAM,
+    broadcast_movies: int = BROADCAST_MOVIES,
+) -> Iterator[Sweep]:
     """Alternate without end, starting from the vectors in ``movies``.
 
-    ``ratings`` are read twice per sweep and should be a written table. Each side is written down
-    as it is fitted, so a lost executor costs a part of one step.
+    ``cleaned`` should be a written table. Ratings of movies without a vector are ignored. No sweep
+    depends on the lineage of the one before, so a lost executor costs only a part of one sweep.
     """
-    rank = vector_length(movies)
-    skews = {key: KeySkew(ratings, other) for key, other in _OTHER_SIDE.items()}
+    solver = Solver(vector_length(movies), reg_param)
+    rated = distinct_ids(cleaned, "movie_id")
+    start = movies.join(rated, "movie_id", "left_semi").select("movie_id", "features")
+    few = fetch_at_most(start, broadcast_movies)
+    if few is None:
+        return _joined_sweeps(cleaned, start, solver)
+    return _broadcast_sweeps(cleaned, few, solver)
+
+
+def _joined_sweeps(cleaned: DataFrame, start: DataFrame, solver: Solver) -> Iterator[Sweep]:
+    """Sweeps for any number of movies: each side is joined to the ratings, fitted and written."""
+    skews = {key: KeySkew(cleaned, other) for key, other in _OTHER_SIDE.items()}
+    movies = materialize(start, "vectors")
+    ids = movies.select("movie_id")
+    kept = materialize(lookup_join(cleaned, ids, "movie_id", "left_semi", skews["user_id"]), "kept")
 
-    def refit(key: str, fixed: DataFrame) -> DataFrame:
-        return materialize(fit_vectors(ratings, key, fixed, rank, reg_param, skews[key]), "vectors")
+    def fit(key: str, fixed: DataFrame) -> DataFrame:
+        return materialize(_fit_side(kept, key, fixed, solver, skews[key]), "vectors")
 
     while True:
-        users = refit("user_id", movies)
-        movies = refit("movie_id", users)
+        users = fit("user_id", movies)
+        movies = fit("movie_id", users)
         yield Sweep(users, movies)
 
 
+def _broadcast_sweeps(cleaned: DataFrame, movies: pa.Table, solver: Solver) -> Iterator[Sweep]:
+    """Sweeps for few enough movies to broadcast, which also bounds the ratings of one user.
+
+    The ratings are grouped by user once. A sweep is then one scan, in which each task fits its
+    users and sums up what they say about each movie; only those sums are shuffled.
+    """
+    spark = cleaned.sparkSession
+    ids = F.broadcast(spark.createDataFrame(movies.select(["movie_id"])))
+    histories = materialize(
+        cleaned.join(ids, "movie_id", "left_semi")
+        .groupBy("user_id")
+        .agg(F.collect_list(F.struct("movie_id", "rating")).alias("ratings")),
+        "histories",
+    )
+    products = [f"products[{i}]" for i in range(len(solver.pairs))]
+
+    def sweep(fixed: pa.Table) -> tuple[DataFrame, pa.Table]:
+        shared = spark.sparkContext.broadcast(fixed.sort_by("movie_id"))
+        users = histories.mapInArrow(
+            lambda batches: solver.user_vectors(batches, shared.value),
+            "user_id bigint, features array<double>",
+        )
+        shares = histories.mapInArrow(
+            lambda batches: solver.movie_products(batches, shared.value),
+            "movie_id bigint, rating_count bigint, products array<double>",
+        )
+        return users, _sum_and_solve(shares, "movie_id", "rating_count", products, solver).toArrow()
+
+    while True:
+        users, movies = sweep(movies)
+        yield Sweep(users, spark.createDataFrame(movies))
+
+
 def refit(
-    ratings: DataFrame, movies: DataFrame, count: int = 5, reg_param: float = REG_PARAM
+    cleaned: DataFrame, movies: DataFrame, count: int = 5, reg_param: float = REG_PARAM
 ) -> FactorModel:
     """The model after ``count`` sweeps from the vectors in ``movies``. Nothing is random."""
     if count < 1:
         raise ValueError("at least one sweep is needed")
-    return next(islice(sweeps(ratings, movies, reg_param), count - 1, None)).model()
+    return next(islice(sweeps(cleaned, movies, reg_param), count - 1, None)).model()
 
 
 def learning_curve(
-    ratings: DataFrame,
+    cleaned: DataFrame,
     movies: DataFrame,
     min_gain: float = 0.01,
     max_sweeps: int = 20,
     reg_param: float = REG_PARAM,
 ) -> DataFrame:
-    """The training error after each sweep, until one lowers it by no more than ``min_gain`` of it."""
+    """The training error after each sweep, until one takes no more than ``min_gain`` off it."""
     curve, previous = [], None
-    for number, sweep in enumerate(islice(sweeps(ratings, movies, reg_param), max_sweeps), 1):
+    for number, sweep in enumerate(islice(sweeps(cleaned, movies, reg_param), max_sweeps), 1):
         error = sweep.train_rmse()
         if error is None:
             break
@@ -146,4 +182,4 @@ def learning_curve(
             break
         previous = error
     schema = "sweep_no int, train_rmse double, converged boolean"
-    return small_frame(ratings.sparkSession, curve, schema)
+    return small_frame(cleaned.sparkSession, curve, schema)

@@ -16,18 +16,18 @@ from reelwise.functions.payloads import (
     user_key,
 )
 from reelwise.operators.catalog import attach_posters
-from reelwise.operators.joins import lookup_join
+from reelwise.operators.joins import lookup_join, salted_join
 from reelwise.operators.ranking import top_per_group
 from reelwise.operators.ratings import distinct_ids, exclude_seen, rated_pairs
 from reelwise.schemas import PAIR
 
 
-def pack_lists(lists: DataFrame, users: DataFrame) -> DataFrame:
-    """One record for each of the distinct ``users``, from their ``entries`` in ``lists``.
+def pack_lists(lists: DataFrame) -> DataFrame:
+    """One record for each row of ``user_id`` and ``entries``.
 
     A user without entries gets ``[]``, so that an outdated list cannot linger.
     """
-    return users.join(lists, "user_id", "left").select(
+    return lists.select(
         user_key(F.col("user_id")).alias("store_key"),
         list_payload(F.col("entries")).alias("payload"),
     )
@@ -126,9 +126,9 @@ def answer_requests(
     cards = attach_posters(titles, poster_responses).drop("search_key")
     listed = _listed_movies(records.join(store_keys(requests), "store_key", "left_semi"))
     answers = _with_owner(lookup_join(listed, cards, "movie_id")).drop("store_key")
-    return lookup_join(requests.select("request_id", "user_id"), answers, "user_id", "left").select(
-        "request_id", *PAIR, "rec_rank", "score", "title", "poster"
-    )
+    # Even a few requests are salted, because each of them turns into a whole list of rows.
+    served = salted_join(requests.select("request_id", "user_id"), answers, "user_id", "left")
+    return served.select("request_id", *PAIR, "rec_rank", "score", "title", "poster")
 
 
 def audit_lists(records: DataFrame, movies: DataFrame, ratings: DataFrame) -> DataFrame:

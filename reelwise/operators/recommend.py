@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 
 from reelwise.operators import vector_search
 from reelwise.operators.factors import FactorModel
-from reelwise.operators.joins import lookup_join
+from reelwise.operators.frames import fetch_at_most
+from reelwise.operators.joins import fits_broadcast, lookup_join
 from reelwise.operators.ranking import number_rows
 from reelwise.operators.ratings import distinct_ids, rated_pairs
 from reelwise.sources.scratch import materialize
@@ -28,7 +29,7 @@ SHARD_MOVIES = 250_000
 TILE_USERS = 100_000
 
 _BATCH_USERS = 10_000
-_ENTRIES = "entries array<struct<movie_id: bigint, score: double>>"
+_LISTS = "user_id bigint, entries array<struct<movie_id: bigint, score: double>>"
 
 # The search is sent along with the tasks, so executors don't need this package installed.
 cloudpickle.register_pickle_by_value(vector_search)
@@ -60,49 +61,44 @@ class Recommender:
     def __init__(
         self, model: FactorModel, shard_movies: int = SHARD_MOVIES, tile_users: int = TILE_USERS
     ):
-        self._spark = model.movies.sparkSession
+        spark = model.movies.sparkSession
         self._users = model.users.select("user_id", "features")
-        movies = model.movies.select("movie_id", "features")
-        head = movies.limit(shard_movies + 1).toArrow()
+        head = fetch_at_most(model.movies.select("movie_id", "features"), shard_movies)
         self._tail = None
-        if len(head) > shard_movies:
+        if head is None:
             self._tail = _LaterShards(model, shard_movies, tile_users)
             head = self._tail.first_shard().toArrow()
-        self._head_ids = self._spark.createDataFrame(head.select(["movie_id"]))
-        self._head = self._spark.sparkContext.broadcast(head)
+        self._head_ids = spark.createDataFrame(head.select(["movie_id"]))
+        self._head = spark.sparkContext.broadcast(head)
 
     def lists(
-        self, users: DataFrame, seen: DataFrame, k: int = 10, recall: float = 1.0
+        self, seen: DataFrame, k: int = 10, recall: float = 1.0, users: DataFrame | None = None
     ) -> DataFrame:
-        """The best ``k`` movies for each of the distinct ``users`` that has a vector.
+        """The best ``k`` movies for each of the distinct ``users``, by default those in ``seen``.
 
         ``seen`` holds the pairs to leave out and may repeat them. The result has ``user_id`` and
-        ``entries``, an array of ``movie_id`` and ``score`` by descending score, then ascending id.
-        It is exact, unless a ``recall`` below 1 allows the search to miss about that much of it.
+        ``entries``, an array of ``movie_id`` and ``score`` by descending score, then ascending id,
+        which is empty for users without a vector. It is exact, unless a ``recall`` below 1 says
+        that finding about that share of the best movies is enough.
         """
         if k < 1 or not 0 < recall <= 1:
             raise ValueError("k must be positive and recall must be above 0 and at most 1")
-        seen_in_head = (
-            seen.join(F.broadcast(self._head_ids), "movie_id", "left_semi")
+        if users is not None and fits_broadcast(users):
+            seen = seen.join(users, "user_id", "left_semi")
+        in_head = F.broadcast(self._head_ids.withColumn("candidate", F.col("movie_id")))
+        audience = (
+            seen.join(in_head, "movie_id", "left")
             .groupBy("user_id")
-            .agg(F.collect_set("movie_id").alias("seen"))
+            .agg(F.collect_set("candidate").alias("seen"))
         )
-        searching = (
-            self._users.join(users, "user_id", "left_semi")
-            .join(seen_in_head, "user_id", "left")
+        if users is not None:
+            audience = users.join(audience, "user_id", "left")
+        head = self._head
+        found = (
+            audience.join(self._users, "user_id", "left")
             .withColumn("floor", F.lit(float("-inf")))
+            .mapInArrow(lambda batches: vector_search.search(batches, head.value, k, recall), _LISTS)
         )
-        head = self._head
-
-        def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            shard = None
-            for batch in batches:
-                if len(batch) and len(head.value):
-                    shard = shard or vector_search.Shard(head.value, batch)
-                    entries = shard.recommend(batch, k, recall)
-                    yield pa.record_batch({"user_id": batch["user_id"], "entries": entries})
-
-        found = searching.mapInArrow(search, f"user_id bigint, {_ENTRIES}")
         return self._tail.improve(found, seen, k, recall) if self._tail else found
 
 
@@ -168,14 +164,12 @@ class _LaterShards:
 
         def search(visitors: pa.Table, candidates: pa.Table) -> pa.Table:
             batches = visitors.combine_chunks().to_batches(_BATCH_USERS)
-            shard = vector_search.Shard(candidates, batches[0])
-            entries = pa.chunked_array([shard.recommend(batch, k, recall) for batch in batches])
-            return pa.table({"user_id": visitors["user_id"], "entries": entries})
+            return pa.Table.from_batches(vector_search.search(batches, candidates, k, recall))
 
         more = (
             users.groupBy("shard", "tile")
             .cogroup(movies.groupBy("shard", "tile"))
-            .applyInArrow(search, f"user_id bigint, {_ENTRIES}")
+            .applyInArrow(search, _LISTS)
             .where(F.size("entries") > 0)
         )
         return self._merge(lists.unionByName(more), k)
@@ -229,5 +223,5 @@ def recommend_unseen(
     They are made for the ``user_id`` values in ``users``, by default for everyone who has rated.
     """
     seen = rated_pairs(ratings)
-    audience = distinct_ids(seen if users is None else users, "user_id")
-    return Recommender(model.only_movies(seen)).lists(audience, seen, k, recall)
+    audience = None if users is None else distinct_ids(users, "user_id")
+    return Recommender(model.only_movies(seen)).lists(seen, k, recall, audience)

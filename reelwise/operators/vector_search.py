@@ -7,6 +7,7 @@ score found so far. Memory follows the batch and one cell, never users times mov
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -20,8 +21,10 @@ CALIBRATION_USERS = 256
 # the shortlist is scored again from left to right, so that equal vectors always tie.
 MARGIN = 1e-9
 
+_NOTHING = pa.scalar([], pa.list_(pa.struct({"movie_id": pa.int64(), "score": pa.float64()})))
 
-def feature_matrix(rows: pa.Table | pa.RecordBatch) -> np.ndarray:
+
+def _feature_matrix(rows: pa.Table | pa.RecordBatch) -> np.ndarray:
     """The ``features`` of at least one row, as a matrix of doubles."""
     return pc.list_flatten(rows["features"]).to_numpy().astype(float).reshape(len(rows), -1)
 
@@ -59,11 +62,11 @@ class Shard:
 
     def __init__(self, movies: pa.Table, typical_users: pa.RecordBatch, cell_size: int = CELL_SIZE):
         movies = movies.sort_by("movie_id")
-        self.ids, self.vectors = movies["movie_id"].to_numpy(), feature_matrix(movies)
+        self.ids, self.vectors = movies["movie_id"].to_numpy(), _feature_matrix(movies)
         self.longest = np.linalg.norm(self.vectors, axis=1).max()
         # Stretching the movies and shrinking the users along the same axes leaves all scores as
         # they are. Stretching where users differ from zero most makes the ceilings far tighter.
-        users = feature_matrix(typical_users)
+        users = _feature_matrix(typical_users)
         spread, axes = np.linalg.eigh(users.T @ users)
         stretch = np.sqrt(spread / (spread.max() or 1.0) + 1e-3)
         points, self.shrink = self.vectors @ (axes * stretch), axes / stretch
@@ -91,7 +94,7 @@ class Shard:
         if recall >= 1 or len(users) <= 2 * CALIBRATION_USERS:
             return 1.0
         sample = users.take(np.random.default_rng(0).choice(len(users), CALIBRATION_USERS, False))
-        exact, vectors = self._search(sample, k, 1.0), feature_matrix(sample)
+        exact, vectors = self._search(sample, k, 1.0), _feature_matrix(sample)
         user, place = np.nonzero(exact.movies < len(self.ids))
         cell = self.cell_of[exact.movies[user, place]]
         gap = exact.scores[user, -1] - (vectors[user] * self.centres[cell]).sum(axis=1)
@@ -110,7 +113,7 @@ class Shard:
         return np.split(pairs, sizes.cumsum()[:-1], axis=1)
 
     def _search(self, users: pa.RecordBatch, k: int, reach: float) -> _Lists:
-        vectors, seen = feature_matrix(users), self._seen_by_cell(users["seen"])
+        vectors, seen = _feature_matrix(users), self._seen_by_cell(users["seen"])
         lengths = np.linalg.norm(vectors @ self.shrink, axis=1)
         margins = MARGIN * self.longest * np.linalg.norm(vectors, axis=1)
         # Lists start full of stand-ins that score the floor and lose every tie.
@@ -133,3 +136,19 @@ class Shard:
             user, movie = visitors[row], cell[slot]
             lists.offer(user, movie, (vectors[user] * self.vectors[movie]).cumsum(axis=1)[:, -1])
         return lists
+
+
+def search(
+    batches: Iterable[pa.RecordBatch], movies: pa.Table, k: int, recall: float
+) -> Iterator[pa.RecordBatch]:
+    """The ``entries`` of every user in the batches; none if there is no vector or no movie."""
+    shard = None
+    for batch in batches:
+        searchable = pc.and_(batch["features"].is_valid(), len(movies) > 0)
+        users, others = batch.filter(searchable), batch["user_id"].filter(pc.invert(searchable))
+        if len(users):
+            shard = shard or Shard(movies, users)
+            entries = shard.recommend(users, k, recall)
+            yield pa.record_batch({"user_id": users["user_id"], "entries": entries})
+        if len(others):
+            yield pa.record_batch({"user_id": others, "entries": pa.repeat(_NOTHING, len(others))})

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from reelwise.jobs.training import cleaned_table, train_with_holdout, tune
 from reelwise.operators import factors, least_squares
-from reelwise.operators.joins import lookup_join
 from reelwise.operators.ratings import clean_ratings
 from reelwise.operators.training import train_als
 from reelwise.sources.models import read_factor_tables, save_model
@@ -25,9 +24,7 @@ def _scored_log(spark: SparkSession, folder: str, keep_unscored: bool) -> DataFr
 
 
 def _warm_start(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
-    """The cleaned ratings of the movies that have a stored vector, and those vectors."""
-    log, movies = read_tables(spark, folder, "rating_log", "movie_factors")
-    return cleaned_table(lookup_join(log, movies.select("movie_id"), "movie_id", "left_semi")), movies
+    return cleaned_table(_log(spark, folder)), read_table(spark, folder, "movie_factors")
 
 
 def model_coverage(spark: SparkSession, folder: str) -> DataFrame:
@@ -93,7 +90,7 @@ def holdout_predictions(spark: SparkSession, folder: str) -> DataFrame:
 def holdout_rmse(spark: SparkSession, folder: str) -> DataFrame:
     """A new model's held-out error, beside that of always predicting the mean."""
     split, model = train_with_holdout(_log(spark, folder), scratch_folder(spark, "model"))
-    return factors.holdout_metrics(split, model).drop("train_rmse")
+    return factors.holdout_metrics(split, model)
 
 
 def tune_factor_model(spark: SparkSession, folder: str) -> DataFrame:
@@ -109,4 +106,4 @@ def train_on_history_and_log(spark: SparkSession, folder: str) -> DataFrame:
         log.withColumn("origin", F.lit("log"))
     )
     split, model = train_with_holdout(pooled, scratch_folder(spark, "model"))
-    return factors.holdout_metrics(split, model, "origin").drop("train_rmse")
+    return factors.holdout_metrics(split, model, "origin")

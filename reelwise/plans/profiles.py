@@ -91,6 +91,5 @@ def top_categories(spark: SparkSession, folder: str) -> DataFrame:
 
 def rating_series(spark: SparkSession, folder: str) -> DataFrame:
     """Every merged rating in order of time, numbered for the line chart."""
-    ratings, movies = read_tables(spark, folder, "ratings", "movies")
-    merged = catalog.enrich_ratings(ratings, movies.select("movie_id"))
+    merged = catalog.repeat_per_catalog_row(*read_tables(spark, folder, "ratings", "movies"))
     return profiling.numeric_series(merged, ["rating"], dashboard.SERIES_ORDER)

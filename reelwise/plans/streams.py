@@ -14,6 +14,7 @@ from reelwise.sources.tables import read_table, stream_table, table_path
 from reelwise.sources.topics import FolderTopic, Topic
 from reelwise.streaming import ingest, monitors
 from reelwise.streaming.lists import drop_rated_from_lists, refresh_lists
+from reelwise.streaming.model_error import daily_model_error, track_model_error
 
 
 def _topic(spark: SparkSession, folder: str) -> Topic:
@@ -28,11 +29,10 @@ def _ingested(spark: SparkSession, topic: Topic) -> tuple[AppendTable, AppendTab
     return log, rejected
 
 
-def _monitored(spark: SparkSession, folder: str, monitor: monitors.Monitor, **arguments) -> DataFrame:
+def _monitored(spark: SparkSession, folder: str, monitor: monitors.Monitor) -> DataFrame:
     """A monitor's table after all the folder's messages."""
     work = scratch_folder(spark, "monitor")
-    query = monitor.start(_topic(spark, folder), f"{work}/table", f"{work}/checkpoint", **arguments)
-    query.awaitTermination()
+    monitor.start(_topic(spark, folder), f"{work}/table", f"{work}/checkpoint").awaitTermination()
     return monitor.table(spark, f"{work}/table").read()
 
 
@@ -91,7 +91,10 @@ def stream_top_rated_action(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_model_error(spark: SparkSession, folder: str) -> DataFrame:
     """The stored model's daily error on the incoming ratings."""
-    return _monitored(spark, folder, monitors.MODEL_ERROR, model=read_factor_tables(spark, folder))
+    work = scratch_folder(spark, "error")
+    topic, model = _topic(spark, folder), read_factor_tables(spark, folder)
+    track_model_error(topic, model, f"{work}/table", f"{work}/checkpoint").awaitTermination()
+    return daily_model_error(spark, f"{work}/table")
 
 
 def stream_drop_rated_from_lists(spark: SparkSession, folder: str) -> DataFrame:

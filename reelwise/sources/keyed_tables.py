@@ -62,19 +62,31 @@ class KeyedTable:
         folder = latest_version(self.spark, self.path)
         upserts = posixpath.join(folder, "upserts")
         changes = [version_path(upserts, number) for number in list_versions(self.spark, upserts)]
-        rows = self.spark.read.schema(self.schema).parquet(posixpath.join(folder, "snapshot"))
-        columns = rows.columns
-        if changes:
-            reader = self.spark.read.schema(f"{self.schema}, version int")
-            changed = reader.option("basePath", upserts).parquet(*changes)
-            rows = rows.withColumn("version", F.lit(0)).unionByName(changed)
-        if only is not None:
-            rows = rows.join(only.select(*self.keys).distinct(), list(self.keys), "left_semi")
+        wanted = None if only is None else only.select(*self.keys).distinct()
+
+        def scan(schema: str, *paths: str, **options: str) -> DataFrame:
+            rows = self.spark.read.schema(schema).options(**options).parquet(*paths)
+            if wanted is None:
+                return rows
+            return rows.join(wanted, list(self.keys), "left_semi").select(rows.columns)
+
+        snapshot = scan(self.schema, posixpath.join(folder, "snapshot"))
         if not changes:
-            return rows
+            return snapshot
+        changed = scan(f"{self.schema}, version int", *changes, basePath=upserts)
+        if self.precedence:
+            return self._winners(snapshot.withColumn("version", F.lit(0)).unionByName(changed))
+        # An upsert always beats the snapshot, which is thus not shuffled while the changes are few.
+        same_key = [snapshot[key].eqNullSafe(changed[key]) for key in self.keys]
+        latest = self._winners(changed) if len(changes) > 1 else changed.drop("version")
+        return snapshot.join(changed, same_key, "left_anti").unionByName(latest)
+
+    def _winners(self, versioned: DataFrame) -> DataFrame:
+        columns = versioned.drop("version").columns
         values = [name for name in columns if name not in self.keys + self.precedence]
         winner = F.max(F.struct(*self.precedence, "version", *values)).alias("winner")
-        return rows.groupBy(*self.keys).agg(winner).select(*self.keys, "winner.*").select(columns)
+        winners = versioned.groupBy(*self.keys).agg(winner)
+        return winners.select(*self.keys, "winner.*").select(columns)
 
     def _write(self, rows: DataFrame, path: str) -> None:
         fields = StructType.fromDDL(self.schema).fields

@@ -9,7 +9,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from reelwise.operators.factors import FactorModel
 from reelwise.operators.frames import cached
-from reelwise.operators.joins import lookup_join
 from reelwise.operators.lists import drop_rated, pack_lists, store_keys
 from reelwise.operators.messages import valid_ratings
 from reelwise.operators.ratings import distinct_ids, rated_pairs
@@ -54,9 +53,8 @@ def refresh_lists(
         with cached(valid_ratings(batch)) as ratings:
             new_ratings.append(ratings, write_id)
             users = distinct_ids(ratings, "user_id").join(model.users, "user_id", "left_semi")
-            rated = rated_pairs(earlier_ratings).unionByName(rated_pairs(new_ratings.read()))
-            seen = lookup_join(rated, users, "user_id", "left_semi")
-            store.upsert(pack_lists(recommender.lists(users, seen, k), users))
+            seen = rated_pairs(earlier_ratings).unionByName(rated_pairs(new_ratings.read()))
+            store.upsert(pack_lists(recommender.lists(seen, k, users=users)))
 
     position = posixpath.join(checkpoint, "position")
     return for_each_batch(topic.subscribe(), refresh, position, interval)

@@ -1,8 +1,8 @@
 """Running figures over the rating topic.
 
 Each monitor is a streaming aggregate that is mirrored in a keyed table. None has a watermark,
-because late messages must count. Their state is a row of counters per hour, day, rating value,
-movie or user, summed up before the shuffle and spread over the state partitions.
+because late messages must count. Their state is a row of counters per hour, rating value, movie or
+user, summed up before the shuffle and spread over the state partitions.
 """
 
 from __future__ import annotations
@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from reelwise.functions.numbers import period_start
-from reelwise.operators.factors import FactorModel, error_figures, score_pairs
 from reelwise.operators.messages import VALID, decode_messages, valid_ratings
 from reelwise.operators.reports import movie_tallies
 from reelwise.sources.keyed_tables import KeyedTable
@@ -23,14 +22,13 @@ from reelwise.sources.topics import Topic
 from reelwise.streaming.sinks import keep_table
 
 HOUR = 3600
-DAY = 24 * HOUR
 
 
 @dataclass(frozen=True)
 class Monitor:
     """An aggregate over messages, and the layout of the table that holds its result."""
 
-    aggregate: Callable[..., DataFrame]
+    aggregate: Callable[[DataFrame], DataFrame]
     schema: str
     keys: tuple[str, ...]
 
@@ -39,10 +37,10 @@ class Monitor:
         return KeyedTable(spark, path, self.schema, self.keys)
 
     def start(
-        self, topic: Topic, path: str, checkpoint: str, interval: str | None = None, **arguments
+        self, topic: Topic, path: str, checkpoint: str, interval: str | None = None
     ) -> StreamingQuery:
-        """Keep the table at ``path`` up to date. Further arguments go to the aggregate."""
-        figures = self.aggregate(topic.subscribe(), **arguments)
+        """Keep the table at ``path`` up to date."""
+        figures = self.aggregate(topic.subscribe())
         return keep_table(figures, self.table(figures.sparkSession, path), checkpoint, interval)
 
 
@@ -71,15 +69,6 @@ def rated_movies(messages: DataFrame) -> DataFrame:
     return movie_tallies(valid_ratings(messages))
 
 
-def daily_model_error(messages: DataFrame, model: FactorModel) -> DataFrame:
-    """The model's error per day of rating. When it drifts upward, retraining is due."""
-    return (
-        score_pairs(valid_ratings(messages), model, keep_unscored=True)
-        .groupBy(period_start(F.col("rated_at"), DAY).alias("day_start"))
-        .agg(*error_figures())
-    )
-
-
 def activity(messages: DataFrame) -> DataFrame:
     """Count, sum and extremes of the ratings of each user and of each movie.
 
@@ -124,11 +113,6 @@ RATED_MOVIES = Monitor(
     "movie_id bigint, rating_count bigint, finite_count bigint, rating_sum double",
     keys=("movie_id",),
 )
-MODEL_ERROR = Monitor(
-    daily_model_error,
-    "day_start bigint, rating_count bigint, scored_count bigint, rmse double",
-    keys=("day_start",),
-)
 ACTIVITY = Monitor(
     activity,
     "side string, entity_id bigint, rating_count bigint, rating_sum double, "

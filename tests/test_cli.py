@@ -54,7 +54,7 @@ def test_from_submissions_to_served_lists(spark, run, tmp_path, capsys):
     )
     ranks = spark.read.parquet(str(tmp_path / "answers")).select("rec_rank").distinct()
     assert set(tuples(ranks)) == {(None,), (1,), (2,), (3,)}
-    assert monitors.MODEL_ERROR.table(spark, str(tmp_path / "error")).read().count() > 0
+    assert "day_start" in capsys.readouterr().out
 
 
 def test_streamed_and_merged_ratings_agree(spark, run, small_tables, tmp_path):

@@ -1,9 +1,15 @@
 """Folding in and refitting, against the same mathematics done vector by vector in NumPy."""
 
+from itertools import islice
+
 import numpy as np
 import pytest
 
+from reelwise.jobs.training import cleaned_table
+from reelwise.operators import least_squares
+from reelwise.operators.factors import score_pairs
 from reelwise.plans import models, ratings_sql
+from reelwise.sources.tables import read_tables
 from tests.support import assert_same_rows, duck
 
 
@@ -58,6 +64,14 @@ def test_refit_equals_five_plain_sweeps(spark, folder):
     assert_same_rows(models.refit_from_stored_model(spark, folder), expected, tolerance=1e-8)
 
 
+def test_sweeps_give_the_same_when_the_movies_are_too_many_to_broadcast(spark, folder):
+    log, movies = read_tables(spark, folder, "rating_log", "movie_factors")
+    cleaned = cleaned_table(log)
+    both = zip(least_squares.sweeps(cleaned, movies, broadcast_movies=5), fitted_after_each_sweep(folder))
+    sweep, expected = next(islice(both, 1, None))
+    assert_same_rows(score_pairs(cleaned, sweep.model()), expected, tolerance=1e-8)
+
+
 def test_learning_curve_stops_at_the_first_small_gain(spark, small_tables):
     expected, previous = [], np.inf
     for number, rows in zip(range(1, 21), fitted_after_each_sweep(small_tables)):

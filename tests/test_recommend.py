@@ -49,7 +49,7 @@ def recommend(frame, users, movies, seen, k=10, recall=1.0, **layout):
     )
     pairs = frame(list(seen) * 2, "user_id bigint, movie_id bigint")
     audience = frame([(user,) for user in [*users, 999]], "user_id bigint")
-    return list_rows(Recommender(model, **layout).lists(audience, pairs, k, recall))
+    return list_rows(Recommender(model, **layout).lists(pairs, k, recall, audience))
 
 
 @pytest.mark.parametrize("k", [1, 10, 300])

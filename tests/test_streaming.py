@@ -17,6 +17,7 @@ from reelwise.sources.tables import read_table, table_path
 from reelwise.sources.topics import FolderTopic
 from reelwise.streaming import ingest, monitors
 from reelwise.streaming.lists import drop_rated_from_lists, refresh_lists
+from reelwise.streaming.model_error import daily_model_error, track_model_error
 from tests.awkward_tables import message, stored_list
 from tests.support import assert_matches_sql, assert_same_rows, tuples
 
@@ -172,8 +173,10 @@ def test_top_rated(spark, monitored, awkward_tables):
     assert_matches_sql(best, streams_sql.STREAM_TOP_RATED_ACTION, awkward_tables)
 
 
-def test_model_error(spark, monitored, awkward_tables):
-    days = monitored(monitors.MODEL_ERROR, model=read_factor_tables(spark, awkward_tables))
+def test_model_error(spark, run_with_mishaps, awkward_tables, topic, checkpoint, tmp_path):
+    model, path = read_factor_tables(spark, awkward_tables), str(tmp_path / "errors")
+    run_with_mishaps(lambda: track_model_error(topic, model, path, checkpoint))
+    days = daily_model_error(spark, path)
     assert_matches_sql(days, streams_sql.STREAM_MODEL_ERROR, awkward_tables)
 
 
