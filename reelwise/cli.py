@@ -16,6 +16,7 @@ from reelwise.jobs import loading, publishing, training
 from reelwise.jobs.dashboard import build_dashboard
 from reelwise.jobs.reports import report_on_files
 from reelwise.operators.catalog import register_views
+from reelwise.operators.least_squares import refit, with_new_users
 from reelwise.operators.training import AlsSettings
 from reelwise.plans.registry import QUERIES
 from reelwise.session import build_session
@@ -24,7 +25,7 @@ from reelwise.sources.files import MissingTableError
 from reelwise.sources.key_value import export_lists, redis_connector
 from reelwise.sources.keyed_tables import current_ratings, list_store
 from reelwise.sources.logs import AppendTable, quarantine, rating_log
-from reelwise.sources.models import load_model
+from reelwise.sources.models import load_model, save_model
 from reelwise.sources.topics import TOPIC_NAME, FolderTopic, KafkaTopic, Topic
 from reelwise.streaming import ingest, lists, monitors
 from reelwise.streaming.model_error import daily_model_error, track_model_error
@@ -56,10 +57,10 @@ _ARGUMENTS: dict[str, dict] = {
     "--output": {"help": "the folder to write to"},
     "--checkpoint": {"help": "the folder in which the stream keeps its position"},
     "--redis-url": {"help": "such as redis://host:6379/0"},
-    "--format": {"default": "parquet", "choices": ("parquet", "orc", "delta"), "help": "of the log"},
-    "--interval": {"default": None, "help": "keep running, such as '10 seconds'; else catch up and end"},
+    "--format": {"default": "parquet", "choices": ("parquet", "orc", "delta")},
+    "--interval": {"default": None, "help": "such as '10 seconds'; without it, catch up and end"},
     "--name": {"default": None, "help": "makes the backfill happen once, however often it is run"},
-    "--save": {"default": None, "help": "write the result to this new Parquet folder; else show it"},
+    "--save": {"default": None, "help": "a new Parquet folder for the result; else it is shown"},
     "--rank": {"default": AlsSettings.rank, "type": int, "help": "the length of the vectors"},
     "--iterations": {"default": AlsSettings.iterations, "type": int, "help": "of least squares"},
     "--reg-param": {"default": AlsSettings.reg_param, "type": float, "help": "the regularisation"},
@@ -159,9 +160,9 @@ def _submit(spark: SparkSession, args: Namespace) -> None:
 def _forward(spark: SparkSession, args: Namespace) -> None:
     """Publish valid form submissions to the topic as their files arrive."""
     arriving = AppendTable(spark, args.submissions, schemas.SUBMISSIONS).read_stream()
-    ingest.forward_submissions(
-        arriving, _movies(spark, args), open_topic(spark, args.topic), args.checkpoint, args.interval
-    ).awaitTermination()
+    movies, topic = _movies(spark, args), open_topic(spark, args.topic)
+    query = ingest.forward_submissions(arriving, movies, topic, args.checkpoint, args.interval)
+    query.awaitTermination()
 
 
 @_command("replay --ratings --topic")
@@ -230,11 +231,26 @@ def _tune(spark: SparkSession, args: Namespace) -> None:
     training.tune(_log(spark, args).read(), args.model, args.ranks, args.reg_params).show(1000)
 
 
+@_command("refit --log --model --iterations --reg-param --format")
+def _refit(spark: SparkSession, args: Namespace) -> None:
+    """Retrain a saved model on the whole log, starting from its own movie vectors."""
+    cleaned, model = training.cleaned_table(_log(spark, args).read()), load_model(spark, args.model)
+    save_model(refit(cleaned, model.movies, args.iterations, args.reg_param), args.model)
+
+
+@_command("fold-in --log --model --reg-param --format")
+def _fold_in(spark: SparkSession, args: Namespace) -> None:
+    """Add the log's new users to a saved model, without retraining."""
+    cleaned, model = training.cleaned_table(_log(spark, args).read()), load_model(spark, args.model)
+    save_model(with_new_users(cleaned, model, args.reg_param), args.model)
+
+
 @_command("publish --log --model --store --top --recall --format")
 def _publish(spark: SparkSession, args: Namespace) -> None:
     """Publish fresh lists from a saved model, without training."""
     model, store = load_model(spark, args.model), list_store(spark, args.store)
-    publishing.publish_recommendations(model, _log(spark, args).read(), store, args.top, args.recall)
+    ratings = _log(spark, args).read()
+    publishing.publish_recommendations(model, ratings, store, args.top, args.recall)
 
 
 @_command("drop-rated --topic --store --checkpoint --interval")

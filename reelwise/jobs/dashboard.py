@@ -3,15 +3,14 @@
 from __future__ import annotations
 
 import posixpath
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from reelwise.functions.titles import year_from_pattern
 from reelwise.operators import catalog, profiling, reports
-from reelwise.operators.frames import small_frame
-from reelwise.operators.joins import fits_broadcast
+from reelwise.operators.frames import fits_broadcast, small_frame
 from reelwise.session import run_together
 from reelwise.sources.scratch import materialize
 from reelwise.sources.versions import latest_version, new_version
@@ -24,7 +23,7 @@ RATING_BINS = 10
 # The far end of the slider that chooses how many categories to show.
 MAX_TOP_CATEGORIES = 30
 
-_Datasets = Iterator[tuple[str, DataFrame]]
+_Builder = Callable[[], DataFrame]
 
 
 def merged_ratings(movies: DataFrame, ratings: DataFrame) -> DataFrame:
@@ -42,68 +41,53 @@ def merged_numbers(movies: DataFrame, ratings: DataFrame) -> DataFrame:
     return numbers if fits_broadcast(years) else materialize(numbers, "merged")
 
 
-def _views(movies: DataFrame, ratings: DataFrame) -> list[Callable[[], _Datasets]]:
-    """One generator per view, named after it, that gives the view's datasets."""
-    tallies, numbers = run_together(
+def _views(movies: DataFrame, ratings: DataFrame) -> dict[str, dict[str, _Builder]]:
+    """How to build each dataset of each view. What several of them need is computed first."""
+
+    def profile_numbers() -> tuple[DataFrame, DataFrame]:
+        merged = merged_numbers(movies, ratings)
+        return merged, profiling.describe_numeric(merged)
+
+    tallies, (numbers, summary) = run_together(
         movies.sparkSession,
-        [
-            partial(materialize, reports.movie_tallies(ratings), "tallies"),
-            partial(merged_numbers, movies, ratings),
-        ],
+        [partial(materialize, reports.movie_tallies(ratings), "tallies"), profile_numbers],
     )
-
-    def overview() -> _Datasets:
-        yield "totals", reports.overview_totals(movies, ratings)
-        yield "first_movies", profiling.preview(movies, MOVIE_ORDER)
-        yield "first_ratings", profiling.preview(ratings, RATING_ORDER)
-        yield "rating_summary", profiling.describe_numeric(ratings, ["rating"])
-
-    def genre_popularity() -> _Datasets:
-        yield "top_genres", reports.top_genres(movies)
-        yield "all_genres", reports.genre_counts(movies)
-
-    def ratings_distribution() -> _Datasets:
-        yield "values", reports.ratings_distribution(ratings).dropna(subset="rating")
-        yield "histogram", profiling.histograms(ratings, ["rating"], RATING_BINS)
-
-    def movies_per_year() -> _Datasets:
-        yield "years", reports.movies_per_year(movies)
-
-    def top_rated_per_genre() -> _Datasets:
-        yield "genres", catalog.genre_vocabulary(movies)
-        yield "titles", reports.top_rated_per_genre(tallies, movies)
-
-    def rating_by_year() -> _Datasets:
-        yield "years", reports.avg_rating_by_year(tallies, movies, year_from_pattern)
-
-    def correlation() -> _Datasets:
-        yield "columns", profiling.column_kinds(merged_ratings(movies, ratings))
-        yield "matrix", profiling.correlation_matrix(numbers)
-
-    def numeric_columns() -> _Datasets:
-        summary = profiling.describe_numeric(numbers)
-        yield "summary", summary
-        yield "boxes", profiling.box_statistics(numbers, summary=summary)
-        yield "histograms", profiling.histograms(numbers)
-        yield "series", profiling.numeric_series(numbers, numbers.columns, SERIES_ORDER)
-
-    def categorical_columns() -> _Datasets:
-        rated = reports.rated_catalog(tallies, movies)
-        counts = profiling.value_counts(rated, weight="rating_count")
-        yield "top_values", profiling.top_values(counts, MAX_TOP_CATEGORIES)
-        yield "all_values", counts
-
-    return [
-        overview,
-        genre_popularity,
-        ratings_distribution,
-        movies_per_year,
-        top_rated_per_genre,
-        rating_by_year,
-        correlation,
-        numeric_columns,
-        categorical_columns,
-    ]
+    counts = profiling.value_counts(reports.rated_catalog(tallies, movies), weight="rating_count")
+    return {
+        "overview": {
+            "totals": lambda: reports.overview_totals(movies, ratings),
+            "first_movies": lambda: profiling.preview(movies, MOVIE_ORDER),
+            "first_ratings": lambda: profiling.preview(ratings, RATING_ORDER),
+            "rating_summary": lambda: profiling.describe_numeric(ratings, ["rating"]),
+        },
+        "genre_popularity": {
+            "top_genres": lambda: reports.top_genres(movies),
+            "all_genres": lambda: reports.genre_counts(movies),
+        },
+        "ratings_distribution": {
+            "values": lambda: reports.ratings_distribution(ratings).dropna(subset="rating"),
+            "histogram": lambda: profiling.histograms(ratings, ["rating"], RATING_BINS),
+        },
+        "movies_per_year": {"years": lambda: reports.movies_per_year(movies)},
+        "top_rated_per_genre": {
+            "genres": lambda: catalog.genre_vocabulary(movies),
+            "titles": lambda: reports.top_rated_per_genre(tallies, movies),
+        },
+        "rating_by_year": {
+            "years": lambda: reports.avg_rating_by_year(tallies, movies, year_from_pattern),
+        },
+        "correlation": {"matrix": lambda: profiling.correlation_matrix(numbers)},
+        "numeric_columns": {
+            "summary": lambda: summary,
+            "boxes": lambda: profiling.box_statistics(numbers, summary=summary),
+            "histograms": lambda: profiling.histograms(numbers),
+            "series": lambda: profiling.numeric_series(numbers, numbers.columns, SERIES_ORDER),
+        },
+        "categorical_columns": {
+            "top_values": lambda: profiling.top_values(counts, MAX_TOP_CATEGORIES),
+            "all_values": lambda: counts,
+        },
+    }
 
 
 def build_dashboard(movies: DataFrame, ratings: DataFrame, output: str) -> DataFrame:
@@ -113,18 +97,16 @@ def build_dashboard(movies: DataFrame, ratings: DataFrame, output: str) -> DataF
     """
     spark = movies.sparkSession
 
-    def store(view: Callable[[], _Datasets], folder: str) -> list[tuple[str, str, int]]:
-        stored = []
-        for dataset, rows in view():
-            path = posixpath.join(folder, view.__name__, dataset)
-            rows.write.parquet(path)
-            stored.append((view.__name__, dataset, spark.read.schema(rows.schema).parquet(path).count()))
-        return stored
+    def store(folder: str, view: str, dataset: str, build: _Builder) -> tuple[str, str, int]:
+        rows, path = build(), posixpath.join(folder, view, dataset)
+        rows.write.parquet(path)
+        return view, dataset, spark.read.schema(rows.schema).parquet(path).count()
 
     views = _views(movies, ratings)
     with new_version(spark, output) as folder:
-        listed = run_together(spark, [partial(store, view, folder) for view in views], len(views))
-    return small_frame(spark, sum(listed, []), "view string, dataset string, row_count bigint")
+        writes = [partial(store, folder, v, *each) for v in views for each in views[v].items()]
+        listed = run_together(spark, writes, at_once=len(writes))
+    return small_frame(spark, listed, "view string, dataset string, row_count bigint")
 
 
 def read_dataset(spark: SparkSession, output: str, view: str, dataset: str) -> DataFrame:

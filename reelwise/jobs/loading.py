@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from reelwise.operators.messages import encode_messages, submitted_ratings
-from reelwise.operators.ratings import clean_ratings, drop_incomplete, merge_outcomes
+from reelwise.operators.ratings import clean_ratings, drop_incomplete
 from reelwise.sources.keyed_tables import KeyedTable
 from reelwise.sources.logs import AppendTable, WriteId
 from reelwise.sources.topics import Topic
@@ -30,7 +30,6 @@ def backfill_log(ratings: DataFrame, log: AppendTable, name: str | None = None)
 
 
 def merge_ratings(ratings: DataFrame, current: KeyedTable) -> DataFrame:
-    """Merge ratings into the table of current ratings, and return it with each row's ``outcome``."""
-    before = current.create().read()
+    """Merge ratings into the current ones, and return all of those with their ``outcome``."""
     current.upsert(clean_ratings(ratings))
-    return merge_outcomes(before, current.read())
+    return current.read_outcomes()

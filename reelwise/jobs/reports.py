@@ -35,7 +35,7 @@ def _report_builders(movies: DataFrame, ratings: DataFrame) -> dict[str, Callabl
         "8_avg_rating_by_year": lambda: (
             reports.avg_rating_by_year(tallies, movies).withColumnRenamed("release_year", "year")
         ),
-        "9_rating_statistics": lambda: reports.rating_statistics(ratings, exact_median=True),
+        "9_rating_statistics": lambda: reports.rating_statistics(ratings),
     }
 
 

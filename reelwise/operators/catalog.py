@@ -15,7 +15,8 @@ from reelwise.functions.titles import (
     year_from_pattern,
     year_from_suffix,
 )
-from reelwise.operators.joins import fits_broadcast, lookup_join
+from reelwise.operators.frames import fits_broadcast
+from reelwise.operators.joins import lookup_join
 from reelwise.operators.ranking import number_rows
 from reelwise.sources.scratch import materialize
 

@@ -127,7 +127,8 @@ def rated_entities(pairs: DataFrame, model: FactorModel) -> DataFrame:
         pairs.groupBy(key)
         .agg(F.count("*").alias("rating_count"))
         .join(vectors, key, "left")
-        .select(F.lit(side).alias("side"), F.col(key).alias("entity_id"), "rating_count", "features")
+        .withColumnRenamed(key, "entity_id")
+        .select(F.lit(side).alias("side"), "entity_id", "rating_count", "features")
         for side, key, vectors in model.sides()
     )
     return users.unionByName(movies)

@@ -1,4 +1,4 @@
-"""Small helpers around DataFrames."""
+"""Small helpers around DataFrames and their sizes."""
 
 from __future__ import annotations
 
@@ -6,15 +6,22 @@ from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+TASK_GROUPS = 512
+
+
+def quoted(name: str) -> str:
+    """A column's name as SQL must spell it if it may hold dots, spaces or backticks."""
+    return "`" + name.replace("`", "``") + "`"
+
 
 def column(name: str) -> Column:
-    """The top-level column of exactly this name, even if the name holds dots or backticks."""
-    return F.col("`" + name.replace("`", "``") + "`")
+    """The top-level column of exactly this name."""
+    return F.col(quoted(name))
 
 
 def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
@@ -24,6 +31,22 @@ def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> D
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
 
 
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether Spark's estimate of the size is within ``spark.sql.autoBroadcastJoinThreshold``."""
+    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return int(str(estimate)) <= limit
+
+
+def by_task_groups(rows: DataFrame) -> GroupedData:
+    """Group rows by the task that reads them, into at most ``TASK_GROUPS`` groups.
+
+    A global aggregate merges the partial results of all tasks in one. For sketches of many
+    kilobytes and a million tasks that is too much, so they are first merged within these groups.
+    """
+    return rows.withColumn("_tasks", F.spark_partition_id() % TASK_GROUPS).groupBy("_tasks")
+
+
 def fetch_at_most(rows: DataFrame, limit: int) -> pa.Table | None:
     """All the rows, to be broadcast, or None if there are more than ``limit``."""
     fetched = rows.limit(limit + 1).toArrow()

@@ -12,19 +12,12 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelwise.operators.frames import column, small_frame
+from reelwise.operators.frames import by_task_groups, column, fits_broadcast, small_frame
 
 MAX_HOT_KEYS = 1000
 _TRACKED_KEYS = 50_000
 
 
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether Spark's estimate of the size is within ``spark.sql.autoBroadcastJoinThreshold``."""
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return int(str(estimate)) <= limit
-
-
 class KeySkew:
     """The commonest keys of some rows. They are found on first use, in one pass of a sketch."""
 
@@ -32,19 +25,31 @@ class KeySkew:
         self._keys = rows.select(F.col(key).alias("key"))
 
     @cached_property
-    def _sketch(self):
+    def _counts(self) -> tuple[int, dict]:
+        """The number of rows with a key, and the estimated counts of the commonest keys."""
         commonest = F.expr(f"approx_top_k(key, {MAX_HOT_KEYS}, {_TRACKED_KEYS})")
-        return self._keys.dropna().agg(F.count("*").alias("total"), commonest.alias("top")).first()
+        # The total travels along as the count of the null key.
+        total = F.array(F.struct(F.lit(None).alias("item"), F.count("*").alias("count")))
+        counts = dict(
+            by_task_groups(self._keys.where(F.col("key").isNotNull()))
+            .agg(F.inline(F.concat(commonest, total)))
+            .groupBy("item")
+            .agg(F.sum("count").alias("count"))
+            .orderBy(F.desc("count"), "item")
+            .take(MAX_HOT_KEYS + 1)
+        )
+        return counts.pop(None, 0), counts
 
     @property
     def largest_count(self) -> int:
         """About how many rows the commonest key has; 0 if no key stands out."""
-        return max((count for _, count in self._sketch.top), default=0)
+        return max(self._counts[1].values(), default=0)
 
     def pieces(self, partitions: int) -> dict:
         """Into how many pieces to cut each hot key, so that none fills over half a partition."""
-        share = max(self._sketch.total / partitions / 2, 1)
-        return {key: math.ceil(count / share) for key, count in self._sketch.top if count > share}
+        total, counts = self._counts
+        share = max(total / partitions / 2, 1)
+        return {key: math.ceil(count / share) for key, count in counts.items() if count > share}
 
 
 def lookup_join(
@@ -64,7 +69,7 @@ def salted_join(
 ) -> DataFrame:
     """Join with each hot key's rows dealt out over several tasks, which all get its lookup rows.
 
-    Pass ``skew`` to reuse a measurement, or to take it from something cheaper to scan than ``rows``.
+    Pass ``skew`` to reuse a measurement, or to take it from rows that are cheaper to scan.
     """
     spark = rows.sparkSession
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -39,7 +39,7 @@ def _sum_and_solve(
 ) -> DataFrame:
     """Add up the SQL expressions ``count`` and ``products`` per key, and solve for the vectors."""
     sums = F.expr("array(" + ", ".join(f"sum({product})" for product in products) + ")")
-    totals = rows.groupBy(key).agg(F.sum(F.expr(count)).alias("rating_count"), sums.alias("products"))
+    totals = rows.groupBy(key).agg(F.expr(f"sum({count}) AS rating_count"), sums.alias("products"))
     schema = f"{key} bigint, rating_count bigint, features array<double>, squared_error double"
     return totals.mapInArrow(solver.solve_batches, schema)
 
@@ -67,6 +67,14 @@ def fold_in_users(
     return fitted.select("user_id", "features", "rating_count")
 
 
+def with_new_users(
+    cleaned: DataFrame, model: FactorModel, reg_param: float = REG_PARAM
+) -> FactorModel:
+    """The model with the users folded in that it lacks. All its own vectors stay as they are."""
+    added = fold_in_users(cleaned, model, reg_param).to(model.users.schema)
+    return FactorModel(model.users.unionByName(added), model.movies)
+
+
 @dataclass(frozen=True)
 class Sweep:
     """The vectors after refitting all users and then all movies, in double precision."""

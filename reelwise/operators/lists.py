@@ -65,12 +65,28 @@ def with_list_digest(records: DataFrame, where: Column | None = None) -> DataFra
     )
 
 
-def _listed_movies(records: DataFrame) -> DataFrame:
-    """Each record's distinct movies, with the position and score of their first entry."""
+def _listed_movies(records: DataFrame, keep: str = "first") -> DataFrame:
+    """Like :func:`unpack_lists`, but with only the ``first`` or the ``best`` entry of each movie.
+
+    A list is sorted by movie within its own row, so finding the repeats takes no shuffle.
+    """
+
+    def sortable(entry: Column, index: Column) -> Column:
+        return F.struct(
+            entry["movieId"].alias("movie_id"),
+            (index if keep == "first" else -entry["rating"]).alias("preference"),
+            (index + 1).alias("rec_rank"),
+            entry["rating"].alias("score"),
+        )
+
+    def leads_its_movie(entry: Column, index: Column) -> Column:
+        return ~entry["movie_id"].eqNullSafe(F.get("by_movie", index - 1)["movie_id"])
+
+    by_movie = F.sort_array(F.transform(list_entries(F.col("payload")), sortable))
     return (
-        unpack_lists(records)
-        .groupBy("store_key", "movie_id")
-        .agg(F.min("rec_rank").alias("rec_rank"), F.min_by("score", "rec_rank").alias("score"))
+        records.select("store_key", by_movie.alias("by_movie"))
+        .select("store_key", F.inline(F.filter("by_movie", leads_its_movie)))
+        .drop("preference")
     )
 
 
@@ -87,15 +103,14 @@ def _with_owner(rows: DataFrame) -> DataFrame:
 
 def _mark_rated(entries: DataFrame, ratings: DataFrame) -> DataFrame:
     """Add ``rated``: true if the record's user has given the movie a finite rating, else null."""
-    rated = rated_pairs(ratings).distinct().select(
-        user_key(F.col("user_id")).alias("store_key"), "movie_id", F.lit(True).alias("rated")
-    )
+    pairs = rated_pairs(ratings).select(user_key(F.col("user_id")).alias("store_key"), "movie_id")
+    rated = pairs.distinct().withColumn("rated", F.lit(True))
     return entries.join(rated, ["store_key", "movie_id"], "left")
 
 
 def store_keys(rows: DataFrame) -> DataFrame:
     """The distinct store keys of the users in ``rows``."""
-    return distinct_ids(rows, "user_id").select(user_key(F.col("user_id")).alias("store_key"))
+    return rows.select(user_key(F.col("user_id")).alias("store_key")).distinct()
 
 
 def lookup_lists(requests: DataFrame, records: DataFrame) -> DataFrame:
@@ -132,7 +147,7 @@ def answer_requests(
 
 
 def audit_lists(records: DataFrame, movies: DataFrame, ratings: DataFrame) -> DataFrame:
-    """Per record: is it readable, how long is it, and how many of its movies should not be there."""
+    """Per record: whether it is readable, its length, and its unknown and already rated movies."""
     parsed = records.select("store_key", F.explode(F.array(list_entries(F.col("payload")))))
     # The outer explode leaves every record at least one row, so each payload is parsed only once.
     listed = parsed.select(
@@ -156,10 +171,7 @@ def audit_lists(records: DataFrame, movies: DataFrame, ratings: DataFrame) -> Da
 def repair_lists(records: DataFrame, ratings: DataFrame, k: int = 10) -> DataFrame:
     """Every user record, cut down to its ``k`` best distinct movies that the user has not rated."""
     records = user_records(records)
-    distinct = unpack_lists(records).groupBy("store_key", "movie_id").agg(F.max("score"))
-    unrated = exclude_seen(
-        _with_owner(distinct.toDF("store_key", "movie_id", "score")), rated_pairs(ratings)
-    )
+    unrated = exclude_seen(_with_owner(_listed_movies(records, "best")), rated_pairs(ratings))
     best = top_per_group(unrated, "store_key", [F.desc("score"), "movie_id"], k, "rec_rank")
     repaired = best.groupBy("store_key").agg(_repacked())
     return records.select("store_key").join(repaired, "store_key", "left").fillna({"payload": "[]"})

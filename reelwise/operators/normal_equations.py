@@ -59,7 +59,7 @@ class Solver:
         counts, sums = np.zeros(len(movies), np.int64), np.zeros((len(movies), len(self.pairs)))
         for _, vectors, user, movie, rating in self._fit_users(histories, movies):
             counts += np.bincount(movie, minlength=len(movies))
-            sums += self._products(movie, len(movies), vectors, user, rating)
+            sums += self._products(movie, len(movies), [*vectors.T.take(user, axis=1), rating])
         rated = np.flatnonzero(counts)
         ids = movies["movie_id"].to_numpy()[rated]
         yield pa.record_batch(
@@ -67,21 +67,21 @@ class Solver:
         )
 
     def _fit_users(self, histories: Iterable[pa.RecordBatch], movies: pa.Table) -> Iterator[tuple]:
+        """Each batch with its users' vectors and, per rating, the user's and movie's position."""
         ids, fixed = movies["movie_id"].to_numpy(), _matrix(movies["features"], self.rank)
         for batch in histories:
-            counts, entries = batch["ratings"].value_lengths().to_numpy(), batch["ratings"].flatten()
+            counts = batch["ratings"].value_lengths().to_numpy()
+            entries = batch["ratings"].flatten()
             user = np.arange(len(batch)).repeat(counts)
             movie = np.searchsorted(ids, entries.field("movie_id").to_numpy())
             rating = entries.field("rating").to_numpy()
-            vectors, _ = self._solve(self._products(user, len(batch), fixed, movie, rating), counts)
-            yield batch, vectors, user, movie, rating
-
-    def _products(
-        self, owner: np.ndarray, owners: int, fixed: np.ndarray, other: np.ndarray, rating: np.ndarray
-    ) -> np.ndarray:
-        """Per owner, the summed products of its ratings, each fitted against ``fixed[other]``."""
-        parts = [component[other] for component in fixed.T] + [rating]
-        return np.column_stack([np.bincount(owner, parts[i] * parts[j], owners) for i, j in self.pairs])
+            sums = self._products(user, len(batch), [*fixed.T.take(movie, axis=1), rating])
+            yield batch, self._solve(sums, counts)[0], user, movie, rating
+
+    def _products(self, owner: np.ndarray, owners: int, parts: list[np.ndarray]) -> np.ndarray:
+        """Per owner, the summed products of the ``parts``: a vector's components and the rating."""
+        sums = [np.bincount(owner, parts[i] * parts[j], owners) for i, j in self.pairs]
+        return np.column_stack(sums)
 
     def _solve(self, sums: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         matrix = np.empty((len(sums), self.rank + 1, self.rank + 1))

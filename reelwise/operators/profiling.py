@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StringType
 
-from reelwise.operators.frames import column, small_frame
+from reelwise.operators.frames import by_task_groups, column, small_frame
 from reelwise.operators.quantiles import exact_quantiles, finite_values, measure
 from reelwise.operators.ranking import number_rows, top_n, top_per_group
 
@@ -60,17 +60,26 @@ def column_kinds(rows: DataFrame) -> DataFrame:
 
 
 def approx_quartiles(
-    rows: DataFrame, names: Sequence[str] | None = None, accuracy: int = 2000
+    rows: DataFrame, names: Sequence[str] | None = None, sketch_size: int = 8192
 ) -> DataFrame:
-    """Quartiles in one pass, each an actual value within ``1 / accuracy`` of its true position."""
-    records = []
-    for name in _numeric(rows, names):
-        quartiles = F.percentile_approx(finite_values(name), QUARTILES, accuracy)
-        records.append(
-            {"column_name": F.lit(name), "value_count": F.count(finite_values(name))}
-            | {f"q{i + 1}": quartiles[i] for i in range(len(QUARTILES))}
-        )
-    return rows.select(_as_rows(records))
+    """Quartiles from one pass of a KLL sketch per column, and the exact number of values.
+
+    Each quartile is an actual value. With the default size, its position is off by less than 0.04%
+    of the values in 99 of 100 runs.
+    """
+    names = _numeric(rows, names)
+    partials, records = [], []
+    for i, name in enumerate(names):
+        partials.append(F.kll_sketch_agg_double(finite_values(name), sketch_size).alias(f"s{i}"))
+        merged = F.kll_merge_agg_double(f"s{i}", sketch_size)
+        records.append({"column_name": F.lit(name), "sketch": merged})
+    sketches = by_task_groups(rows).agg(*partials).select(_as_rows(records))
+    count = F.kll_sketch_get_n_double("sketch")
+    quartiles = [
+        F.when(count > 0, F.kll_sketch_get_quantile_double("sketch", F.lit(p))).alias(f"q{i}")
+        for i, p in enumerate(QUARTILES, 1)
+    ]
+    return sketches.select("column_name", count.alias("value_count"), *quartiles)
 
 
 def describe_numeric(rows: DataFrame, names: Sequence[str] | None = None) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelwise.functions.numbers import finite
-from reelwise.operators.frames import column
+from reelwise.operators.frames import column, quoted
 
 SLOTS = 16_384
 
@@ -55,17 +55,16 @@ def measure(rows: DataFrame, names: Sequence[str]) -> dict[str, Moments]:
 
 def _count_slots(rows: DataFrame, ranges: Sequence[_Range], slots: int) -> dict[_Range, np.ndarray]:
     """Per range, the count and extremes of its filled slots in order: ``slots + 1`` at most."""
-    located: dict[str, list[Column]] = {}
+    cases: dict[str, list[str]] = {}
     for number, (name, low, high) in enumerate(ranges):
-        value = column(name).cast("double")
-        scale = 0.5 if math.isinf(high - low) else 1.0
-        fraction = (value * scale - low * scale) / (high * scale - low * scale)
-        slot = number * (slots + 1) + F.floor(fraction * slots)
-        located.setdefault(name, []).append(F.when(value.between(low, high), slot))
+        value, scale = f"double({quoted(name)})", 0.5 if math.isinf(high - low) else 1.0
+        fraction = f"({value} * {scale}D - {low * scale}D) / {high * scale - low * scale}D"
+        slot = f"{number * (slots + 1)} + floor({fraction} * {slots})"
+        cases.setdefault(value, []).append(f"WHEN {value} BETWEEN {low}D AND {high}D THEN {slot}")
     # A column's ranges never overlap, so each value has one slot at most.
     cells = [
-        F.struct(F.coalesce(*choices).alias("slot"), column(name).cast("double").alias("value"))
-        for name, choices in located.items()
+        F.expr(f"struct(CASE {' '.join(whens)} END AS slot, {value} AS value)")
+        for value, whens in cases.items()
     ]
     counted = (
         rows.select(F.inline(F.array(cells)))
@@ -127,10 +126,9 @@ def exact_quantiles(
     return {name: [interpolate(name, p) for p in positions[name]] for name in positions}
 
 
-def lower_median(rows: DataFrame, name: str) -> float | None:
+def lower_median(rows: DataFrame, name: str, moments: Moments) -> float | None:
     """The middle finite value of a column, the lower one if there are two."""
-    moments = measure(rows, [name])
-    if not moments[name].count:
+    if not moments.count:
         return None
-    middle = name, (moments[name].count - 1) // 2
-    return order_statistics(rows, moments, [middle])[middle]
+    middle = name, (moments.count - 1) // 2
+    return order_statistics(rows, {name: moments}, [middle])[middle]

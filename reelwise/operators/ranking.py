@@ -18,7 +18,8 @@ _ROW_BITS = 33
 
 def top_n(rows: DataFrame, order: Order, n: int, name: str = "place") -> DataFrame:
     """The first ``n`` rows, in order and numbered from 1. Each task passes on only its best."""
-    return rows.orderBy(*order).limit(n).withColumn(name, F.row_number().over(Window.orderBy(*order)))
+    first = rows.orderBy(*order).limit(n)
+    return first.withColumn(name, F.row_number().over(Window.orderBy(*order)))
 
 
 def top_per_group(

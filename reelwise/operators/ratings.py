@@ -90,18 +90,6 @@ def training_rows(split: DataFrame) -> DataFrame:
     return split.where(F.col("split_name") == TRAIN)
 
 
-def merge_outcomes(before: DataFrame, after: DataFrame) -> DataFrame:
-    """The current ratings after a merge, each marked ``inserted``, ``updated`` or ``unchanged``."""
-    state = F.struct("rated_at", "rating")
-    earlier = before.select(*PAIR, state.alias("earlier"))
-    outcome = (
-        F.when(F.col("earlier").isNull(), "inserted")
-        .when(F.col("earlier") != state, "updated")
-        .otherwise("unchanged")
-    )
-    return after.join(earlier, list(PAIR), "left").select(*after.columns, outcome.alias("outcome"))
-
-
 def audit_ratings(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     """One row that says how many rows cleaning would drop, and how many odd ones it lets through.
 

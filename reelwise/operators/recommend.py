@@ -1,60 +1,33 @@
 """Each user's best unseen movies, without ever forming the pairs of users and movies.
 
-The candidate movies are ordered by their appeal to the average user and cut into shards of bounded
-size. The first shard, usually the only one, is broadcast and searched wherever the users are. That
-gives every user a k-th best score, and a user is shuffled to a later shard only if something in it
-could reach that score. What a user has seen travels per shard, so it is bounded by the shard too.
+The candidate movies are searched in shards of bounded size. The first shard, usually the only one,
+is broadcast and searched wherever the users are; see ``vector_search`` for that search, and
+``movie_shards`` for any further shards. What a user has seen is gathered per shard, so even a user
+who has rated everything takes bounded memory.
 """
 
 from __future__ import annotations
 
-import json
 from collections.abc import Iterator
 
-import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelwise.operators import vector_search
 from reelwise.operators.factors import FactorModel
-from reelwise.operators.frames import fetch_at_most
-from reelwise.operators.joins import fits_broadcast, lookup_join
-from reelwise.operators.ranking import number_rows
+from reelwise.operators.frames import fetch_at_most, fits_broadcast
+from reelwise.operators.movie_shards import MovieShards
 from reelwise.operators.ratings import distinct_ids, rated_pairs
-from reelwise.sources.scratch import materialize
 
 SHARD_MOVIES = 250_000
 TILE_USERS = 100_000
 
-_BATCH_USERS = 10_000
-_LISTS = "user_id bigint, entries array<struct<movie_id: bigint, score: double>>"
-
 # The search is sent along with the tasks, so executors don't need this package installed.
 cloudpickle.register_pickle_by_value(vector_search)
 
 
-def _projection(vector: np.ndarray) -> Column:
-    """The dot product of ``features`` with a constant vector."""
-    return sum(F.col("features")[i] * float(weight) for i, weight in enumerate(vector))
-
-
-def _along_and_across(origin: np.ndarray, direction: np.ndarray) -> dict[str, Column]:
-    """``features - origin`` as its part along a unit vector and the length of the rest."""
-    along = _projection(direction) - float(origin @ direction)
-    rest = [
-        F.col("features")[i] - float(origin[i]) - F.col("along") * float(direction[i])
-        for i in range(len(origin))
-    ]
-    return {"along": along, "across": F.sqrt(sum(part * part for part in rest))}
-
-
-def _mean_vector(vectors: DataFrame, rank: int) -> np.ndarray:
-    means = vectors.agg(*[F.zeroifnull(F.avg(F.col("features")[i])) for i in range(rank)])
-    return np.array(means.first(), dtype=float)
-
-
 class Recommender:
     """Searches the movies of a model for its users. Build it once and ask it many times."""
 
@@ -63,13 +36,14 @@ class Recommender:
     ):
         spark = model.movies.sparkSession
         self._users = model.users.select("user_id", "features")
-        head = fetch_at_most(model.movies.select("movie_id", "features"), shard_movies)
-        self._tail = None
-        if head is None:
-            self._tail = _LaterShards(model, shard_movies, tile_users)
-            head = self._tail.first_shard().toArrow()
-        self._head_ids = spark.createDataFrame(head.select(["movie_id"]))
-        self._head = spark.sparkContext.broadcast(head)
+        movies = model.movies.select("movie_id", "features")
+        self._shards = None
+        first = fetch_at_most(movies, shard_movies)
+        if first is None:
+            self._shards = MovieShards(self._users, movies, shard_movies, tile_users)
+            first = self._shards.first().toArrow()
+        self._first_ids = spark.createDataFrame(first.select(["movie_id"]))
+        self._first = spark.sparkContext.broadcast(first)
 
     def lists(
         self, seen: DataFrame, k: int = 10, recall: float = 1.0, users: DataFrame | None = None
@@ -85,123 +59,25 @@ class Recommender:
             raise ValueError("k must be positive and recall must be above 0 and at most 1")
         if users is not None and fits_broadcast(users):
             seen = seen.join(users, "user_id", "left_semi")
-        in_head = F.broadcast(self._head_ids.withColumn("candidate", F.col("movie_id")))
+        candidates = F.broadcast(self._first_ids.withColumn("candidate", F.col("movie_id")))
         audience = (
-            seen.join(in_head, "movie_id", "left")
+            seen.join(candidates, "movie_id", "left")
             .groupBy("user_id")
             .agg(F.collect_set("candidate").alias("seen"))
         )
         if users is not None:
             audience = users.join(audience, "user_id", "left")
-        head = self._head
+        first = self._first
+
+        def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            return vector_search.search(batches, first.value, k, recall)
+
         found = (
             audience.join(self._users, "user_id", "left")
             .withColumn("floor", F.lit(float("-inf")))
-            .mapInArrow(lambda batches: vector_search.search(batches, head.value, k, recall), _LISTS)
-        )
-        return self._tail.improve(found, seen, k, recall) if self._tail else found
-
-
-class _LaterShards:
-    """The shards of a model with more movies than may be broadcast."""
-
-    def __init__(self, model: FactorModel, shard_movies: int, tile_users: int):
-        self._users, self._tile_users = model.users.select("user_id", "features"), tile_users
-        movies = materialize(model.movies.select("movie_id", "features"), "candidates")
-        rank = FactorModel(self._users, movies).rank
-        self._centre = _mean_vector(movies, rank)
-        taste = _mean_vector(self._users, rank)
-        self._taste = taste / np.linalg.norm(taste) if taste.any() else np.eye(rank)[0]
-        placed = movies.withColumns(_along_and_across(self._centre, self._taste))
-        numbered = number_rows(placed, [F.desc("along"), "movie_id"], "position")
-        self._movies = materialize(
-            numbered.withColumn("shard", F.expr(f"position div {shard_movies}")), "shards"
-        )
-        # Three numbers per shard are enough to bound any user's best score in it.
-        extents = (
-            self._movies.where("shard > 0")
-            .groupBy("shard")
-            .agg(
-                F.min("along").alias("least"),
-                F.max("along").alias("most"),
-                F.max("across").alias("across"),
-            )
+            .mapInArrow(search, vector_search.LISTS_SCHEMA)
         )
-        self._extents = F.from_json(
-            F.lit(json.dumps([row.asDict() for row in extents.collect()])),
-            f"array<{extents.schema.simpleString()}>",
-        )
-
-    def first_shard(self) -> DataFrame:
-        return self._movies.where("shard = 0").select("movie_id", "features")
-
-    def improve(self, lists: DataFrame, seen: DataFrame, k: int, recall: float) -> DataFrame:
-        """Complete the ``lists`` found in the first shard with what the later ones offer."""
-        lists = materialize(lists, "lists")
-        visits = materialize(self._visits(lists, k), "visits")
-        # However many users want one shard, they are dealt into tiles of bounded size, and each
-        # tile gets a copy of the shard. This table has one row per shard.
-        tiles = F.broadcast(
-            visits.groupBy("shard").agg(F.ceil(F.count("*") / self._tile_users).alias("tiles"))
-        )
-        later = self._movies.where("shard > 0")
-        seen_in_shard = (
-            lookup_join(seen, later.select("movie_id", "shard"), "movie_id")
-            .groupBy("user_id", "shard")
-            .agg(F.collect_set("movie_id").alias("seen"))
-        )
-        users = (
-            visits.join(seen_in_shard, ["user_id", "shard"], "left")
-            .join(tiles, "shard")
-            .withColumn("tile", F.pmod(F.xxhash64("user_id"), F.col("tiles")))
-        )
-        movies = later.join(tiles, "shard").select(
-            "shard",
-            F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)).alias("tile"),
-            "movie_id",
-            "features",
-        )
-
-        def search(visitors: pa.Table, candidates: pa.Table) -> pa.Table:
-            batches = visitors.combine_chunks().to_batches(_BATCH_USERS)
-            return pa.Table.from_batches(vector_search.search(batches, candidates, k, recall))
-
-        more = (
-            users.groupBy("shard", "tile")
-            .cogroup(movies.groupBy("shard", "tile"))
-            .applyInArrow(search, _LISTS)
-            .where(F.size("entries") > 0)
-        )
-        return self._merge(lists.unionByName(more), k)
-
-    def _visits(self, lists: DataFrame, k: int) -> DataFrame:
-        """One row per user and later shard that could hold a movie for the user's list."""
-        floor = F.coalesce(F.get("entries", k - 1)["score"], F.lit(float("-inf")))
-        users = (
-            lists.select("user_id", floor.alias("floor"))
-            .join(self._users, "user_id")
-            .withColumns(_along_and_across(np.zeros_like(self._taste), self._taste))
-            .withColumn("base", _projection(self._centre))
-        )
-
-        def could_improve(shard: Column) -> Column:
-            parts = [
-                F.col("base"),
-                F.greatest(F.col("along") * shard["least"], F.col("along") * shard["most"]),
-                F.col("across") * shard["across"],
-            ]
-            return sum(part + vector_search.MARGIN * F.abs(part) for part in parts) >= F.col("floor")
-
-        shards = F.filter(self._extents, could_improve)["shard"]
-        return users.select("user_id", "features", "floor", F.explode(shards).alias("shard"))
-
-    @staticmethod
-    def _merge(lists: DataFrame, k: int) -> DataFrame:
-        """Each user's best ``k`` entries out of at most one list per shard."""
-        entries = F.flatten(F.collect_list("entries"))
-        sortable = F.transform(entries, lambda e: F.struct((-e["score"]).alias("key"), e.alias("e")))
-        best = F.slice(F.sort_array(sortable), 1, k)["e"]
-        return lists.groupBy("user_id").agg(best.alias("entries"))
+        return self._shards.improve(found, seen, k, recall) if self._shards else found
 
 
 def list_rows(lists: DataFrame) -> DataFrame:

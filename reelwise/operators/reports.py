@@ -13,10 +13,9 @@ from reelwise.functions.numbers import finite, is_finite
 from reelwise.functions.titles import genre_list, year_from_pattern, year_from_suffix
 from reelwise.operators import catalog
 from reelwise.operators.catalog import YearRule
-from reelwise.operators.joins import KeySkew, lookup_join
-from reelwise.operators.quantiles import lower_median
+from reelwise.operators.joins import lookup_join
+from reelwise.operators.quantiles import lower_median, measure
 from reelwise.operators.ranking import top_n, top_per_group
-from reelwise.sources.scratch import materialize
 
 # Years have four digits, so a table of years never has more rows than this.
 _MAX_YEARS = 10_000
@@ -79,23 +78,21 @@ def ratings_distribution(ratings: DataFrame) -> DataFrame:
     )
 
 
-def rating_statistics(ratings: DataFrame, exact_median: bool = False) -> DataFrame:
+def rating_statistics(ratings: DataFrame) -> DataFrame:
     """Extremes, mean and median of the finite ratings, and the count of all rows.
 
-    The median is a rating that was really given. By default its position is right to within a
-    ten-thousandth of the rows, which takes one pass instead of several.
+    The median is a rating that was really given, the lower one if two share the middle. It is
+    exact, because counting ratings twice is faster than putting them through a sketch once.
     """
-    rating = finite(F.col("rating"))
-    if exact_median:
-        median = F.lit(lower_median(ratings, "rating")).cast("double")
-    else:
-        median = F.percentile_approx(rating, 0.5, 20_000)
-    return ratings.agg(
-        F.min(rating).alias("min_rating"),
-        F.max(rating).alias("max_rating"),
-        F.avg(rating).alias("mean_rating"),
-        median.alias("median_rating"),
-        F.count("*").alias("total_count"),
+    moments = measure(ratings, ["rating"])["rating"]
+    figures = {
+        "min_rating": moments.low,
+        "max_rating": moments.high,
+        "mean_rating": moments.mean,
+        "median_rating": lower_median(ratings, "rating", moments),
+    }
+    return ratings.agg(F.count("*").alias("total_count")).select(
+        *[F.lit(value).cast("double").alias(name) for name, value in figures.items()], "total_count"
     )
 
 
@@ -168,18 +165,18 @@ def top_rated_per_genre(tallies: DataFrame, movies: DataFrame, n: int = 10) -> D
     As in :func:`top_rated`, a genre takes every movie whose genre list contains its name.
     """
     lists = movies.select("genres").distinct()
-    genres_of_list = materialize(
+    genres_of_list = (
         lists.withColumn("piece", F.explode(genre_list(F.col("genres"))))
         .join(catalog.genres_within_pieces(lists), "piece")
         .select("genres", "genre")
-        .distinct(),
-        "genres",
+        .distinct()
     )
     rated = _pool_tallies(
         tallies.where(F.col("finite_count") > 0), movies.dropna(subset="title"), "genres", "title"
     )
+    # Neither side is partitioned by ``genres`` yet, so adaptive execution can split a common list.
     titles = (
-        lookup_join(rated, genres_of_list, "genres", skew=KeySkew(movies, "genres"))
+        rated.join(genres_of_list, "genres")
         .groupBy("genre", "title")
         .agg(
             (F.sum("rating_sum") / F.sum("finite_count")).alias("avg_rating"),
@@ -208,7 +205,7 @@ def frequent_titles(tallies: DataFrame, movies: DataFrame, share: float = 0.001)
 
 
 def genre_ratings_by_source(history: DataFrame, live: DataFrame, movies: DataFrame) -> DataFrame:
-    """Per genre: the count and mean of the finite ratings in the history, in the log and in both."""
+    """Per genre: count and mean of the finite ratings in the history, in the log and in both."""
     rating = F.col("rating")
     pooled = history.withColumn("history", rating).unionByName(
         live.withColumn("live", rating), allowMissingColumns=True

@@ -1,8 +1,11 @@
-"""The arithmetic of one recommendation task: a batch of users against one shard of movies.
+"""The arithmetic of one recommendation task: batches of users against one shard of movies.
 
 A shard is cut into cells of similar vectors. No movie of a cell can score more than
 ``user . centre + |user| * radius``, so a user skips every cell whose ceiling is below the k-th best
 score found so far. Memory follows the batch and one cell, never users times movies.
+
+A batch has the columns ``user_id``, ``features``, ``seen`` (which of the shard's movies to leave
+out) and ``floor`` (the lowest score of interest).
 """
 
 from __future__ import annotations
@@ -21,22 +24,34 @@ CALIBRATION_USERS = 256
 # the shortlist is scored again from left to right, so that equal vectors always tie.
 MARGIN = 1e-9
 
-_NOTHING = pa.scalar([], pa.list_(pa.struct({"movie_id": pa.int64(), "score": pa.float64()})))
+LISTS_SCHEMA = "user_id bigint, entries array<struct<movie_id: bigint, score: double>>"
+
+_NO_ENTRIES = pa.scalar([], pa.list_(pa.struct({"movie_id": pa.int64(), "score": pa.float64()})))
 
 
 def _feature_matrix(rows: pa.Table | pa.RecordBatch) -> np.ndarray:
-    """The ``features`` of at least one row, as a matrix of doubles."""
     return pc.list_flatten(rows["features"]).to_numpy().astype(float).reshape(len(rows), -1)
 
 
-def _cut_into_cells(points: np.ndarray, rows: np.ndarray, cell_size: int) -> list[np.ndarray]:
+def _cut_into_cells(points: np.ndarray, rows: np.ndarray) -> list[np.ndarray]:
     """Halve ``rows`` along their direction of greatest spread until every part fits a cell."""
-    if len(rows) <= cell_size:
+    if len(rows) <= CELL_SIZE:
         return [rows]
     offsets = points[rows] - points[rows].mean(axis=0)
     direction = np.linalg.eigh(offsets.T @ offsets).eigenvectors[:, -1]
     halves = np.array_split(rows[np.argsort(offsets @ direction)], 2)
-    return [cell for half in halves for cell in _cut_into_cells(points, half, cell_size)]
+    return [cell for half in halves for cell in _cut_into_cells(points, half)]
+
+
+def _shortlist(
+    rough: np.ndarray, bars: np.ndarray, margins: np.ndarray, k: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """Where each row has one of its ``k`` best finite scores that also reach the row's bar."""
+    gaining = np.flatnonzero(rough.max(axis=1) >= bars)
+    rough, kth = rough[gaining], max(rough.shape[1] - k, 0)
+    cut = np.maximum(bars[gaining], np.partition(rough, kth)[:, kth] - margins[gaining])
+    rows, slots = np.nonzero(rough >= np.nan_to_num(cut)[:, None])
+    return gaining[rows], slots
 
 
 class _Lists(NamedTuple):
@@ -60,17 +75,19 @@ class _Lists(NamedTuple):
 class Shard:
     """At least one movie, arranged for searching by users like those in ``typical_users``."""
 
-    def __init__(self, movies: pa.Table, typical_users: pa.RecordBatch, cell_size: int = CELL_SIZE):
+    def __init__(self, movies: pa.Table, typical_users: pa.RecordBatch):
         movies = movies.sort_by("movie_id")
         self.ids, self.vectors = movies["movie_id"].to_numpy(), _feature_matrix(movies)
         self.longest = np.linalg.norm(self.vectors, axis=1).max()
+
         # Stretching the movies and shrinking the users along the same axes leaves all scores as
         # they are. Stretching where users differ from zero most makes the ceilings far tighter.
         users = _feature_matrix(typical_users)
         spread, axes = np.linalg.eigh(users.T @ users)
         stretch = np.sqrt(spread / (spread.max() or 1.0) + 1e-3)
         points, self.shrink = self.vectors @ (axes * stretch), axes / stretch
-        self.cells = _cut_into_cells(points, np.arange(len(movies)), cell_size)
+
+        self.cells = _cut_into_cells(points, np.arange(len(movies)))
         self.centres = np.array([self.vectors[cell].mean(axis=0) for cell in self.cells])
         self.radii = np.empty(len(self.cells))
         self.cell_of, self.slot_of = np.empty((2, len(movies)), dtype=np.int64)
@@ -89,54 +106,52 @@ class Shard:
         offsets = np.concatenate([[0], found.sum(axis=1).cumsum()]).astype(np.int32)
         return pa.ListArray.from_arrays(offsets, entries)
 
-    def _reach_for(self, recall: float, users: pa.RecordBatch, k: int) -> float:
-        """The share of the radii that still finds ``recall`` of a sample's exact lists."""
-        if recall >= 1 or len(users) <= 2 * CALIBRATION_USERS:
-            return 1.0
-        sample = users.take(np.random.default_rng(0).choice(len(users), CALIBRATION_USERS, False))
-        exact, vectors = self._search(sample, k, 1.0), _feature_matrix(sample)
-        user, place = np.nonzero(exact.movies < len(self.ids))
-        cell = self.cell_of[exact.movies[user, place]]
-        gap = exact.scores[user, -1] - (vectors[user] * self.centres[cell]).sum(axis=1)
-        span = self.radii[cell] * np.linalg.norm(vectors[user] @ self.shrink, axis=1)
-        needed = np.divide(gap, span, out=np.zeros(len(gap)), where=span > 0).clip(0, 1)
-        return float(np.quantile(needed, recall, method="higher")) if len(needed) else 1.0
-
-    def _seen_by_cell(self, seen: pa.ListArray) -> list[np.ndarray]:
-        """Per cell, the users who have seen one of its movies, and that movie's slot."""
-        user = np.arange(len(seen)).repeat(seen.value_lengths().fill_null(0).to_numpy())
-        ids = seen.flatten().to_numpy()
-        movie = np.searchsorted(self.ids, ids).clip(max=len(self.ids) - 1)
-        user, movie = np.array([user, movie])[:, self.ids[movie] == ids]
-        pairs = np.array([user, self.slot_of[movie]])[:, np.argsort(self.cell_of[movie])]
-        sizes = np.bincount(self.cell_of[movie], minlength=len(self.cells))
-        return np.split(pairs, sizes.cumsum()[:-1], axis=1)
-
     def _search(self, users: pa.RecordBatch, k: int, reach: float) -> _Lists:
+        """Visit the cells, the most appealing first, with radii shortened to ``reach`` of them."""
         vectors, seen = _feature_matrix(users), self._seen_by_cell(users["seen"])
         lengths = np.linalg.norm(vectors @ self.shrink, axis=1)
         margins = MARGIN * self.longest * np.linalg.norm(vectors, axis=1)
         # Lists start full of stand-ins that score the floor and lose every tie.
-        lists = _Lists(
-            np.full((len(users), k), len(self.ids)), users["floor"].to_numpy()[:, None].repeat(k, 1)
-        )
+        floors = users["floor"].to_numpy()[:, None].repeat(k, axis=1)
+        lists = _Lists(np.full(floors.shape, len(self.ids)), floors)
+
         for number in np.argsort(-self.centres @ vectors.mean(axis=0)):
             cell, bars = self.cells[number], lists.scores[:, -1] - margins
             hopeful = vectors @ self.centres[number] + reach * self.radii[number] * lengths >= bars
             visitors = np.flatnonzero(hopeful)
-            rough = vectors[visitors] @ self.vectors[cell].T
-            seen_by, seen_slot = seen[number][:, hopeful[seen[number][0]]]
-            rough[np.searchsorted(visitors, seen_by), seen_slot] = -np.inf
-            gaining = rough.max(axis=1) >= bars[visitors]
-            if not gaining.any():
+            if not len(visitors):
                 continue
-            visitors, rough, kth = visitors[gaining], rough[gaining], max(len(cell) - k, 0)
-            cut = np.maximum(bars[visitors], np.partition(rough, kth)[:, kth] - margins[visitors])
-            row, slot = np.nonzero(rough >= np.nan_to_num(cut)[:, None])
-            user, movie = visitors[row], cell[slot]
+            rough = vectors[visitors] @ self.vectors[cell].T
+            seen_by, seen_slots = seen[number]
+            here = hopeful[seen_by]
+            rough[np.searchsorted(visitors, seen_by[here]), seen_slots[here]] = -np.inf
+            rows, slots = _shortlist(rough, bars[visitors], margins[visitors], k)
+            user, movie = visitors[rows], cell[slots]
             lists.offer(user, movie, (vectors[user] * self.vectors[movie]).cumsum(axis=1)[:, -1])
         return lists
 
+    def _seen_by_cell(self, seen: pa.ListArray) -> list[np.ndarray]:
+        """Per cell, the users who have seen one of its movies, and that movie's slot."""
+        user = np.arange(len(seen)).repeat(seen.value_lengths().fill_null(0).to_numpy())
+        movie = np.searchsorted(self.ids, seen.flatten().to_numpy())
+        cells = self.cell_of[movie]
+        pairs = np.array([user, self.slot_of[movie]])[:, np.argsort(cells)]
+        return np.split(pairs, np.bincount(cells, minlength=len(self.cells)).cumsum()[:-1], axis=1)
+
+    def _reach_for(self, recall: float, users: pa.RecordBatch, k: int) -> float:
+        """The share of the radii that still finds ``recall`` of a few users' exact lists."""
+        if recall >= 1 or len(users) <= 2 * CALIBRATION_USERS:
+            return 1.0
+        chosen = np.random.default_rng(0).choice(len(users), CALIBRATION_USERS, replace=False)
+        probes = users.take(chosen)
+        exact, vectors = self._search(probes, k, reach=1.0), _feature_matrix(probes)
+        user, place = np.nonzero(exact.movies < len(self.ids))
+        cell = self.cell_of[exact.movies[user, place]]
+        gap = exact.scores[user, -1] - (vectors[user] * self.centres[cell]).sum(axis=1)
+        span = self.radii[cell] * np.linalg.norm(vectors[user] @ self.shrink, axis=1)
+        needed = np.divide(gap, span, out=np.zeros(len(gap)), where=span > 0).clip(0, 1)
+        return float(np.quantile(needed, recall, method="higher")) if len(needed) else 1.0
+
 
 def search(
     batches: Iterable[pa.RecordBatch], movies: pa.Table, k: int, recall: float
@@ -151,4 +166,5 @@ def search(
             entries = shard.recommend(users, k, recall)
             yield pa.record_batch({"user_id": users["user_id"], "entries": entries})
         if len(others):
-            yield pa.record_batch({"user_id": others, "entries": pa.repeat(_NOTHING, len(others))})
+            entries = pa.repeat(_NO_ENTRIES, len(others))
+            yield pa.record_batch({"user_id": others, "entries": entries})

@@ -9,7 +9,7 @@ from reelwise.sources.tables import read_table, read_tables
 
 
 def merged_ratings(spark: SparkSession, folder: str) -> DataFrame:
-    """Every rating with title, genres and year; also registers ``movies``, ``ratings``, ``merged``."""
+    """Every rating with title, genres and year. This and its inputs also become SQL views."""
     catalog.register_views(*read_tables(spark, folder, "movies", "ratings"))
     return spark.table("merged")
 

@@ -20,7 +20,8 @@ GENRE_VOCABULARY = f"""
 """
 
 RATINGS_IN_GENRE = """
-    SELECT ratings.*, title FROM ratings JOIN movies USING (movie_id) WHERE contains(genres, 'Action')
+    SELECT ratings.*, title
+    FROM ratings JOIN movies USING (movie_id) WHERE contains(genres, 'Action')
 """
 
 MOVIE_POSTERS = f"""
@@ -30,6 +31,7 @@ MOVIE_POSTERS = f"""
 
 MISSING_POSTER_KEYS = f"""
     SELECT search_key, count(*) AS movie_count
-    FROM (SELECT {SEARCH_KEY} AS search_key FROM movies) ANTI JOIN poster_responses USING (search_key)
+    FROM (SELECT {SEARCH_KEY} AS search_key FROM movies)
+    ANTI JOIN poster_responses USING (search_key)
     WHERE search_key <> '' GROUP BY search_key
 """

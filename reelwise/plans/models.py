@@ -63,7 +63,7 @@ def fold_in_users(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def refit_from_stored_model(spark: SparkSession, folder: str) -> DataFrame:
-    """Sweep five times from the stored movie vectors, save the result and give its fitted ratings."""
+    """The fitted ratings after five sweeps from the stored movie vectors; the model is saved."""
     cleaned, movies = _warm_start(spark, folder)
     model = save_model(least_squares.refit(cleaned, movies), scratch_folder(spark, "model"))
     return factors.score_pairs(cleaned, model)

@@ -34,7 +34,9 @@ SCORE_PAIRS = f"""
 STORED_MODEL_RMSE = f"""
     SELECT count(*) AS rating_count, count({DOT}) AS scored_count,
         sqrt(avg((rating - {DOT}) ** 2)) AS rmse
-    FROM {CLEANED} LEFT JOIN user_factors u USING (user_id) LEFT JOIN movie_factors m USING (movie_id)
+    FROM {CLEANED}
+    LEFT JOIN user_factors u USING (user_id)
+    LEFT JOIN movie_factors m USING (movie_id)
 """
 
 RMSE_BY_GENRE = f"""

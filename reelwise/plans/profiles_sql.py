@@ -35,7 +35,8 @@ def _histograms(numbers: str, bins: int) -> str:
                 count(*) AS n
             FROM numbers JOIN ranges USING (column_name) GROUP BY ALL
         )
-        SELECT column_name, bin_no::INT AS bin_no, lo + (bin_no - 1) * (hi - lo) / {bins} AS bin_low,
+        SELECT column_name, bin_no::INT AS bin_no,
+            lo + (bin_no - 1) * (hi - lo) / {bins} AS bin_low,
             lo + bin_no * (hi - lo) / {bins} AS bin_high, coalesce(n, 0) AS value_count
         FROM (SELECT *, unnest(generate_series(1, {bins})) AS bin_no FROM ranges)
         LEFT JOIN counts USING (column_name, bin_no)

@@ -9,7 +9,6 @@ from reelwise.jobs import loading, publishing, training
 from reelwise.operators import lists, recommend
 from reelwise.operators.catalog import filter_genre
 from reelwise.operators.messages import valid_ratings
-from reelwise.operators.ratings import rated_pairs
 from reelwise.sources.keyed_tables import KeyedTable, list_store
 from reelwise.sources.logs import quarantine, rating_log
 from reelwise.sources.models import read_factor_tables
@@ -47,20 +46,9 @@ def recommend_in_genre(spark: SparkSession, folder: str, genre: str = "Action")
 def publish_recommendations(spark: SparkSession, folder: str) -> DataFrame:
     """Publish the stored model's lists into a copy of the store, and show every record's fate."""
     store, log = copy_of_store(spark, folder), read_table(spark, folder, "rating_log")
-    earlier = store.read().select("store_key", F.lit(True).alias("earlier"))
     publishing.publish_recommendations(read_factor_tables(spark, folder), log, store)
-    written = lists.store_keys(rated_pairs(log)).withColumn("written", F.lit(True))
-    outcome = (
-        F.when(F.col("written").isNull(), "kept")
-        .when(F.col("earlier"), "replaced")
-        .otherwise("inserted")
-    )
-    records = (
-        store.read()
-        .join(earlier, "store_key", "left")
-        .join(written, "store_key", "left")
-        .select("store_key", outcome.alias("outcome"), "payload")
-    )
+    fates = {"updated": "replaced", "unchanged": "kept"}
+    records = store.read_outcomes().replace(fates, subset="outcome")
     return lists.with_list_digest(records, where=F.col("outcome") != "kept")
 
 

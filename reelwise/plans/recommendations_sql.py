@@ -70,7 +70,8 @@ _PACKED = """
     coalesce(list(movie_id ORDER BY rec_rank) FILTER (rec_rank > 0), []) AS movie_ids,
     max(score) AS top_score,
     coalesce(
-        to_json(list({movieId: movie_id, rating: score} ORDER BY rec_rank) FILTER (rec_rank > 0)), '[]'
+        to_json(list({movieId: movie_id, rating: score} ORDER BY rec_rank) FILTER (rec_rank > 0)),
+        '[]'
     )::VARCHAR AS payload
 """
 

@@ -45,7 +45,7 @@ def ratings_distribution(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def rating_statistics(spark: SparkSession, folder: str) -> DataFrame:
-    """Extremes, mean, approximate median and count of all ratings."""
+    """Extremes, mean, median and count of all ratings."""
     return reports.rating_statistics(read_table(spark, folder, "ratings"))
 
 

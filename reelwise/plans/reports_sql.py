@@ -38,6 +38,12 @@ RATINGS_DISTRIBUTION = f"""
     SELECT {FINITE_RATING} AS rating, count(*) AS rating_count FROM ratings GROUP BY 1
 """
 
+RATING_STATISTICS = f"""
+    SELECT min(value) AS min_rating, max(value) AS max_rating, avg(value) AS mean_rating,
+        quantile_disc(value, 0.5) AS median_rating, count(*) AS total_count
+    FROM (SELECT {FINITE_RATING} AS value FROM ratings)
+"""
+
 TITLE_RATINGS = f"""
     SELECT title, avg({FINITE_RATING}) AS avg_rating, count(*) AS rating_count
     FROM ratings LEFT JOIN movies USING (movie_id) GROUP BY title HAVING count(*) >= 10
@@ -83,14 +89,8 @@ FREQUENT_TITLES = """
     GROUP BY title QUALIFY 1000 * count(*) >= sum(count(*)) OVER ()
 """
 
-# The exact figures that the estimates of the next two queries must come close to.
+# The exact figures that the estimated users per genre must come close to.
 EXACT_USERS_PER_GENRE = f"""
     SELECT genre, count(*) AS rating_count, count(DISTINCT user_id) AS user_count
     FROM ratings JOIN {MOVIE_GENRES} USING (movie_id) WHERE user_id IS NOT NULL GROUP BY genre
 """
-
-EXACT_RATING_STATISTICS = f"""
-    SELECT min(value) AS min_rating, max(value) AS max_rating, avg(value) AS mean_rating,
-        quantile_disc(value, 0.5) AS median_rating, count(*) AS total_count
-    FROM (SELECT {FINITE_RATING} AS value FROM ratings)
-"""

@@ -5,7 +5,8 @@ PATTERN_YEAR = r"try_cast(regexp_extract(title, '\(([0-9]{4})\)', 1) AS INT)"
 FINITE_RATING = "CASE WHEN isfinite(rating) THEN rating END"
 ON_SCALE = "coalesce(rating IN (1, 1.5, 2, 2.5, 3, 3.5, 4, 4.5, 5), false)"
 COMPLETE = """coalesce(
-    user_id IS NOT NULL AND movie_id IS NOT NULL AND rated_at IS NOT NULL AND isfinite(rating), false
+    user_id IS NOT NULL AND movie_id IS NOT NULL AND rated_at IS NOT NULL AND isfinite(rating),
+    false
 )"""
 SEARCH_KEY = r"""regexp_replace(
     string_split(title, '(')[1], '^[\pZ\t-\r\x85]+|[\pZ\t-\r\x85]+$', '', 'g'
@@ -20,7 +21,8 @@ TITLE_IDS = """(
 SEEN = "(SELECT DISTINCT user_id, movie_id FROM rating_log WHERE isfinite(rating))"
 CLEANED = """(
     SELECT * FROM rating_log WHERE isfinite(rating)
-    QUALIFY row_number() OVER (PARTITION BY user_id, movie_id ORDER BY rated_at DESC, rating DESC) = 1
+    WINDOW latest_first AS (PARTITION BY user_id, movie_id ORDER BY rated_at DESC, rating DESC)
+    QUALIFY row_number() OVER latest_first = 1
 )"""
 SENT = f"""(
     SELECT user_id, movie_id, rating, floor(epoch(submitted_at))::BIGINT AS rated_at
@@ -78,7 +80,8 @@ READABLE_LISTS = f"""(
     WHERE len(list_filter(items, lambda e: e.movie_id IS NULL OR e.score IS NULL)) = 0
 )"""
 ENTRIES = f"""(
-    SELECT store_key, generate_subscripts(items, 1)::INT AS rec_rank, unnest(items, recursive := true)
+    SELECT store_key, generate_subscripts(items, 1)::INT AS rec_rank,
+        unnest(items, recursive := true)
     FROM {READABLE_LISTS}
 )"""
 
@@ -102,13 +105,12 @@ def best_unseen(users: str, pool: str, seen: str) -> str:
 def best_action_titles(ratings: str) -> str:
     """The ten best-rated Action titles with at least ten ratings."""
     return f"""
-        SELECT
-            row_number() OVER (ORDER BY avg_rating DESC NULLS LAST, title NULLS FIRST)::INT AS place,
-            *
+        SELECT (row_number() OVER best_first)::INT AS place, *
         FROM (
             SELECT title, avg({FINITE_RATING}) AS avg_rating, count(*) AS rating_count
             FROM {ratings} JOIN movies USING (movie_id)
             WHERE contains(genres, 'Action') GROUP BY title HAVING count(*) >= 10
         )
+        WINDOW best_first AS (ORDER BY avg_rating DESC NULLS LAST, title NULLS FIRST)
         QUALIFY place <= 10
     """

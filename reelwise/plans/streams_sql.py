@@ -19,7 +19,8 @@ STREAM_SUBMISSIONS_TO_LOG = f"SELECT * FROM {SENT}"
 
 STREAM_LATEST_RATINGS = f"""
     SELECT * FROM {RECEIVED}
-    QUALIFY row_number() OVER (PARTITION BY user_id, movie_id ORDER BY rated_at DESC, rating DESC) = 1
+    WINDOW latest_first AS (PARTITION BY user_id, movie_id ORDER BY rated_at DESC, rating DESC)
+    QUALIFY row_number() OVER latest_first = 1
 """
 
 STREAM_INGEST_HEALTH = f"""

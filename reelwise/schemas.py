@@ -1,5 +1,8 @@
 """Schemas of the service's tables. Ids are 64-bit and ``rated_at`` is in epoch seconds."""
 
+from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
+
 MOVIES = "movie_id bigint, title string, genres string"
 RATINGS = "user_id bigint, movie_id bigint, rating double, rated_at bigint"
 SUBMISSIONS = (
@@ -16,3 +19,9 @@ POSTER_RESPONSES = "search_key string, body string"
 
 PAIR = ("user_id", "movie_id")
 RATING_COLUMNS = (*PAIR, "rating", "rated_at")
+
+
+def conform(rows: DataFrame, schema: str) -> DataFrame:
+    """Just the schema's columns, in its order and with its types."""
+    fields = StructType.fromDDL(schema).fields
+    return rows.select([rows[field.name].cast(field.dataType) for field in fields])

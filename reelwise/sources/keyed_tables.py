@@ -7,20 +7,22 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from reelwise import schemas
 from reelwise.sources import files
 from reelwise.sources.versions import latest_version, list_versions, new_version, version_path
 
+_SNAPSHOT = "snapshot"
+_UPSERTS = "upserts"
+
 
 @dataclass(frozen=True)
 class KeyedTable:
     """A Parquet snapshot and the upserts made since, for one writer at a time.
 
-    An upsert writes only its own rows, so its cost follows the batch and not the table. Reading
-    keeps, per key, the row with the greatest ``precedence`` columns, and among those the one
-    written last. After ``max_upserts`` of them, they are folded into a new snapshot.
+    An upsert writes only its own rows, so its cost follows the batch and not the table. It replaces
+    the rows with the same keys; given ``precedence`` columns, only those in which these are lower.
+    Once ``max_upserts`` have gathered, they are folded into a new snapshot.
     """
 
     spark: SparkSession
@@ -38,59 +40,78 @@ class KeyedTable:
         """Create the table without rows, unless it exists."""
         if not self.exists():
             with new_version(self.spark, self.path) as folder:
-                files.make_folder(self.spark, posixpath.join(folder, "snapshot"))
+                files.make_folder(self.spark, posixpath.join(folder, _SNAPSHOT))
         return self
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows``, which hold each key once, the whole content."""
         with new_version(self.spark, self.path) as folder:
-            self._write(rows, posixpath.join(folder, "snapshot"))
+            schemas.conform(rows, self.schema).write.parquet(posixpath.join(folder, _SNAPSHOT))
 
     def upsert(self, rows: DataFrame) -> None:
         """Merge in ``rows``, which hold each key once. Doing so twice changes nothing more."""
-        if not self.exists():
-            self.replace(rows)
-            return
-        upserts = posixpath.join(latest_version(self.spark, self.path), "upserts")
-        with new_version(self.spark, upserts) as folder:
-            self._write(rows, folder)
-        if len(list_versions(self.spark, upserts)) >= self.max_upserts:
+        if len(self.create()._upserts()[1]) >= self.max_upserts:
             self.replace(self.read())
+        with new_version(self.spark, self._upserts()[0]) as folder:
+            schemas.conform(rows, self.schema).write.parquet(folder)
 
     def read(self, only: DataFrame | None = None) -> DataFrame:
         """The present content, unaffected by later writes; with ``only``, just the keys in it."""
-        folder = latest_version(self.spark, self.path)
-        upserts = posixpath.join(folder, "upserts")
-        changes = [version_path(upserts, number) for number in list_versions(self.spark, upserts)]
-        wanted = None if only is None else only.select(*self.keys).distinct()
-
-        def scan(schema: str, *paths: str, **options: str) -> DataFrame:
-            rows = self.spark.read.schema(schema).options(**options).parquet(*paths)
-            if wanted is None:
-                return rows
-            return rows.join(wanted, list(self.keys), "left_semi").select(rows.columns)
-
-        snapshot = scan(self.schema, posixpath.join(folder, "snapshot"))
-        if not changes:
-            return snapshot
-        changed = scan(f"{self.schema}, version int", *changes, basePath=upserts)
+        snapshot, changes, upserts = self._scan(only)
+        if not upserts:
+            return snapshot.drop("version")
         if self.precedence:
-            return self._winners(snapshot.withColumn("version", F.lit(0)).unionByName(changed))
+            return self._winners(snapshot.unionByName(changes)).drop("version", "first_version")
         # An upsert always beats the snapshot, which is thus not shuffled while the changes are few.
-        same_key = [snapshot[key].eqNullSafe(changed[key]) for key in self.keys]
-        latest = self._winners(changed) if len(changes) > 1 else changed.drop("version")
-        return snapshot.join(changed, same_key, "left_anti").unionByName(latest)
+        same_key = [snapshot[key].eqNullSafe(changes[key]) for key in self.keys]
+        latest = self._winners(changes).drop("first_version") if upserts > 1 else changes
+        return snapshot.join(changes, same_key, "left_anti").unionByName(latest).drop("version")
+
+    def read_outcomes(self) -> DataFrame:
+        """The present content, with what the last upsert did to each row as its ``outcome``.
+
+        That is ``inserted``, ``updated`` or ``unchanged``.
+        """
+        snapshot, changes, upserts = self._scan()
+        outcome = (
+            F.when(F.col("version") < max(upserts, 1), "unchanged")
+            .when(F.col("first_version") < upserts, "updated")
+            .otherwise("inserted")
+        )
+        winners = self._winners(snapshot.unionByName(changes))
+        return winners.withColumn("outcome", outcome).drop("version", "first_version")
+
+    def _upserts(self) -> tuple[str, list[int]]:
+        folder = posixpath.join(latest_version(self.spark, self.path), _UPSERTS)
+        return folder, list_versions(self.spark, folder)
+
+    def _scan(self, only: DataFrame | None = None) -> tuple[DataFrame, DataFrame, int]:
+        """The snapshot as ``version`` 0, the upserts as versions from 1, and how many those are."""
+        folder, numbers = self._upserts()
+        snapshot = self.spark.read.schema(self.schema).parquet(
+            posixpath.join(posixpath.dirname(folder), _SNAPSHOT)
+        )
+        parts = [snapshot.withColumn("version", F.lit(0))]
+        if numbers:
+            reader = self.spark.read.schema(f"{self.schema}, version int").options(basePath=folder)
+            parts.append(reader.parquet(*[version_path(folder, number) for number in numbers]))
+        else:
+            parts.append(parts[0].limit(0))
+        if only is not None:
+            wanted = only.select(*self.keys).distinct()
+            parts = [p.join(wanted, list(self.keys), "left_semi").select(p.columns) for p in parts]
+        return *parts, len(numbers)
 
     def _winners(self, versioned: DataFrame) -> DataFrame:
-        columns = versioned.drop("version").columns
-        values = [name for name in columns if name not in self.keys + self.precedence]
-        winner = F.max(F.struct(*self.precedence, "version", *values)).alias("winner")
-        winners = versioned.groupBy(*self.keys).agg(winner)
-        return winners.select(*self.keys, "winner.*").select(columns)
-
-    def _write(self, rows: DataFrame, path: str) -> None:
-        fields = StructType.fromDDL(self.schema).fields
-        rows.select([rows[field.name].cast(field.dataType) for field in fields]).write.parquet(path)
+        """Each key's valid row, and the ``first_version`` that had the key."""
+        # Under a precedence, a row that merely equals an earlier one does not replace it.
+        recency = -F.col("version") if self.precedence else F.col("version")
+        values = [name for name in versioned.columns if name not in self.keys + self.precedence]
+        winners = versioned.groupBy(*self.keys).agg(
+            F.max(F.struct(*self.precedence, recency.alias("_recency"), *values)).alias("winner"),
+            F.min("version").alias("first_version"),
+        )
+        return winners.select("*", "winner.*").select(*versioned.columns, "first_version")
 
 
 def list_store(spark: SparkSession, path: str) -> KeyedTable:

@@ -8,7 +8,6 @@ from dataclasses import dataclass
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
 from reelwise import schemas
 from reelwise.sources import files
@@ -38,11 +37,14 @@ class AppendTable:
     schema: str
     format: str = "parquet"
 
+    def exists(self) -> bool:
+        """Whether the table has been created."""
+        return files.exists(self.spark, self.path)
+
     def append(self, rows: DataFrame, write_id: WriteId | None = None) -> None:
         """Add rows, creating the table on first write. A known ``write_id`` is skipped."""
         writer, sequence = write_id or WriteId(uuid.uuid4().hex, 0)
-        fields = StructType.fromDDL(self.schema).fields
-        typed = rows.select([rows[field.name].cast(field.dataType) for field in fields])
+        typed = schemas.conform(rows, self.schema)
         if self.format == "delta":
             typed.write.save(
                 path=self.path, format="delta", mode="append", txnAppId=writer, txnVersion=sequence
@@ -55,7 +57,7 @@ class AppendTable:
 
     def read(self) -> DataFrame:
         """A snapshot of the rows written so far."""
-        if not files.exists(self.spark, self.path):
+        if not self.exists():
             raise files.MissingTableError(f"nothing has been written to {self.path} yet")
         reader = self.spark.read.format(self.format)
         if self.format == "delta":

@@ -46,14 +46,17 @@ def ingest_ratings(
     cleaned. So the stream has no state and no watermark, and no message is ever too late.
     """
 
+    def set_aside(rejected: DataFrame, write_id: WriteId) -> None:
+        if not (quarantine.exists() and rejected.isEmpty()):
+            quarantine.append(rejected, write_id)
+
     def append(batch: DataFrame, write_id: WriteId) -> None:
-        rejected_payload = F.when(F.col("status") != messages.VALID, F.col("payload"))
-        with cached(messages.decode_messages(batch).withColumn("payload", rejected_payload)) as rows:
-            valid, rejected = messages.split_rejects(rows)
-            run_together(
-                batch.sparkSession,
-                [partial(log.append, valid, write_id), partial(quarantine.append, rejected, write_id)],
-            )
+        # Both writes share one parse, and only the rejected payloads need to be kept for that.
+        payload = F.when(F.col("status") != messages.VALID, F.col("payload"))
+        with cached(messages.decode_messages(batch).withColumn("payload", payload)) as decoded:
+            valid, rejected = messages.split_rejects(decoded)
+            writes = [partial(log.append, valid, write_id), partial(set_aside, rejected, write_id)]
+            run_together(batch.sparkSession, writes)
 
     return for_each_batch(topic.subscribe(), append, checkpoint, interval)
 

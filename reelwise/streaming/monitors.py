@@ -31,6 +31,7 @@ class Monitor:
     aggregate: Callable[[DataFrame], DataFrame]
     schema: str
     keys: tuple[str, ...]
+    state_partitions: int | None = None
 
     def table(self, spark: SparkSession, path: str) -> KeyedTable:
         """The monitor's table at ``path``, which can be read while the monitor runs."""
@@ -41,7 +42,8 @@ class Monitor:
     ) -> StreamingQuery:
         """Keep the table at ``path`` up to date."""
         figures = self.aggregate(topic.subscribe())
-        return keep_table(figures, self.table(figures.sparkSession, path), checkpoint, interval)
+        table = self.table(figures.sparkSession, path)
+        return keep_table(figures, table, checkpoint, interval, self.state_partitions)
 
 
 def hourly_health(messages: DataFrame, late_after: int = HOUR) -> DataFrame:
@@ -106,8 +108,11 @@ INGEST_HEALTH = Monitor(
     hourly_health,
     "hour_start bigint, valid_count bigint, rejected_count bigint, late_count bigint",
     keys=("hour_start",),
+    state_partitions=4,
+)
+RATING_VALUES = Monitor(
+    rating_values, "rating double, rating_count bigint", keys=("rating",), state_partitions=4
 )
-RATING_VALUES = Monitor(rating_values, "rating double, rating_count bigint", keys=("rating",))
 RATED_MOVIES = Monitor(
     rated_movies,
     "movie_id bigint, rating_count bigint, finite_count bigint, rating_sum double",

@@ -44,13 +44,25 @@ def for_each_batch(
 
 
 def keep_table(
-    aggregate: DataFrame, table: KeyedTable, checkpoint: str, interval: str | None = None
+    aggregate: DataFrame,
+    table: KeyedTable,
+    checkpoint: str,
+    interval: str | None = None,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Mirror a streaming aggregate in a table, writing only the groups that a batch changed.
 
-    The rows are totals and not increments, so replaying a batch counts nothing twice.
+    The rows are totals and not increments, so replaying a batch counts nothing twice. Every state
+    partition writes files in every batch, so an aggregate of few groups should ask for few.
     """
     table.create()
-    return for_each_batch(
-        aggregate, lambda changed, _: table.upsert(changed), checkpoint, interval, "update"
-    )
+    # A query takes its number of state partitions from this setting as it starts.
+    settings, key = aggregate.sparkSession.conf, "spark.sql.shuffle.partitions"
+    usual = settings.get(key)
+    settings.set(key, state_partitions or usual)
+    try:
+        return for_each_batch(
+            aggregate, lambda changed, _: table.upsert(changed), checkpoint, interval, "update"
+        )
+    finally:
+        settings.set(key, usual)

@@ -139,7 +139,9 @@ def awkward_rows() -> dict[str, list[tuple]]:
             for number in range(150)
         ],
         "user_factors": [(user, vector()) for user in USERS[3:] + [700]] + [(3, [0.0] * 10)],
-        "movie_factors": [(m, shared if m % 3 == 0 else vector()) for m in MOVIE_IDS + [800] if m != 2],
+        "movie_factors": [
+            (movie, vector() if movie % 3 else shared) for movie in MOVIE_IDS + [800] if movie != 2
+        ],
         "stored_lists": [
             ("user:1", stored_list((6, 5.25), (3, 4), (1, 4), (WIDE_MOVIE, -1.5))),
             ("user:2", stored_list((2, 3.5), (99, 3.0), (2, 4.5), (10, 1.0), (8, 2.0))),

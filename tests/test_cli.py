@@ -11,6 +11,7 @@ from reelwise.plans import reports_sql, streams_sql
 from reelwise.session import DEFAULT_SETTINGS
 from reelwise.sources.keyed_tables import current_ratings, list_store
 from reelwise.sources.logs import rating_log
+from reelwise.sources.models import load_model
 from reelwise.sources.topics import KafkaTopic
 from reelwise.streaming import monitors
 from tests.support import assert_matches_sql, assert_same_rows, duck, tuples
@@ -44,6 +45,13 @@ def test_from_submissions_to_served_lists(spark, run, tmp_path, capsys):
     run(f"train {places} --rank 4 --iterations 2 --top 3")
     assert json.loads(capsys.readouterr().out)["rmse"] > 0
     run("tune --log ~log --model ~model --ranks 2 --reg-params 0.1")
+    run("refit --log ~log --model ~model --iterations 1")
+    run("backfill --ratings @ratings --log ~log")
+    known = load_model(spark, str(tmp_path / "model")).users
+    run("fold-in --log ~log --model ~model")
+    extended = load_model(spark, str(tmp_path / "model")).users
+    assert known.exceptAll(extended).isEmpty()
+    assert extended.select("user_id").distinct().count() == extended.count() > known.count()
     run(f"publish {places} --top 3 --recall 0.9")
     run(f"refresh --topic @rating_messages {places} --checkpoint ~refresh --top 3")
     run("drop-rated --topic @rating_messages --store ~store --checkpoint ~drop")

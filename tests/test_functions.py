@@ -75,7 +75,7 @@ def test_scale_admits_exactly_the_half_stars(check):
 
 
 def test_is_finite_is_never_null(check):
-    check(numbers.is_finite, {1e308: True, nan: False, inf: False, -inf: False, None: False}, "double")
+    check(numbers.is_finite, {1e308: True} | dict.fromkeys([nan, inf, -inf, None], False), "double")
 
 
 def test_numbers_are_parsed_strictly(check):

@@ -21,7 +21,10 @@ MOVIE_LINES = """1::Harbor Lights (1995)::Action|Comedy
 4::Untitled Project::Drama
 5::Harbor Lights (1995)::Action
 """
-RATING_LINES = "1::1::5::100\n" * 6 + "2::5::2.5::101\n" * 4 + "3::3::1::102\n3::99::1::103\nx::2::\n"
+# The damaged last line is made up for the test.
+RATING_LINES = "\n".join(
+    ["1::1::5::100"] * 6 + ["2::5::2.5::101"] * 4 + ["3::3::1::102", "3::99::1::103", "x::2::"]
+)
 
 DASHBOARD_STATEMENTS = {
     ("overview", "totals"): reports_sql.OVERVIEW_TOTALS,
@@ -39,7 +42,7 @@ DASHBOARD_STATEMENTS = {
 
 
 def test_report_job_writes_nine_reports_and_a_rerun_replaces_them(spark, tmp_path):
-    movies, ratings, output = tmp_path / "movies.dat", tmp_path / "ratings.dat", tmp_path / "a" / "b"
+    movies, ratings, output = tmp_path / "movies.dat", tmp_path / "ratings.dat", tmp_path / "a/b"
     movies.write_text(MOVIE_LINES, "iso-8859-1")
     for lines in ("", RATING_LINES):
         ratings.write_text(lines)
@@ -100,7 +103,8 @@ def test_a_named_backfill_happens_once(spark, frame, tmp_path):
 
 
 def test_publishing_and_repairing_twice_equal_doing_so_once(spark, awkward_tables):
-    store, log = copy_of_store(spark, awkward_tables), read_table(spark, awkward_tables, "rating_log")
+    store = copy_of_store(spark, awkward_tables)
+    log = read_table(spark, awkward_tables, "rating_log")
     model = read_factor_tables(spark, awkward_tables)
     for job in (
         lambda: publishing.repair_store(store, log),

@@ -33,7 +33,8 @@ def fit(ratings, key, other, fixed):
     """Ridge regression per id, stated as plain least squares with ten extra rows."""
     vectors = {}
     for entity, rows in ratings.groupby(key):
-        design = [fixed[each] for each in rows[other]] + list(np.sqrt(0.01 * len(rows)) * np.eye(10))
+        penalty = np.sqrt(0.01 * len(rows)) * np.eye(10)
+        design = [*(fixed[each] for each in rows[other]), *penalty]
         vectors[entity] = np.linalg.lstsq(design, [*rows["rating"], *[0] * 10])[0]
     return vectors
 
@@ -67,8 +68,8 @@ def test_refit_equals_five_plain_sweeps(spark, folder):
 def test_sweeps_give_the_same_when_the_movies_are_too_many_to_broadcast(spark, folder):
     log, movies = read_tables(spark, folder, "rating_log", "movie_factors")
     cleaned = cleaned_table(log)
-    both = zip(least_squares.sweeps(cleaned, movies, broadcast_movies=5), fitted_after_each_sweep(folder))
-    sweep, expected = next(islice(both, 1, None))
+    sweeps = least_squares.sweeps(cleaned, movies, broadcast_movies=5)
+    sweep, expected = next(islice(zip(sweeps, fitted_after_each_sweep(folder)), 1, None))
     assert_same_rows(score_pairs(cleaned, sweep.model()), expected, tolerance=1e-8)
 
 

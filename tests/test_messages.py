@@ -13,7 +13,8 @@ from tests.support import assert_same_rows, tuples
 
 
 def payload(user="1", rating="4.5", timestamp="300", extra=""):
-    return f'{{"userId": {user}, "movieId": 3, "rating": {rating}, "timestamp": {timestamp}{extra}}}'
+    fields = f'"userId": {user}, "movieId": 3, "rating": {rating}, "timestamp": {timestamp}'
+    return "{" + fields + extra + "}"
 
 
 STATUSES = {
@@ -21,7 +22,7 @@ STATUSES = {
     payload(rating="4"): "valid",
     payload(rating="-9e0", user=str(-(2**63))): "valid",
     payload(extra=', "client": {"rating": "NaN"}, "damaged": 1, "UserId": "x"'): "valid",
-    payload(extra=f', "review": "{"Infinity " * 20_000}"'): "valid",
+    payload(extra=f', "comment": "{"Infinity " * 20_000}"'): "valid",
     f"\n {payload()} \n": "valid",
     payload(rating="NaN"): "not_finite",
     payload(rating="-Infinity", extra=', "note": "NaN"'): "not_finite",

@@ -137,14 +137,6 @@ def test_estimated_quartiles_are_within_a_thousandth_of_their_position(spark, fo
             assert_near_position(ordered, quartile, fraction, 0.001)
 
 
-def test_rating_statistics_are_exact_but_for_the_median(spark, folder):
-    found = reports.rating_statistics(spark, folder)
-    exact = duck(folder).sql(reports_sql.EXACT_RATING_STATISTICS).to_arrow_table()
-    assert_same_rows(found.drop("median_rating"), exact.drop_columns("median_rating"))
-    ratings = duck(folder).sql("SELECT rating FROM ratings WHERE isfinite(rating) ORDER BY 1").df()
-    assert_near_position(ratings["rating"], found.first().median_rating, 0.5, 0.0001)
-
-
 def test_estimated_users_per_genre_are_within_five_percent(spark, folder):
     found = sorted(tuples(reports.approx_users_per_genre(spark, folder)))
     exact = sorted(duck(folder).sql(reports_sql.EXACT_USERS_PER_GENRE).fetchall())

@@ -6,6 +6,7 @@ import pytest
 
 from reelwise import schemas
 from reelwise.operators.factors import FactorModel
+from reelwise.operators.movie_shards import MovieShards
 from reelwise.operators.recommend import Recommender, list_rows
 from reelwise.operators.vector_search import Shard
 from reelwise.plans import recommendations, recommendations_sql
@@ -38,15 +39,20 @@ def world():
     users = dict(enumerate(tastes(60, 2)))
     users |= {2**62: np.zeros(6, np.float32), -1: -users[0]}
     seen = {(user, int(movie)) for user in range(3, 50) for movie in chance.choice(ids, 200)}
-    seen |= {(0, movie) for movie in ids} | {(1, movie) for movie in ids[4:]} | {(2, 12345), (999, 0)}
+    seen |= {(0, movie) for movie in ids} | {(1, movie) for movie in ids[4:]}
+    seen |= {(2, 12345), (999, 0)}
     return users, movies, seen
 
 
-def recommend(frame, users, movies, seen, k=10, recall=1.0, **layout):
-    model = FactorModel(
+def as_model(frame, users, movies):
+    return FactorModel(
         frame([(key, v.tolist()) for key, v in users.items()], schemas.USER_FACTORS),
         frame([(key, v.tolist()) for key, v in movies.items()], schemas.MOVIE_FACTORS),
     )
+
+
+def recommend(frame, users, movies, seen, k=10, recall=1.0, **layout):
+    model = as_model(frame, users, movies)
     pairs = frame(list(seen) * 2, "user_id bigint, movie_id bigint")
     audience = frame([(user,) for user in [*users, 999]], "user_id bigint")
     return list_rows(Recommender(model, **layout).lists(pairs, k, recall, audience))
@@ -63,6 +69,23 @@ def test_many_shards_give_the_exact_lists(frame, world, no_broadcast, shard_movi
     assert_same_rows(found, brute_force(*world, 10), tolerance=0)
 
 
+@pytest.mark.parametrize("centre", [0.0, 0.7])
+def test_skipped_shards_never_hold_a_better_movie(frame, centre):
+    users, movies = (dict(enumerate(tastes(n, seed=n) - centre)) for n in (200, 3000))
+    found = recommend(frame, users, movies, set(), k=3, shard_movies=100)
+    assert_same_rows(found, brute_force(users, movies, set(), 3), tolerance=0)
+
+
+def test_most_users_skip_most_shards(frame):
+    users, movies = (dict(enumerate(tastes(n, seed=n))) for n in (200, 5000))
+    model = as_model(frame, users, movies)
+    shards = MovieShards(model.users, model.movies, shard_movies=500, tile_users=100)
+    first_lists = Recommender(FactorModel(model.users, shards.first())).lists(
+        frame([], "user_id bigint, movie_id bigint"), users=model.users.select("user_id")
+    )
+    assert shards.visits(first_lists, k=10).count() < 0.2 * 9 * len(users)
+
+
 def test_list_length_and_recall_are_checked(frame, world):
     for wrong in ({"k": 0}, {"recall": 0.0}, {"recall": 1.5}):
         with pytest.raises(ValueError):

@@ -86,9 +86,8 @@ def test_ingest_logs_or_quarantines_every_message_once(
         lambda: ingest.ingest_ratings(topic, log, rejected, checkpoint), (AppendTable, "append")
     )
     assert_matches_sql(log.read(), streams_sql.INGEST_JOB, awkward_tables)
-    assert_matches_sql(
-        rejected.read().select("reason", "payload"), streams_sql.QUARANTINED_MESSAGES, awkward_tables
-    )
+    set_aside = rejected.read().select("reason", "payload")
+    assert_matches_sql(set_aside, streams_sql.QUARANTINED_MESSAGES, awkward_tables)
 
 
 def test_a_failed_write_fails_ingest_and_loses_nothing(
@@ -144,9 +143,9 @@ def test_current_ratings(spark, run_with_mishaps, awkward_tables, topic, checkpo
 
 @pytest.fixture
 def monitored(spark, run_with_mishaps, topic, checkpoint, tmp_path):
-    def run(monitor, **arguments):
+    def run(monitor):
         path = str(tmp_path / "figures")
-        run_with_mishaps(lambda: monitor.start(topic, path, checkpoint, **arguments))
+        run_with_mishaps(lambda: monitor.start(topic, path, checkpoint))
         return monitor.table(spark, path).read()
 
     return run

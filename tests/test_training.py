@@ -138,10 +138,20 @@ def test_tuning_saves_the_model_with_the_lowest_held_out_error(spark, tables, tm
     assert (saved.rank, metrics.rmse) == (best.factor_rank, pytest.approx(best.rmse))
 
 
+def test_a_loaded_model_scores_as_the_fitted_one(spark, small_tables, tmp_path):
+    cleaned = training.cleaned_table(read_table(spark, small_tables, "rating_log"))
+    fitted = als.train_als(cleaned)
+    save_model(fitted, str(tmp_path))
+    loaded = load_model(spark, str(tmp_path))
+    before, after = (factors.score_pairs(cleaned, model) for model in (fitted, loaded))
+    assert_same_rows(after, before, tolerance=0)
+
+
 def test_saving_replaces_the_model(frame, tmp_path):
     def model(key):
         return factors.FactorModel(
-            frame([(key, [0.5])], schemas.USER_FACTORS), frame([(key, [2.0])], schemas.MOVIE_FACTORS)
+            frame([(key, [0.5])], schemas.USER_FACTORS),
+            frame([(key, [2.0])], schemas.MOVIE_FACTORS),
         )
 
     save_model(model(1), str(tmp_path))
@@ -170,7 +180,7 @@ def test_published_lists_are_the_saved_models_best_also_after_a_rerun(
 
 
 def test_users_without_training_rows_or_candidates_get_an_empty_list(spark, frame, tmp_path):
-    log, store = rating_log(spark, str(tmp_path / "log")), list_store(spark, str(tmp_path / "store"))
+    log, store = rating_log(spark, f"{tmp_path}/log"), list_store(spark, f"{tmp_path}/store")
     log.append(frame([(user, 1, 4.0, 0) for user in range(30)], schemas.RATINGS))
     metrics = training.train_and_publish(log, str(tmp_path / "model"), store)
     assert metrics["test_count"] > 0 and (metrics["scored_count"], metrics["rmse"]) == (0, None)
@@ -178,7 +188,7 @@ def test_users_without_training_rows_or_candidates_get_an_empty_list(spark, fram
 
 
 def test_a_missing_log_stops_training_before_anything_is_written(spark, tmp_path):
-    log, store = rating_log(spark, str(tmp_path / "log")), list_store(spark, str(tmp_path / "store"))
+    log, store = rating_log(spark, f"{tmp_path}/log"), list_store(spark, f"{tmp_path}/store")
     with pytest.raises(MissingTableError, match="log"):
         training.train_and_publish(log, str(tmp_path / "model"), store)
     assert list(tmp_path.iterdir()) == []
