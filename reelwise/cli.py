@@ -202,10 +202,10 @@ def _track(spark: SparkSession, args: Namespace) -> None:
 
 @_command("monitor figures --topic --output --checkpoint --interval")
 def _monitor(spark: SparkSession, args: Namespace) -> None:
-    """Keep a table of running figures over the topic."""
-    _MONITORS[args.figures].start(
-        open_topic(spark, args.topic), args.output, args.checkpoint, args.interval
-    ).awaitTermination()
+    """Keep a table of running figures over the topic, and show its last rows."""
+    monitor, topic = _MONITORS[args.figures], open_topic(spark, args.topic)
+    monitor.start(topic, args.output, args.checkpoint, args.interval).awaitTermination()
+    monitor.table(spark, args.output).read().orderBy(*monitor.keys, ascending=False).show()
 
 
 @_command("monitor-model --topic --model --output --checkpoint --interval")
@@ -241,8 +241,8 @@ def _refit(spark: SparkSession, args: Namespace) -> None:
 @_command("fold-in --log --model --reg-param --format")
 def _fold_in(spark: SparkSession, args: Namespace) -> None:
     """Add the log's new users to a saved model, without retraining."""
-    cleaned, model = training.cleaned_table(_log(spark, args).read()), load_model(spark, args.model)
-    save_model(with_new_users(cleaned, model, args.reg_param), args.model)
+    ratings, model = _log(spark, args).read(), load_model(spark, args.model)
+    save_model(with_new_users(ratings, model, args.reg_param), args.model)
 
 
 @_command("publish --log --model --store --top --recall --format")

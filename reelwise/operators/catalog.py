@@ -15,7 +15,7 @@ from reelwise.functions.titles import (
     year_from_pattern,
     year_from_suffix,
 )
-from reelwise.operators.frames import fits_broadcast
+from reelwise.operators.frames import fits_broadcast, present
 from reelwise.operators.joins import lookup_join
 from reelwise.operators.ranking import number_rows
 from reelwise.sources.scratch import materialize
@@ -30,7 +30,7 @@ def with_release_year(movies: DataFrame, rule: YearRule = year_from_suffix) -> D
 
 def with_known_year(movies: DataFrame, rule: YearRule = year_from_suffix) -> DataFrame:
     """Add ``release_year`` and drop the movies that have none."""
-    return with_release_year(movies, rule).where(F.col("release_year").isNotNull())
+    return with_release_year(movies, rule).where(present("release_year"))
 
 
 def compare_year_rules(movies: DataFrame) -> DataFrame:
@@ -58,7 +58,7 @@ def distinct_movie_genres(movies: DataFrame) -> DataFrame:
     """Each ``movie_id`` with each non-empty ``genre`` of any of its rows, once."""
     return (
         explode_genres(movies)
-        .where(F.col("movie_id").isNotNull() & (F.col("genre") != ""))
+        .where(present("movie_id") & (F.col("genre") != ""))
         .select("movie_id", "genre")
         .distinct()
     )
@@ -119,8 +119,8 @@ def register_views(movies: DataFrame, ratings: DataFrame) -> DataFrame:
 
 def resolve_titles(rows: DataFrame, movies: DataFrame) -> DataFrame:
     """Add the lowest ``movie_id`` that has exactly the row's ``title``; drop unknown titles."""
-    ids = movies.dropna(subset="movie_id").groupBy("title").agg(F.min("movie_id").alias("movie_id"))
-    return lookup_join(rows, ids, "title")
+    ids = movies.groupBy("title").agg(F.min("movie_id").alias("movie_id"))
+    return lookup_join(rows, ids.where(present("movie_id")), "title")
 
 
 def attach_posters(

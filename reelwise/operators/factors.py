@@ -45,13 +45,22 @@ def vector_length(vectors: DataFrame) -> int:
     return first[0] if first else 1
 
 
-def score_pairs(pairs: DataFrame, model: FactorModel, keep_unscored: bool = False) -> DataFrame:
-    """Add a ``prediction`` to every row. Rows lacking a vector are dropped, or kept with null."""
+def score_pairs(
+    pairs: DataFrame,
+    model: FactorModel,
+    keep_unscored: bool = False,
+    source: DataFrame | None = None,
+) -> DataFrame:
+    """Add a ``prediction`` to every row. Rows lacking a vector are dropped, or kept with null.
+
+    If the pairs are costly to compute, name the ``source`` table in which to look for hot keys.
+    """
     how = "left" if keep_unscored else "inner"
+    source = pairs if source is None else source
     scored = pairs
     for side, key, vectors in model.sides():
         lookup = vectors.select(key, F.col("features").alias(f"_{side}"))
-        scored = lookup_join(scored, lookup, key, how, KeySkew(pairs, key))
+        scored = lookup_join(scored, lookup, key, how, KeySkew(source, key))
     return scored.select(*pairs.columns, dot("_user", "_movie", model.rank).alias("prediction"))
 
 

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
+from functools import reduce
+from operator import and_
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
@@ -24,6 +26,11 @@ def column(name: str) -> Column:
     return F.col(quoted(name))
 
 
+def present(*names: str) -> Column:
+    """True where none of the columns is null. Unlike ``dropna``, this reaches a Parquet scan."""
+    return reduce(and_, [column(name).isNotNull() for name in names])
+
+
 def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A few rows as a local relation, which has a known size and needs no Python workers."""
     struct = StructType.fromDDL(schema)

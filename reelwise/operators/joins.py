@@ -12,7 +12,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelwise.operators.frames import by_task_groups, column, fits_broadcast, small_frame
+from reelwise.operators.frames import by_task_groups, column, fits_broadcast, present, small_frame
 
 MAX_HOT_KEYS = 1000
 _TRACKED_KEYS = 50_000
@@ -31,7 +31,7 @@ class KeySkew:
         # The total travels along as the count of the null key.
         total = F.array(F.struct(F.lit(None).alias("item"), F.count("*").alias("count")))
         counts = dict(
-            by_task_groups(self._keys.where(F.col("key").isNotNull()))
+            by_task_groups(self._keys.where(present("key")))
             .agg(F.inline(F.concat(commonest, total)))
             .groupBy("item")
             .agg(F.sum("count").alias("count"))
@@ -57,11 +57,15 @@ def lookup_join(
 ) -> DataFrame:
     """The ``inner``, ``left``, ``left_semi`` or ``left_anti`` join of ``rows`` to ``lookup``.
 
-    It is a plain join if either side is small, and a :func:`salted_join` otherwise.
+    If either side is small, the other is not shuffled. Otherwise this is a :func:`salted_join`.
     """
-    if fits_broadcast(lookup) or fits_broadcast(rows):
-        return _own_columns_first(rows, rows.join(lookup, key, how))
-    return salted_join(rows, lookup, key, how, skew)
+    if not fits_broadcast(lookup):
+        if not fits_broadcast(rows):
+            return salted_join(rows, lookup, key, how, skew)
+        # Spark can broadcast the left side only in an inner join, but always to thin out the right.
+        if how != "inner":
+            lookup = lookup.join(rows.select(key), key, "left_semi")
+    return _own_columns_first(rows, rows.join(lookup, key, how))
 
 
 def salted_join(
@@ -86,7 +90,7 @@ def salted_join(
     salt = F.pmod(F.hash(F.spark_partition_id(), *other_ids[:1]), pieces)
     salted = rows.join(F.broadcast(hot_keys), key, "left").withColumn("_salt", salt)
     copied = (
-        lookup.where(F.col(key).isNotNull())
+        lookup.where(present(key))
         .join(F.broadcast(hot_keys), key, "left")
         .withColumn("_salt", F.explode(F.sequence(F.lit(0), pieces - 1)))
     )

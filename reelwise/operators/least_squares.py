@@ -21,7 +21,7 @@ from reelwise.operators.factors import FactorModel, vector_length
 from reelwise.operators.frames import fetch_at_most, small_frame
 from reelwise.operators.joins import KeySkew, lookup_join
 from reelwise.operators.normal_equations import Solver
-from reelwise.operators.ratings import distinct_ids
+from reelwise.operators.ratings import clean_ratings, distinct_ids
 from reelwise.schemas import PAIR
 from reelwise.sources.scratch import materialize
 
@@ -58,20 +58,20 @@ def _fit_side(
 
 
 def fold_in_users(
-    cleaned: DataFrame, model: FactorModel, reg_param: float = REG_PARAM
+    ratings: DataFrame, model: FactorModel, reg_param: float = REG_PARAM
 ) -> DataFrame:
-    """Vectors for the users that the model lacks, from their ratings of movies that it has."""
-    newcomers = lookup_join(cleaned, model.users.select("user_id"), "user_id", "left_anti")
-    solver, skew = Solver(model.rank, reg_param), KeySkew(cleaned, "movie_id")
-    fitted = _fit_side(newcomers, "user_id", model.movies, solver, skew)
+    """Vectors for the users that the model lacks, from their current ratings of its movies."""
+    newcomers = lookup_join(ratings, model.users.select("user_id"), "user_id", "left_anti")
+    solver, skew = Solver(model.rank, reg_param), KeySkew(ratings, "movie_id")
+    fitted = _fit_side(clean_ratings(newcomers), "user_id", model.movies, solver, skew)
     return fitted.select("user_id", "features", "rating_count")
 
 
 def with_new_users(
-    cleaned: DataFrame, model: FactorModel, reg_param: float = REG_PARAM
+    ratings: DataFrame, model: FactorModel, reg_param: float = REG_PARAM
 ) -> FactorModel:
     """The model with the users folded in that it lacks. All its own vectors stay as they are."""
-    added = fold_in_users(cleaned, model, reg_param).to(model.users.schema)
+    added = fold_in_users(ratings, model, reg_param).to(model.users.schema)
     return FactorModel(model.users.unionByName(added), model.movies)
 
 

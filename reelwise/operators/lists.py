@@ -16,6 +16,7 @@ from reelwise.functions.payloads import (
     user_key,
 )
 from reelwise.operators.catalog import attach_posters
+from reelwise.operators.frames import present
 from reelwise.operators.joins import lookup_join, salted_join
 from reelwise.operators.ranking import top_per_group
 from reelwise.operators.ratings import distinct_ids, exclude_seen, rated_pairs
@@ -50,7 +51,7 @@ def user_records(records: DataFrame) -> DataFrame:
 
 def user_entries(records: DataFrame) -> DataFrame:
     """The entries of the records that belong to a user, with ``user_id`` in place of the key."""
-    entries = _with_owner(unpack_lists(records)).dropna(subset="user_id")
+    entries = _with_owner(unpack_lists(records)).where(present("user_id"))
     return entries.select("user_id", "rec_rank", "movie_id", "score")
 
 

@@ -7,12 +7,12 @@ the input is costly to compute or can change in between, write it down first.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from itertools import combinations_with_replacement, product
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StringType
 
+from reelwise.operators.correlation import correlations
 from reelwise.operators.frames import by_task_groups, column, small_frame
 from reelwise.operators.quantiles import exact_quantiles, finite_values, measure
 from reelwise.operators.ranking import number_rows, top_n, top_per_group
@@ -166,33 +166,7 @@ def correlation_matrix(rows: DataFrame, names: Sequence[str] | None = None) -> D
 
     It is null where either column is constant in those rows. One pass serves all couples.
     """
-    names = _numeric(rows, names)
-    couples = list(combinations_with_replacement(range(len(names)), 2))
-    values = rows.select([finite_values(name).alias(f"v{i}") for i, name in enumerate(names)])
-    records = [
-        {"couple": F.lit(number), "a": F.col(f"v{i}"), "b": F.col(f"v{j}")}
-        for number, (i, j) in enumerate(couples)
-    ]
-    # The extremes tell a constant column for certain; its computed variance need not be zero.
-    varies = (F.min("a") < F.max("a")) & (F.min("b") < F.max("b"))
-    pearson = F.try_divide(F.covar_pop("a", "b"), F.stddev_pop("a") * F.stddev_pop("b"))
-    figures = (
-        values.select(_as_rows(records))
-        .where(F.col("a").isNotNull() & F.col("b").isNotNull())
-        .groupBy("couple")
-        .agg(F.count("*").alias("pair_count"), F.when(varies, pearson).alias("correlation"))
-    )
-    matrix = small_frame(
-        rows.sparkSession,
-        [
-            (couples.index((min(i, j), max(i, j))), names[i], names[j])
-            for i, j in product(range(len(names)), repeat=2)
-        ],
-        "couple int, col_a string, col_b string",
-    )
-    # There is one row of figures per couple of columns at most.
-    filled = matrix.join(F.broadcast(figures), "couple", "left")
-    return filled.fillna({"pair_count": 0}).drop("couple")
+    return correlations(rows, _numeric(rows, names))
 
 
 def value_counts(

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterable, Mapping, Sequence
+from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
@@ -22,7 +23,8 @@ from reelwise.operators.frames import column, quoted
 SLOTS = 16_384
 
 
-class Moments(NamedTuple):
+@dataclass(frozen=True)
+class Moments:
     """What one pass tells about a column's finite values."""
 
     count: int
@@ -45,8 +47,6 @@ def finite_values(name: str) -> Column:
 
 def measure(rows: DataFrame, names: Sequence[str]) -> dict[str, Moments]:
     """Count, mean, sample deviation and extremes of each column, in one pass."""
-    if not names:
-        return {}
     functions = (F.count, F.avg, F.stddev_samp, F.min, F.max)
     values = rows.select([finite_values(name).alias(f"v{i}") for i, name in enumerate(names)])
     figures = values.agg(*[F.struct(*[f(name) for f in functions]) for name in values.columns])

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelwise.functions.numbers import is_finite, on_scale
+from reelwise.operators.frames import present
 from reelwise.operators.ranking import top_per_group
 from reelwise.schemas import PAIR
 
@@ -17,8 +18,7 @@ _SPLIT_BUCKETS = 1_000_000
 
 def is_complete() -> Column:
     """True for a row with a user, a movie, a time and a finite rating."""
-    ids = F.col("user_id").isNotNull() & F.col("movie_id").isNotNull()
-    return ids & F.col("rated_at").isNotNull() & is_finite(F.col("rating"))
+    return present(*PAIR, "rated_at") & is_finite(F.col("rating"))
 
 
 def drop_incomplete(ratings: DataFrame) -> DataFrame:
@@ -49,12 +49,12 @@ def clean_ratings(ratings: DataFrame) -> DataFrame:
 
 def rated_pairs(ratings: DataFrame) -> DataFrame:
     """The user and movie of every finite rating, repeats included."""
-    return ratings.where(is_finite(F.col("rating"))).select(*PAIR).dropna()
+    return ratings.where(present(*PAIR) & is_finite(F.col("rating"))).select(*PAIR)
 
 
 def distinct_ids(rows: DataFrame, key: str) -> DataFrame:
     """The distinct non-null values of ``user_id`` or ``movie_id``."""
-    return rows.select(key).dropna().distinct()
+    return rows.select(key).where(present(key)).distinct()
 
 
 def exclude_seen(rows: DataFrame, seen: DataFrame) -> DataFrame:

@@ -13,6 +13,7 @@ from reelwise.functions.numbers import finite, is_finite
 from reelwise.functions.titles import genre_list, year_from_pattern, year_from_suffix
 from reelwise.operators import catalog
 from reelwise.operators.catalog import YearRule
+from reelwise.operators.frames import present
 from reelwise.operators.joins import lookup_join
 from reelwise.operators.quantiles import lower_median, measure
 from reelwise.operators.ranking import top_n, top_per_group
@@ -171,9 +172,8 @@ def top_rated_per_genre(tallies: DataFrame, movies: DataFrame, n: int = 10) -> D
         .select("genres", "genre")
         .distinct()
     )
-    rated = _pool_tallies(
-        tallies.where(F.col("finite_count") > 0), movies.dropna(subset="title"), "genres", "title"
-    )
+    usable = tallies.where(F.col("finite_count") > 0)
+    rated = _pool_tallies(usable, movies.where(present("title")), "genres", "title")
     # Neither side is partitioned by ``genres`` yet, so adaptive execution can split a common list.
     titles = (
         rated.join(genres_of_list, "genres")
@@ -198,7 +198,7 @@ def frequent_titles(tallies: DataFrame, movies: DataFrame, share: float = 0.001)
     The counts are exact. A sketch over titles would first need every rating joined to the catalog,
     which costs more than counting per movie.
     """
-    titled = rated_catalog(tallies, movies.select("movie_id", "title").dropna(subset="title"))
+    titled = rated_catalog(tallies, movies.select("movie_id", "title").where(present("title")))
     count = F.sum("rating_count").alias("rating_count")
     total = titled.agg(count).scalar()
     return titled.groupBy("title").agg(count).where(F.col("rating_count") / total >= share)
@@ -242,7 +242,7 @@ def approx_users_per_genre(ratings: DataFrame, movies: DataFrame, precision: int
     genre's sketches are merged. The default has a standard error of 0.8%.
     """
     per_movie = (
-        ratings.dropna(subset=["user_id", "movie_id"])
+        ratings.where(present("user_id", "movie_id"))
         .groupBy("movie_id")
         .agg(F.count("*").alias("ratings"), F.hll_sketch_agg("user_id", precision).alias("users"))
     )

@@ -19,8 +19,8 @@ def _log(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _scored_log(spark: SparkSession, folder: str, keep_unscored: bool) -> DataFrame:
-    cleaned = clean_ratings(_log(spark, folder))
-    return factors.score_pairs(cleaned, read_factor_tables(spark, folder), keep_unscored)
+    log, model = _log(spark, folder), read_factor_tables(spark, folder)
+    return factors.score_pairs(clean_ratings(log), model, keep_unscored, source=log)
 
 
 def _warm_start(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
@@ -56,8 +56,8 @@ def rmse_by_genre(spark: SparkSession, folder: str) -> DataFrame:
 
 def fold_in_users(spark: SparkSession, folder: str) -> DataFrame:
     """Vectors for the users that the stored model lacks, one row per component."""
-    cleaned = clean_ratings(_log(spark, folder))
-    return least_squares.fold_in_users(cleaned, read_factor_tables(spark, folder)).select(
+    added = least_squares.fold_in_users(_log(spark, folder), read_factor_tables(spark, folder))
+    return added.select(
         "user_id", F.posexplode("features").alias("component_no", "weight"), "rating_count"
     )
 

@@ -51,6 +51,14 @@ def test_small_lookup_is_broadcast_without_salt(skewed, lookup):
     assert "BroadcastHashJoin" in plan and "_salt" not in plan
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_few_rows_thin_out_a_large_lookup_before_any_shuffle(skewed, lookup, configure, how):
+    configure("spark.sql.autoBroadcastJoinThreshold", "100k")
+    joined = lookup_join(lookup, skewed, "key", how)
+    assert "BroadcastHashJoin" in physical_plan(joined) and "_salt" not in physical_plan(joined)
+    assert_same_rows(joined, lookup.join(skewed, "key", how))
+
+
 def test_key_skew_finds_the_hot_key(skewed):
     skew = KeySkew(skewed, "key")
     assert skew.largest_count == pytest.approx(ROWS / 3, rel=0.01)

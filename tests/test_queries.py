@@ -56,3 +56,20 @@ def test_query_copes_with_empty_tables(spark, empty_tables, name):
         assert_matches_sql(result, STATEMENTS[name], empty_tables)
     else:
         assert tuples(result) == ROWS_WHEN_EMPTY.get(name, [])
+
+
+@pytest.mark.parametrize(
+    ("name", "scans", "pushed"),
+    [
+        ("top_genres", {"genres"}, ""),
+        ("top_rated_action", {"movie_id,rating", "movie_id,title,genres"}, "StringContains(genres"),
+        ("approx_numeric_quartiles", {"user_id,movie_id,rating,rated_at", "movie_id,title"}, ""),
+        ("missing_poster_keys", {"title", "search_key"}, ""),
+        ("model_coverage", {"user_id,movie_id,rating", "user_id", "movie_id"}, "LessThan(rating"),
+    ],
+)
+def test_scans_read_only_what_is_needed(spark, small_tables, configure, name, scans, pushed):
+    configure("spark.sql.maxMetadataStringLength", 1000)
+    plan = physical_plan(QUERIES[name](spark, small_tables))
+    assert set(re.findall(r"FileScan parquet \[(.*?)\]", re.sub(r"#\d+L?", "", plan))) == scans
+    assert pushed in plan
