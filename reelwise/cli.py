@@ -15,8 +15,8 @@ from reelwise import schemas
 from reelwise.jobs import loading, publishing, training
 from reelwise.jobs.dashboard import build_dashboard
 from reelwise.jobs.reports import report_on_files
-from reelwise.operators.catalog import register_views
 from reelwise.operators.least_squares import refit, with_new_users
+from reelwise.operators.merged import register_views
 from reelwise.operators.training import AlsSettings
 from reelwise.plans.registry import QUERIES
 from reelwise.session import build_session

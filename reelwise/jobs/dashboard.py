@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from reelwise.functions.titles import year_from_pattern
 from reelwise.operators import catalog, profiling, reports
 from reelwise.operators.frames import fits_broadcast, small_frame
+from reelwise.operators.merged import enrich_ratings
+from reelwise.operators.profiling import NumericProfile
 from reelwise.session import run_together
 from reelwise.sources.scratch import materialize
 from reelwise.sources.versions import latest_version, new_version
@@ -26,31 +28,24 @@ MAX_TOP_CATEGORIES = 30
 _Builder = Callable[[], DataFrame]
 
 
-def merged_ratings(movies: DataFrame, ratings: DataFrame) -> DataFrame:
-    """Ratings with title, genres and the release year as the dashboard reads it."""
-    return catalog.enrich_ratings(ratings, catalog.with_release_year(movies, year_from_pattern))
-
-
-def merged_numbers(movies: DataFrame, ratings: DataFrame) -> DataFrame:
-    """The numeric columns of the merged ratings, cheap to scan several times.
-
-    If joining the catalog takes a shuffle, the result is written down, so that it is paid once.
-    """
-    years = catalog.with_release_year(movies, year_from_pattern).select("movie_id", "release_year")
-    numbers = catalog.enrich_ratings(ratings, years)
-    return numbers if fits_broadcast(years) else materialize(numbers, "merged")
-
-
 def _views(movies: DataFrame, ratings: DataFrame) -> dict[str, dict[str, _Builder]]:
     """How to build each dataset of each view. What several of them need is computed first."""
 
-    def profile_numbers() -> tuple[DataFrame, DataFrame]:
-        merged = merged_numbers(movies, ratings)
-        return merged, profiling.describe_numeric(merged)
+    def profile_numbers() -> tuple[DataFrame, NumericProfile, DataFrame]:
+        years = catalog.with_release_year(movies, year_from_pattern).drop("title", "genres")
+        rows = enrich_ratings(ratings, years)
+        # Many passes read these rows. If the join takes a shuffle, it should take only one.
+        rows = rows if fits_broadcast(years) else materialize(rows, "merged")
+        profile = NumericProfile(rows)
+        return rows, profile, profile.summary()
 
-    tallies, (numbers, summary) = run_together(
+    tallies, stars, (numbers, numeric, summary) = run_together(
         movies.sparkSession,
-        [partial(materialize, reports.movie_tallies(ratings), "tallies"), profile_numbers],
+        [
+            partial(materialize, reports.movie_tallies(ratings), "tallies"),
+            partial(NumericProfile, ratings, ["rating"]),
+            profile_numbers,
+        ],
     )
     counts = profiling.value_counts(reports.rated_catalog(tallies, movies), weight="rating_count")
     return {
@@ -58,7 +53,7 @@ def _views(movies: DataFrame, ratings: DataFrame) -> dict[str, dict[str, _Builde
             "totals": lambda: reports.overview_totals(movies, ratings),
             "first_movies": lambda: profiling.preview(movies, MOVIE_ORDER),
             "first_ratings": lambda: profiling.preview(ratings, RATING_ORDER),
-            "rating_summary": lambda: profiling.describe_numeric(ratings, ["rating"]),
+            "rating_summary": stars.summary,
         },
         "genre_popularity": {
             "top_genres": lambda: reports.top_genres(movies),
@@ -66,7 +61,7 @@ def _views(movies: DataFrame, ratings: DataFrame) -> dict[str, dict[str, _Builde
         },
         "ratings_distribution": {
             "values": lambda: reports.ratings_distribution(ratings).dropna(subset="rating"),
-            "histogram": lambda: profiling.histograms(ratings, ["rating"], RATING_BINS),
+            "histogram": lambda: stars.histograms(RATING_BINS),
         },
         "movies_per_year": {"years": lambda: reports.movies_per_year(movies)},
         "top_rated_per_genre": {
@@ -79,8 +74,8 @@ def _views(movies: DataFrame, ratings: DataFrame) -> dict[str, dict[str, _Builde
         "correlation": {"matrix": lambda: profiling.correlation_matrix(numbers)},
         "numeric_columns": {
             "summary": lambda: summary,
-            "boxes": lambda: profiling.box_statistics(numbers, summary=summary),
-            "histograms": lambda: profiling.histograms(numbers),
+            "boxes": numeric.boxes,
+            "histograms": numeric.histograms,
             "series": lambda: profiling.numeric_series(numbers, numbers.columns, SERIES_ORDER),
         },
         "categorical_columns": {

@@ -1,4 +1,4 @@
-"""The movie catalog: years, genres, titles and posters, and joining it to ratings."""
+"""The movie catalog: years, genres, titles and posters."""
 
 from __future__ import annotations
 
@@ -15,10 +15,9 @@ from reelwise.functions.titles import (
     year_from_pattern,
     year_from_suffix,
 )
-from reelwise.operators.frames import fits_broadcast, present
+from reelwise.operators.frames import present
 from reelwise.operators.joins import lookup_join
 from reelwise.operators.ranking import number_rows
-from reelwise.sources.scratch import materialize
 
 YearRule = Callable[[Column], Column]
 
@@ -90,33 +89,6 @@ def genres_within_pieces(movies: DataFrame) -> DataFrame:
     )
 
 
-def enrich_ratings(ratings: DataFrame, movies: DataFrame, how: str = "left") -> DataFrame:
-    """Each rating with every catalog row of its movie, or with nulls if there is none."""
-    return lookup_join(ratings, movies, "movie_id", how)
-
-
-def repeat_per_catalog_row(ratings: DataFrame, movies: DataFrame) -> DataFrame:
-    """The rows of :func:`enrich_ratings` without the catalog's columns, at far less cost.
-
-    Only the ids with several catalog rows make a difference. They are usually few enough to
-    broadcast even if the catalog is not, which writing them down reveals.
-    """
-    ids = movies.select("movie_id")
-    if not fits_broadcast(ids):
-        repeated = ids.groupBy("movie_id").count().where(F.col("count") > 1)
-        ids = materialize(lookup_join(ids, repeated, "movie_id", "left_semi"), "repeated")
-    return enrich_ratings(ratings, ids)
-
-
-def register_views(movies: DataFrame, ratings: DataFrame) -> DataFrame:
-    """Offer ``movies``, ``ratings`` and their join ``merged`` to SQL, and return the join."""
-    catalog = with_release_year(movies)
-    merged = enrich_ratings(ratings, catalog)
-    for name, rows in {"movies": catalog, "ratings": ratings, "merged": merged}.items():
-        rows.createOrReplaceTempView(name)
-    return merged
-
-
 def resolve_titles(rows: DataFrame, movies: DataFrame) -> DataFrame:
     """Add the lowest ``movie_id`` that has exactly the row's ``title``; drop unknown titles."""
     ids = movies.groupBy("title").agg(F.min("movie_id").alias("movie_id"))

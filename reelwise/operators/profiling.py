@@ -1,20 +1,26 @@
 """Column profiles of any DataFrame. Null and non-finite values count as missing throughout.
 
-Summaries, box plots and histograms scan their input more than once and shuffle only counters. If
-the input is costly to compute or can change in between, write it down first.
+Most profiles take a ``weight``: the name of a column that says for how many rows each row stands.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StringType
 
 from reelwise.operators.correlation import correlations
-from reelwise.operators.frames import by_task_groups, column, small_frame
-from reelwise.operators.quantiles import exact_quantiles, finite_values, measure
+from reelwise.operators.frames import by_task_groups, column, present, small_frame
+from reelwise.operators.quantiles import (
+    count_where,
+    exact_quantiles,
+    finite_values,
+    measure,
+    row_weight,
+)
 from reelwise.operators.ranking import number_rows, top_n, top_per_group
 
 QUARTILES = (0.25, 0.5, 0.75)
@@ -29,34 +35,128 @@ def columns_by_kind(rows: DataFrame) -> tuple[list[str], list[str]]:
     )
 
 
-def _numeric(rows: DataFrame, names: Sequence[str] | None) -> list[str]:
-    names = list(columns_by_kind(rows)[0] if names is None else names)
+def _numeric(rows: DataFrame, names: Sequence[str] | None, weight: str | None = None) -> list[str]:
+    names = [name for name in names or columns_by_kind(rows)[0] if name != weight]
     if not names:
         raise ValueError("there is no numeric column to profile")
     return names
 
 
+def _number(value: float | None) -> Column:
+    return F.lit(value).cast("double")
+
+
 def _as_rows(records: Sequence[dict[str, Column]]) -> Column:
     """A generator that gives one row per record."""
     structs = [F.struct(*[value.alias(key) for key, value in each.items()]) for each in records]
     return F.inline(F.array(structs))
 
 
-def column_kinds(rows: DataFrame) -> DataFrame:
-    """Each numeric or text column's kind, with its numbers of usable and of missing values."""
-    numeric, categorical = columns_by_kind(rows)
-    records = []
-    for name in (name for name in rows.columns if name in numeric + categorical):
-        usable = F.count(finite_values(name) if name in numeric else column(name))
-        records.append(
-            {
-                "column_name": F.lit(name),
-                "kind": F.lit("numeric" if name in numeric else "categorical"),
-                "value_count": usable,
-                "missing_count": F.count("*") - usable,
-            }
+class NumericProfile:
+    """Exact figures on some numeric columns, by default all. The methods share their passes.
+
+    The rows are scanned several times and only counters are shuffled. If the rows are costly to
+    compute or can change in between, write them down first.
+    """
+
+    def __init__(
+        self, rows: DataFrame, names: Sequence[str] | None = None, weight: str | None = None
+    ):
+        self._rows, self._weight = rows, weight
+        self.extents = measure(rows, _numeric(rows, names, weight), weight)
+
+    @cached_property
+    def quartiles(self) -> dict[str, list[float | None]]:
+        """Each column's three interpolated quartiles."""
+        found = exact_quantiles(self._rows, self.extents, QUARTILES, self._weight)
+        return {name: found.get(name, [None] * len(QUARTILES)) for name in self.extents}
+
+    def summary(self) -> DataFrame:
+        """Count, mean, sample deviation, extremes and quartiles of each column."""
+        records = []
+        for name, extent in self.extents.items():
+            q1, q2, q3 = map(_number, self.quartiles[name])
+            records.append(
+                {
+                    "column_name": F.lit(name),
+                    "value_count": F.lit(extent.count).cast("bigint"),
+                    "mean_value": _number(extent.mean),
+                    "std_dev": self._deviation(name),
+                    "min_value": _number(extent.low),
+                    "q1": q1,
+                    "q2": q2,
+                    "q3": q3,
+                    "max_value": _number(extent.high),
+                }
+            )
+        return self._rows.select(_as_rows(records))
+
+    def boxes(self, whisker: float = 1.5) -> DataFrame:
+        """Quartiles, whiskers and the number of outliers of each column that has values.
+
+        Whiskers end at the furthest values within ``whisker`` times the box's length from the box.
+        """
+        records = []
+        for name, quartiles in self.quartiles.items():
+            q1, q2, q3 = map(_number, quartiles)
+            value = finite_values(name)
+            inside = value.between(q1 - whisker * (q3 - q1), q3 + whisker * (q3 - q1))
+            records.append(
+                {
+                    "column_name": F.lit(name),
+                    "q1": q1,
+                    "q2": q2,
+                    "q3": q3,
+                    "whisker_low": F.min(F.when(inside, value)),
+                    "whisker_high": F.max(F.when(inside, value)),
+                    "outlier_count": count_where(~inside, self._weight),
+                }
+            )
+        return self._rows.select(_as_rows(records)).where(present("q2"))
+
+    def histograms(self, bins: int = 20) -> DataFrame:
+        """Equal-width bins between each column's extremes, empty ones included.
+
+        A value on an inner edge goes to the upper bin. A constant column gets a range of one around
+        its value, and a column without values gets no rows.
+        """
+        edges, records = [], []
+        for name, extent in self.extents.items():
+            if not extent.count:
+                continue
+            value, first = finite_values(name), len(edges)
+            if extent.low < extent.high:
+                low, width = extent.low, extent.high - extent.low
+                index = F.least(F.floor((value - low) * bins / width), F.lit(bins - 1))
+            else:
+                low, width, index = extent.low - 0.5, 1.0, F.lit(bins // 2).cast("bigint")
+            records.append({"cell": F.when(value.isNotNull(), first + index)})
+            edges += [
+                (first + i, name, i + 1, low + i * width / bins, low + (i + 1) * width / bins)
+                for i in range(bins)
+            ]
+        schema = "cell bigint, column_name string, bin_no int, bin_low double, bin_high double"
+        cells = small_frame(self._rows.sparkSession, edges, schema)
+        if not records:
+            return cells.withColumn("value_count", F.lit(0).cast("bigint")).drop("cell")
+        counts = (
+            self._rows.select(_as_rows(records), row_weight(self._weight).alias("weight"))
+            .groupBy("cell")
+            .agg(F.sum("weight").alias("value_count"))
         )
-    return rows.select(_as_rows(records))
+        # There is one count per column and bin at most.
+        filled = cells.join(F.broadcast(counts), "cell", "left")
+        return filled.fillna({"value_count": 0}).drop("cell")
+
+    def _deviation(self, name: str) -> Column:
+        extent, weight = self.extents[name], row_weight(self._weight)
+        offset = finite_values(name) - _number(extent.mean)
+        return F.sqrt(F.try_divide(F.sum(weight * offset * offset), F.lit(extent.count - 1)))
+
+
+def describe_numeric(rows: DataFrame, names: Sequence[str] | None = None) -> DataFrame:
+    """Count, mean, sample deviation, extremes and exact quartiles of each numeric column."""
+    return NumericProfile(rows, names).summary()
 
 
 def approx_quartiles(
@@ -67,9 +167,8 @@ def approx_quartiles(
     Each quartile is an actual value. With the default size, its position is off by less than 0.04%
     of the values in 99 of 100 runs.
     """
-    names = _numeric(rows, names)
     partials, records = [], []
-    for i, name in enumerate(names):
+    for i, name in enumerate(_numeric(rows, names)):
         partials.append(F.kll_sketch_agg_double(finite_values(name), sketch_size).alias(f"s{i}"))
         merged = F.kll_merge_agg_double(f"s{i}", sketch_size)
         records.append({"column_name": F.lit(name), "sketch": merged})
@@ -82,85 +181,6 @@ def approx_quartiles(
     return sketches.select("column_name", count.alias("value_count"), *quartiles)
 
 
-def describe_numeric(rows: DataFrame, names: Sequence[str] | None = None) -> DataFrame:
-    """Count, mean, sample deviation, extremes and exact quartiles of each column."""
-    moments = measure(rows, _numeric(rows, names))
-    quartiles = exact_quantiles(rows, moments, QUARTILES)
-    return small_frame(
-        rows.sparkSession,
-        [
-            (name, m.count, m.mean, m.std_dev, m.low, *quartiles.get(name, [None] * 3), m.high)
-            for name, m in moments.items()
-        ],
-        "column_name string, value_count bigint, mean_value double, std_dev double, "
-        "min_value double, q1 double, q2 double, q3 double, max_value double",
-    )
-
-
-def box_statistics(
-    rows: DataFrame,
-    names: Sequence[str] | None = None,
-    whisker: float = 1.5,
-    summary: DataFrame | None = None,
-) -> DataFrame:
-    """Quartiles, whiskers and the number of outliers of each column that has values.
-
-    Whiskers end at the furthest values within ``whisker`` times the box's length from the box.
-    Pass the ``summary`` from :func:`describe_numeric`, if it is at hand, to save its passes.
-    """
-    summary = describe_numeric(rows, names) if summary is None else summary
-    records = []
-    for name, q1, q2, q3 in summary.select("column_name", "q1", "q2", "q3").collect():
-        q1, q2, q3 = (F.lit(quartile).cast("double") for quartile in (q1, q2, q3))
-        value = finite_values(name)
-        inside = value.between(q1 - whisker * (q3 - q1), q3 + whisker * (q3 - q1))
-        records.append(
-            {
-                "column_name": F.lit(name),
-                "q1": q1,
-                "q2": q2,
-                "q3": q3,
-                "whisker_low": F.min(F.when(inside, value)),
-                "whisker_high": F.max(F.when(inside, value)),
-                "outlier_count": F.count_if(~inside),
-            }
-        )
-    return rows.select(_as_rows(records)).where(F.col("q2").isNotNull())
-
-
-def histograms(rows: DataFrame, names: Sequence[str] | None = None, bins: int = 20) -> DataFrame:
-    """Equal-width bins between each column's extremes, empty ones included.
-
-    A value on an inner edge goes to the upper bin. A constant column gets a range of one around
-    its value, and a column without values gets no rows.
-    """
-    edges, records = [], []
-    for name, found in measure(rows, _numeric(rows, names)).items():
-        if not found.count:
-            continue
-        value = finite_values(name)
-        if found.low < found.high:
-            low, width = found.low, found.high - found.low
-            index = F.least(F.floor((value - low) * bins / width), F.lit(bins - 1))
-        else:
-            low, width, index = found.low - 0.5, 1.0, F.lit(bins // 2).cast("bigint")
-        records.append({"cell": F.when(value.isNotNull(), index + len(edges))})
-        edges += [
-            (len(edges) + i, name, i + 1, low + i * width / bins, low + (i + 1) * width / bins)
-            for i in range(bins)
-        ]
-    cells = small_frame(
-        rows.sparkSession,
-        edges,
-        "cell bigint, column_name string, bin_no int, bin_low double, bin_high double",
-    )
-    if not records:
-        return cells.withColumn("value_count", F.lit(0).cast("bigint")).drop("cell")
-    counts = rows.select(_as_rows(records)).groupBy("cell").agg(F.count("*").alias("value_count"))
-    # There is one count per column and bin at most.
-    return cells.join(F.broadcast(counts), "cell", "left").fillna({"value_count": 0}).drop("cell")
-
-
 def correlation_matrix(rows: DataFrame, names: Sequence[str] | None = None) -> DataFrame:
     """Pearson correlation of every two columns, over the rows in which both have a value.
 
@@ -169,22 +189,36 @@ def correlation_matrix(rows: DataFrame, names: Sequence[str] | None = None) -> D
     return correlations(rows, _numeric(rows, names))
 
 
+def column_kinds(rows: DataFrame, weight: str | None = None) -> DataFrame:
+    """Each numeric or text column's kind, with its numbers of usable and of missing values."""
+    numeric, categorical = columns_by_kind(rows)
+    values = [(name, "numeric", finite_values(name)) for name in numeric if name != weight]
+    values += [(name, "categorical", column(name)) for name in categorical]
+    records = [
+        {
+            "column_name": F.lit(name),
+            "kind": F.lit(kind),
+            "value_count": count_where(value.isNotNull(), weight),
+            "missing_count": count_where(value.isNull(), weight),
+        }
+        for name, kind, value in values
+    ]
+    return rows.select(_as_rows(records))
+
+
 def value_counts(
     rows: DataFrame, names: Sequence[str] | None = None, weight: str | None = None
 ) -> DataFrame:
-    """How often each non-null value occurs in each text column.
-
-    With ``weight``, a row counts as many times as that column says.
-    """
-    names = columns_by_kind(rows)[1] if names is None else names
+    """How often each non-null value occurs in each text column."""
+    names = names or columns_by_kind(rows)[1]
     if not names:
         raise ValueError("there is no categorical column to profile")
     records = [
         {"column_name": F.lit(name), "category": column(name).cast("string")} for name in names
     ]
     return (
-        rows.select(_as_rows(records), (column(weight) if weight else F.lit(1)).alias("weight"))
-        .where(F.col("category").isNotNull())
+        rows.select(_as_rows(records), row_weight(weight).alias("weight"))
+        .where(present("category"))
         .groupBy("column_name", "category")
         .agg(F.sum("weight").alias("value_count"))
     )

@@ -4,6 +4,8 @@ Spark's ``percentile`` gathers all distinct values of a column in one task. Here
 the values in a fixed number of equal slots and narrows the search to the slot that holds the wanted
 position, until that slot holds a single value. A pass shrinks the range by ``SLOTS`` times, so
 ratings take one pass and timestamps two or three. All columns and positions share the passes.
+
+Wherever a ``weight`` column is named, a row stands for that positive whole number of rows.
 """
 
 from __future__ import annotations
@@ -24,12 +26,11 @@ SLOTS = 16_384
 
 
 @dataclass(frozen=True)
-class Moments:
+class Extent:
     """What one pass tells about a column's finite values."""
 
     count: int
     mean: float | None
-    std_dev: float | None
     low: float | None
     high: float | None
 
@@ -45,15 +46,31 @@ def finite_values(name: str) -> Column:
     return finite(column(name).cast("double"))
 
 
-def measure(rows: DataFrame, names: Sequence[str]) -> dict[str, Moments]:
-    """Count, mean, sample deviation and extremes of each column, in one pass."""
-    functions = (F.count, F.avg, F.stddev_samp, F.min, F.max)
-    values = rows.select([finite_values(name).alias(f"v{i}") for i, name in enumerate(names)])
-    figures = values.agg(*[F.struct(*[f(name) for f in functions]) for name in values.columns])
-    return {name: Moments(*found) for name, found in zip(names, figures.first())}
+def row_weight(weight: str | None) -> Column:
+    """For how many rows a row stands."""
+    return column(weight) if weight else F.lit(1)
+
+
+def count_where(condition: Column, weight: str | None) -> Column:
+    """Aggregate: the weighted number of rows that meet the condition."""
+    return F.zeroifnull(F.sum(F.when(condition, row_weight(weight))))
 
 
-def _count_slots(rows: DataFrame, ranges: Sequence[_Range], slots: int) -> dict[_Range, np.ndarray]:
+def measure(rows: DataFrame, names: Sequence[str], weight: str | None = None) -> dict[str, Extent]:
+    """Count, mean and extremes of each column, in one pass."""
+    figures = []
+    for value in map(finite_values, names):
+        count = count_where(value.isNotNull(), weight)
+        mean = F.try_divide(F.sum(value * row_weight(weight)), count)
+        low, high = F.min(value), F.max(value)
+        # A constant column's mean must be exact, or it would seem to deviate.
+        figures.append(F.struct(count, F.when(low == high, low).otherwise(mean), low, high))
+    return {name: Extent(*found) for name, found in zip(names, rows.agg(*figures).first())}
+
+
+def _count_slots(
+    rows: DataFrame, ranges: Sequence[_Range], weight: str | None, slots: int
+) -> dict[_Range, np.ndarray]:
     """Per range, the count and extremes of its filled slots in order: ``slots + 1`` at most."""
     cases: dict[str, list[str]] = {}
     for number, (name, low, high) in enumerate(ranges):
@@ -67,10 +84,10 @@ def _count_slots(rows: DataFrame, ranges: Sequence[_Range], slots: int) -> dict[
         for value, whens in cases.items()
     ]
     counted = (
-        rows.select(F.inline(F.array(cells)))
+        rows.select(F.inline(F.array(cells)), row_weight(weight).alias("n"))
         .where(F.col("slot").isNotNull())
         .groupBy("slot")
-        .agg(F.count("*").alias("n"), F.min("value").alias("low"), F.max("value").alias("high"))
+        .agg(F.sum("n").alias("n"), F.min("value").alias("low"), F.max("value").alias("high"))
         .toArrow()
         .sort_by("slot")
         .to_pandas()
@@ -81,17 +98,18 @@ def _count_slots(rows: DataFrame, ranges: Sequence[_Range], slots: int) -> dict[
 
 def order_statistics(
     rows: DataFrame,
-    moments: Mapping[str, Moments],
+    extents: Mapping[str, Extent],
     wanted: Iterable[tuple[str, int]],
+    weight: str | None = None,
     slots: int = SLOTS,
 ) -> dict[tuple[str, int], float]:
     """For each ``(column, position)``, the value at that position in ascending order, from 0."""
     searches = {
-        (name, position): (_Range(name, moments[name].low, moments[name].high), position)
+        (name, position): (_Range(name, extents[name].low, extents[name].high), position)
         for name, position in wanted
     }
     while ranges := sorted({span for span, _ in searches.values() if span.low < span.high}):
-        counted = _count_slots(rows, ranges, slots)
+        counted = _count_slots(rows, ranges, weight, slots)
         for target, (span, offset) in searches.items():
             if span in counted:
                 ends = counted[span]["n"].cumsum()
@@ -103,12 +121,15 @@ def order_statistics(
 
 
 def exact_quantiles(
-    rows: DataFrame, moments: Mapping[str, Moments], fractions: Sequence[float]
+    rows: DataFrame,
+    extents: Mapping[str, Extent],
+    fractions: Sequence[float],
+    weight: str | None = None,
 ) -> dict[str, list[float]]:
     """Linearly interpolated quantiles, as NumPy and pandas define them, of non-empty columns."""
     positions = {
         name: [fraction * (found.count - 1) for fraction in fractions]
-        for name, found in moments.items()
+        for name, found in extents.items()
         if found.count
     }
     wanted = [
@@ -117,7 +138,7 @@ def exact_quantiles(
         for position in positions[name]
         for neighbour in (math.floor, math.ceil)
     ]
-    values = order_statistics(rows, moments, wanted)
+    values = order_statistics(rows, extents, wanted, weight)
 
     def interpolate(name: str, position: float) -> float:
         below, above = values[name, math.floor(position)], values[name, math.ceil(position)]
@@ -126,9 +147,9 @@ def exact_quantiles(
     return {name: [interpolate(name, p) for p in positions[name]] for name in positions}
 
 
-def lower_median(rows: DataFrame, name: str, moments: Moments) -> float | None:
+def lower_median(rows: DataFrame, name: str, extent: Extent) -> float | None:
     """The middle finite value of a column, the lower one if there are two."""
-    if not moments.count:
+    if not extent.count:
         return None
-    middle = name, (moments.count - 1) // 2
-    return order_statistics(rows, {name: moments}, [middle])[middle]
+    middle = name, (extent.count - 1) // 2
+    return order_statistics(rows, {name: extent}, [middle])[middle]

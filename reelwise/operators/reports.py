@@ -85,12 +85,12 @@ def rating_statistics(ratings: DataFrame) -> DataFrame:
     The median is a rating that was really given, the lower one if two share the middle. It is
     exact, because counting ratings twice is faster than putting them through a sketch once.
     """
-    moments = measure(ratings, ["rating"])["rating"]
+    extent = measure(ratings, ["rating"])["rating"]
     figures = {
-        "min_rating": moments.low,
-        "max_rating": moments.high,
-        "mean_rating": moments.mean,
-        "median_rating": lower_median(ratings, "rating", moments),
+        "min_rating": extent.low,
+        "max_rating": extent.high,
+        "mean_rating": extent.mean,
+        "median_rating": lower_median(ratings, "rating", extent),
     }
     return ratings.agg(F.count("*").alias("total_count")).select(
         *[F.lit(value).cast("double").alias(name) for name, value in figures.items()], "total_count"
@@ -110,7 +110,7 @@ def movie_tallies(ratings: DataFrame) -> DataFrame:
     )
 
 
-def _pool_tallies(
+def pool_tallies(
     tallies: DataFrame, movies: DataFrame, *labels: str, how: str = "inner"
 ) -> DataFrame:
     """Add up tallies by catalog columns, counting a movie once for each of its catalog rows."""
@@ -135,14 +135,14 @@ def with_min_support(groups: DataFrame, min_ratings: int = 10) -> DataFrame:
 
 def title_ratings(tallies: DataFrame, movies: DataFrame) -> DataFrame:
     """Mean and count per title. Ids sharing one are pooled; unknown movies have the null title."""
-    return _means(_pool_tallies(tallies, movies, "title", how="left"), "title")
+    return _means(pool_tallies(tallies, movies, "title", how="left"), "title")
 
 
 def avg_rating_by_year(
     tallies: DataFrame, movies: DataFrame, rule: YearRule = year_from_suffix
 ) -> DataFrame:
     """Mean and count per release year, ascending. The mean is over ratings, not over movies."""
-    pooled = _pool_tallies(tallies, catalog.with_known_year(movies, rule), "release_year")
+    pooled = pool_tallies(tallies, catalog.with_known_year(movies, rule), "release_year")
     return _means(pooled, "release_year").orderBy("release_year")
 
 
@@ -155,7 +155,7 @@ def top_rated(
     match: str = "substring",
 ) -> DataFrame:
     """The titles with the best mean rating in one genre."""
-    pooled = _pool_tallies(tallies, catalog.filter_genre(movies, genre, match), "title")
+    pooled = pool_tallies(tallies, catalog.filter_genre(movies, genre, match), "title")
     titles = with_min_support(_means(pooled, "title"), min_ratings)
     return top_n(titles, [F.desc("avg_rating"), "title"], n).select("place", *titles.columns)
 
@@ -173,7 +173,7 @@ def top_rated_per_genre(tallies: DataFrame, movies: DataFrame, n: int = 10) -> D
         .distinct()
     )
     usable = tallies.where(F.col("finite_count") > 0)
-    rated = _pool_tallies(usable, movies.where(present("title")), "genres", "title")
+    rated = pool_tallies(usable, movies.where(present("title")), "genres", "title")
     # Neither side is partitioned by ``genres`` yet, so adaptive execution can split a common list.
     titles = (
         rated.join(genres_of_list, "genres")

@@ -4,13 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelwise.operators import catalog
+from reelwise.operators import catalog, merged
 from reelwise.sources.tables import read_table, read_tables
 
 
 def merged_ratings(spark: SparkSession, folder: str) -> DataFrame:
     """Every rating with title, genres and year. This and its inputs also become SQL views."""
-    catalog.register_views(*read_tables(spark, folder, "movies", "ratings"))
+    merged.register_views(*read_tables(spark, folder, "movies", "ratings"))
     return spark.table("merged")
 
 
@@ -34,7 +34,7 @@ def ratings_in_genre(spark: SparkSession, folder: str, genre: str = "Action") ->
     """All ratings of the movies whose genre list contains ``genre``, with their titles."""
     movies, ratings = read_tables(spark, folder, "movies", "ratings")
     titles = catalog.filter_genre(movies, genre).select("movie_id", "title")
-    return catalog.enrich_ratings(ratings, titles, "inner")
+    return merged.enrich_ratings(ratings, titles, "inner")
 
 
 def movie_posters(spark: SparkSession, folder: str) -> DataFrame:

@@ -2,20 +2,40 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
+from reelwise.functions.titles import year_from_pattern
 from reelwise.jobs import dashboard
-from reelwise.operators import catalog, profiling, reports
-from reelwise.sources.scratch import scratch_folder
+from reelwise.operators import catalog, merged, profiling, reports
+from reelwise.operators.profiling import NumericProfile
+from reelwise.session import run_together
+from reelwise.sources.scratch import materialize, scratch_folder
 from reelwise.sources.tables import read_table, read_tables
 
 
-def _merged(spark: SparkSession, folder: str) -> DataFrame:
-    return dashboard.merged_ratings(*read_tables(spark, folder, "movies", "ratings"))
+def _ratings_and_movies(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+    ratings, movies = read_tables(spark, folder, "ratings", "movies")
+    return ratings, catalog.with_release_year(movies, year_from_pattern)
+
+
+def _of_merged_numbers(
+    spark: SparkSession, folder: str, figures: Callable[[NumericProfile], DataFrame]
+) -> DataFrame:
+    """Profile the ratings' own columns and the release year side by side, without merging them."""
+    ratings, movies = _ratings_and_movies(spark, folder)
+
+    def of_ratings() -> DataFrame:
+        rows = merged.weighted_ratings(ratings, movies)
+        return figures(NumericProfile(rows, weight=merged.WEIGHT))
 
+    def of_years() -> DataFrame:
+        rows = merged.weighted_catalog(reports.movie_tallies(ratings), movies, "release_year")
+        return figures(NumericProfile(materialize(rows, "years"), weight=merged.WEIGHT))
 
-def _numbers(spark: SparkSession, folder: str) -> DataFrame:
-    return dashboard.merged_numbers(*read_tables(spark, folder, "movies", "ratings"))
+    own, years = run_together(spark, [of_ratings, of_years])
+    return own.unionByName(years)
 
 
 def dashboard_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -43,38 +63,47 @@ def rating_summary(spark: SparkSession, folder: str) -> DataFrame:
 def rating_histogram(spark: SparkSession, folder: str) -> DataFrame:
     """The ratings in ten equal-width bins."""
     ratings = read_table(spark, folder, "ratings")
-    bins = profiling.histograms(ratings, ["rating"], dashboard.RATING_BINS)
+    bins = NumericProfile(ratings, ["rating"]).histograms(dashboard.RATING_BINS)
     return bins.drop("column_name").withColumnRenamed("value_count", "rating_count")
 
 
 def column_kinds(spark: SparkSession, folder: str) -> DataFrame:
     """Which columns of the merged ratings are numeric or categorical, and how full they are."""
-    return profiling.column_kinds(_merged(spark, folder))
+    ratings, movies = _ratings_and_movies(spark, folder)
+    tallies = reports.movie_tallies(ratings)
+    own, added = (
+        profiling.column_kinds(rows, merged.WEIGHT)
+        for rows in (
+            merged.weighted_ratings(ratings, movies),
+            merged.weighted_catalog(tallies, movies, "title", "genres", "release_year"),
+        )
+    )
+    return own.unionByName(added)
 
 
 def numeric_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Count, mean, deviation, extremes and exact quartiles of the merged numeric columns."""
-    return profiling.describe_numeric(_numbers(spark, folder))
+    return _of_merged_numbers(spark, folder, NumericProfile.summary)
 
 
 def approx_numeric_quartiles(spark: SparkSession, folder: str) -> DataFrame:
     """The quartiles of the merged numeric columns, estimated in a single pass."""
-    return profiling.approx_quartiles(_merged(spark, folder))
+    return profiling.approx_quartiles(merged.enrich_ratings(*_ratings_and_movies(spark, folder)))
 
 
 def numeric_histograms(spark: SparkSession, folder: str) -> DataFrame:
     """Each merged numeric column in 20 equal-width bins."""
-    return profiling.histograms(_numbers(spark, folder))
+    return _of_merged_numbers(spark, folder, NumericProfile.histograms)
 
 
 def box_statistics(spark: SparkSession, folder: str) -> DataFrame:
     """What a box plot of each merged numeric column shows."""
-    return profiling.box_statistics(_numbers(spark, folder))
+    return _of_merged_numbers(spark, folder, NumericProfile.boxes)
 
 
 def correlation_matrix(spark: SparkSession, folder: str) -> DataFrame:
     """The Pearson correlation between all merged numeric columns."""
-    return profiling.correlation_matrix(_merged(spark, folder))
+    return profiling.correlation_matrix(merged.enrich_ratings(*_ratings_and_movies(spark, folder)))
 
 
 def category_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -91,5 +120,5 @@ def top_categories(spark: SparkSession, folder: str) -> DataFrame:
 
 def rating_series(spark: SparkSession, folder: str) -> DataFrame:
     """Every merged rating in order of time, numbered for the line chart."""
-    merged = catalog.repeat_per_catalog_row(*read_tables(spark, folder, "ratings", "movies"))
-    return profiling.numeric_series(merged, ["rating"], dashboard.SERIES_ORDER)
+    rows = merged.repeated_ratings(*read_tables(spark, folder, "ratings", "movies"))
+    return profiling.numeric_series(rows, ["rating"], dashboard.SERIES_ORDER)

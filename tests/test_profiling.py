@@ -79,12 +79,22 @@ def test_histograms_equal_numpy(table, expected, bins):
     for name in NUMERIC[:-1]:
         counts, edges = np.histogram(expected[name].dropna(), bins)
         wanted += [(name, i + 1, edges[i], edges[i + 1], counts[i]) for i in range(bins)]
-    assert_same_rows(profiling.histograms(table, bins=bins), wanted)
+    assert_same_rows(profiling.NumericProfile(table).histograms(bins), wanted)
 
 
 def test_values_on_the_fence_are_not_outliers(frame):
     values = frame([(x,) for x in (-1.5, -1.0, 2.0, 2.0, 3.0, 4.0, 4.0, 7.0, 9.0)], "x double")
-    assert tuples(profiling.box_statistics(values)) == [("x", 2.0, 3.0, 4.0, -1.0, 7.0, 2)]
+    assert tuples(profiling.NumericProfile(values).boxes()) == [("x", 2.0, 3.0, 4.0, -1.0, 7.0, 2)]
+
+
+def test_a_weight_counts_like_that_many_rows(frame):
+    values = [(3.5, 4), (-2.0, 1), (None, 3), (40.0, 2), (4.0, 7), (np.nan, 2)]
+    weighted = frame(values, "x double, n bigint")
+    repeated = frame([(x,) for x, n in values for _ in range(n)], "x double")
+    short, long = profiling.NumericProfile(weighted, weight="n"), profiling.NumericProfile(repeated)
+    for figures in ("summary", "boxes", "histograms"):
+        assert_same_rows(getattr(short, figures)(), getattr(long, figures)())
+    assert_same_rows(profiling.column_kinds(weighted, "n"), profiling.column_kinds(repeated))
 
 
 def test_value_counts_skip_null_but_not_empty_text(table):

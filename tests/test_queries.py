@@ -73,3 +73,11 @@ def test_scans_read_only_what_is_needed(spark, small_tables, configure, name, sc
     plan = physical_plan(QUERIES[name](spark, small_tables))
     assert set(re.findall(r"FileScan parquet \[(.*?)\]", re.sub(r"#\d+L?", "", plan))) == scans
     assert pushed in plan
+
+
+@pytest.mark.parametrize("name", ["numeric_summary", "box_statistics", "numeric_histograms"])
+def test_profiles_never_shuffle_ratings_for_a_large_catalog(spark, tables, configure, name):
+    configure("spark.sql.autoBroadcastJoinThreshold", "2k")
+    result = QUERIES[name](spark, tables)
+    assert "ratings.parquet" in " ".join(result.inputFiles())
+    assert "SortMergeJoin" not in physical_plan(result)
