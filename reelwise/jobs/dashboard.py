@@ -6,7 +6,8 @@ import posixpath
 from collections.abc import Callable
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from reelwise.functions.titles import year_from_pattern
 from reelwise.operators import catalog, profiling, reports
@@ -93,9 +94,10 @@ def build_dashboard(movies: DataFrame, ratings: DataFrame, output: str) -> DataF
     spark = movies.sparkSession
 
     def store(folder: str, view: str, dataset: str, build: _Builder) -> tuple[str, str, int]:
-        rows, path = build(), posixpath.join(folder, view, dataset)
-        rows.write.parquet(path)
-        return view, dataset, spark.read.schema(rows.schema).parquet(path).count()
+        written = Observation()
+        rows = build().observe(written, F.count("*").alias("rows"))
+        rows.write.parquet(posixpath.join(folder, view, dataset))
+        return view, dataset, written.get["rows"]
 
     views = _views(movies, ratings)
     with new_version(spark, output) as folder:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from reelwise.operators.catalog import title_ids
 from reelwise.operators.messages import encode_messages, submitted_ratings
 from reelwise.operators.ratings import clean_ratings, drop_incomplete
 from reelwise.sources.keyed_tables import KeyedTable
@@ -13,7 +14,7 @@ from reelwise.sources.topics import Topic
 
 def submit_ratings(submissions: DataFrame, movies: DataFrame, topic: Topic) -> None:
     """Publish a message for each submission that is within the form's limits and names a movie."""
-    topic.publish(encode_messages(submitted_ratings(submissions, movies)))
+    topic.publish(encode_messages(submitted_ratings(submissions, title_ids(movies))))
 
 
 def replay_ratings(ratings: DataFrame, topic: Topic) -> None:

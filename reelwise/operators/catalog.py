@@ -89,10 +89,15 @@ def genres_within_pieces(movies: DataFrame) -> DataFrame:
     )
 
 
-def resolve_titles(rows: DataFrame, movies: DataFrame) -> DataFrame:
-    """Add the lowest ``movie_id`` that has exactly the row's ``title``; drop unknown titles."""
+def title_ids(movies: DataFrame) -> DataFrame:
+    """Each ``title`` with the lowest ``movie_id`` that has it."""
     ids = movies.groupBy("title").agg(F.min("movie_id").alias("movie_id"))
-    return lookup_join(rows, ids.where(present("movie_id")), "title")
+    return ids.where(present("title", "movie_id"))
+
+
+def resolve_titles(rows: DataFrame, ids: DataFrame) -> DataFrame:
+    """Add the ``movie_id`` that :func:`title_ids` has for the exact title; drop unknown titles."""
+    return lookup_join(rows, ids, "title")
 
 
 def attach_posters(

@@ -48,11 +48,11 @@ def stamp_ratings(rows: DataFrame, at: Column | None = None) -> DataFrame:
     return rows.withColumn("rated_at", F.unix_seconds(F.current_timestamp() if at is None else at))
 
 
-def submitted_ratings(submissions: DataFrame, movies: DataFrame) -> DataFrame:
+def submitted_ratings(submissions: DataFrame, title_ids: DataFrame) -> DataFrame:
     """The ratings that valid submissions of known titles stand for, timed by the button press."""
     stamped = stamp_ratings(valid_submissions(submissions), F.col("submitted_at"))
     entered = stamped.select("user_id", "title", "rating", "rated_at")
-    return resolve_titles(entered, movies).select(*RATING_COLUMNS)
+    return resolve_titles(entered, title_ids).select(*RATING_COLUMNS)
 
 
 def encode_messages(ratings: DataFrame) -> DataFrame:

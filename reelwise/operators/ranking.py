@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelwise.operators.frames import column
+from reelwise.operators.frames import column, small_frame
 from reelwise.sources.scratch import materialize
 
 Order = Sequence[Column | str]
@@ -55,13 +56,10 @@ def number_rows(
         ),
         "ranges",
     )
-    # One row per shuffle partition, which bounds both the window and the broadcast.
-    starts = (
-        ranged.groupBy("_range")
-        .count()
-        .select("_range", (F.sum("count").over(Window.orderBy("_range")) - F.col("count")))
-        .toDF("_range", "_start")
-    )
+    # There is one range per shuffle partition, however many rows there are.
+    sizes = dict(sorted(ranged.groupBy("_range").count().collect()))
+    firsts = zip(sizes, accumulate(sizes.values(), initial=0))
+    starts = small_frame(rows.sparkSession, firsts, "_range int, _start bigint")
     return ranged.join(F.broadcast(starts), "_range").select(
         (F.col("_start") + F.col("_within")).alias(name), *keep
     )

@@ -57,8 +57,9 @@ class Recommender:
         """
         if k < 1 or not 0 < recall <= 1:
             raise ValueError("k must be positive and recall must be above 0 and at most 1")
+        vectors = self._users
         if users is not None and fits_broadcast(users):
-            seen = seen.join(users, "user_id", "left_semi")
+            seen, vectors = (rows.join(users, "user_id", "left_semi") for rows in (seen, vectors))
         candidates = F.broadcast(self._first_ids.withColumn("candidate", F.col("movie_id")))
         audience = (
             seen.join(candidates, "movie_id", "left")
@@ -73,7 +74,7 @@ class Recommender:
             return vector_search.search(batches, first.value, k, recall)
 
         found = (
-            audience.join(self._users, "user_id", "left")
+            audience.join(vectors, "user_id", "left")
             .withColumn("floor", F.lit(float("-inf")))
             .mapInArrow(search, vector_search.LISTS_SCHEMA)
         )

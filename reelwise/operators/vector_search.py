@@ -39,10 +39,19 @@ def _cut_into_cells(points: np.ndarray, rows: np.ndarray) -> list[np.ndarray]:
         return [rows]
     offsets = points[rows] - points[rows].mean(axis=0)
     direction = np.linalg.eigh(offsets.T @ offsets).eigenvectors[:, -1]
-    halves = np.array_split(rows[np.argsort(offsets @ direction)], 2)
+    halves = np.array_split(rows[np.argsort(offsets @ direction, stable=True)], 2)
     return [cell for half in halves for cell in _cut_into_cells(points, half)]
 
 
+def _earlier_copies(vectors: np.ndarray) -> np.ndarray:
+    """For each vector, how many identical ones come before it."""
+    order, places = np.lexsort(vectors.T), np.arange(len(vectors))
+    differs = np.diff(vectors[order], axis=0, prepend=np.inf).any(axis=1)
+    copies = np.empty_like(order)
+    copies[order] = places - np.maximum.accumulate(places * differs)
+    return copies
+
+
 def _shortlist(
     rough: np.ndarray, bars: np.ndarray, margins: np.ndarray, k: int
 ) -> tuple[np.ndarray, np.ndarray]:
@@ -79,6 +88,7 @@ class Shard:
         movies = movies.sort_by("movie_id")
         self.ids, self.vectors = movies["movie_id"].to_numpy(), _feature_matrix(movies)
         self.longest = np.linalg.norm(self.vectors, axis=1).max()
+        self.earlier_copies = _earlier_copies(self.vectors)
 
         # Stretching the movies and shrinking the users along the same axes leaves all scores as
         # they are. Stretching where users differ from zero most makes the ceilings far tighter.
@@ -108,7 +118,9 @@ class Shard:
 
     def _search(self, users: pa.RecordBatch, k: int, reach: float) -> _Lists:
         """Visit the cells, the most appealing first, with radii shortened to ``reach`` of them."""
-        vectors, seen = _feature_matrix(users), self._seen_by_cell(users["seen"])
+        vectors = _feature_matrix(users)
+        seen_counts = users["seen"].value_lengths().fill_null(0).to_numpy()
+        seen = self._seen_by_cell(users["seen"].flatten().to_numpy(), seen_counts)
         lengths = np.linalg.norm(vectors @ self.shrink, axis=1)
         margins = MARGIN * self.longest * np.linalg.norm(vectors, axis=1)
         # Lists start full of stand-ins that score the floor and lose every tie.
@@ -118,6 +130,10 @@ class Shard:
         for number in np.argsort(-self.centres @ vectors.mean(axis=0)):
             cell, bars = self.cells[number], lists.scores[:, -1] - margins
             hopeful = vectors @ self.centres[number] + reach * self.radii[number] * lengths >= bars
+            # Ties go to the lower id, so copies far down the line never win. To a user whose
+            # vector is zero, all movies are copies.
+            ahead = np.where(lengths > 0, self.earlier_copies[cell].min(), cell.min())
+            hopeful &= ahead < k + seen_counts
             visitors = np.flatnonzero(hopeful)
             if not len(visitors):
                 continue
@@ -130,10 +146,9 @@ class Shard:
             lists.offer(user, movie, (vectors[user] * self.vectors[movie]).cumsum(axis=1)[:, -1])
         return lists
 
-    def _seen_by_cell(self, seen: pa.ListArray) -> list[np.ndarray]:
+    def _seen_by_cell(self, ids: np.ndarray, counts: np.ndarray) -> list[np.ndarray]:
         """Per cell, the users who have seen one of its movies, and that movie's slot."""
-        user = np.arange(len(seen)).repeat(seen.value_lengths().fill_null(0).to_numpy())
-        movie = np.searchsorted(self.ids, seen.flatten().to_numpy())
+        user, movie = np.arange(len(counts)).repeat(counts), np.searchsorted(self.ids, ids)
         cells = self.cell_of[movie]
         pairs = np.array([user, self.slot_of[movie]])[:, np.argsort(cells)]
         return np.split(pairs, np.bincount(cells, minlength=len(self.cells)).cumsum()[:-1], axis=1)

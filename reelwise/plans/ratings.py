@@ -28,7 +28,8 @@ def validate_submissions(spark: SparkSession, folder: str) -> DataFrame:
 
 def resolve_titles(spark: SparkSession, folder: str) -> DataFrame:
     """The submissions of known titles, each with one movie id."""
-    resolved = catalog.resolve_titles(*read_tables(spark, folder, "submissions", "movies"))
+    submissions, movies = read_tables(spark, folder, "submissions", "movies")
+    resolved = catalog.resolve_titles(submissions, catalog.title_ids(movies))
     return resolved.select("submission_id", "user_id", "movie_id", "rating")
 
 

@@ -8,11 +8,13 @@ from pyspark.sql import functions as F
 from reelwise.jobs import loading, publishing, training
 from reelwise.operators import lists, recommend
 from reelwise.operators.catalog import filter_genre
+from reelwise.operators.factors import FactorModel
+from reelwise.operators.least_squares import fold_in_users
 from reelwise.operators.messages import valid_ratings
 from reelwise.sources.keyed_tables import KeyedTable, list_store
 from reelwise.sources.logs import quarantine, rating_log
 from reelwise.sources.models import read_factor_tables
-from reelwise.sources.scratch import scratch_folder
+from reelwise.sources.scratch import materialize, scratch_folder
 from reelwise.sources.tables import read_table, read_tables, table_path
 from reelwise.sources.topics import FolderTopic
 from reelwise.streaming.ingest import ingest_ratings
@@ -43,6 +45,14 @@ def recommend_in_genre(spark: SparkSession, folder: str, genre: str = "Action")
     return recommend.list_rows(recommend.recommend_unseen(model, log, users=requests))
 
 
+def recommend_for_new_users(spark: SparkSession, folder: str) -> DataFrame:
+    """Ten unseen movies for the users whom the stored model lacks, without waiting to retrain."""
+    model, log = read_factor_tables(spark, folder), read_table(spark, folder, "rating_log")
+    newcomers = materialize(fold_in_users(log, model), "newcomers")
+    found = recommend.recommend_unseen(FactorModel(newcomers, model.movies), log, users=newcomers)
+    return recommend.list_rows(found)
+
+
 def publish_recommendations(spark: SparkSession, folder: str) -> DataFrame:
     """Publish the stored model's lists into a copy of the store, and show every record's fate."""
     store, log = copy_of_store(spark, folder), read_table(spark, folder, "rating_log")

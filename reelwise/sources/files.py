@@ -48,6 +48,12 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(location))
 
 
+def size_in_bytes(spark: SparkSession, folder: str) -> int:
+    """The total size of the files in and below an existing folder."""
+    system, location = _resolve(spark, folder)
+    return system.getContentSummary(location).getLength()
+
+
 @contextmanager
 def staged_folder(spark: SparkSession, target: str) -> Iterator[str]:
     """Give a hidden folder to write into, and rename it to the new folder ``target`` on success.

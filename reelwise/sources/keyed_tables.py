@@ -16,13 +16,18 @@ _SNAPSHOT = "snapshot"
 _UPSERTS = "upserts"
 
 
+def _snapshot_beside(upserts: str) -> str:
+    return posixpath.join(posixpath.dirname(upserts), _SNAPSHOT)
+
+
 @dataclass(frozen=True)
 class KeyedTable:
     """A Parquet snapshot and the upserts made since, for one writer at a time.
 
     An upsert writes only its own rows, so its cost follows the batch and not the table. It replaces
     the rows with the same keys; given ``precedence`` columns, only those in which these are lower.
-    Once ``max_upserts`` have gathered, they are folded into a new snapshot.
+    Upserts are folded into a new snapshot once there are ``max_upserts`` of them, or once they
+    outweigh both the snapshot and ``slack_bytes``.
     """
 
     spark: SparkSession
@@ -31,6 +36,7 @@ class KeyedTable:
     keys: tuple[str, ...]
     precedence: tuple[str, ...] = ()
     max_upserts: int = 64
+    slack_bytes: int = 2**28
 
     def exists(self) -> bool:
         """Whether the table has been created."""
@@ -50,7 +56,7 @@ class KeyedTable:
 
     def upsert(self, rows: DataFrame) -> None:
         """Merge in ``rows``, which hold each key once. Doing so twice changes nothing more."""
-        if len(self.create()._upserts()[1]) >= self.max_upserts:
+        if self.create()._is_cluttered():
             self.replace(self.read())
         with new_version(self.spark, self._upserts()[0]) as folder:
             schemas.conform(rows, self.schema).write.parquet(folder)
@@ -85,12 +91,18 @@ class KeyedTable:
         folder = posixpath.join(latest_version(self.spark, self.path), _UPSERTS)
         return folder, list_versions(self.spark, folder)
 
+    def _is_cluttered(self) -> bool:
+        folder, numbers = self._upserts()
+        if not numbers:
+            return False
+        snapshot = files.size_in_bytes(self.spark, _snapshot_beside(folder))
+        outweighed = files.size_in_bytes(self.spark, folder) > max(snapshot, self.slack_bytes)
+        return outweighed or len(numbers) >= self.max_upserts
+
     def _scan(self, only: DataFrame | None = None) -> tuple[DataFrame, DataFrame, int]:
         """The snapshot as ``version`` 0, the upserts as versions from 1, and how many those are."""
         folder, numbers = self._upserts()
-        snapshot = self.spark.read.schema(self.schema).parquet(
-            posixpath.join(posixpath.dirname(folder), _SNAPSHOT)
-        )
+        snapshot = self.spark.read.schema(self.schema).parquet(_snapshot_beside(folder))
         parts = [snapshot.withColumn("version", F.lit(0))]
         if numbers:
             reader = self.spark.read.schema(f"{self.schema}, version int").options(basePath=folder)

@@ -9,11 +9,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from reelwise.operators import messages
+from reelwise.operators.catalog import title_ids
 from reelwise.operators.frames import cached
 from reelwise.operators.ratings import dedupe_ratings
 from reelwise.session import run_together
 from reelwise.sources.keyed_tables import KeyedTable
 from reelwise.sources.logs import AppendTable, WriteId
+from reelwise.sources.scratch import materialize
 from reelwise.sources.topics import Topic
 from reelwise.streaming.sinks import for_each_batch
 
@@ -25,10 +27,14 @@ def forward_submissions(
     checkpoint: str,
     interval: str | None = None,
 ) -> StreamingQuery:
-    """Publish a message for each valid submission of a known title, as submissions arrive."""
+    """Publish a message for each valid submission of a known title, as submissions arrive.
+
+    The catalog is read once, as the job starts.
+    """
+    ids = materialize(title_ids(movies), "titles")
 
     def publish(batch: DataFrame, write_id: WriteId) -> None:
-        topic.publish(messages.encode_messages(messages.submitted_ratings(batch, movies)), write_id)
+        topic.publish(messages.encode_messages(messages.submitted_ratings(batch, ids)), write_id)
 
     return for_each_batch(submissions, publish, checkpoint, interval)
 

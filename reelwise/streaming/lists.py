@@ -1,4 +1,8 @@
-"""Keeping stored lists fresh between two training runs. Run one of these per store at a time."""
+"""Keeping stored lists fresh between two training runs. Run one of these per store at a time.
+
+A batch writes only its own users' records, but it scans the store or the earlier ratings to find
+what it needs of them. Choose an interval that is long beside one such scan.
+"""
 
 from __future__ import annotations
 

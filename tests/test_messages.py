@@ -1,8 +1,9 @@
 """Submissions and messages. The damaged payloads here are made up for the tests."""
 
 import json
+import random
 import time
-from math import nan
+from math import isfinite, nan
 
 from pyspark.sql import functions as F
 
@@ -60,6 +61,37 @@ def test_each_message_gets_the_first_status_that_applies(frame):
         assert {row[name] is None for name in schemas.RATING_COLUMNS} == {row.status != "valid"}
 
 
+def status_by_pythons_parser(text):
+    try:
+        fields = json.loads(text)
+    except ValueError:
+        return "malformed"
+    if not isinstance(fields, dict):
+        return "malformed"
+    rating, *integers = map(fields.get, ("rating", "userId", "movieId", "timestamp"))
+    sound = all(v is None or (type(v) is int and -(2**63) <= v < 2**63) for v in integers)
+    if not sound or (rating is not None and type(rating) not in (int, float)):
+        return "malformed"
+    if rating is None or None in integers:
+        return "missing_field"
+    return "valid" if isfinite(rating) else "not_finite"
+
+
+def test_randomly_damaged_messages_are_judged_as_by_pythons_parser(frame):
+    chance = random.Random(1)
+    splinters = [*'{}[]",:.-+eE0 9\\/\n\t\x00é', "", "null", "NaN", "Infinity", "true", "\ufeff"]
+    texts = set()
+    for _ in range(5000):
+        text = payload(rating=chance.choice(["4.5", "3", "NaN"]), extra=', "tags": ["a", {}]')
+        for _ in range(chance.randint(1, 2)):
+            at = chance.randint(0, len(text))
+            text = text[:at] + chance.choice(splinters) + text[at + chance.randint(0, 3) :]
+        texts.add(text)
+    decoded = messages.decode_messages(frame([(text,) for text in texts], "payload string"))
+    found = tuples(decoded.select("payload", "status"))
+    assert [row for row in found if row[1] != status_by_pythons_parser(row[0])] == []
+
+
 def test_encoding_and_decoding_restores_ratings_exactly(frame):
     complete = [(2**63 - 1, -(2**63), 0.1 + 0.2, 0), (1, 2, 4.0, -5), (1, 2, 1e-9, 2**62)]
     ratings = frame(complete + [(1, 2, nan, 3), (None, 2, 4.0, 3)], schemas.RATINGS)

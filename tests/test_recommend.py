@@ -5,11 +5,13 @@ import pyarrow as pa
 import pytest
 
 from reelwise import schemas
+from reelwise.operators import vector_search
 from reelwise.operators.factors import FactorModel
 from reelwise.operators.movie_shards import MovieShards
 from reelwise.operators.recommend import Recommender, list_rows
 from reelwise.operators.vector_search import Shard
-from reelwise.plans import recommendations, recommendations_sql
+from reelwise.plans import models, recommendations, recommendations_sql
+from reelwise.plans.shared_sql import SEEN
 from tests.support import assert_same_rows, duck, tuples
 
 
@@ -112,6 +114,49 @@ def test_skipping_cells_is_exact_unless_a_lower_recall_is_allowed(centre):
     assert 0.93 < (search(users, movies, 0.96) >= best[:, -1:] - 1e-9).mean() < 1
 
 
+@pytest.mark.parametrize("seed", range(20))
+def test_ties_floors_and_seen_movies_across_tiny_cells(monkeypatch, seed):
+    monkeypatch.setattr(vector_search, "CELL_SIZE", 3)
+    chance = np.random.default_rng(seed)
+    rank, k, count = chance.integers(1, [4, 8, 60])
+    users, movies = (chance.integers(-1, 2, (n, rank)) / 3 for n in (25, count))
+    seen = [chance.permutation(count)[: chance.integers(count + 1)] for _ in users]
+    floors = chance.choice([-np.inf, 0.0, 1 / 9], len(users))
+    batch = pa.record_batch({"features": list(users), "seen": seen, "floor": floors})
+    shard = Shard(pa.table({"movie_id": np.arange(count), "features": list(movies)}), batch)
+    for user, entries in enumerate(shard.recommend(batch, k).to_pylist()):
+        pairs = {(user, movie) for movie in seen[user]}
+        best = brute_force({user: users[user]}, dict(enumerate(movies)), pairs, k)
+        assert entries == [{"movie_id": m, "score": s} for *_, m, s in best if s >= floors[user]]
+
+
+def test_masses_of_equal_scores_are_not_all_compared(monkeypatch):
+    users, movies = tastes(300, 1), tastes(30_000, 2)
+    users[::3], movies[::3] = 0, 3
+    offered, offer = [], vector_search._Lists.offer
+
+    def count_offers(lists, *entries):
+        offered.append(len(entries[0]))
+        offer(lists, *entries)
+
+    monkeypatch.setattr(vector_search._Lists, "offer", count_offers)
+    best = -np.sort(-(users.astype(float) @ movies.astype(float).T), axis=1)[:, :10]
+    np.testing.assert_allclose(search(users, movies, 1.0), best, rtol=1e-12)
+    assert sum(offered) < 0.05 * len(users) * len(movies)
+
+
+def test_new_users_get_the_best_movies_for_their_folded_in_vectors(spark, tables):
+    vectors = {}
+    for user, _, weight, _ in sorted(tuples(models.fold_in_users(spark, tables))):
+        vectors.setdefault(user, []).append(weight)
+    seen = set(duck(tables).sql(SEEN).fetchall())
+    rated = {movie for _, movie in seen}
+    pool = {key: v for key, v in duck(tables).table("movie_factors").fetchall() if key in rated}
+    assert vectors
+    found = recommendations.recommend_for_new_users(spark, tables)
+    assert_same_rows(found, brute_force(vectors, pool, seen, 10))
+
+
 def test_approximate_lists_are_full_and_mostly_the_best(spark, tables):
     exact = duck(tables).sql(recommendations_sql.RECOMMEND_UNSEEN).fetchall()
     found = tuples(recommendations.approx_recommend_unseen(spark, tables))

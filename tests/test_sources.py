@@ -106,6 +106,16 @@ def test_upserts_replace_add_and_survive_compaction(spark, frame, tmp_path):
     assert_same_rows(table.read(only=wanted), [(0, "v"), (2, "y")])
 
 
+def test_upserts_that_outweigh_the_snapshot_are_folded_in(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), "id bigint", ("id",), slack_bytes=0)
+    table.replace(spark.range(10_000, numPartitions=1))
+    for count, snapshots in [(10, 1), (20_000, 1), (20_001, 2)]:
+        table.upsert(spark.range(count, numPartitions=1))
+        assert len(list_versions(spark, table.path)) == snapshots
+    outcomes = table.read_outcomes().groupBy("outcome").count()
+    assert_same_rows(outcomes, [("updated", 20_000), ("inserted", 1)])
+
+
 def test_a_snapshot_is_unaffected_by_later_writes(spark, frame, tmp_path):
     store = list_store(spark, str(tmp_path))
     store.replace(frame([("a", "1")], store.schema))
