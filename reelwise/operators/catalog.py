@@ -69,24 +69,30 @@ def genre_vocabulary(movies: DataFrame) -> DataFrame:
     return numbered.select("genre", (F.col("index") + 1).cast("int").alias("place"))
 
 
-def genres_within_pieces(movies: DataFrame) -> DataFrame:
-    """Pair each ``piece`` of the genre lists with every non-empty ``genre`` that it contains.
+def contained_genres(movies: DataFrame) -> DataFrame:
+    """Pair each distinct ``genres`` list with every non-empty ``genre`` that its text contains.
 
     ``Musical`` gives ``Musical`` and, if some movie has that genre, ``Music``. Rather than testing
-    every genre against every piece, each piece is cut into its substrings of the lengths that
-    genres have, and those are looked up by equality.
+    every genre against every list, each genre is cut into its substrings of the lengths that genres
+    have, and those are looked up by equality.
     """
-    genres = explode_genres(movies).select("genre").where(F.col("genre") != "").distinct()
-    size, start = F.col("size"), F.col("start")
-    return (
-        genres.select(F.col("genre").alias("piece"))
-        .withColumn("size", F.explode(F.sequence(F.lit(1), F.length("piece"))))
-        .join(genres.select(F.length("genre").alias("size")).distinct(), "size", "left_semi")
-        .withColumn("start", F.explode(F.sequence(F.lit(1), F.length("piece") - size + 1)))
-        .select("piece", F.substr("piece", start, size).alias("genre"))
-        .join(genres, "genre", "left_semi")
-        .distinct()
+    pieces = explode_genres(movies.select("genres").distinct()).where(F.col("genre") != "")
+    vocabulary = pieces.select("genre").distinct()
+    # Cutting bytes takes constant time, where cutting characters counts from the start.
+    text, size = F.col("genre").cast("binary"), F.col("size")
+    starts = F.sequence(F.lit(1), F.length(text) - size + 1)
+    substrings = F.transform(starts, lambda start: text.substr(start, size).cast("string"))
+    # Substrings travel with a digest of their piece, which may be long, and not with its text.
+    piece = F.sha2(text, 256).alias("piece")
+    within_pieces = (
+        vocabulary.withColumn("sizes", vocabulary.agg(F.collect_set(F.length(text))).scalar())
+        .select("genre", F.explode("sizes").alias("size"))
+        .where(size <= F.length(text))
+        .select(piece, F.array_distinct(substrings).alias("substrings"))
+        .select("piece", F.explode("substrings").alias("genre"))
+        .join(vocabulary, "genre", "left_semi")
     )
+    return pieces.select("genres", piece).join(within_pieces, "piece").drop("piece").distinct()
 
 
 def title_ids(movies: DataFrame) -> DataFrame:

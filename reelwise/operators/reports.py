@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelwise.functions.numbers import finite, is_finite
-from reelwise.functions.titles import genre_list, year_from_pattern, year_from_suffix
+from reelwise.functions.titles import year_from_pattern, year_from_suffix
 from reelwise.operators import catalog
 from reelwise.operators.catalog import YearRule
 from reelwise.operators.frames import present
@@ -165,18 +165,11 @@ def top_rated_per_genre(tallies: DataFrame, movies: DataFrame, n: int = 10) -> D
 
     As in :func:`top_rated`, a genre takes every movie whose genre list contains its name.
     """
-    lists = movies.select("genres").distinct()
-    genres_of_list = (
-        lists.withColumn("piece", F.explode(genre_list(F.col("genres"))))
-        .join(catalog.genres_within_pieces(lists), "piece")
-        .select("genres", "genre")
-        .distinct()
-    )
     usable = tallies.where(F.col("finite_count") > 0)
     rated = pool_tallies(usable, movies.where(present("title")), "genres", "title")
     # Neither side is partitioned by ``genres`` yet, so adaptive execution can split a common list.
     titles = (
-        rated.join(genres_of_list, "genres")
+        rated.join(catalog.contained_genres(movies), "genres")
         .groupBy("genre", "title")
         .agg(
             (F.sum("rating_sum") / F.sum("finite_count")).alias("avg_rating"),
