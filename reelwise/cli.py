@@ -12,6 +12,7 @@ from urllib.parse import urlsplit
 from pyspark.sql import DataFrame, SparkSession
 
 from reelwise import schemas
+from reelwise.files import MissingTableError
 from reelwise.jobs import loading, publishing, training
 from reelwise.jobs.dashboard import build_dashboard
 from reelwise.jobs.reports import report_on_files
@@ -21,7 +22,6 @@ from reelwise.operators.training import AlsSettings
 from reelwise.plans.registry import QUERIES
 from reelwise.session import build_session
 from reelwise.sources import text_files
-from reelwise.sources.files import MissingTableError
 from reelwise.sources.key_value import export_lists, redis_connector
 from reelwise.sources.keyed_tables import current_ratings, list_store
 from reelwise.sources.logs import AppendTable, quarantine, rating_log

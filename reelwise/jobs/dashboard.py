@@ -14,8 +14,8 @@ from reelwise.operators import catalog, profiling, reports
 from reelwise.operators.frames import fits_broadcast, small_frame
 from reelwise.operators.merged import enrich_ratings
 from reelwise.operators.profiling import NumericProfile
+from reelwise.scratch import materialize
 from reelwise.session import run_together
-from reelwise.sources.scratch import materialize
 from reelwise.sources.versions import latest_version, new_version
 
 MOVIE_ORDER = ("movie_id", "title", "genres")
@@ -40,18 +40,14 @@ def _views(movies: DataFrame, ratings: DataFrame) -> dict[str, dict[str, _Builde
         profile = NumericProfile(rows)
         return rows, profile, profile.summary()
 
-    tallies, stars, (numbers, numeric, summary) = run_together(
-        movies.sparkSession,
-        [
-            partial(materialize, reports.movie_tallies(ratings), "tallies"),
-            partial(NumericProfile, ratings, ["rating"]),
-            profile_numbers,
-        ],
+    (users, tallies, values), (numbers, numeric, summary) = run_together(
+        movies.sparkSession, [partial(reports.roll_up, ratings), profile_numbers]
     )
+    stars = reports.rating_profile(values)
     counts = profiling.value_counts(reports.rated_catalog(tallies, movies), weight="rating_count")
     return {
         "overview": {
-            "totals": lambda: reports.overview_totals(movies, ratings),
+            "totals": lambda: reports.overview_totals(movies, users, weight="rating_count"),
             "first_movies": lambda: profiling.preview(movies, MOVIE_ORDER),
             "first_ratings": lambda: profiling.preview(ratings, RATING_ORDER),
             "rating_summary": stars.summary,
@@ -61,7 +57,7 @@ def _views(movies: DataFrame, ratings: DataFrame) -> dict[str, dict[str, _Builde
             "all_genres": lambda: reports.genre_counts(movies),
         },
         "ratings_distribution": {
-            "values": lambda: reports.ratings_distribution(ratings).dropna(subset="rating"),
+            "values": lambda: values.dropna(subset="rating"),
             "histogram": lambda: stars.histograms(RATING_BINS),
         },
         "movies_per_year": {"years": lambda: reports.movies_per_year(movies)},

@@ -9,25 +9,24 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from reelwise.operators import reports
+from reelwise.operators.reports import Rollup
+from reelwise.scratch import materialize
 from reelwise.session import run_together
 from reelwise.sources.report_files import write_report
-from reelwise.sources.scratch import materialize
 from reelwise.sources.text_files import read_movies, read_ratings
 
 
-def _report_builders(movies: DataFrame, ratings: DataFrame) -> dict[str, Callable[[], DataFrame]]:
+def _report_builders(movies: DataFrame, rollup: Rollup) -> dict[str, Callable[[], DataFrame]]:
     """The reports under the file and column names that their readers expect."""
-    tallies = reports.movie_tallies(ratings)
+    users, tallies, values = rollup
     return {
         "1_total_movies": lambda: reports.total_movies(movies),
-        "2_total_users": lambda: reports.total_users(ratings),
-        "3_total_ratings": lambda: reports.total_ratings(ratings),
+        "2_total_users": lambda: reports.total_users(users),
+        "3_total_ratings": lambda: reports.total_ratings(values, weight="rating_count"),
         "4_genre_popularity": lambda: (
             reports.top_genres(movies).drop("place").toDF("genre", "count")
         ),
-        "5_ratings_distribution": lambda: (
-            reports.ratings_distribution(ratings).toDF("rating", "count")
-        ),
+        "5_ratings_distribution": lambda: values.orderBy("rating").toDF("rating", "count"),
         "6_movies_per_year_top10": lambda: (
             reports.top_years(movies).drop("place").toDF("year", "movie_count")
         ),
@@ -35,34 +34,31 @@ def _report_builders(movies: DataFrame, ratings: DataFrame) -> dict[str, Callabl
         "8_avg_rating_by_year": lambda: (
             reports.avg_rating_by_year(tallies, movies).withColumnRenamed("release_year", "year")
         ),
-        "9_rating_statistics": lambda: reports.rating_statistics(ratings),
+        "9_rating_statistics": lambda: reports.rating_statistics(values),
     }
 
 
 def run_reports(movies: DataFrame, ratings: DataFrame, output: str) -> list[str]:
     """Write the nine reports into the folder ``output``, replacing earlier ones; give their paths.
 
-    Several reports scan the inputs, which should therefore be columnar tables.
+    Each input is read once, so text files are parsed once.
     """
+    spark = movies.sparkSession
+    inputs = run_together(
+        spark, [partial(materialize, movies, "movies"), partial(reports.roll_up, ratings)]
+    )
 
     def produce(name: str, build: Callable[[], DataFrame]) -> str:
         path = posixpath.join(output, f"{name}.json")
         write_report(build(), path)
         return path
 
-    builders = _report_builders(movies, ratings).items()
-    return run_together(movies.sparkSession, [partial(produce, *each) for each in builders], 9)
+    writes = [partial(produce, *report) for report in _report_builders(*inputs).items()]
+    return run_together(spark, writes, at_once=len(writes))
 
 
 def report_on_files(
     spark: SparkSession, movies_path: str, ratings_path: str, output: str
 ) -> list[str]:
-    """Run the reports on two ``::``-separated files, or folders of them, parsing each line once."""
-    movies, ratings = run_together(
-        spark,
-        [
-            partial(materialize, read_movies(spark, movies_path), "movies"),
-            partial(materialize, read_ratings(spark, ratings_path).drop("rated_at"), "ratings"),
-        ],
-    )
-    return run_reports(movies, ratings, output)
+    """Run the reports on two ``::``-separated files, or on folders of them."""
+    return run_reports(read_movies(spark, movies_path), read_ratings(spark, ratings_path), output)

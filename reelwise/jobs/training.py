@@ -16,11 +16,11 @@ from reelwise.operators.factors import FactorModel, holdout_metrics, rmse, score
 from reelwise.operators.frames import small_frame
 from reelwise.operators.ratings import clean_ratings, split_ratings, training_rows
 from reelwise.operators.training import AlsSettings, train_als
+from reelwise.scratch import materialize, scratch_folder
 from reelwise.session import run_together
 from reelwise.sources.keyed_tables import KeyedTable
 from reelwise.sources.logs import AppendTable
 from reelwise.sources.models import save_model
-from reelwise.sources.scratch import materialize, scratch_folder
 
 logger = logging.getLogger(__name__)
 

@@ -23,7 +23,7 @@ from reelwise.operators.joins import KeySkew, lookup_join
 from reelwise.operators.normal_equations import Solver
 from reelwise.operators.ratings import clean_ratings, distinct_ids
 from reelwise.schemas import PAIR
-from reelwise.sources.scratch import materialize
+from reelwise.scratch import materialize
 
 REG_PARAM = 0.01
 BROADCAST_MOVIES = 100_000

@@ -13,7 +13,7 @@ from reelwise.operators.catalog import with_release_year
 from reelwise.operators.frames import fits_broadcast
 from reelwise.operators.joins import lookup_join
 from reelwise.operators.reports import pool_tallies
-from reelwise.sources.scratch import materialize
+from reelwise.scratch import materialize
 
 WEIGHT = "merged_rows"
 

@@ -24,7 +24,7 @@ from reelwise.operators.factors import vector_length
 from reelwise.operators.frames import fits_broadcast
 from reelwise.operators.joins import lookup_join
 from reelwise.operators.ranking import number_rows
-from reelwise.sources.scratch import materialize
+from reelwise.scratch import materialize
 
 _BATCH_USERS = 10_000
 

@@ -19,6 +19,7 @@ from reelwise.operators.quantiles import (
     exact_quantiles,
     finite_values,
     measure,
+    order_statistics,
     row_weight,
 )
 from reelwise.operators.ranking import number_rows, top_n, top_per_group
@@ -71,6 +72,13 @@ class NumericProfile:
         found = exact_quantiles(self._rows, self.extents, QUARTILES, self._weight)
         return {name: found.get(name, [None] * len(QUARTILES)) for name in self.extents}
 
+    def lower_median(self, name: str) -> float | None:
+        """A column's middle value, the lower one if there are two."""
+        if not self.extents[name].count:
+            return None
+        middle = name, (self.extents[name].count - 1) // 2
+        return order_statistics(self._rows, self.extents, [middle], self._weight)[middle]
+
     def summary(self) -> DataFrame:
         """Count, mean, sample deviation, extremes and quartiles of each column."""
         records = []

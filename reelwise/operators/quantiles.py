@@ -145,11 +145,3 @@ def exact_quantiles(
         return below + (above - below) * (position % 1)
 
     return {name: [interpolate(name, p) for p in positions[name]] for name in positions}
-
-
-def lower_median(rows: DataFrame, name: str, extent: Extent) -> float | None:
-    """The middle finite value of a column, the lower one if there are two."""
-    if not extent.count:
-        return None
-    middle = name, (extent.count - 1) // 2
-    return order_statistics(rows, {name: extent}, [middle])[middle]

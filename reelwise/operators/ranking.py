@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelwise.operators.frames import column, small_frame
-from reelwise.sources.scratch import materialize
+from reelwise.scratch import materialize
 
 Order = Sequence[Column | str]
 

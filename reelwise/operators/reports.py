@@ -6,6 +6,8 @@ per movie instead of one per rating, and a blockbuster weighs no more than any o
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,8 +17,10 @@ from reelwise.operators import catalog
 from reelwise.operators.catalog import YearRule
 from reelwise.operators.frames import present
 from reelwise.operators.joins import lookup_join
-from reelwise.operators.quantiles import lower_median, measure
+from reelwise.operators.profiling import NumericProfile
+from reelwise.operators.quantiles import row_weight
 from reelwise.operators.ranking import top_n, top_per_group
+from reelwise.scratch import materialize
 
 # Years have four digits, so a table of years never has more rows than this.
 _MAX_YEARS = 10_000
@@ -32,16 +36,18 @@ def total_users(ratings: DataFrame) -> DataFrame:
     return ratings.agg(F.count_distinct("user_id").alias("total_users"))
 
 
-def total_ratings(ratings: DataFrame) -> DataFrame:
-    """The number of rating rows."""
-    return ratings.agg(F.count("*").alias("total_ratings"))
+def _total_ratings(weight: str | None) -> Column:
+    return F.zeroifnull(F.sum(row_weight(weight))).alias("total_ratings")
+
+
+def total_ratings(ratings: DataFrame, weight: str | None = None) -> DataFrame:
+    """The number of rating rows. With ``weight``, a row counts as often as that column says."""
+    return ratings.agg(_total_ratings(weight))
 
 
-def overview_totals(movies: DataFrame, ratings: DataFrame) -> DataFrame:
+def overview_totals(movies: DataFrame, ratings: DataFrame, weight: str | None = None) -> DataFrame:
     """The three totals in one row, from one scan of each table."""
-    totals = ratings.agg(
-        F.count_distinct("user_id").alias("total_users"), F.count("*").alias("total_ratings")
-    )
+    totals = ratings.agg(F.count_distinct("user_id").alias("total_users"), _total_ratings(weight))
     return totals.select(total_movies(movies).scalar().alias("total_movies"), "*")
 
 
@@ -70,45 +76,77 @@ def movies_per_year(movies: DataFrame, rule: YearRule = year_from_pattern) -> Da
     return _busiest_years(catalog.with_known_year(movies, rule), F.count("movie_id"), _MAX_YEARS)
 
 
-def ratings_distribution(ratings: DataFrame) -> DataFrame:
-    """How often each rating was given, ascending. Unusable ratings form one null group."""
-    return (
-        ratings.groupBy(finite(F.col("rating")).alias("rating"))
-        .agg(F.count("*").alias("rating_count"))
-        .orderBy("rating")
-    )
+def rating_counts(ratings: DataFrame) -> DataFrame:
+    """How often each rating was given. Unusable ratings form one null group."""
+    given = finite(F.col("rating")).alias("rating")
+    return ratings.groupBy(given).agg(F.count("*").alias("rating_count"))
 
 
-def rating_statistics(ratings: DataFrame) -> DataFrame:
-    """Extremes, mean and median of the finite ratings, and the count of all rows.
+def rating_profile(counts: DataFrame) -> NumericProfile:
+    """The profile of the finite ratings, from a written table of :func:`rating_counts`."""
+    return NumericProfile(counts, ["rating"], weight="rating_count")
 
-    The median is a rating that was really given, the lower one if two share the middle. It is
-    exact, because counting ratings twice is faster than putting them through a sketch once.
+
+def rating_statistics(counts: DataFrame) -> DataFrame:
+    """Extremes, mean and median of the finite ratings, and the count of all of them.
+
+    ``counts`` is a written table of :func:`rating_counts`. The median is exact, and it is a rating
+    that was really given: the lower one if two share the middle.
     """
-    extent = measure(ratings, ["rating"])["rating"]
+    profile = rating_profile(counts)
+    extent = profile.extents["rating"]
     figures = {
         "min_rating": extent.low,
         "max_rating": extent.high,
         "mean_rating": extent.mean,
-        "median_rating": lower_median(ratings, "rating", extent),
+        "median_rating": profile.lower_median("rating"),
     }
-    return ratings.agg(F.count("*").alias("total_count")).select(
-        *[F.lit(value).cast("double").alias(name) for name, value in figures.items()], "total_count"
+    return total_ratings(counts, "rating_count").select(
+        *[F.lit(value).cast("double").alias(name) for name, value in figures.items()],
+        F.col("total_ratings").alias("total_count"),
     )
 
 
+def _tallies(rating: Column) -> list[Column]:
+    return [
+        F.count("*").alias("rating_count"),
+        F.count(rating).alias("finite_count"),
+        F.sum(rating).alias("rating_sum"),
+    ]
+
+
 def movie_tallies(ratings: DataFrame) -> DataFrame:
     """Per movie: the count of its ratings, and the count and sum of the finite ones.
 
     The operators below start from these tallies, which a stream can keep up to date as well.
     """
-    rating = finite(F.col("rating"))
-    return ratings.groupBy("movie_id").agg(
-        F.count("*").alias("rating_count"),
-        F.count(rating).alias("finite_count"),
-        F.sum(rating).alias("rating_sum"),
+    return ratings.groupBy("movie_id").agg(*_tallies(finite(F.col("rating"))))
+
+
+class Rollup(NamedTuple):
+    """All that the reports need of the ratings, each with a ``rating_count``."""
+
+    by_user: DataFrame
+    by_movie: DataFrame
+    by_rating: DataFrame
+
+
+def roll_up(ratings: DataFrame) -> Rollup:
+    """Counts per user, :func:`movie_tallies` and :func:`rating_counts`, written in one scan."""
+    keys, usable = ("user_id", "movie_id", "rating"), finite(F.col("rating"))
+    grouped_by = F.coalesce(*[F.when(F.grouping(key) == 0, key) for key in keys])
+    table = materialize(
+        ratings.withColumns({"rating": usable, "value": usable})
+        .groupingSets([[key] for key in keys], *keys)
+        .agg(grouped_by.alias("grouped_by"), *_tallies(F.col("value"))),
+        "rollup",
     )
 
+    def part(key: str, *more: str) -> DataFrame:
+        return table.where(F.col("grouped_by") == key).select(key, "rating_count", *more)
+
+    return Rollup(part("user_id"), part("movie_id", "finite_count", "rating_sum"), part("rating"))
+
 
 def pool_tallies(
     tallies: DataFrame, movies: DataFrame, *labels: str, how: str = "inner"

@@ -9,8 +9,8 @@ from reelwise.jobs.training import cleaned_table, train_with_holdout, tune
 from reelwise.operators import factors, least_squares
 from reelwise.operators.ratings import clean_ratings
 from reelwise.operators.training import train_als
+from reelwise.scratch import scratch_folder
 from reelwise.sources.models import read_factor_tables, save_model
-from reelwise.sources.scratch import scratch_folder
 from reelwise.sources.tables import read_table, read_tables
 
 

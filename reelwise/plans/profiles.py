@@ -10,8 +10,8 @@ from reelwise.functions.titles import year_from_pattern
 from reelwise.jobs import dashboard
 from reelwise.operators import catalog, merged, profiling, reports
 from reelwise.operators.profiling import NumericProfile
+from reelwise.scratch import materialize, scratch_folder
 from reelwise.session import run_together
-from reelwise.sources.scratch import materialize, scratch_folder
 from reelwise.sources.tables import read_table, read_tables
 
 
@@ -20,6 +20,11 @@ def _ratings_and_movies(spark: SparkSession, folder: str) -> tuple[DataFrame, Da
     return ratings, catalog.with_release_year(movies, year_from_pattern)
 
 
+def _rating_profile(spark: SparkSession, folder: str) -> NumericProfile:
+    counts = reports.rating_counts(read_table(spark, folder, "ratings"))
+    return reports.rating_profile(materialize(counts, "counts"))
+
+
 def _of_merged_numbers(
     spark: SparkSession, folder: str, figures: Callable[[NumericProfile], DataFrame]
 ) -> DataFrame:
@@ -56,14 +61,12 @@ def preview_ratings(spark: SparkSession, folder: str) -> DataFrame:
 
 def rating_summary(spark: SparkSession, folder: str) -> DataFrame:
     """The overview's summary of the ratings themselves, before any join, with exact quartiles."""
-    ratings = read_table(spark, folder, "ratings")
-    return profiling.describe_numeric(ratings, ["rating"]).drop("column_name")
+    return _rating_profile(spark, folder).summary().drop("column_name")
 
 
 def rating_histogram(spark: SparkSession, folder: str) -> DataFrame:
     """The ratings in ten equal-width bins."""
-    ratings = read_table(spark, folder, "ratings")
-    bins = NumericProfile(ratings, ["rating"]).histograms(dashboard.RATING_BINS)
+    bins = _rating_profile(spark, folder).histograms(dashboard.RATING_BINS)
     return bins.drop("column_name").withColumnRenamed("value_count", "rating_count")
 
 

@@ -9,9 +9,9 @@ from reelwise.jobs import loading
 from reelwise.jobs.training import cleaned_table
 from reelwise.operators import catalog, messages, ratings
 from reelwise.schemas import RATING_COLUMNS
+from reelwise.scratch import scratch_folder
 from reelwise.sources.keyed_tables import current_ratings
 from reelwise.sources.logs import rating_log
-from reelwise.sources.scratch import scratch_folder
 from reelwise.sources.tables import read_table, read_tables
 from reelwise.sources.topics import FolderTopic, Topic
 

@@ -11,10 +11,10 @@ from reelwise.operators.catalog import filter_genre
 from reelwise.operators.factors import FactorModel
 from reelwise.operators.least_squares import fold_in_users
 from reelwise.operators.messages import valid_ratings
+from reelwise.scratch import materialize, scratch_folder
 from reelwise.sources.keyed_tables import KeyedTable, list_store
 from reelwise.sources.logs import quarantine, rating_log
 from reelwise.sources.models import read_factor_tables
-from reelwise.sources.scratch import materialize, scratch_folder
 from reelwise.sources.tables import read_table, read_tables, table_path
 from reelwise.sources.topics import FolderTopic
 from reelwise.streaming.ingest import ingest_ratings

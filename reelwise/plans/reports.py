@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reelwise.functions.titles import year_from_pattern
 from reelwise.operators import reports
+from reelwise.scratch import materialize
 from reelwise.sources.tables import read_table, read_tables
 
 
@@ -41,12 +42,13 @@ def movies_per_year(spark: SparkSession, folder: str) -> DataFrame:
 
 def ratings_distribution(spark: SparkSession, folder: str) -> DataFrame:
     """How often each rating value was given."""
-    return reports.ratings_distribution(read_table(spark, folder, "ratings"))
+    return reports.rating_counts(read_table(spark, folder, "ratings")).orderBy("rating")
 
 
 def rating_statistics(spark: SparkSession, folder: str) -> DataFrame:
     """Extremes, mean, median and count of all ratings."""
-    return reports.rating_statistics(read_table(spark, folder, "ratings"))
+    counts = reports.rating_counts(read_table(spark, folder, "ratings"))
+    return reports.rating_statistics(materialize(counts, "counts"))
 
 
 def title_ratings(spark: SparkSession, folder: str) -> DataFrame:

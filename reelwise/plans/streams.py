@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reelwise.operators import lists, reports
 from reelwise.plans.recommendations import copy_of_store
+from reelwise.scratch import scratch_folder
 from reelwise.sources.keyed_tables import current_ratings, list_store
 from reelwise.sources.logs import AppendTable, quarantine, rating_log
 from reelwise.sources.models import read_factor_tables
-from reelwise.sources.scratch import scratch_folder
 from reelwise.sources.tables import read_table, stream_table, table_path
 from reelwise.sources.topics import FolderTopic, Topic
 from reelwise.streaming import ingest, monitors

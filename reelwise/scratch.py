@@ -7,7 +7,7 @@ import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelwise.sources import files
+from reelwise import files
 
 
 def shared_root(spark: SparkSession) -> str:

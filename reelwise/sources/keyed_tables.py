@@ -8,8 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelwise import schemas
-from reelwise.sources import files
+from reelwise import files, schemas
 from reelwise.sources.versions import latest_version, list_versions, new_version, version_path
 
 _SNAPSHOT = "snapshot"

@@ -9,8 +9,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelwise import schemas
-from reelwise.sources import files
+from reelwise import files, schemas
 
 # A stream works through a backlog in batches of about this size.
 BATCH_LIMITS = {"maxBytesPerTrigger": str(16 * 2**30)}

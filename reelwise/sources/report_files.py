@@ -9,7 +9,7 @@ from itertools import chain, islice
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from reelwise.sources import files
+from reelwise import files
 
 _ITEMS_PER_CHUNK = 10_000
 

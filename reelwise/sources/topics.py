@@ -9,8 +9,7 @@ from typing import Protocol
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelwise import schemas
-from reelwise.sources import files
+from reelwise import files, schemas
 from reelwise.sources.logs import AppendTable, WriteId
 
 # The topic that the rating form sends to.

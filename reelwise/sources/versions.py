@@ -12,7 +12,7 @@ from contextlib import AbstractContextManager
 
 from pyspark.sql import SparkSession
 
-from reelwise.sources import files
+from reelwise import files
 
 _VERSION_NAME = re.compile(r"version=([0-9]+)")
 

@@ -12,10 +12,10 @@ from reelwise.operators import messages
 from reelwise.operators.catalog import title_ids
 from reelwise.operators.frames import cached
 from reelwise.operators.ratings import dedupe_ratings
+from reelwise.scratch import materialize
 from reelwise.session import run_together
 from reelwise.sources.keyed_tables import KeyedTable
 from reelwise.sources.logs import AppendTable, WriteId
-from reelwise.sources.scratch import materialize
 from reelwise.sources.topics import Topic
 from reelwise.streaming.sinks import for_each_batch
 

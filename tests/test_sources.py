@@ -10,8 +10,7 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from reelwise import schemas
-from reelwise.sources import files, scratch
+from reelwise import files, schemas, scratch
 from reelwise.sources.key_value import export_lists
 from reelwise.sources.keyed_tables import KeyedTable, current_ratings, list_store
 from reelwise.sources.logs import WriteId, rating_log

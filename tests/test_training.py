@@ -9,13 +9,13 @@ from pyspark.ml.evaluation import RegressionEvaluator
 from pyspark.sql import functions as F
 
 from reelwise import schemas
+from reelwise.files import MissingTableError
 from reelwise.jobs import training
 from reelwise.operators import factors, lists
 from reelwise.operators import training as als
 from reelwise.operators.ratings import clean_ratings, dedupe_ratings, split_ratings, training_rows
 from reelwise.plans import models, ratings, ratings_sql, recommendations
 from reelwise.plans.shared_sql import SEEN, SENT
-from reelwise.sources.files import MissingTableError
 from reelwise.sources.keyed_tables import list_store
 from reelwise.sources.logs import rating_log
 from reelwise.sources.models import load_model, save_model
