@@ -31,6 +31,11 @@ def present(*names: str) -> Column:
     return reduce(and_, [column(name).isNotNull() for name in names])
 
 
+def or_empty(name: str) -> Column:
+    """An array column with ``[]`` for null. Runs of null arrays are very slow to send to Python."""
+    return F.coalesce(column(name), F.array())
+
+
 def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A few rows as a local relation, which has a known size and needs no Python workers."""
     struct = StructType.fromDDL(schema)

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from reelwise.operators import vector_search
 from reelwise.operators.factors import vector_length
-from reelwise.operators.frames import fits_broadcast
+from reelwise.operators.frames import fits_broadcast, or_empty
 from reelwise.operators.joins import lookup_join
 from reelwise.operators.ranking import number_rows
 from reelwise.scratch import materialize
@@ -154,6 +154,7 @@ class MovieShards:
         )
         users = (
             visits.join(seen_in_shard, ["user_id", "shard"], "left")
+            .withColumn("seen", or_empty("seen"))
             .join(tiles, "shard")
             .withColumn("tile", F.pmod(F.xxhash64("user_id"), F.col("tiles")))
         )

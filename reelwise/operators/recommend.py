@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from reelwise.operators import vector_search
 from reelwise.operators.factors import FactorModel
-from reelwise.operators.frames import fetch_at_most, fits_broadcast
+from reelwise.operators.frames import fetch_at_most, fits_broadcast, or_empty
 from reelwise.operators.movie_shards import MovieShards
 from reelwise.operators.ratings import distinct_ids, rated_pairs
 
@@ -75,6 +75,7 @@ class Recommender:
 
         found = (
             audience.join(vectors, "user_id", "left")
+            .withColumns({"features": or_empty("features"), "seen": or_empty("seen")})
             .withColumn("floor", F.lit(float("-inf")))
             .mapInArrow(search, vector_search.LISTS_SCHEMA)
         )

@@ -4,8 +4,8 @@ A shard is cut into cells of similar vectors. No movie of a cell can score more
 ``user . centre + |user| * radius``, so a user skips every cell whose ceiling is below the k-th best
 score found so far. Memory follows the batch and one cell, never users times movies.
 
-A batch has the columns ``user_id``, ``features``, ``seen`` (which of the shard's movies to leave
-out) and ``floor`` (the lowest score of interest).
+A batch has the columns ``user_id``, ``features`` (empty if the user has no vector), ``seen`` (which
+of the shard's movies to leave out) and ``floor`` (the lowest score of interest).
 """
 
 from __future__ import annotations
@@ -26,7 +26,7 @@ MARGIN = 1e-9
 
 LISTS_SCHEMA = "user_id bigint, entries array<struct<movie_id: bigint, score: double>>"
 
-_NO_ENTRIES = pa.scalar([], pa.list_(pa.struct({"movie_id": pa.int64(), "score": pa.float64()})))
+_NO_ENTRIES = pa.array([], pa.struct({"movie_id": pa.int64(), "score": pa.float64()}))
 
 
 def _feature_matrix(rows: pa.Table | pa.RecordBatch) -> np.ndarray:
@@ -174,12 +174,12 @@ def search(
     """The ``entries`` of every user in the batches; none if there is no vector or no movie."""
     shard = None
     for batch in batches:
-        searchable = pc.and_(batch["features"].is_valid(), len(movies) > 0)
-        users, others = batch.filter(searchable), batch["user_id"].filter(pc.invert(searchable))
+        searchable = (batch["features"].value_lengths().to_numpy() > 0) & (len(movies) > 0)
+        users, others = batch.filter(searchable), batch["user_id"].filter(~searchable)
         if len(users):
             shard = shard or Shard(movies, users)
             entries = shard.recommend(users, k, recall)
             yield pa.record_batch({"user_id": users["user_id"], "entries": entries})
         if len(others):
-            entries = pa.repeat(_NO_ENTRIES, len(others))
+            entries = pa.ListArray.from_arrays(np.zeros(len(others) + 1, np.int32), _NO_ENTRIES)
             yield pa.record_batch({"user_id": others, "entries": entries})
