@@ -71,7 +71,7 @@ _ARGUMENTS: dict[str, dict] = {
     "--recall": {"default": 1.0, "type": float, "help": "below 1, trade exact lists for speed"},
     "figures": {"choices": _MONITORS},
     "statement": {"help": "a query over the views movies, ratings and merged"},
-    "query": {"choices": sorted(QUERIES), "metavar": "query", "help": "one of: %(choices)s"},
+    "query": {"choices": sorted(QUERIES), "metavar": "query", "help": "see 'reelwise queries'"},
 }
 
 _Job = Callable[[SparkSession, Namespace], None]
@@ -308,6 +308,7 @@ def build_parser() -> argparse.ArgumentParser:
     """The parser for all commands."""
     parser = argparse.ArgumentParser(prog="reelwise", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True, metavar="command")
+    commands.add_parser("queries", help="List the ready-made queries and what they give.")
     for name, (job, arguments) in _COMMANDS.items():
         command = commands.add_parser(name, help=job.__doc__, description=job.__doc__)
         command.set_defaults(job=job)
@@ -322,6 +323,9 @@ def build_parser() -> argparse.ArgumentParser:
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command and return the exit status."""
     args = build_parser().parse_args(argv)
+    if args.command == "queries":
+        print("\n".join(f"{name}: {query.__doc__}" for name, query in QUERIES.items()))
+        return 0
     try:
         args.job(build_session(f"reelwise {args.command}"), args)
     except MissingTableError as error:

@@ -77,11 +77,12 @@ def salted_join(
     """
     spark = rows.sparkSession
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    hot_keys = small_frame(
-        spark,
-        (skew or KeySkew(rows, key)).pieces(partitions).items(),
-        f"{key} {rows.schema[key].dataType.simpleString()}, _pieces int",
-    )
+    hot = (skew or KeySkew(rows, key)).pieces(partitions)
+    # These joins drop null keys before the shuffle, so without hot keys nothing needs a salt.
+    if not hot and how in ("inner", "left_semi"):
+        return _own_columns_first(rows, rows.join(lookup, key, how))
+    key_type = rows.schema[key].dataType.simpleString()
+    hot_keys = small_frame(spark, hot.items(), f"{key} {key_type}, _pieces int")
     # Null keys match nothing, so they can go anywhere without copies on the other side.
     pieces = F.when(F.col(key).isNull(), 2 * partitions).otherwise(F.nvl("_pieces", F.lit(1)))
     # The salt comes from another id of the row, and from its source partition, which separates

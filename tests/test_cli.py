@@ -8,6 +8,7 @@ import pytest
 
 from reelwise import cli
 from reelwise.plans import reports_sql, streams_sql
+from reelwise.plans.registry import QUERIES
 from reelwise.session import DEFAULT_SETTINGS
 from reelwise.sources.keyed_tables import current_ratings, list_store
 from reelwise.sources.logs import rating_log
@@ -94,6 +95,12 @@ def test_text_files_feed_reports_dashboard_and_sql(spark, run, tmp_path, capsys)
     assert "Café (1995)|        1995" in capsys.readouterr().out
 
 
+def test_every_query_is_listed_with_its_purpose(run, capsys):
+    run("queries")
+    listed = dict(line.split(": ", 1) for line in capsys.readouterr().out.splitlines())
+    assert list(listed) == list(QUERIES) and "None" not in listed.values()
+
+
 def test_query_saves_its_result(spark, run, small_tables, tmp_path):
     run(f"query top_genres --tables {small_tables} --save ~result")
     saved = spark.read.parquet(str(tmp_path / "result"))

@@ -46,6 +46,10 @@ def test_hot_and_null_keys_are_spread_over_tasks(skewed, lookup, no_broadcast, f
     assert largest_share(lookup_join(skewed, lookup, "key", "left")) < 0.2
 
 
+def test_evenly_spread_keys_are_not_salted(skewed, lookup, no_broadcast):
+    assert "_salt" not in physical_plan(lookup_join(skewed.where("key != 7"), lookup, "key"))
+
+
 def test_small_lookup_is_broadcast_without_salt(skewed, lookup):
     plan = physical_plan(lookup_join(skewed, lookup, "key", "left"))
     assert "BroadcastHashJoin" in plan and "_salt" not in plan

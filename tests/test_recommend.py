@@ -12,7 +12,7 @@ from reelwise.operators.recommend import Recommender, list_rows
 from reelwise.operators.vector_search import Shard
 from reelwise.plans import models, recommendations, recommendations_sql
 from reelwise.plans.shared_sql import SEEN
-from tests.support import assert_same_rows, duck, tuples
+from tests.support import assert_same_rows, brute_force, duck, tuples
 
 
 def tastes(count, seed, rank=6):
@@ -20,17 +20,6 @@ def tastes(count, seed, rank=6):
     return np.random.default_rng(seed).normal(0.7, 0.5, (count, rank)).astype(np.float32)
 
 
-def brute_force(users, movies, seen, k):
-    """Rows of user, rank, movie and score, from dictionaries of vectors and a set of pairs."""
-    ids, matrix = list(movies), np.array(list(movies.values()), dtype=float)
-    rows = []
-    for user, vector in users.items():
-        scores = (matrix * vector).cumsum(axis=1)[:, -1]
-        unseen = [(-score, movie) for movie, score in zip(ids, scores) if (user, movie) not in seen]
-        rows += [(user, i, movie, -key) for i, (key, movie) in enumerate(sorted(unseen)[:k], 1)]
-    return rows
-
-
 @pytest.fixture(scope="module")
 def world():
     """Users, movies and seen pairs, with ties, wide ids and users who have seen (almost) all."""

@@ -20,8 +20,7 @@ from reelwise.sources.keyed_tables import list_store
 from reelwise.sources.logs import rating_log
 from reelwise.sources.models import load_model, save_model
 from reelwise.sources.tables import read_table, table_path
-from tests.support import assert_same_rows, duck, tuples
-from tests.test_recommend import brute_force
+from tests.support import assert_same_rows, brute_force, duck, tuples
 
 
 def to_pandas(rows):
