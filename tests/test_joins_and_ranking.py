@@ -1,5 +1,7 @@
 """The building blocks that keep hot keys and global order from landing in one task."""
 
+from itertools import islice
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -80,6 +82,23 @@ def test_identical_rows_are_numbered_by_several_tasks(spark, fixed_partitions):
     assert largest_share(number_rows(same, ["key"], "index")) < 0.3
 
 
+def read_across_a_loss(rows):
+    """Fetch half of the rows, lose every shuffle file as a dying executor would, fetch the rest."""
+    remaining = rows.toLocalIterator()
+    fetched = list(islice(remaining, ROWS // 2))
+    environment = rows.sparkSession._jvm.org.apache.spark.SparkEnv.get()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    return fetched + list(remaining)
+
+
+def test_salts_and_row_numbers_outlast_an_executor(skewed, lookup, no_broadcast, fixed_partitions):
+    joined = lookup_join(skewed, lookup, "key", "left")
+    expected = skewed.join(lookup, "key", "left").select(joined.columns)
+    assert_same_rows(read_across_a_loss(joined), expected)
+    numbered = read_across_a_loss(number_rows(skewed, ["id"], "index", keep=["id"]))
+    assert_same_rows(numbered, [(number, number) for number in range(ROWS)])
+
+
 def test_top_lists_are_cut_before_they_are_shuffled(skewed):
     assert "TakeOrderedAndProject" in physical_plan(top_n(skewed, [F.desc("key"), "id"], 3))
     best = top_per_group(skewed, "key", [F.desc("id")], 2)

@@ -1,6 +1,7 @@
 """Readers and writers. The damaged lines here are made up for the tests."""
 
 import json
+import sys
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from reelwise import files, schemas, scratch
-from reelwise.sources.key_value import export_lists
+from reelwise.sources.key_value import export_lists, redis_connector
 from reelwise.sources.keyed_tables import KeyedTable, current_ratings, list_store
 from reelwise.sources.logs import WriteId, rating_log
 from reelwise.sources.report_files import read_report_cells, write_report
@@ -183,6 +184,16 @@ def test_export_sets_whole_values_in_batches(frame, tmp_path):
     assert {key: value for batch in batches for key, value in batch.items()} == records
 
 
+def test_redis_is_needed_only_on_connecting(monkeypatch):
+    monkeypatch.setitem(sys.modules, "redis", None)
+    connect = redis_connector("redis://store.example:6379/0")
+    with pytest.raises(ImportError, match="'redis' package"):
+        connect()
+    stand_in = SimpleNamespace(Redis=SimpleNamespace(from_url=lambda url: f"client of {url}"))
+    monkeypatch.setitem(sys.modules, "redis", stand_in)
+    assert connect() == "client of redis://store.example:6379/0"
+
+
 @pytest.fixture
 def saved(monkeypatch):
     """Records what would be handed to a connector that isn't installed here."""
