@@ -133,7 +133,8 @@ def _reports(spark: SparkSession, args: Namespace) -> None:
 @_command("dashboard --movies --ratings --output")
 def _dashboard(spark: SparkSession, args: Namespace) -> None:
     """Compute and store the data of the nine dashboard views."""
-    build_dashboard(_movies(spark, args), _ratings(spark, args), args.output).show(truncate=False)
+    stored = build_dashboard(_movies(spark, args), _ratings(spark, args), args.output)
+    stored.orderBy("view", "dataset").show(truncate=False)
 
 
 @_command("sql statement --movies --ratings --save")

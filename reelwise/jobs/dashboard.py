@@ -6,8 +6,9 @@ import posixpath
 from collections.abc import Callable
 from functools import partial
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from reelwise.functions.titles import year_from_pattern
 from reelwise.operators import catalog, profiling, reports
@@ -89,17 +90,26 @@ def build_dashboard(movies: DataFrame, ratings: DataFrame, output: str) -> DataF
     """
     spark = movies.sparkSession
 
-    def store(folder: str, view: str, dataset: str, build: _Builder) -> tuple[str, str, int]:
-        written = Observation()
-        rows = build().observe(written, F.count("*").alias("rows"))
+    def store(folder: str, view: str, dataset: str, build: _Builder) -> tuple[str, str, StructType]:
+        rows = build()
         rows.write.parquet(posixpath.join(folder, view, dataset))
-        return view, dataset, written.get["rows"]
+        return view, dataset, rows.schema
 
     views = _views(movies, ratings)
     with new_version(spark, output) as folder:
         writes = [partial(store, folder, v, *each) for v in views for each in views[v].items()]
-        listed = run_together(spark, writes, at_once=len(writes))
-    return small_frame(spark, listed, "view string, dataset string, row_count bigint")
+        stored = run_together(spark, writes, at_once=len(writes))
+    return _sizes(spark, latest_version(spark, output), stored)
+
+
+def _sizes(spark: SparkSession, folder: str, stored: list[tuple]) -> DataFrame:
+    """The number of rows that can be read back from each stored dataset."""
+    zeros = [(view, dataset, 0) for view, dataset, _ in stored]
+    counted = small_frame(spark, zeros, "view string, dataset string, n int")
+    for view, dataset, schema in stored:
+        rows = spark.read.schema(schema).parquet(posixpath.join(folder, view, dataset))
+        counted = counted.union(rows.select(F.lit(view), F.lit(dataset), F.lit(1)))
+    return counted.groupBy("view", "dataset").agg(F.sum("n").alias("row_count"))
 
 
 def read_dataset(spark: SparkSession, output: str, view: str, dataset: str) -> DataFrame:
