@@ -4,11 +4,19 @@ from __future__ import annotations
 
 import posixpath
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
 from reelwise import files
 
+# Only folders recorded in these two are ever deleted, and only this module records any.
+_TABLE_FOLDERS: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+_SCOPE_FOLDERS: ContextVar[list[str]] = ContextVar("scratch folders")
+
 
 def shared_root(spark: SparkSession) -> str:
     """The folder that all executors can reach. Only a local session may fall back on its own."""
@@ -23,17 +31,45 @@ def shared_root(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
-    """A new, empty folder under ``spark.checkpoint.dir`` that lasts as long as the application."""
-    return files.make_temporary_folder(spark, shared_root(spark), f"reelwise-{label}")
+    """A new, empty folder under ``spark.checkpoint.dir``.
+
+    It lasts until the enclosing :func:`scratch_scope` ends, or else as long as the application.
+    """
+    folder = files.make_temporary_folder(spark, shared_root(spark), f"reelwise-{label}")
+    _SCOPE_FOLDERS.get([]).append(folder)
+    return folder
+
 
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Delete the scratch folders that this thread makes within the block when the block ends."""
+    folders: list[str] = []
+    token = _SCOPE_FOLDERS.set(folders)
+    try:
+        yield
+    finally:
+        _SCOPE_FOLDERS.reset(token)
+        for folder in folders:
+            files.remove_temporary_folder(spark, folder)
 
-def materialize(rows: DataFrame, label: str) -> DataFrame:
-    """Write ``rows`` to a scratch table and read them from there.
+
+def materialize(rows: DataFrame, label: str, **options: str) -> DataFrame:
+    """Write ``rows`` to a scratch table, with these Parquet options, and read them from there.
 
     This cuts the lineage in a way that survives the loss of executors, and it tells the optimizer
     the true size of the rows, so that it broadcasts them only if they are small.
     """
     spark = rows.sparkSession
-    path = posixpath.join(scratch_folder(spark, label), "rows")
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    folder = scratch_folder(spark, label)
+    path = posixpath.join(folder, "rows")
+    rows.write.options(**options).parquet(path)
+    table = spark.read.schema(rows.schema).parquet(path)
+    _TABLE_FOLDERS[table] = folder
+    return table
+
+
+def release(*tables: DataFrame) -> None:
+    """Delete tables that :func:`materialize` returned, after their last use. Others are ignored."""
+    for table in tables:
+        if folder := _TABLE_FOLDERS.pop(table, None):
+            files.remove_temporary_folder(table.sparkSession, folder)
