@@ -23,7 +23,7 @@ from reelwise.operators.joins import KeySkew, lookup_join
 from reelwise.operators.normal_equations import Solver
 from reelwise.operators.ratings import clean_ratings, distinct_ids
 from reelwise.schemas import PAIR
-from reelwise.scratch import materialize
+from reelwise.scratch import materialize, release
 
 REG_PARAM = 0.01
 BROADCAST_MOVIES = 100_000
@@ -103,6 +103,7 @@ def sweeps(
 
     ``cleaned`` should be a written table. Ratings of movies without a vector are ignored. No sweep
     depends on the lineage of the one before, so a lost executor costs only a part of one sweep.
+    A sweep's vectors can be read until the next sweep is asked for.
     """
     solver = Solver(vector_length(movies), reg_param)
     rated = distinct_ids(cleaned, "movie_id")
@@ -125,8 +126,10 @@ def _joined_sweeps(cleaned: DataFrame, start: DataFrame, solver: Solver) -> Iter
 
     while True:
         users = fit("user_id", movies)
+        release(movies)
         movies = fit("movie_id", users)
         yield Sweep(users, movies)
+        release(users)
 
 
 def _broadcast_sweeps(cleaned: DataFrame, movies: pa.Table, solver: Solver) -> Iterator[Sweep]:

@@ -2,26 +2,16 @@
 
 from __future__ import annotations
 
-import math
 from dataclasses import dataclass
-from itertools import count
 
-from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelwise import schemas
 from reelwise.operators import least_squares
 from reelwise.operators.factors import FactorModel
-from reelwise.operators.frames import small_frame
-from reelwise.operators.joins import KeySkew
 from reelwise.operators.ratings import distinct_ids
 
-# MLlib keeps a block's ratings in the memory of one task, and never splits a user or a movie.
-MAX_BLOCK_RATINGS = 5_000_000
-
-_INT_RANGE = range(-(2**31), 2**31)
-
 
 @dataclass(frozen=True)
 class AlsSettings:
@@ -33,75 +23,30 @@ class AlsSettings:
     seed: int = 42
 
 
-def train_als(
-    ratings: DataFrame,
-    settings: AlsSettings = AlsSettings(),
-    max_block_ratings: int = MAX_BLOCK_RATINGS,
-) -> FactorModel:
+def train_als(ratings: DataFrame, settings: AlsSettings = AlsSettings()) -> FactorModel:
     """Fit a model to cleaned ratings, which should be a written table. No ratings, no vectors.
 
-    MLlib does the work if it can. It cannot take ids beyond 32 bits, nor a user or movie with more
-    ratings than fit a block; then the same objective is minimised by pre-aggregated sweeps.
+    The model depends on the ratings and the settings alone, not on how many there are or how they
+    are laid out. MLlib's ALS is not used: it takes no ids beyond 32 bits, never splits a busy user
+    or movie, and seeds its start block by block.
     """
-    spark = ratings.sparkSession
     ratings = ratings.select(*schemas.PAIR, "rating")
-    total, lowest_id, highest_id = ratings.agg(
-        F.count("*"), F.min(F.least(*schemas.PAIR)), F.max(F.greatest(*schemas.PAIR))
-    ).first()
-    if not total:
-        return FactorModel(
-            small_frame(spark, [], schemas.USER_FACTORS),
-            small_frame(spark, [], schemas.MOVIE_FACTORS),
-        )
-    suits_mllib = (lowest_id in _INT_RANGE and highest_id in _INT_RANGE) and (
-        total <= max_block_ratings
-        or all(KeySkew(ratings, key).largest_count <= max_block_ratings for key in schemas.PAIR)
+    start = starting_vectors(distinct_ids(ratings, "movie_id"), settings)
+    fitted = least_squares.refit(ratings, start, settings.iterations, settings.reg_param)
+    return FactorModel(
+        schemas.conform(fitted.users, schemas.USER_FACTORS),
+        schemas.conform(fitted.movies, schemas.MOVIE_FACTORS),
     )
-    if suits_mllib:
-        users, movies = _fit_with_mllib(ratings, settings, _block_count(total, max_block_ratings))
-    else:
-        users, movies = _fit_with_sweeps(ratings, settings)
-    return FactorModel(_as_stored(users, "user_id"), _as_stored(movies, "movie_id"))
 
 
-def _block_count(total: int, max_block_ratings: int) -> int:
-    """A count that depends only on the data, so that the model is the same on every cluster.
+def starting_vectors(movies: DataFrame, settings: AlsSettings) -> DataFrame:
+    """Add the ``features`` that each ``movie_id`` starts from.
 
-    MLlib assigns ids to blocks by their remainder, so a prime also spreads ids that come in steps.
+    The constant first component lets the first sweep learn each user's mean. The others are between
+    -0.2 and 0.2, and drawn by hashing, so that a retried task draws the same.
     """
-    wanted = max(math.isqrt(total // 20_000), math.ceil(total / max_block_ratings), 2)
-    return next(n for n in count(wanted) if all(n % d for d in range(2, math.isqrt(n) + 1)))
-
-
-def _fit_with_mllib(
-    ratings: DataFrame, settings: AlsSettings, blocks: int
-) -> tuple[DataFrame, DataFrame]:
-    fitted = ALS(
-        userCol="user_id",
-        itemCol="movie_id",
-        rank=settings.rank,
-        maxIter=settings.iterations,
-        regParam=settings.reg_param,
-        seed=settings.seed,
-        numUserBlocks=blocks,
-        numItemBlocks=blocks,
-    ).fit(ratings)
-    return fitted.userFactors, fitted.itemFactors
-
-
-def _fit_with_sweeps(ratings: DataFrame, settings: AlsSettings) -> tuple[DataFrame, DataFrame]:
-    # The constant first component lets the first sweep learn each user's mean. The others are
-    # small, between -0.2 and 0.2, and drawn by hashing, so that a retried task draws the same.
     noise = [
-        F.xxhash64(F.lit(settings.seed), F.lit(i), "movie_id") / 2.0**63 * 0.2
-        for i in range(1, settings.rank)
+        f"xxhash64({settings.seed}, {component}, movie_id) / power(2, 63) * 0.2"
+        for component in range(1, settings.rank)
     ]
-    start = distinct_ids(ratings, "movie_id").withColumn("features", F.array(F.lit(1.0), *noise))
-    model = least_squares.refit(ratings, start, settings.iterations, settings.reg_param)
-    return model.users, model.movies
-
-
-def _as_stored(vectors: DataFrame, key: str) -> DataFrame:
-    return vectors.toDF(key, "features").select(
-        F.col(key).cast("bigint"), F.col("features").cast("array<float>")
-    )
+    return movies.withColumn("features", F.array(F.lit(1.0), *map(F.expr, noise)))
