@@ -10,6 +10,9 @@ LOWEST_RATING = 1.0
 HIGHEST_RATING = 5.0
 RATING_STEP = 0.5
 
+HOUR = 3600
+DAY = 24 * HOUR
+
 _INTEGER = r"\A[+-]?[0-9]+\z"
 _DECIMAL = r"\A[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 

@@ -14,6 +14,8 @@ POSTER_FOUND = "True"
 NO_POSTER = "N/A"
 PLACEHOLDER_POSTER = "assets/placeholder.png"
 
+_MAY_END_THE_ITEMS = r"\]\s*[,}]"
+
 
 def parse_json(text: Column, data_type: str, allow_non_finite: bool = False) -> Column:
     """Parse text that is exactly one JSON value of ``data_type``; anything else gives null.
@@ -21,20 +23,26 @@ def parse_json(text: Column, data_type: str, allow_non_finite: bool = False) ->
     On its own, ``from_json`` ignores whatever follows the first value, takes an object for an array
     of one, and turns a mistyped field into null. Parsing the text inside an envelope shows all
     three: the envelope then fails to close, holds a second item, or is marked as damaged.
+
+    Text could close the envelope's array itself. Where it might, it must also parse as the value of
+    a key, and only a single value does both.
     """
-    envelope = F.from_json(
-        F.concat(F.lit('{"items":['), text, F.lit('],"closed":true}')),
-        f"items array<{data_type}>, closed boolean, damaged string",
-        {
-            "columnNameOfCorruptRecord": "damaged",
-            "allowSingleQuotes": "false",
-            "allowNonNumericNumbers": str(allow_non_finite).lower(),
-        },
-    )
+    options = {
+        "columnNameOfCorruptRecord": "damaged",
+        "allowSingleQuotes": "false",
+        "allowNonNumericNumbers": str(allow_non_finite).lower(),
+    }
+
+    def enveloped(opening: str, closing: str, *fields: str) -> Column:
+        wrapped = F.concat(F.lit(opening), text, F.lit(closing + ',"closed":true}'))
+        return F.from_json(wrapped, ", ".join([*fields, "closed boolean, damaged string"]), options)
+
+    envelope = enveloped('{"items":[', "]", f"items array<{data_type}>")
+    is_single = ~text.rlike(_MAY_END_THE_ITEMS) | enveloped('{"value":', "")["closed"]
 
     def unwrap(parsed: Column) -> Column:
         intact = parsed["damaged"].isNull() & parsed["closed"] & (F.size(parsed["items"]) == 1)
-        return F.when(intact, parsed["items"][0])
+        return F.when(intact & is_single, parsed["items"][0])
 
     # As the argument of a lambda, the envelope is parsed once however often it is looked at.
     return F.transform(F.array(envelope), unwrap)[0]

@@ -103,6 +103,12 @@ def test_json_must_be_exactly_one_value_of_the_type(check):
     )
 
 
+def test_text_cannot_close_the_envelope_itself(check):
+    check(payloads.list_entries, {'[{"movieId":3,"rating":5.0}]],"x":[1': None})
+    check(payloads.poster_url, {'{"Response":"True","Poster":"a.jpg"}],"x":[1': None})
+    check(payloads.poster_url, {'{"Ratings":[],"Response":"True","Poster":"],a"}': "],a"})
+
+
 def test_only_the_exact_key_belongs_to_a_user(check):
     check(
         payloads.key_owner,

@@ -45,6 +45,9 @@ STATUSES = {
     payload() + payload(): "malformed",
     f"{payload()},{payload()}": "malformed",
     f"[{payload()}]": "malformed",
+    payload() + '],"x":[1': "malformed",
+    payload() + '],"closed":true} any junk': "malformed",
+    payload() + ',"closed":true} any junk': "malformed",
     payload().replace('"', "'"): "malformed",
     payload()[:-1]: "malformed",
     "null": "malformed",
@@ -87,6 +90,9 @@ def test_randomly_damaged_messages_are_judged_as_by_pythons_parser(frame):
             at = chance.randint(0, len(text))
             text = text[:at] + chance.choice(splinters) + text[at + chance.randint(0, 3) :]
         texts.add(text)
+    tokens = ["]", "],", "}", ",", '"x":', "[1", '"closed":true', '"items":[', payload(), " "]
+    for _ in range(10_000):
+        texts.add(payload() + "".join(chance.choices(tokens, k=chance.randint(2, 5))))
     decoded = messages.decode_messages(frame([(text,) for text in texts], "payload string"))
     found = tuples(decoded.select("payload", "status"))
     assert [row for row in found if row[1] != status_by_pythons_parser(row[0])] == []
