@@ -7,12 +7,14 @@ Every vector is split into its part ``along`` the average user's taste and the l
 
 Movies are ordered by this ceiling for a typical user, their ``promise``, and cut into shards. The
 first shard thus holds nearly all that is ever recommended. Once it has given a user a k-th best
-score, the user is shuffled only to those later shards whose ceiling reaches that score.
+score, the user is shuffled only to those later shards whose ceiling reaches that score. They are
+visited in waves of growing size, and what one wave finds raises the score that the next must reach.
 """
 
 from __future__ import annotations
 
 import json
+from copy import copy
 
 import numpy as np
 import pyarrow as pa
@@ -24,9 +26,10 @@ from reelwise.operators.factors import vector_length
 from reelwise.operators.frames import fits_broadcast, or_empty
 from reelwise.operators.joins import lookup_join
 from reelwise.operators.ranking import number_rows
-from reelwise.scratch import materialize
+from reelwise.scratch import materialize, release
 
 _BATCH_USERS = 10_000
+_WAVE_GROWTH = 3
 
 
 def _mean_vector(vectors: DataFrame, rank: int) -> np.ndarray:
@@ -68,12 +71,17 @@ class MovieShards:
         rank = vector_length(movies)
         centre, taste = _mean_vector(movies, rank), _mean_vector(users, rank)
         taste = taste / np.linalg.norm(taste) if taste.any() else np.eye(rank)[0]
-        users = _along_and_across(users, np.zeros(rank), taste)
-        slant = users.agg(F.try_divide(F.avg("across"), F.avg(F.abs("along")))).first()[0] or 0.0
+        ratio = F.zeroifnull(F.try_divide(F.avg("across"), F.avg(F.abs("along"))))
+        slant = _along_and_across(users, np.zeros(rank), taste).agg(ratio).first()[0]
 
-        # In terms of a movie's promise, the ceiling is base + along * promise + excess * across.
-        excess = F.greatest(F.col("across") - slant * F.col("along"), F.lit(0.0))
-        self._users = users.withColumns({"base": _times(centre), "excess": excess})
+        def with_ceiling_terms(vectors: DataFrame) -> DataFrame:
+            # In terms of a movie's promise, a ceiling is base + along * promise + excess * across.
+            excess = F.greatest(F.col("across") - slant * F.col("along"), F.lit(0.0))
+            split = _along_and_across(vectors, np.zeros(rank), taste)
+            return split.withColumns({"base": _times(centre), "excess": excess})
+
+        self._with_ceiling_terms = with_ceiling_terms
+        self._users = with_ceiling_terms(users)
         promising = _along_and_across(movies, centre, taste).withColumn(
             "promise", F.col("along") + slant * F.col("across")
         )
@@ -82,32 +90,54 @@ class MovieShards:
             numbered.withColumn("shard", F.expr(f"position div {shard_movies}")), "shards"
         )
         self._later = self._movies.where(F.col("shard") > 0)
-        self._extents = self._measure_later_shards()
+        self._count, self._extents = self._measure_later_shards()
         self._tile_users = tile_users
 
+    def for_users(self, vectors: DataFrame) -> MovieShards:
+        """The same shards, for just the users with these vectors."""
+        narrowed = copy(self)
+        narrowed._users = self._with_ceiling_terms(vectors)
+        return narrowed
+
     def first(self) -> DataFrame:
         """The most promising shard."""
         return self._movies.where(F.col("shard") == 0).select("movie_id", "features")
 
-    def improve(self, lists: DataFrame, seen: DataFrame, k: int, recall: float) -> DataFrame:
-        """Complete the ``lists`` found in the first shard with what the later ones offer."""
-        lists = materialize(lists, "lists")
-        users, movies = self._tiles(materialize(self.visits(lists, k), "visits"), seen)
+    def waves(self) -> list[range]:
+        """The numbers of the later shards, in the groups in which they are visited."""
+        waves, start = [], 1
+        while start < self._count:
+            waves.append(range(start, min(start + _WAVE_GROWTH ** len(waves), self._count)))
+            start = waves[-1].stop
+        return waves
+
+    def improve(self, lists: DataFrame, seen: DataFrame, k: int) -> DataFrame:
+        """Complete the ``lists`` found in the first shard with the best that later ones offer."""
 
         def search(visitors: pa.Table, candidates: pa.Table) -> pa.Table:
             batches = visitors.combine_chunks().to_batches(_BATCH_USERS)
-            return pa.Table.from_batches(vector_search.search(batches, candidates, k, recall))
+            return pa.Table.from_batches(vector_search.search(batches, candidates, k))
 
-        more = (
-            users.groupBy("shard", "tile")
-            .cogroup(movies.groupBy("shard", "tile"))
-            .applyInArrow(search, vector_search.LISTS_SCHEMA)
-            .where(F.size("entries") > 0)
-        )
-        return _best_entries(lists.unionByName(more), k)
-
-    def visits(self, lists: DataFrame, k: int) -> DataFrame:
-        """One row per user and later shard that could hold a movie for the user's list."""
+        lists = materialize(lists, "lists")
+        for wave in self.waves():
+            visits = materialize(self.visits(lists, k, wave), "visits")
+            if not visits.isEmpty():
+                users, movies = self._tiles(visits, seen)
+                more = (
+                    users.groupBy("shard", "tile")
+                    .cogroup(movies.groupBy("shard", "tile"))
+                    .applyInArrow(search, vector_search.LISTS_SCHEMA)
+                    .where(F.size("entries") > 0)
+                )
+                improved = materialize(_best_entries(lists.unionByName(more), k), "lists")
+                release(lists)
+                lists = improved
+            release(visits)
+        return lists
+
+    def visits(self, lists: DataFrame, k: int, wave: range | None = None) -> DataFrame:
+        """One row per user and later shard, or shard of a wave, that could improve their list."""
+        wave = wave or range(1, self._count)
 
         def could_improve(shard: Column) -> Column:
             parts = [
@@ -119,24 +149,23 @@ class MovieShards:
             return ceiling >= F.col("floor")
 
         floor = F.coalesce(F.get("entries", k - 1)["score"], F.lit(float("-inf")))
-        shards = F.filter(self._extents, could_improve)["shard"]
+        shards = F.filter(F.slice(self._extents, wave.start, len(wave)), could_improve)["shard"]
         return (
             lists.select("user_id", floor.alias("floor"))
             .join(self._users, "user_id")
-            .select("user_id", "features", "floor", F.explode(shards).alias("shard"))
+            .select("user_id", "floor", F.explode(shards).alias("shard"))
         )
 
-    def _measure_later_shards(self) -> Column:
-        """A constant array with the three numbers per shard that the ceiling needs."""
+    def _measure_later_shards(self) -> tuple[int, Column]:
+        """The number of all shards, and a constant array of what the later ones' ceilings need."""
         extents = self._later.groupBy("shard").agg(
             F.min("promise").alias("least"),
             F.max("promise").alias("most"),
             F.max("across").alias("widest"),
         )
-        return F.from_json(
-            F.lit(json.dumps([row.asDict() for row in extents.collect()])),
-            f"array<{extents.schema.simpleString()}>",
-        )
+        rows = [row.asDict() for row in sorted(extents.collect())]
+        array_type = f"array<{extents.schema.simpleString()}>"
+        return len(rows) + 1, F.from_json(F.lit(json.dumps(rows)), array_type)
 
     def _tiles(self, visits: DataFrame, seen: DataFrame) -> tuple[DataFrame, DataFrame]:
         """Deal each shard's visitors into tiles of bounded size, and copy the shard to each."""
@@ -155,6 +184,7 @@ class MovieShards:
         users = (
             visits.join(seen_in_shard, ["user_id", "shard"], "left")
             .withColumn("seen", or_empty("seen"))
+            .join(self._users.select("user_id", "features"), "user_id")
             .join(tiles, "shard")
             .withColumn("tile", F.pmod(F.xxhash64("user_id"), F.col("tiles")))
         )

@@ -9,6 +9,8 @@ who has rated everything takes bounded memory.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from copy import copy
+from functools import cached_property
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -23,6 +25,7 @@ from reelwise.operators.ratings import distinct_ids, rated_pairs
 
 SHARD_MOVIES = 250_000
 TILE_USERS = 100_000
+CALIBRATION_USERS = 256
 
 # The search is sent along with the tasks, so executors don't need this package installed.
 cloudpickle.register_pickle_by_value(vector_search)
@@ -45,6 +48,13 @@ class Recommender:
         self._first_ids = spark.createDataFrame(first.select(["movie_id"]))
         self._first = spark.sparkContext.broadcast(first)
 
+    def for_users(self, vectors: DataFrame) -> Recommender:
+        """The same search, which looks for the users' vectors only among these."""
+        narrowed = copy(self)
+        narrowed._users = vectors.select("user_id", "features")
+        narrowed._shards = self._shards and self._shards.for_users(narrowed._users)
+        return narrowed
+
     def lists(
         self, seen: DataFrame, k: int = 10, recall: float = 1.0, users: DataFrame | None = None
     ) -> DataFrame:
@@ -53,7 +63,8 @@ class Recommender:
         ``seen`` holds the pairs to leave out and may repeat them. The result has ``user_id`` and
         ``entries``, an array of ``movie_id`` and ``score`` by descending score, then ascending id,
         which is empty for users without a vector. It is exact, unless a ``recall`` below 1 says
-        that finding about that share of the best movies is enough.
+        that finding about that share of the best movies is enough. Either way it does not depend on
+        how the rows are partitioned or batched.
         """
         if k < 1 or not 0 < recall <= 1:
             raise ValueError("k must be positive and recall must be above 0 and at most 1")
@@ -68,10 +79,10 @@ class Recommender:
         )
         if users is not None:
             audience = users.join(audience, "user_id", "left")
-        first = self._first
+        first, probes = self._first, self._probes if recall < 1 else None
 
         def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            return vector_search.search(batches, first.value, k, recall)
+            return vector_search.search(batches, first.value, k, recall, probes)
 
         found = (
             audience.join(vectors, "user_id", "left")
@@ -79,7 +90,15 @@ class Recommender:
             .withColumn("floor", F.lit(float("-inf")))
             .mapInArrow(search, vector_search.LISTS_SCHEMA)
         )
-        return self._shards.improve(found, seen, k, recall) if self._shards else found
+        return self._shards.improve(found, seen, k) if self._shards else found
+
+    @cached_property
+    def _probes(self) -> pa.RecordBatch | None:
+        """A few of the model's users, chosen by a hash of their id, to calibrate the search on."""
+        chosen = self._users.orderBy(F.xxhash64("user_id")).limit(CALIBRATION_USERS)
+        nothing_seen = "CAST(array() AS array<bigint>) AS seen", "double('-inf') AS floor"
+        rows = chosen.selectExpr("features", *nothing_seen).toArrow()
+        return next(iter(rows.combine_chunks().to_batches()), None)
 
 
 def list_rows(lists: DataFrame) -> DataFrame:
@@ -103,3 +122,20 @@ def recommend_unseen(
     seen = rated_pairs(ratings)
     audience = None if users is None else distinct_ids(users, "user_id")
     return Recommender(model.only_movies(seen)).lists(seen, k, recall, audience)
+
+
+def similar_movies(movies: DataFrame, k: int = 10, recall: float = 1.0) -> DataFrame:
+    """For each movie whose ``features`` are not all zero, the ``k`` others of the highest cosine.
+
+    Scaled to length one, each movie is a user of the same search who has seen only that movie.
+    """
+    squares = F.aggregate("features", F.lit(0.0), lambda total, x: total + x.cast("double") * x)
+    units = (
+        movies.withColumn("length", F.sqrt(squares))
+        .where(F.col("length") > 0)
+        .selectExpr("movie_id", "transform(features, x -> x / length) AS features")
+    )
+    model = FactorModel(units.toDF("user_id", "features"), units)
+    themselves = units.select(F.col("movie_id").alias("user_id"), "movie_id")
+    found = list_rows(Recommender(model).lists(themselves, k, recall))
+    return found.toDF("movie_id", "place", "similar_id", "similarity")

@@ -11,6 +11,7 @@ of the shard's movies to leave out) and ``floor`` (the lowest score of interest)
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from functools import cache, partial
 from typing import NamedTuple
 
 import numpy as np
@@ -18,7 +19,6 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 CELL_SIZE = 256
-CALIBRATION_USERS = 256
 
 # Matrix products add in an order of their own. They only shortlist, with this relative margin, and
 # the shortlist is scored again from left to right, so that equal vectors always tie.
@@ -82,9 +82,13 @@ class _Lists(NamedTuple):
 
 
 class Shard:
-    """At least one movie, arranged for searching by users like those in ``typical_users``."""
+    """At least one movie, arranged for searching by users like those in ``typical_users``.
 
-    def __init__(self, movies: pa.Table, typical_users: pa.RecordBatch):
+    Those users alone decide the cells, their order and how far a ``recall`` below 1 cuts the search
+    short, so no user's list depends on who else is in their batch.
+    """
+
+    def __init__(self, movies: pa.Table, typical_users: pa.RecordBatch, recall: float = 1.0):
         movies = movies.sort_by("movie_id")
         self.ids, self.vectors = movies["movie_id"].to_numpy(), _feature_matrix(movies)
         self.longest = np.linalg.norm(self.vectors, axis=1).max()
@@ -105,10 +109,12 @@ class Shard:
             offsets = points[cell] - points[cell].mean(axis=0)
             self.radii[number] = np.linalg.norm(offsets, axis=1).max()
             self.cell_of[cell], self.slot_of[cell] = number, np.arange(len(cell))
+        self.order = np.argsort(-self.centres @ users.mean(axis=0), stable=True)
+        self.reach = cache(partial(self._reach_for, recall, typical_users))
 
-    def recommend(self, users: pa.RecordBatch, k: int, recall: float = 1.0) -> pa.ListArray:
+    def recommend(self, users: pa.RecordBatch, k: int) -> pa.ListArray:
         """Per user, the best ``k`` movies that are not ``seen`` and score at least ``floor``."""
-        lists = self._search(users, k, self._reach_for(recall, users, k))
+        lists = self._search(users, k, self.reach(k))
         found = lists.movies < len(self.ids)
         entries = pa.StructArray.from_arrays(
             [self.ids[lists.movies[found]], lists.scores[found]], ["movie_id", "score"]
@@ -127,7 +133,7 @@ class Shard:
         floors = users["floor"].to_numpy()[:, None].repeat(k, axis=1)
         lists = _Lists(np.full(floors.shape, len(self.ids)), floors)
 
-        for number in np.argsort(-self.centres @ vectors.mean(axis=0)):
+        for number in self.order:
             cell, bars = self.cells[number], lists.scores[:, -1] - margins
             hopeful = vectors @ self.centres[number] + reach * self.radii[number] * lengths >= bars
             # Ties go to the lower id, so copies far down the line never win. To a user whose
@@ -153,12 +159,10 @@ class Shard:
         pairs = np.array([user, self.slot_of[movie]])[:, np.argsort(cells)]
         return np.split(pairs, np.bincount(cells, minlength=len(self.cells)).cumsum()[:-1], axis=1)
 
-    def _reach_for(self, recall: float, users: pa.RecordBatch, k: int) -> float:
-        """The share of the radii that still finds ``recall`` of a few users' exact lists."""
-        if recall >= 1 or len(users) <= 2 * CALIBRATION_USERS:
+    def _reach_for(self, recall: float, probes: pa.RecordBatch, k: int) -> float:
+        """The share of the radii that still finds ``recall`` of these users' exact lists."""
+        if recall >= 1:
             return 1.0
-        chosen = np.random.default_rng(0).choice(len(users), CALIBRATION_USERS, replace=False)
-        probes = users.take(chosen)
         exact, vectors = self._search(probes, k, reach=1.0), _feature_matrix(probes)
         user, place = np.nonzero(exact.movies < len(self.ids))
         cell = self.cell_of[exact.movies[user, place]]
@@ -169,16 +173,23 @@ class Shard:
 
 
 def search(
-    batches: Iterable[pa.RecordBatch], movies: pa.Table, k: int, recall: float
+    batches: Iterable[pa.RecordBatch],
+    movies: pa.Table,
+    k: int,
+    recall: float = 1.0,
+    probes: pa.RecordBatch | None = None,
 ) -> Iterator[pa.RecordBatch]:
-    """The ``entries`` of every user in the batches; none if there is no vector or no movie."""
+    """The ``entries`` of every user in the batches; none if there is no vector or no movie.
+
+    A ``recall`` below 1 needs the same ``probes`` in all tasks. An exact search takes any users.
+    """
     shard = None
     for batch in batches:
         searchable = (batch["features"].value_lengths().to_numpy() > 0) & (len(movies) > 0)
         users, others = batch.filter(searchable), batch["user_id"].filter(~searchable)
         if len(users):
-            shard = shard or Shard(movies, users)
-            entries = shard.recommend(users, k, recall)
+            shard = shard or Shard(movies, probes or users, recall)
+            entries = shard.recommend(users, k)
             yield pa.record_batch({"user_id": users["user_id"], "entries": entries})
         if len(others):
             entries = pa.ListArray.from_arrays(np.zeros(len(others) + 1, np.int32), _NO_ENTRIES)
