@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 
 from reelwise.operators.frames import by_task_groups, column, fits_broadcast, present, small_frame
 
-MAX_HOT_KEYS = 1000
-_TRACKED_KEYS = 50_000
+# The sketch tracks many more keys than it reports, within the range that Spark allows.
+_TRACKED_PER_REPORTED = 25
+_TRACKED_KEYS = range(50_000, 1_000_001)
 
 
 class KeySkew:
@@ -27,7 +28,11 @@ class KeySkew:
     @cached_property
     def _counts(self) -> tuple[int, dict]:
         """The number of rows with a key, and the estimated counts of the commonest keys."""
-        commonest = F.expr(f"approx_top_k(key, {MAX_HOT_KEYS}, {_TRACKED_KEYS})")
+        # No more keys than this can each fill over half a partition.
+        wanted = 2 * int(self._keys.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        tracked = min(max(_TRACKED_PER_REPORTED * wanted, _TRACKED_KEYS[0]), _TRACKED_KEYS[-1])
+        reported = min(max(wanted, tracked // _TRACKED_PER_REPORTED), tracked)
+        commonest = F.expr(f"approx_top_k(key, {reported}, {tracked})")
         # The total travels along as the count of the null key.
         total = F.array(F.struct(F.lit(None).alias("item"), F.count("*").alias("count")))
         counts = dict(
@@ -36,7 +41,7 @@ class KeySkew:
             .groupBy("item")
             .agg(F.sum("count").alias("count"))
             .orderBy(F.desc("count"), "item")
-            .take(MAX_HOT_KEYS + 1)
+            .take(reported + 1)
         )
         return counts.pop(None, 0), counts
 

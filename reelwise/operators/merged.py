@@ -24,11 +24,18 @@ def enrich_ratings(ratings: DataFrame, movies: DataFrame, how: str = "left") ->
 
 
 def register_views(movies: DataFrame, ratings: DataFrame) -> None:
-    """Offer ``movies``, ``ratings`` and their join ``merged`` to SQL."""
+    """Offer ``movies``, ``ratings`` and their join ``merged`` to SQL.
+
+    The join is a plain one, so that filters on the view reach the scans. With both sides read from
+    tables, adaptive execution splits the partitions of a much-rated movie.
+    """
     catalog = with_release_year(movies)
     catalog.createOrReplaceTempView("movies")
     ratings.createOrReplaceTempView("ratings")
-    enrich_ratings(ratings, catalog).createOrReplaceTempView("merged")
+    merged = ratings.join(catalog, "movie_id", "left")
+    merged.select(*ratings.columns, *catalog.drop("movie_id").columns).createOrReplaceTempView(
+        "merged"
+    )
 
 
 def weighted_ratings(ratings: DataFrame, movies: DataFrame) -> DataFrame:
