@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import posixpath
 import uuid
-from collections.abc import Iterable, Iterator
-from contextlib import contextmanager
+from collections.abc import Iterator
+from contextlib import closing, contextmanager
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
@@ -81,12 +82,41 @@ def staged_folder(spark: SparkSession, target: str) -> Iterator[str]:
         system.delete(source, True)
 
 
-def write_text(spark: SparkSession, path: str, chunks: Iterable[str]) -> None:
-    """Write one UTF-8 file chunk by chunk, in place of its earlier content."""
-    system, location = _resolve(spark, path)
-    stream = system.create(location, True)
+class FileWriter:
+    """Appends text and the content of other files to one open file."""
+
+    def __init__(self, spark: SparkSession, stream: JavaObject):
+        self._spark, self._stream = spark, stream
+
+    def write(self, text: str) -> None:
+        """Append the text as UTF-8."""
+        self._stream.write(text.encode())
+
+    def copy(self, path: str, skip: int = 0) -> None:
+        """Append a file without its first ``skip`` bytes. They are streamed inside the JVM."""
+        system, location = _resolve(self._spark, path)
+        with closing(system.open(location)) as source:
+            source.seek(skip)
+            source.transferTo(self._stream)
+
+
+@contextmanager
+def staged_file(spark: SparkSession, target: str) -> Iterator[FileWriter]:
+    """Write a hidden file, which takes the place of the file ``target`` if the block succeeds."""
+    staging = posixpath.join(posixpath.dirname(target), f"_staging-{uuid.uuid4().hex}")
+    system, source = _resolve(spark, staging)
+    destination = _resolve(spark, target)[1]
+    if system.isDirectory(destination):
+        raise IsADirectoryError(target)
     try:
-        for chunk in chunks:
-            stream.write(chunk.encode())
+        with closing(system.create(source, False)) as stream:
+            yield FileWriter(spark, stream)
+        # HDFS renames onto an existing file only through this other interface.
+        if not system.rename(source, destination):
+            hadoop = spark._jvm.org.apache.hadoop.fs
+            options = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+            options[0] = hadoop.Options.Rename.OVERWRITE
+            context = hadoop.FileContext.getFileContext(system.getUri(), system.getConf())
+            context.rename(source, destination, options)
     finally:
-        stream.close()
+        system.delete(source, False)

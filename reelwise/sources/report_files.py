@@ -3,51 +3,61 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Iterable, Iterator
-from itertools import chain, islice
+import posixpath
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelwise import files
+from reelwise.operators.frames import column
+from reelwise.scratch import scratch_folder, scratch_scope
 
-_ITEMS_PER_CHUNK = 10_000
+_INDEXES_PER_WRITE = 100_000
+# A tab is white space between JSON values and is escaped within them, so it can end each row.
+_ROW_END = "\t"
 
 
-def _chunks(items: Iterable) -> Iterator[list]:
-    remaining = iter(items)
-    while chunk := list(islice(remaining, _ITEMS_PER_CHUNK)):
-        yield chunk
+def _write_rows(report: DataFrame, folder: str) -> list[str]:
+    """Have the executors write each row as a comma and a JSON array; give the files in order."""
+    spark = report.sparkSession
+    cells = F.array([column(name).cast("variant") for name in report.columns])
+    rows = report.select(F.concat(F.lit(","), F.to_json(cells)))
+    rows.write.text(folder, compression="none", lineSep=_ROW_END)
+    names = [name for name in files.list_names(spark, folder) if name.startswith("part-")]
+    names.sort(key=lambda name: (int(name.split("-")[1]), len(name), name))
+    paths = [posixpath.join(folder, name) for name in names]
+    return [path for path in paths if files.size_in_bytes(spark, path)]
 
 
-def _split_document(columns: list[str], rows: Iterable[Row]) -> Iterator[str]:
-    yield f'{{"columns": {json.dumps(columns)}, "data": ['
-    count = 0
-    for chunk in _chunks(rows):
-        yield (", " if count else "") + json.dumps(chunk, allow_nan=False)[1:-1]
-        count += len(chunk)
-    yield '], "index": ['
-    for chunk in _chunks(range(count)):
-        yield (", " if chunk[0] else "") + json.dumps(chunk)[1:-1]
-    yield "]}\n"
+def _write_split(report: DataFrame, path: str) -> None:
+    spark = report.sparkSession
+    with scratch_scope(spark):
+        folder = posixpath.join(scratch_folder(spark, "report"), "rows")
+        parts = _write_rows(report, folder)
+        indexes = range(spark.read.text(folder, lineSep=_ROW_END).count())
+        with files.staged_file(spark, path) as file:
+            file.write(f'{{"columns": {json.dumps(report.columns)}, "data": [')
+            for number, part in enumerate(parts):
+                file.copy(part, skip=0 if number else len(","))
+            file.write('], "index": [')
+            for start in indexes[::_INDEXES_PER_WRITE]:
+                numbers = ",".join(map(str, indexes[start : start + _INDEXES_PER_WRITE]))
+                file.write(f",{numbers}" if start else numbers)
+            file.write("]}\n")
 
 
 def write_report(report: DataFrame, path: str, layout: str = "split") -> None:
     """Write an ordered report of numbers and text.
 
     ``split`` is one file holding one object with ``columns``, ``index`` and ``data``, as pandas
-    reads it with ``orient="split"``. It replaces the earlier file and is meant for aggregates: rows
-    are streamed into it a partition at a time. ``lines`` is a new folder of JSON lines that the
-    executors write, for results of any size.
+    reads it with ``orient="split"``. The executors write its rows, and the joined text replaces the
+    earlier file only once it is complete. It is meant for aggregates. ``lines`` is a new folder of
+    JSON lines, for results of any size.
     """
     if layout == "lines":
         report.write.json(path, ignoreNullFields=False)
     elif layout == "split":
-        rows = report.toLocalIterator()
-        # A query that fails does so here, before the earlier report is touched.
-        first = list(islice(rows, 1))
-        document = _split_document(report.columns, chain(first, rows))
-        files.write_text(report.sparkSession, path, document)
+        _write_split(report, path)
     else:
         raise ValueError(f"layout must be 'split' or 'lines', not {layout!r}")
 
