@@ -33,15 +33,15 @@ _Builder = Callable[[], DataFrame]
 def _views(movies: DataFrame, ratings: DataFrame) -> dict[str, dict[str, _Builder]]:
     """How to build each dataset of each view. What several of them need is computed first."""
 
-    def profile_numbers() -> tuple[DataFrame, NumericProfile, DataFrame]:
+    def profile_numbers() -> tuple[DataFrame, ...]:
         years = catalog.with_release_year(movies, year_from_pattern).drop("title", "genres")
         rows = enrich_ratings(ratings, years)
         # Many passes read these rows. If the join takes a shuffle, it should take only one.
         rows = rows if fits_broadcast(years) else materialize(rows, "merged")
         profile = NumericProfile(rows)
-        return rows, profile, profile.summary()
+        return rows, profile.summary(), *profile.boxes_and_histograms()
 
-    (users, tallies, values), (numbers, numeric, summary) = run_together(
+    (users, tallies, values), (numbers, summary, boxes, histograms) = run_together(
         movies.sparkSession, [partial(reports.roll_up, ratings), profile_numbers]
     )
     stars = reports.rating_profile(values)
@@ -72,8 +72,8 @@ def _views(movies: DataFrame, ratings: DataFrame) -> dict[str, dict[str, _Builde
         "correlation": {"matrix": lambda: profiling.correlation_matrix(numbers)},
         "numeric_columns": {
             "summary": lambda: summary,
-            "boxes": numeric.boxes,
-            "histograms": numeric.histograms,
+            "boxes": lambda: boxes,
+            "histograms": lambda: histograms,
             "series": lambda: profiling.numeric_series(numbers, numbers.columns, SERIES_ORDER),
         },
         "categorical_columns": {

@@ -8,7 +8,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StringType
 
@@ -26,6 +26,16 @@ from reelwise.operators.ranking import number_rows, top_n, top_per_group
 
 QUARTILES = (0.25, 0.5, 0.75)
 
+_SUMMARY = (
+    "column_name string, value_count bigint, mean_value double, std_dev double, min_value double, "
+    "q1 double, q2 double, q3 double, max_value double"
+)
+_BOXES = (
+    "column_name string, q1 double, q2 double, q3 double, whisker_low double, whisker_high double, "
+    "outlier_count bigint"
+)
+_HISTOGRAMS = "column_name string, bin_no int, bin_low double, bin_high double, value_count bigint"
+
 
 def columns_by_kind(rows: DataFrame) -> tuple[list[str], list[str]]:
     """The names of the numeric and of the categorical (text) columns."""
@@ -43,10 +53,6 @@ def _numeric(rows: DataFrame, names: Sequence[str] | None, weight: str | None =
     return names
 
 
-def _number(value: float | None) -> Column:
-    return F.lit(value).cast("double")
-
-
 def _as_rows(records: Sequence[dict[str, Column]]) -> Column:
     """A generator that gives one row per record."""
     structs = [F.struct(*[value.alias(key) for key, value in each.items()]) for each in records]
@@ -81,46 +87,18 @@ class NumericProfile:
 
     def summary(self) -> DataFrame:
         """Count, mean, sample deviation, extremes and quartiles of each column."""
-        records = []
-        for name, extent in self.extents.items():
-            q1, q2, q3 = map(_number, self.quartiles[name])
-            records.append(
-                {
-                    "column_name": F.lit(name),
-                    "value_count": F.lit(extent.count).cast("bigint"),
-                    "mean_value": _number(extent.mean),
-                    "std_dev": self._deviation(name),
-                    "min_value": _number(extent.low),
-                    "q1": q1,
-                    "q2": q2,
-                    "q3": q3,
-                    "max_value": _number(extent.high),
-                }
-            )
-        return self._rows.select(_as_rows(records))
+        rows = [
+            (name, e.count, e.mean, e.deviation, e.low, *self.quartiles[name], e.high)
+            for name, e in self.extents.items()
+        ]
+        return small_frame(self._rows.sparkSession, rows, _SUMMARY)
 
     def boxes(self, whisker: float = 1.5) -> DataFrame:
         """Quartiles, whiskers and the number of outliers of each column that has values.
 
         Whiskers end at the furthest values within ``whisker`` times the box's length from the box.
         """
-        records = []
-        for name, quartiles in self.quartiles.items():
-            q1, q2, q3 = map(_number, quartiles)
-            value = finite_values(name)
-            inside = value.between(q1 - whisker * (q3 - q1), q3 + whisker * (q3 - q1))
-            records.append(
-                {
-                    "column_name": F.lit(name),
-                    "q1": q1,
-                    "q2": q2,
-                    "q3": q3,
-                    "whisker_low": F.min(F.when(inside, value)),
-                    "whisker_high": F.max(F.when(inside, value)),
-                    "outlier_count": count_where(~inside, self._weight),
-                }
-            )
-        return self._rows.select(_as_rows(records)).where(present("q2"))
+        return self._boxes(self._count_bins(1, whisker))
 
     def histograms(self, bins: int = 20) -> DataFrame:
         """Equal-width bins between each column's extremes, empty ones included.
@@ -128,38 +106,58 @@ class NumericProfile:
         A value on an inner edge goes to the upper bin. A constant column gets a range of one around
         its value, and a column without values gets no rows.
         """
-        edges, records = [], []
-        for name, extent in self.extents.items():
-            if not extent.count:
-                continue
-            value, first = finite_values(name), len(edges)
+        return self._histograms(self._count_bins(bins), bins)
+
+    def boxes_and_histograms(self, whisker: float = 1.5, bins: int = 20) -> tuple[DataFrame, ...]:
+        """Both of these from a single pass."""
+        counted = self._count_bins(bins, whisker)
+        return self._boxes(counted), self._histograms(counted, bins)
+
+    def _count_bins(self, bins: int, whisker: float | None = None) -> dict[str, dict[int, Row]]:
+        """Per column with values and filled bin: its ``total`` and its values in the fences."""
+        counted = {name: {} for name, extent in self.extents.items() if extent.count}
+        names, records = list(counted), []
+        for number, name in enumerate(names):
+            extent, value, inside = self.extents[name], finite_values(name), F.lit(False)
+            index = F.lit(bins // 2).cast("bigint")
             if extent.low < extent.high:
-                low, width = extent.low, extent.high - extent.low
-                index = F.least(F.floor((value - low) * bins / width), F.lit(bins - 1))
-            else:
-                low, width, index = extent.low - 0.5, 1.0, F.lit(bins // 2).cast("bigint")
-            records.append({"cell": F.when(value.isNotNull(), first + index)})
-            edges += [
-                (first + i, name, i + 1, low + i * width / bins, low + (i + 1) * width / bins)
-                for i in range(bins)
-            ]
-        schema = "cell bigint, column_name string, bin_no int, bin_low double, bin_high double"
-        cells = small_frame(self._rows.sparkSession, edges, schema)
-        if not records:
-            return cells.withColumn("value_count", F.lit(0).cast("bigint")).drop("cell")
-        counts = (
-            self._rows.select(_as_rows(records), row_weight(self._weight).alias("weight"))
-            .groupBy("cell")
-            .agg(F.sum("weight").alias("value_count"))
-        )
-        # There is one count per column and bin at most.
-        filled = cells.join(F.broadcast(counts), "cell", "left")
-        return filled.fillna({"value_count": 0}).drop("cell")
-
-    def _deviation(self, name: str) -> Column:
-        extent, weight = self.extents[name], row_weight(self._weight)
-        offset = finite_values(name) - _number(extent.mean)
-        return F.sqrt(F.try_divide(F.sum(weight * offset * offset), F.lit(extent.count - 1)))
+                scaled = (value - extent.low) * bins / (extent.high - extent.low)
+                index = F.least(F.floor(scaled), F.lit(bins - 1))
+            if whisker is not None:
+                q1, _, q3 = self.quartiles[name]
+                inside = value.between(q1 - whisker * (q3 - q1), q3 + whisker * (q3 - q1))
+            cell = F.when(value.isNotNull(), number * bins + index)
+            records.append({"cell": cell, "inlier": F.when(inside, value)})
+        if records:
+            values = self._rows.select(_as_rows(records), row_weight(self._weight).alias("weight"))
+            cells = values.groupBy("cell").agg(
+                F.sum("weight").alias("total"),
+                count_where(F.isnull("inlier"), "weight").alias("outliers"),
+                F.min("inlier").alias("low"),
+                F.max("inlier").alias("high"),
+            )
+            for row in cells.where(present("cell")).collect():
+                counted[names[row.cell // bins]][row.cell % bins] = row
+        return counted
+
+    def _boxes(self, counted: dict[str, dict[int, Row]]) -> DataFrame:
+        rows = []
+        for name, cells in counted.items():
+            ends = [x for cell in cells.values() for x in (cell.low, cell.high) if x is not None]
+            whiskers = min(ends, default=None), max(ends, default=None)
+            outliers = sum(cell.outliers for cell in cells.values())
+            rows.append((name, *self.quartiles[name], *whiskers, outliers))
+        return small_frame(self._rows.sparkSession, rows, _BOXES)
+
+    def _histograms(self, counted: dict[str, dict[int, Row]], bins: int) -> DataFrame:
+        rows = []
+        for name, cells in counted.items():
+            low, high = self.extents[name].low, self.extents[name].high
+            low, width = (low, high - low) if low < high else (low - 0.5, 1.0)
+            for i in range(bins):
+                edges = low + i * width / bins, low + (i + 1) * width / bins
+                rows.append((name, i + 1, *edges, cells[i].total if i in cells else 0))
+        return small_frame(self._rows.sparkSession, rows, _HISTOGRAMS)
 
 
 def describe_numeric(rows: DataFrame, names: Sequence[str] | None = None) -> DataFrame:

@@ -31,6 +31,7 @@ class Extent:
 
     count: int
     mean: float | None
+    deviation: float | None
     low: float | None
     high: float | None
 
@@ -57,14 +58,19 @@ def count_where(condition: Column, weight: str | None) -> Column:
 
 
 def measure(rows: DataFrame, names: Sequence[str], weight: str | None = None) -> dict[str, Extent]:
-    """Count, mean and extremes of each column, in one pass."""
+    """Count, mean, sample deviation and extremes of each column, in one pass."""
     figures = []
     for value in map(finite_values, names):
         count = count_where(value.isNotNull(), weight)
         mean = F.try_divide(F.sum(value * row_weight(weight)), count)
         low, high = F.min(value), F.max(value)
-        # A constant column's mean must be exact, or it would seem to deviate.
-        figures.append(F.struct(count, F.when(low == high, low).otherwise(mean), low, high))
+        # Co-moments give the weighted squared deviations without subtracting sums of squares.
+        squares = F.regr_sxy(value * row_weight(weight), value)
+        if weight:
+            squares -= mean * F.regr_sxy(column(weight), value)
+        deviation = F.sqrt(F.try_divide(F.abs(squares), count - 1))
+        exact_mean = F.when(low == high, low).otherwise(mean)
+        figures.append(F.struct(count, exact_mean, deviation, low, high))
     return {name: Extent(*found) for name, found in zip(names, rows.agg(*figures).first())}
 
 
