@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from reelwise.operators.catalog import title_ids
 from reelwise.operators.messages import encode_messages, submitted_ratings
@@ -32,5 +33,6 @@ def backfill_log(ratings: DataFrame, log: AppendTable, name: str | None = None)
 
 def merge_ratings(ratings: DataFrame, current: KeyedTable) -> DataFrame:
     """Merge ratings into the current ones, and return all of those with their ``outcome``."""
-    current.upsert(clean_ratings(ratings))
-    return current.read_outcomes()
+    if current.upsert(clean_ratings(ratings)):
+        return current.read_outcomes()
+    return current.read().withColumn("outcome", F.lit("unchanged"))

@@ -3,20 +3,23 @@
 from __future__ import annotations
 
 import posixpath
+from contextlib import suppress
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from reelwise import files, schemas
+from reelwise.sources.buckets import BucketedTable, buckets_of, in_buckets, with_bucket
 from reelwise.sources.versions import latest_version, list_versions, new_version, version_path
 
 _SNAPSHOT = "snapshot"
 _UPSERTS = "upserts"
 
 
-def _snapshot_beside(upserts: str) -> str:
-    return posixpath.join(posixpath.dirname(upserts), _SNAPSHOT)
+class _NoRows(Exception):
+    """Abandons a staged upsert that turned out to be empty."""
 
 
 @dataclass(frozen=True)
@@ -25,8 +28,9 @@ class KeyedTable:
 
     An upsert writes only its own rows, so its cost follows the batch and not the table. It replaces
     the rows with the same keys; given ``precedence`` columns, only those in which these are lower.
-    Upserts are folded into a new snapshot once there are ``max_upserts`` of them, or once they
-    outweigh both the snapshot and ``slack_bytes``.
+    Every ``max_upserts`` upserts are merged into one. The snapshot is rewritten only once such
+    merging has cost more than that would, and more than ``slack_bytes``. All files are laid out by
+    the ``lookup_keys``, by default the keys, and a lookup reads only where those can be.
     """
 
     spark: SparkSession
@@ -34,6 +38,7 @@ class KeyedTable:
     schema: str
     keys: tuple[str, ...]
     precedence: tuple[str, ...] = ()
+    lookup_keys: tuple[str, ...] = ()
     max_upserts: int = 64
     slack_bytes: int = 2**28
 
@@ -51,29 +56,37 @@ class KeyedTable:
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows``, which hold each key once, the whole content."""
         with new_version(self.spark, self.path) as folder:
-            schemas.conform(rows, self.schema).write.parquet(posixpath.join(folder, _SNAPSHOT))
+            self._snapshot(folder).write(schemas.conform(rows, self.schema))
 
-    def upsert(self, rows: DataFrame) -> None:
-        """Merge in ``rows``, which hold each key once. Doing so twice changes nothing more."""
-        if self.create()._is_cluttered():
-            self.replace(self.read())
-        with new_version(self.spark, self._upserts()[0]) as folder:
-            schemas.conform(rows, self.schema).write.parquet(folder)
+    def upsert(self, rows: DataFrame) -> bool:
+        """Merge in ``rows``, which hold each key once, and tell whether there were any.
+
+        Doing so twice changes nothing more.
+        """
+        self.create()._tidy_up()
+        with suppress(_NoRows), new_version(self.spark, self._upserts()[0]) as folder:
+            self._write_changes(schemas.conform(rows, self.schema), folder)
+            if self.spark.read.schema(self.schema).parquet(f"{folder}/part-*").isEmpty():
+                raise _NoRows
+            return True
+        return False
 
     def read(self, only: DataFrame | None = None) -> DataFrame:
-        """The present content, unaffected by later writes; with ``only``, just the keys in it."""
+        """The present content, unaffected by later writes; with ``only``, just its lookup keys."""
         snapshot, changes, upserts = self._scan(only)
         if not upserts:
             return snapshot.drop("version")
-        if self.precedence:
-            return self._winners(snapshot.unionByName(changes)).drop("version", "first_version")
-        # An upsert always beats the snapshot, which is thus not shuffled while the changes are few.
+        # Only changed keys are resolved, so the snapshot is not shuffled while the changes are few.
         same_key = [snapshot[key].eqNullSafe(changes[key]) for key in self.keys]
-        latest = self._winners(changes).drop("first_version") if upserts > 1 else changes
-        return snapshot.join(changes, same_key, "left_anti").unionByName(latest).drop("version")
+        unchanged = snapshot.join(changes, same_key, "left_anti")
+        if self.precedence:
+            changes = self._winners(snapshot.join(changes, same_key, "left_semi").union(changes))
+        elif upserts > 1:
+            changes = self._winners(changes)
+        return unchanged.unionByName(changes.drop("first_version")).drop("version")
 
     def read_outcomes(self) -> DataFrame:
-        """The present content, with what the last upsert did to each row as its ``outcome``.
+        """The present content, with what the last upsert of any rows did to each as ``outcome``.
 
         That is ``inserted``, ``updated`` or ``unchanged``.
         """
@@ -86,31 +99,58 @@ class KeyedTable:
         winners = self._winners(snapshot.unionByName(changes))
         return winners.withColumn("outcome", outcome).drop("version", "first_version")
 
-    def _upserts(self) -> tuple[str, list[int]]:
+    @property
+    def _layout(self) -> tuple[str, ...]:
+        return self.lookup_keys or self.keys
+
+    def _snapshot(self, version: str) -> BucketedTable:
+        path = posixpath.join(version, _SNAPSHOT)
+        return BucketedTable(self.spark, path, self.schema, self._layout)
+
+    def _series(self) -> tuple[str, int]:
+        """The folder of all upserts, and the number of their series. A merge starts the next."""
         folder = posixpath.join(latest_version(self.spark, self.path), _UPSERTS)
+        return folder, max(list_versions(self.spark, folder), default=1)
+
+    def _upserts(self) -> tuple[str, list[int]]:
+        folder = version_path(*self._series())
         return folder, list_versions(self.spark, folder)
 
-    def _is_cluttered(self) -> bool:
-        folder, numbers = self._upserts()
+    def _tidy_up(self) -> None:
+        (all_series, series), (folder, numbers) = self._series(), self._upserts()
         if not numbers:
-            return False
-        snapshot = files.size_in_bytes(self.spark, _snapshot_beside(folder))
-        outweighed = files.size_in_bytes(self.spark, folder) > max(snapshot, self.slack_bytes)
-        return outweighed or len(numbers) >= self.max_upserts
+            return
+        snapshot = self._snapshot(posixpath.dirname(all_series)).path
+        rewritten = series * files.size_in_bytes(self.spark, folder)
+        if rewritten > self.slack_bytes and rewritten > files.size_in_bytes(self.spark, snapshot):
+            self.replace(self.read())
+        elif len(numbers) >= self.max_upserts:
+            merged = self._winners(self._changes(folder, numbers)).drop("version", "first_version")
+            with new_version(self.spark, all_series) as next_series:
+                self._write_changes(merged, version_path(next_series, 1))
+
+    def _write_changes(self, rows: DataFrame, folder: str) -> None:
+        with_bucket(rows, *self._layout).sortWithinPartitions("bucket").write.parquet(folder)
+
+    def _changes(
+        self, folder: str, numbers: list[int], buckets: list[int] | None = None
+    ) -> DataFrame:
+        reader = self.spark.read.schema(f"{self.schema}, bucket int, version int")
+        paths = [version_path(folder, number) for number in numbers]
+        return in_buckets(reader.option("basePath", folder).parquet(*paths), buckets)
 
     def _scan(self, only: DataFrame | None = None) -> tuple[DataFrame, DataFrame, int]:
         """The snapshot as ``version`` 0, the upserts as versions from 1, and how many those are."""
+        keys, buckets = list(self._layout), None
+        if only is not None:
+            only = only.to(StructType([StructType.fromDDL(self.schema)[key] for key in keys]))
+            buckets = buckets_of(only, *keys)
         folder, numbers = self._upserts()
-        snapshot = self.spark.read.schema(self.schema).parquet(_snapshot_beside(folder))
+        snapshot = self._snapshot(folder.rpartition(f"/{_UPSERTS}/")[0]).read(buckets)
         parts = [snapshot.withColumn("version", F.lit(0))]
-        if numbers:
-            reader = self.spark.read.schema(f"{self.schema}, version int").options(basePath=folder)
-            parts.append(reader.parquet(*[version_path(folder, number) for number in numbers]))
-        else:
-            parts.append(parts[0].limit(0))
+        parts.append(self._changes(folder, numbers, buckets) if numbers else parts[0].limit(0))
         if only is not None:
-            wanted = only.select(*self.keys).distinct()
-            parts = [p.join(wanted, list(self.keys), "left_semi").select(p.columns) for p in parts]
+            parts = [p.join(only.distinct(), keys, "left_semi").select(p.columns) for p in parts]
         return *parts, len(numbers)
 
     def _winners(self, versioned: DataFrame) -> DataFrame:
