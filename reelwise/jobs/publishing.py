@@ -6,18 +6,44 @@ from pyspark.sql import DataFrame
 
 from reelwise.operators import lists
 from reelwise.operators.factors import FactorModel
+from reelwise.operators.frames import small_frame
 from reelwise.operators.recommend import recommend_unseen
+from reelwise.scratch import materialize, scratch_scope
+from reelwise.sources.key_value import Connect, export_lists
 from reelwise.sources.keyed_tables import KeyedTable
 
 
+def write_lists(records: DataFrame, store: KeyedTable, connect: Connect | None = None) -> None:
+    """Put records into the store, and with ``connect`` send the changed ones to a client.
+
+    They are sent before they are stored. So if sending fails, they still count as changed when the
+    job is run again, and if storing fails, the same values are merely sent twice.
+    """
+    if connect is None:
+        store.upsert(records)
+        return
+    with scratch_scope(store.spark):
+        records = materialize(records, "records")
+        stored = store.create().read(only=records)
+        changed = materialize(lists.changed_records(records, stored), "changes")
+        export_lists(changed, connect)
+        store.upsert(changed)
+
+
 def publish_recommendations(
-    model: FactorModel, ratings: DataFrame, store: KeyedTable, k: int = 10, recall: float = 1.0
+    model: FactorModel,
+    ratings: DataFrame,
+    store: KeyedTable,
+    k: int = 10,
+    recall: float = 1.0,
+    connect: Connect | None = None,
 ) -> None:
     """Replace the list of everyone who has rated by their best unseen movies; keep other records.
 
     A list is always written whole, so publishing twice equals publishing once.
     """
-    store.upsert(lists.pack_lists(recommend_unseen(model, ratings, k, recall)))
+    with scratch_scope(store.spark):
+        write_lists(lists.pack_lists(recommend_unseen(model, ratings, k, recall)), store, connect)
 
 
 def repair_store(store: KeyedTable, ratings: DataFrame, k: int = 10) -> None:
@@ -28,6 +54,12 @@ def repair_store(store: KeyedTable, ratings: DataFrame, k: int = 10) -> None:
 def serve(
     requests: DataFrame, store: KeyedTable, movies: DataFrame, poster_responses: DataFrame
 ) -> DataFrame:
-    """Answer lookup requests with titles and posters, reading only the requested records."""
+    """Answer lookup requests with titles and posters, reading the requested users' buckets."""
     records = store.read(only=lists.store_keys(requests))
     return lists.answer_requests(requests, records, movies, poster_responses)
+
+
+def lookup_user(store: KeyedTable, user_id: int) -> DataFrame:
+    """One user's entries in stored order, from the one bucket that can hold their list."""
+    key = lists.store_keys(small_frame(store.spark, [(user_id,)], "user_id bigint"))
+    return lists.unpack_lists(store.read(only=key)).drop("store_key")

@@ -18,6 +18,7 @@ from reelwise.operators.ratings import clean_ratings, split_ratings, training_ro
 from reelwise.operators.training import AlsSettings, train_als
 from reelwise.scratch import materialize, scratch_folder
 from reelwise.session import run_together
+from reelwise.sources.key_value import Connect
 from reelwise.sources.keyed_tables import KeyedTable
 from reelwise.sources.logs import AppendTable
 from reelwise.sources.models import save_model
@@ -51,6 +52,7 @@ def train_and_publish(
     store: KeyedTable,
     settings: AlsSettings = AlsSettings(),
     k: int = 10,
+    connect: Connect | None = None,
 ) -> dict[str, float | int | None]:
     """Retrain from the log and replace every rating user's list; return the held-out metrics.
 
@@ -62,7 +64,7 @@ def train_and_publish(
         log.spark,
         [
             lambda: holdout_metrics(split, model).first().asDict(),
-            partial(publish_recommendations, model, split, store, k),
+            partial(publish_recommendations, model, split, store, k, connect=connect),
         ],
     )
     logger.info("cleaned ratings: %(rating_count)s, held-out RMSE: %(rmse)s", metrics)

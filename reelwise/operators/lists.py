@@ -114,6 +114,14 @@ def store_keys(rows: DataFrame) -> DataFrame:
     return rows.select(user_key(F.col("user_id")).alias("store_key")).distinct()
 
 
+def changed_records(records: DataFrame, stored: DataFrame) -> DataFrame:
+    """The records that are not ``stored``, or not with the same entries in the same order."""
+    old, new = F.col("stored"), F.col("payload")
+    differs = (old != new) & ~list_entries(old).eqNullSafe(list_entries(new))
+    joined = records.join(stored.withColumnRenamed("payload", "stored"), "store_key", "left")
+    return joined.where(old.isNull() | differs).drop("stored")
+
+
 def lookup_lists(requests: DataFrame, records: DataFrame) -> DataFrame:
     """Each request's ``store_key``, the ``payload`` stored under it, and whether there is one."""
     keyed = requests.select("request_id", user_key(F.col("user_id")).alias("store_key"))

@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import json
+import time
+import uuid
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import closing
 from itertools import islice
 from typing import Protocol
 
-from pyspark.sql import DataFrame, Row
+from pyarrow.fs import FileSystem
+from pyspark.sql import DataFrame, Row, SparkSession
 
 
 class KeyValueClient(Protocol):
@@ -20,9 +24,10 @@ class KeyValueClient(Protocol):
         """Release the connection."""
 
 
-def export_lists(
-    records: DataFrame, connect: Callable[[], KeyValueClient], keys_per_call: int = 1000
-) -> None:
+Connect = Callable[[], KeyValueClient]
+
+
+def export_lists(records: DataFrame, connect: Connect, keys_per_call: int = 1000) -> None:
     """Set each record's key to its payload, with one connection per task.
 
     Values are replaced whole and never read, so a retried task or a rerun cannot lengthen a list.
@@ -36,7 +41,7 @@ def export_lists(
     records.select("store_key", "payload").foreachPartition(send)
 
 
-def redis_connector(url: str) -> Callable[[], KeyValueClient]:
+def redis_connector(url: str) -> Connect:
     """A ``connect`` function for :func:`export_lists`. Executors need the ``redis`` package."""
 
     def connect() -> KeyValueClient:
@@ -47,3 +52,27 @@ def redis_connector(url: str) -> Callable[[], KeyValueClient]:
         return redis.Redis.from_url(url)
 
     return connect
+
+
+def recording_connector(folder: str) -> Connect:
+    """A ``connect`` function for dry runs, whose clients write what they get to a shared folder."""
+
+    class RecordingClient:
+        def mset(self, mapping: Mapping[str, str]) -> None:
+            system, root = FileSystem.from_uri(folder)
+            system.create_dir(root)
+            name = f"{uuid.uuid4().hex}.json"
+            with system.open_output_stream(f"{root}/_{name}") as file:
+                file.write(json.dumps({"received_at": time.time_ns(), "records": mapping}).encode())
+            system.move(f"{root}/_{name}", f"{root}/{name}")
+
+        def close(self) -> None:
+            pass
+
+    return RecordingClient
+
+
+def read_recording(spark: SparkSession, folder: str) -> DataFrame:
+    """Each ``store_key`` and ``payload`` sent there, with ``received_at`` in nanoseconds."""
+    calls = spark.read.json(folder, "received_at bigint, records map<string, string>")
+    return calls.selectExpr("explode(records) AS (store_key, payload)", "received_at")

@@ -1,7 +1,7 @@
 """Keeping stored lists fresh between two training runs. Run one of these per store at a time.
 
-A batch writes only its own users' records, but it scans the store or the earlier ratings to find
-what it needs of them. Choose an interval that is long beside one such scan.
+A batch reads only the buckets of its own users and writes only their records. Given ``connect``, it
+also sends each changed list to the key-value server, as ``publishing.write_lists`` describes.
 """
 
 from __future__ import annotations
@@ -11,26 +11,34 @@ import posixpath
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from reelwise.jobs.publishing import write_lists
 from reelwise.operators.factors import FactorModel
 from reelwise.operators.frames import cached
 from reelwise.operators.lists import drop_rated, pack_lists, store_keys
 from reelwise.operators.messages import valid_ratings
 from reelwise.operators.ratings import distinct_ids, rated_pairs
 from reelwise.operators.recommend import Recommender
+from reelwise.schemas import PAIR
+from reelwise.sources.buckets import bucketed_copy, buckets_of
+from reelwise.sources.key_value import Connect
 from reelwise.sources.keyed_tables import KeyedTable
-from reelwise.sources.logs import WriteId, rating_log
+from reelwise.sources.logs import WriteId
 from reelwise.sources.topics import Topic
 from reelwise.streaming.sinks import for_each_batch
 
 
 def drop_rated_from_lists(
-    topic: Topic, store: KeyedTable, checkpoint: str, interval: str | None = None
+    topic: Topic,
+    store: KeyedTable,
+    checkpoint: str,
+    interval: str | None = None,
+    connect: Connect | None = None,
 ) -> StreamingQuery:
     """Take a movie off a user's list as soon as they rate it. Only changed records are written."""
 
     def drop(batch: DataFrame, _: WriteId) -> None:
         with cached(valid_ratings(batch)) as ratings:
-            store.upsert(drop_rated(store.read(only=store_keys(ratings)), ratings))
+            write_lists(drop_rated(store.read(only=store_keys(ratings)), ratings), store, connect)
 
     return for_each_batch(topic.subscribe(), drop, checkpoint, interval)
 
@@ -43,22 +51,30 @@ def refresh_lists(
     checkpoint: str,
     interval: str | None = None,
     k: int = 10,
+    connect: Connect | None = None,
 ) -> StreamingQuery:
     """Recompute the list of every user who rates something, if the model has a vector for them.
 
-    The candidates are the movies of ``earlier_ratings``. The job logs what it receives beside its
-    position in ``checkpoint``, so that after a restart it still leaves out all a user has rated.
+    The candidates are the movies of ``earlier_ratings``. Those ratings and the user vectors are
+    laid out by user as the job starts. The job keeps the pairs that it receives beside its position
+    in ``checkpoint``, so that after a restart it still leaves out all that a user has rated.
     """
-    new_ratings = rating_log(store.spark, posixpath.join(checkpoint, "ratings"))
-    recommender = Recommender(model.only_movies(rated_pairs(earlier_ratings)))
+    path, schema = posixpath.join(checkpoint, "rated"), "user_id bigint, movie_id bigint"
+    received = KeyedTable(store.spark, path, schema, PAIR, lookup_keys=("user_id",))
+    earlier = bucketed_copy(rated_pairs(earlier_ratings), "user_id")
+    vectors = bucketed_copy(model.users, "user_id")
+    recommender = Recommender(model.only_movies(earlier.read()))
     store.create()
 
-    def refresh(batch: DataFrame, write_id: WriteId) -> None:
-        with cached(valid_ratings(batch)) as ratings:
-            new_ratings.append(ratings, write_id)
-            users = distinct_ids(ratings, "user_id").join(model.users, "user_id", "left_semi")
-            seen = rated_pairs(earlier_ratings).unionByName(rated_pairs(new_ratings.read()))
-            store.upsert(pack_lists(recommender.lists(seen, k, users=users)))
+    def refresh(batch: DataFrame, _: WriteId) -> None:
+        with cached(rated_pairs(valid_ratings(batch)).distinct()) as pairs:
+            received.upsert(pairs)
+            buckets = buckets_of(pairs, "user_id")
+            near = vectors.read(buckets)
+            users = distinct_ids(pairs, "user_id").join(near, "user_id", "left_semi")
+            seen = earlier.read(buckets).unionByName(received.read(only=pairs))
+            lists = recommender.for_users(near).lists(seen, k, users=users)
+            write_lists(pack_lists(lists), store, connect)
 
     position = posixpath.join(checkpoint, "position")
     return for_each_batch(topic.subscribe(), refresh, position, interval)

@@ -6,17 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from reelwise.functions.numbers import period_start
+from reelwise.functions.numbers import DAY, period_start
 from reelwise.operators.factors import FactorModel, error_tallies, score_pairs, with_rmse
 from reelwise.operators.frames import cached
 from reelwise.operators.messages import valid_ratings
+from reelwise.sources.buckets import bucketed_copy
 from reelwise.sources.keyed_tables import KeyedTable
 from reelwise.sources.logs import WriteId
 from reelwise.sources.topics import Topic
 from reelwise.streaming.sinks import for_each_batch
 
-DAY = 86_400
-
 _TALLIES = ("rating_count", "scored_count", "squared_error")
 
 
@@ -35,12 +34,15 @@ def track_model_error(
 
     Scoring happens batch by batch, because a join inside the stream could not split a busy user or
     movie. A batch's tallies are stored under its number, so replaying it counts nothing twice.
+    The vectors are laid out by id as the job starts, and a batch reads only those near its own.
     """
     table = _tally_table(model.users.sparkSession, path).create()
+    vectors = [bucketed_copy(rows, key) for _, key, rows in model.sides()]
 
     def tally(batch: DataFrame, write_id: WriteId) -> None:
         with cached(valid_ratings(batch)) as ratings:
-            scored = score_pairs(ratings, model, keep_unscored=True)
+            needed = FactorModel(*(side.around(ratings) for side in vectors))
+            scored = score_pairs(ratings, needed, keep_unscored=True)
             days = error_tallies(scored, period_start(F.col("rated_at"), DAY).alias("day_start"))
             origin = {"writer": F.lit(write_id.writer), "batch": F.lit(write_id.sequence)}
             table.upsert(days.withColumns(origin))
