@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import argparse
+import inspect
 import json
 import sys
 from argparse import Namespace
@@ -13,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reelwise import schemas
 from reelwise.files import MissingTableError
-from reelwise.jobs import loading, publishing, training
+from reelwise.jobs import loading, promotion, publishing, training
 from reelwise.jobs.dashboard import build_dashboard
 from reelwise.jobs.reports import report_on_files
 from reelwise.operators.least_squares import refit, with_new_users
@@ -22,7 +23,7 @@ from reelwise.operators.training import AlsSettings
 from reelwise.plans.registry import QUERIES
 from reelwise.session import build_session
 from reelwise.sources import text_files
-from reelwise.sources.key_value import export_lists, redis_connector
+from reelwise.sources.key_value import Connect, export_lists, recording_connector, redis_connector
 from reelwise.sources.keyed_tables import current_ratings, list_store
 from reelwise.sources.logs import AppendTable, quarantine, rating_log
 from reelwise.sources.models import load_model, save_model
@@ -37,6 +38,13 @@ _MONITORS = {
     "activity": monitors.ACTIVITY,
 }
 
+
+def open_client(location: str) -> Connect:
+    """How to connect to the Redis server at this address, or else to record in this folder."""
+    is_redis = urlsplit(location).scheme in ("redis", "rediss", "unix")
+    return redis_connector(location) if is_redis else recording_connector(location)
+
+
 # Every argument, described once. Those without a default are required.
 _ARGUMENTS: dict[str, dict] = {
     "--movies": {"help": "the catalog: Parquet, or '::' text if the name ends in .dat"},
@@ -69,11 +77,22 @@ _ARGUMENTS: dict[str, dict] = {
     "--reg-params": {"default": training.REG_PARAMS, "type": float, "nargs": "+", "help": "to try"},
     "--top": {"default": 10, "type": int, "help": "the length of a list"},
     "--recall": {"default": 1.0, "type": float, "help": "below 1, trade exact lists for speed"},
+    "--send-to": {
+        "default": None,
+        "type": open_client,
+        "help": "also send changed lists to redis://host:port/db, or record them in a folder",
+    },
+    "--genre": {"default": None, "help": "instead of Action, where a genre applies"},
+    "--n": {"default": None, "type": int, "help": "the length of a top list, where there is one"},
+    "--user": {"default": None, "type": int, "help": "the user, for a query about one"},
+    "user": {"type": int, "help": "the user's id"},
     "figures": {"choices": _MONITORS},
     "statement": {"help": "a query over the views movies, ratings and merged"},
     "query": {"choices": sorted(QUERIES), "metavar": "query", "help": "see 'reelwise queries'"},
 }
 
+_SETTINGS = "--rank --iterations --reg-param --seed"
+
 _Job = Callable[[SparkSession, Namespace], None]
 _COMMANDS: dict[str, tuple[_Job, list[str]]] = {}
 
@@ -109,6 +128,10 @@ def _log(spark: SparkSession, args: Namespace) -> AppendTable:
     return rating_log(spark, args.log, args.format)
 
 
+def _settings(args: Namespace) -> AlsSettings:
+    return AlsSettings(args.rank, args.iterations, args.reg_param, args.seed)
+
+
 def open_topic(spark: SparkSession, location: str) -> Topic:
     """The topic at a ``kafka://`` address or in a folder."""
     address = urlsplit(location)
@@ -117,6 +140,10 @@ def open_topic(spark: SparkSession, location: str) -> Topic:
     return FolderTopic(spark, location)
 
 
+def _given(args: Namespace, *names: str) -> dict[str, object]:
+    return {name: vars(args)[name] for name in names if vars(args)[name] is not None}
+
+
 def _deliver(result: DataFrame, args: Namespace) -> None:
     if args.save:
         result.write.parquet(args.save)
@@ -144,10 +171,13 @@ def _sql(spark: SparkSession, args: Namespace) -> None:
     _deliver(spark.sql(args.statement), args)
 
 
-@_command("query query --tables --save")
+@_command("query query --tables --genre --n --user --save")
 def _query(spark: SparkSession, args: Namespace) -> None:
     """Run a ready-made query over a folder of tables."""
-    _deliver(QUERIES[args.query](spark, args.tables), args)
+    query, choices = QUERIES[args.query], _given(args, "genre", "n", "user")
+    if unknown := choices.keys() - inspect.signature(query).parameters.keys():
+        sys.exit(f"reelwise query: {args.query} takes no --{min(unknown)}")
+    _deliver(query(spark, args.tables, **choices), args)
 
 
 @_command("submit --submissions --movies --topic")
@@ -203,10 +233,22 @@ def _track(spark: SparkSession, args: Namespace) -> None:
 
 @_command("monitor figures --topic --output --checkpoint --interval")
 def _monitor(spark: SparkSession, args: Namespace) -> None:
-    """Keep a table of running figures over the topic, and show its last rows."""
+    """Keep a table of running figures over the topic, and show its totals or last rows."""
     monitor, topic = _MONITORS[args.figures], open_topic(spark, args.topic)
     monitor.start(topic, args.output, args.checkpoint, args.interval).awaitTermination()
-    monitor.table(spark, args.output).read().orderBy(*monitor.keys, ascending=False).show()
+    if monitor.summarize:
+        monitors.read_summary(spark, args.output).show()
+    else:
+        monitor.table(spark, args.output).read().orderBy(*monitor.keys, ascending=False).show()
+
+
+@_command("monitor-top --topic --movies --output --checkpoint --interval --genre --n")
+def _monitor_top(spark: SparkSession, args: Namespace) -> None:
+    """Keep a live list of a genre's best-rated titles, and show it."""
+    monitor = monitors.live_top_rated(_movies(spark, args), **_given(args, "genre", "n"))
+    topic = open_topic(spark, args.topic)
+    monitor.start(topic, args.output, args.checkpoint, args.interval).awaitTermination()
+    monitors.read_summary(spark, args.output).orderBy("place").show(args.n or 10, truncate=60)
 
 
 @_command("monitor-model --topic --model --output --checkpoint --interval")
@@ -217,15 +259,23 @@ def _monitor_model(spark: SparkSession, args: Namespace) -> None:
     daily_model_error(spark, args.output).orderBy("day_start", ascending=False).show()
 
 
-@_command("train --log --model --store --rank --iterations --reg-param --seed --top --format")
+@_command(f"train --log --model --store {_SETTINGS} --top --send-to --format")
 def _train(spark: SparkSession, args: Namespace) -> None:
     """Train on the log, print the held-out error, save the model and publish its lists."""
-    settings = AlsSettings(args.rank, args.iterations, args.reg_param, args.seed)
-    store = list_store(spark, args.store)
-    metrics = training.train_and_publish(_log(spark, args), args.model, store, settings, args.top)
+    log, store = _log(spark, args), list_store(spark, args.store)
+    metrics = training.train_and_publish(
+        log, args.model, store, _settings(args), args.top, args.send_to
+    )
     print(json.dumps(metrics))
 
 
+@_command(f"promote --log --model {_SETTINGS} --format")
+def _promote(spark: SparkSession, args: Namespace) -> None:
+    """Retrain, and replace the saved model only if that predicts the newest ratings better."""
+    outcome = promotion.retrain_and_promote(_log(spark, args).read(), args.model, _settings(args))
+    print(json.dumps(outcome.first().asDict()))
+
+
 @_command("tune --log --model --ranks --reg-params --format")
 def _tune(spark: SparkSession, args: Namespace) -> None:
     """Compare ranks and regularisations on held-out ratings, and save the best model."""
@@ -246,22 +296,32 @@ def _fold_in(spark: SparkSession, args: Namespace) -> None:
     save_model(with_new_users(ratings, model, args.reg_param), args.model)
 
 
-@_command("publish --log --model --store --top --recall --format")
+@_command("publish --log --model --store --top --recall --send-to --format")
 def _publish(spark: SparkSession, args: Namespace) -> None:
     """Publish fresh lists from a saved model, without training."""
     model, store = load_model(spark, args.model), list_store(spark, args.store)
     ratings = _log(spark, args).read()
-    publishing.publish_recommendations(model, ratings, store, args.top, args.recall)
+    publishing.publish_recommendations(model, ratings, store, args.top, args.recall, args.send_to)
 
 
-@_command("drop-rated --topic --store --checkpoint --interval")
+@_command("drop-rated --topic --store --checkpoint --interval --send-to")
 def _drop_rated(spark: SparkSession, args: Namespace) -> None:
     """Take movies off users' stored lists as they rate them."""
     topic, store = open_topic(spark, args.topic), list_store(spark, args.store)
-    lists.drop_rated_from_lists(topic, store, args.checkpoint, args.interval).awaitTermination()
+    query = lists.drop_rated_from_lists(topic, store, args.checkpoint, args.interval, args.send_to)
+    query.awaitTermination()
+
+
+@_command(
+    "sync --log --model --topic --store --checkpoint --interval --top --recall --send-to --format"
+)
+def _sync(spark: SparkSession, args: Namespace) -> None:
+    """Publish fresh lists, and then take movies off them as users rate those."""
+    _publish(spark, args)
+    _drop_rated(spark, args)
 
 
-@_command("refresh --topic --log --model --store --checkpoint --interval --top --format")
+@_command("refresh --topic --log --model --store --checkpoint --interval --top --send-to --format")
 def _refresh(spark: SparkSession, args: Namespace) -> None:
     """Recompute users' lists from a saved model as they rate."""
     lists.refresh_lists(
@@ -272,6 +332,7 @@ def _refresh(spark: SparkSession, args: Namespace) -> None:
         args.checkpoint,
         args.interval,
         args.top,
+        args.send_to,
     ).awaitTermination()
 
 
@@ -293,6 +354,12 @@ def _export(spark: SparkSession, args: Namespace) -> None:
     export_lists(list_store(spark, args.store).read(), redis_connector(args.redis_url))
 
 
+@_command("lookup user --store --save")
+def _lookup(spark: SparkSession, args: Namespace) -> None:
+    """Show one user's stored list."""
+    _deliver(publishing.lookup_user(list_store(spark, args.store), args.user), args)
+
+
 @_command("serve --requests --store --movies --posters --save")
 def _serve(spark: SparkSession, args: Namespace) -> None:
     """Answer lookup requests with recommended titles and their posters."""

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelwise.jobs import promotion
 from reelwise.jobs.training import cleaned_table, train_with_holdout, tune
 from reelwise.operators import factors, least_squares
 from reelwise.operators.ratings import clean_ratings
@@ -107,3 +108,10 @@ def train_on_history_and_log(spark: SparkSession, folder: str) -> DataFrame:
     )
     split, model = train_with_holdout(pooled, scratch_folder(spark, "model"))
     return factors.holdout_metrics(split, model, "origin")
+
+
+def retrain_and_promote(spark: SparkSession, folder: str) -> DataFrame:
+    """Retrain on the older ratings, and replace a copy of the stored model if that does better."""
+    path = scratch_folder(spark, "model")
+    save_model(read_factor_tables(spark, folder), path)
+    return promotion.retrain_and_promote(_log(spark, folder), path)

@@ -116,9 +116,9 @@ def category_counts(spark: SparkSession, folder: str) -> DataFrame:
     return profiling.value_counts(rated, weight="rating_count")
 
 
-def top_categories(spark: SparkSession, folder: str) -> DataFrame:
+def top_categories(spark: SparkSession, folder: str, n: int = 10) -> DataFrame:
     """The ten most rated titles and the ten most rated genre combinations."""
-    return profiling.top_values(category_counts(spark, folder))
+    return profiling.top_values(category_counts(spark, folder), n)
 
 
 def rating_series(spark: SparkSession, folder: str) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelwise.jobs import loading, publishing, training
-from reelwise.operators import lists, recommend
+from reelwise.operators import evaluation, lists, recommend
 from reelwise.operators.catalog import filter_genre
 from reelwise.operators.factors import FactorModel
 from reelwise.operators.least_squares import fold_in_users
@@ -19,6 +19,9 @@ from reelwise.sources.tables import read_table, read_tables, table_path
 from reelwise.sources.topics import FolderTopic
 from reelwise.streaming.ingest import ingest_ratings
 
+# The account that the entry form offers first.
+DEFAULT_USER = 6041
+
 
 def copy_of_store(spark: SparkSession, folder: str) -> KeyedTable:
     """A writable store that starts as the folder's stored lists."""
@@ -38,11 +41,13 @@ def approx_recommend_unseen(spark: SparkSession, folder: str) -> DataFrame:
     return recommend_unseen(spark, folder, recall=0.96)
 
 
-def recommend_in_genre(spark: SparkSession, folder: str, genre: str = "Action") -> DataFrame:
+def recommend_in_genre(
+    spark: SparkSession, folder: str, genre: str = "Action", n: int = 10
+) -> DataFrame:
     """The ten best unseen movies of one genre, for the users who asked for recommendations."""
     requests, log, movies = read_tables(spark, folder, "lookup_requests", "rating_log", "movies")
     model = read_factor_tables(spark, folder).only_movies(filter_genre(movies, genre))
-    return recommend.list_rows(recommend.recommend_unseen(model, log, users=requests))
+    return recommend.list_rows(recommend.recommend_unseen(model, log, n, users=requests))
 
 
 def recommend_for_new_users(spark: SparkSession, folder: str) -> DataFrame:
@@ -122,3 +127,25 @@ def repair_stored_lists(spark: SparkSession, folder: str) -> DataFrame:
 def recommendation_exposure(spark: SparkSession, folder: str) -> DataFrame:
     """How often each movie is recommended, beside how many users have rated it."""
     return lists.exposure(*read_tables(spark, folder, "stored_lists", "rating_log"))
+
+
+def lookup_one_user(spark: SparkSession, folder: str, user: int = DEFAULT_USER) -> DataFrame:
+    """One user's list, fetched from one bucket of a written copy of the store."""
+    return publishing.lookup_user(copy_of_store(spark, folder), user)
+
+
+def similar_movies(spark: SparkSession, folder: str, n: int = 10) -> DataFrame:
+    """For every movie of the stored model, the ten whose vectors point most nearly the same way."""
+    return recommend.similar_movies(read_table(spark, folder, "movie_factors"), n)
+
+
+def backtest_recommendations(spark: SparkSession, folder: str, n: int = 10) -> DataFrame:
+    """How well the stored model's lists, and the most rated movies, foresee what the log likes."""
+    history, log = read_tables(spark, folder, "ratings", "rating_log")
+    return evaluation.backtest(read_factor_tables(spark, folder), history, log, n)
+
+
+def recommendation_uptake(spark: SparkSession, folder: str) -> DataFrame:
+    """Per day: the page views that found a list, and how listed and other movies were rated."""
+    tables = read_tables(spark, folder, "lookup_requests", "stored_lists", "rating_messages")
+    return evaluation.uptake(*tables)

@@ -1,6 +1,9 @@
 """The recommendation queries' results, stated in DuckDB's SQL."""
 
 from reelwise.plans.shared_sql import (
+    COMPLETE,
+    DECODED,
+    DOT,
     ENTRIES,
     POSTERS,
     READABLE_LISTS,
@@ -103,3 +106,53 @@ REPAIR_STORED_LISTS = f"""
     FROM (SELECT store_key FROM stored_lists) LEFT JOIN best USING (store_key)
     WHERE starts_with(store_key, 'user:') GROUP BY store_key
 """
+
+LOOKUP_ONE_USER = f"SELECT * EXCLUDE (store_key) FROM {ENTRIES} WHERE store_key = 'user:6041'"
+
+BACKTEST_RECOMMENDATIONS = f"""
+    WITH past AS (SELECT DISTINCT user_id, movie_id FROM ratings WHERE {COMPLETE}),
+    liked AS (
+        SELECT DISTINCT user_id, movie_id, 1 AS hit FROM rating_log WHERE {COMPLETE} AND rating >= 4
+    ),
+    candidates AS (
+        SELECT user_id, movie_id, {DOT} AS model, raters::DOUBLE AS popular
+        FROM user_factors u, movie_factors m
+        JOIN (SELECT movie_id, count(*) AS raters FROM past GROUP BY movie_id) USING (movie_id)
+    ),
+    listed AS (
+        SELECT *, count(hit) OVER (PARTITION BY method, user_id) AS wanted,
+            row_number() OVER (PARTITION BY method, user_id ORDER BY score DESC, movie_id) AS place
+        FROM (FROM candidates UNPIVOT (score FOR method IN (model, popular)))
+        ANTI JOIN past USING (user_id, movie_id)
+        LEFT JOIN liked USING (user_id, movie_id)
+        QUALIFY place <= 10 AND wanted > 0
+    )
+    SELECT method, count(DISTINCT user_id) AS user_count, count(DISTINCT movie_id) AS movie_count,
+        count(hit) AS hit_count, count(hit) / 10 / nullif(user_count, 0) AS precision_at_10,
+        sum(coalesce(hit, 0) / wanted) / user_count AS recall_at_10,
+        sum(
+            coalesce(hit, 0) / log2(place + 1)
+            / list_sum([1 / log2(i + 2) FOR i IN range(least(wanted, 10))])
+        ) / user_count AS ndcg_at_10
+    FROM (VALUES ('model'), ('popular')) methods(method) LEFT JOIN listed USING (method)
+    GROUP BY method
+"""
+
+RECOMMENDATION_UPTAKE = f"""
+    WITH requests AS (
+        SELECT user_id, requested_at, [entry.movie_id FOR entry IN items] AS movie_ids,
+            floor(epoch(requested_at) / 86400)::BIGINT * 86400 AS day_start
+        FROM lookup_requests LEFT JOIN {READABLE_LISTS} ON store_key = 'user:' || user_id
+    ),
+    events AS (
+        SELECT day_start, rating, coalesce(list_contains(movie_ids, movie_id), false) AS listed
+        FROM (FROM {DECODED} WHERE status = 'valid') m
+        ASOF JOIN requests r ON m.user_id = r.user_id AND arrived_at >= requested_at
+        UNION ALL BY NAME
+        SELECT day_start, coalesce(len(movie_ids) > 0, false) AS served FROM requests
+    )
+    SELECT day_start, count(served) AS request_count, count(*) FILTER (served) AS served_count,
+        count(*) FILTER (listed) AS listed_count, count(*) FILTER (NOT listed) AS other_count,
+        avg(rating) FILTER (listed) AS listed_avg, avg(rating) FILTER (NOT listed) AS other_avg
+    FROM events GROUP BY day_start
+"""

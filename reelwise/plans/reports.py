@@ -25,14 +25,14 @@ def genre_counts(spark: SparkSession, folder: str) -> DataFrame:
     return reports.genre_counts(read_table(spark, folder, "movies"))
 
 
-def top_genres(spark: SparkSession, folder: str) -> DataFrame:
+def top_genres(spark: SparkSession, folder: str, n: int = 15) -> DataFrame:
     """The 15 genres with most movies."""
-    return reports.top_genres(read_table(spark, folder, "movies"))
+    return reports.top_genres(read_table(spark, folder, "movies"), n)
 
 
-def top_release_years(spark: SparkSession, folder: str) -> DataFrame:
+def top_release_years(spark: SparkSession, folder: str, n: int = 10) -> DataFrame:
     """The ten years with most releases, by the year at the end of the title."""
-    return reports.top_years(read_table(spark, folder, "movies"))
+    return reports.top_years(read_table(spark, folder, "movies"), n)
 
 
 def movies_per_year(spark: SparkSession, folder: str) -> DataFrame:
@@ -56,14 +56,16 @@ def title_ratings(spark: SparkSession, folder: str) -> DataFrame:
     return reports.with_min_support(reports.title_ratings(*_tallies_and_movies(spark, folder)))
 
 
-def top_rated_action(spark: SparkSession, folder: str) -> DataFrame:
+def top_rated_action(
+    spark: SparkSession, folder: str, genre: str = "Action", n: int = 10
+) -> DataFrame:
     """The ten best-rated Action titles with at least ten ratings."""
-    return reports.top_rated(*_tallies_and_movies(spark, folder), genre="Action")
+    return reports.top_rated(*_tallies_and_movies(spark, folder), genre, n=n)
 
 
-def top_rated_per_genre(spark: SparkSession, folder: str) -> DataFrame:
+def top_rated_per_genre(spark: SparkSession, folder: str, n: int = 10) -> DataFrame:
     """The ten best-rated titles of every genre, however few their ratings."""
-    return reports.top_rated_per_genre(*_tallies_and_movies(spark, folder))
+    return reports.top_rated_per_genre(*_tallies_and_movies(spark, folder), n)
 
 
 def avg_rating_by_year(spark: SparkSession, folder: str) -> DataFrame:

@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from reelwise.operators import lists, reports
+from reelwise.jobs.publishing import publish_recommendations
+from reelwise.operators import lists
 from reelwise.plans.recommendations import copy_of_store
 from reelwise.scratch import scratch_folder
+from reelwise.sources.key_value import read_recording, recording_connector
 from reelwise.sources.keyed_tables import current_ratings, list_store
 from reelwise.sources.logs import AppendTable, quarantine, rating_log
 from reelwise.sources.models import read_factor_tables
@@ -30,9 +33,11 @@ def _ingested(spark: SparkSession, topic: Topic) -> tuple[AppendTable, AppendTab
 
 
 def _monitored(spark: SparkSession, folder: str, monitor: monitors.Monitor) -> DataFrame:
-    """A monitor's table after all the folder's messages."""
+    """A monitor's summary, or else its table, after all the folder's messages."""
     work = scratch_folder(spark, "monitor")
     monitor.start(_topic(spark, folder), f"{work}/table", f"{work}/checkpoint").awaitTermination()
+    if monitor.summarize:
+        return monitors.read_summary(spark, f"{work}/table")
     return monitor.table(spark, f"{work}/table").read()
 
 
@@ -80,13 +85,15 @@ def stream_ratings_distribution(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_overview_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Totals and statistics of the incoming ratings."""
-    return monitors.overview(_monitored(spark, folder, monitors.ACTIVITY))
+    return _monitored(spark, folder, monitors.ACTIVITY).drop("rating_sum")
 
 
-def stream_top_rated_action(spark: SparkSession, folder: str) -> DataFrame:
-    """The ten best-rated Action titles among the incoming ratings."""
-    tallies = _monitored(spark, folder, monitors.RATED_MOVIES)
-    return reports.top_rated(tallies, read_table(spark, folder, "movies"), genre="Action")
+def stream_top_rated_action(
+    spark: SparkSession, folder: str, genre: str = "Action", n: int = 10
+) -> DataFrame:
+    """The live list of the ten best-rated Action titles among the incoming ratings."""
+    monitor = monitors.live_top_rated(read_table(spark, folder, "movies"), genre, n)
+    return _monitored(spark, folder, monitor)
 
 
 def stream_model_error(spark: SparkSession, folder: str) -> DataFrame:
@@ -112,3 +119,22 @@ def stream_refresh_recommendations(spark: SparkSession, folder: str) -> DataFram
     model, log = read_factor_tables(spark, folder), read_table(spark, folder, "rating_log")
     refresh_lists(_topic(spark, folder), model, log, store, f"{work}/checkpoint").awaitTermination()
     return lists.user_entries(store.read())
+
+
+def sync_lists_to_client(spark: SparkSession, folder: str) -> DataFrame:
+    """The last list that a client got per key, first from publishing and then from the stream."""
+    store = copy_of_store(spark, folder)
+    model, log = read_factor_tables(spark, folder), read_table(spark, folder, "rating_log")
+    inboxes = {phase: scratch_folder(spark, phase) for phase in ("publish", "stream")}
+    for_publishing, for_stream = map(recording_connector, inboxes.values())
+    publish_recommendations(model, log, store, connect=for_publishing)
+    topic, checkpoint = _topic(spark, folder), scratch_folder(spark, "checkpoint")
+    drop_rated_from_lists(topic, store, checkpoint, connect=for_stream).awaitTermination()
+
+    published, streamed = (
+        read_recording(spark, inbox).withColumn("phase", F.lit(phase))
+        for phase, inbox in inboxes.items()
+    )
+    last = F.max_by("payload", "received_at").alias("payload")
+    received = published.union(streamed).groupBy("phase", "store_key").agg(last)
+    return lists.with_list_digest(received).drop("payload")

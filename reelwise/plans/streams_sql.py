@@ -4,6 +4,7 @@ from reelwise.plans.shared_sql import (
     DECODED,
     DOT,
     ENTRIES,
+    READABLE_LISTS,
     RECEIVED,
     SEEN,
     SENT,
@@ -67,3 +68,31 @@ STREAM_REFRESH_RECOMMENDATIONS = best_unseen(
     pool=SEEN,
     seen=f"(SELECT * FROM {SEEN} UNION SELECT user_id, movie_id FROM {RECEIVED})",
 )
+
+SYNC_LISTS_TO_CLIENT = f"""
+    WITH published AS (
+        SELECT 'user:' || user_id AS store_key, coalesce(
+            list(struct_pack(movie_id, score) ORDER BY rec_rank) FILTER (rec_rank > 0), []
+        ) AS items
+        FROM (SELECT DISTINCT user_id FROM {SEEN})
+        LEFT JOIN ({best_unseen(users=SEEN, pool=SEEN, seen=SEEN)}) USING (user_id)
+        GROUP BY user_id
+    ),
+    stored AS (
+        FROM published UNION ALL FROM {READABLE_LISTS} ANTI JOIN published USING (store_key)
+    ),
+    pruned AS (
+        SELECT *, [item FOR item IN items IF NOT list_contains(rated, item.movie_id)] AS kept
+        FROM stored JOIN (
+            SELECT 'user:' || user_id AS store_key, list(movie_id) AS rated
+            FROM {RECEIVED} GROUP BY user_id
+        ) USING (store_key)
+    )
+    SELECT phase, store_key, [item.movie_id FOR item IN items] AS movie_ids,
+        items[1].score AS top_score
+    FROM (
+        SELECT 'publish' AS phase, * FROM (FROM published EXCEPT FROM {READABLE_LISTS})
+        UNION ALL
+        SELECT 'stream', store_key, kept FROM pruned WHERE len(kept) < len(items)
+    )
+"""

@@ -16,12 +16,11 @@ DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Split a skewed join even where that costs the next step a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Streaming state has a row per user, which belongs on disk and not on the heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
 }
 
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+_STATE_ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 def build_session(name: str) -> SparkSession:
     """Get the session for a job, filling in the settings that are still unset."""
@@ -32,6 +31,21 @@ def build_session(name: str) -> SparkSession:
     return spark
 
 
+def stateful_session(spark: SparkSession, state_partitions: int | None = None) -> SparkSession:
+    """A session with the same settings for one stateful stream, which leaves ``spark`` as it is.
+
+    State can have a row per user, so it is kept on disk unless another store has been chosen.
+    """
+    session = spark.newSession()
+    session.conf.set(_STATE_STORE, _STATE_ON_DISK)
+    for key, value in spark.conf.getAll.items():
+        if session.conf.isModifiable(key):
+            session.conf.set(key, value)
+    if state_partitions:
+        session.conf.set("spark.sql.shuffle.partitions", state_partitions)
+    return session
+
+
 def run_together(
     spark: SparkSession, actions: Iterable[Callable[[], T]], at_once: int = 8
 ) -> list[T]:

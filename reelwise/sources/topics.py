@@ -17,7 +17,12 @@ TOPIC_NAME = "movie_ratings"
 
 
 class Topic(Protocol):
-    """Takes rows with a ``payload``, and gives rows of ``arrived_at`` and ``payload``."""
+    """Takes rows with a ``payload``, and gives rows of ``arrived_at`` and ``payload``.
+
+    Topics are dataclasses, so that one can be moved to another session with ``replace``.
+    """
+
+    spark: SparkSession
 
     def publish(self, messages: DataFrame, write_id: WriteId | None = None) -> None:
         """Send one message per row."""

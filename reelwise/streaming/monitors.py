@@ -2,36 +2,52 @@
 
 Each monitor is a streaming aggregate that is mirrored in a keyed table. None has a watermark,
 because late messages must count. Their state is a row of counters per hour, rating value, movie or
-user, summed up before the shuffle and spread over the state partitions.
+user, summed up before the shuffle and spread over the state partitions. A monitor can also store a
+finished summary with every batch, such as a top list, so that a page only reads a few rows.
 """
 
 from __future__ import annotations
 
+import posixpath
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from reelwise.functions.numbers import period_start
+from reelwise import files
+from reelwise.functions.numbers import HOUR, period_start
+from reelwise.operators.catalog import filter_genre
+from reelwise.operators.frames import cached
 from reelwise.operators.messages import VALID, decode_messages, valid_ratings
-from reelwise.operators.reports import movie_tallies
+from reelwise.operators.reports import movie_tallies, top_rated
+from reelwise.scratch import materialize
+from reelwise.session import stateful_session
 from reelwise.sources.keyed_tables import KeyedTable
+from reelwise.sources.logs import WriteId
 from reelwise.sources.topics import Topic
-from reelwise.streaming.sinks import keep_table
+from reelwise.sources.versions import latest_version, list_versions, new_version
+from reelwise.streaming.sinks import for_each_batch
 
-HOUR = 3600
+# Makes a summary of a table, of the rows that are about to change it, and of the last summary.
+Summarize = Callable[[KeyedTable, DataFrame, DataFrame | None], DataFrame]
+
+_SUMMARY = "summary"
 
 
 @dataclass(frozen=True)
 class Monitor:
-    """An aggregate over messages, and the layout of the table that holds its result."""
+    """An aggregate over messages, and the layout of the table that holds its result.
+
+    Every state partition writes files in every batch, so an aggregate of few groups asks for few.
+    """
 
     aggregate: Callable[[DataFrame], DataFrame]
     schema: str
     keys: tuple[str, ...]
     state_partitions: int | None = None
+    summarize: Summarize | None = None
 
     def table(self, spark: SparkSession, path: str) -> KeyedTable:
         """The monitor's table at ``path``, which can be read while the monitor runs."""
@@ -40,10 +56,40 @@ class Monitor:
     def start(
         self, topic: Topic, path: str, checkpoint: str, interval: str | None = None
     ) -> StreamingQuery:
-        """Keep the table at ``path`` up to date."""
-        figures = self.aggregate(topic.subscribe())
-        table = self.table(figures.sparkSession, path)
-        return keep_table(figures, table, checkpoint, interval, self.state_partitions)
+        """Keep the table at ``path`` and its summary up to date.
+
+        A batch writes only the groups that it changed. They are totals and not increments, so
+        replaying a batch counts nothing twice.
+        """
+        session = stateful_session(topic.spark, self.state_partitions)
+        table = self.table(session, path).create()
+        summaries = posixpath.join(path, _SUMMARY)
+        if self.summarize and not list_versions(session, summaries):
+            with new_version(session, summaries) as folder:
+                self.summarize(table, table.read().limit(0), None).write.parquet(folder)
+
+        def merge(changed: DataFrame, write_id: WriteId) -> None:
+            table.upsert(changed)
+
+        def summarize_and_merge(changed: DataFrame, write_id: WriteId) -> None:
+            stamp = f"_batch-{write_id.writer}-{write_id.sequence}"
+            with cached(changed):
+                # A summary needs the table as it was, so it comes first and a replay skips it.
+                if stamp not in files.list_names(session, latest_version(session, summaries)):
+                    summary = self.summarize(table, changed, read_summary(session, path))
+                    with new_version(session, summaries) as folder:
+                        summary.write.parquet(folder)
+                        files.make_folder(session, posixpath.join(folder, stamp))
+                merge(changed, write_id)
+
+        figures = self.aggregate(replace(topic, spark=session).subscribe())
+        handle = summarize_and_merge if self.summarize else merge
+        return for_each_batch(figures, handle, checkpoint, interval, "update")
+
+
+def read_summary(spark: SparkSession, path: str) -> DataFrame:
+    """The summary that the monitor at ``path`` stored last. It can be read while that runs."""
+    return spark.read.parquet(latest_version(spark, posixpath.join(path, _SUMMARY)))
 
 
 def hourly_health(messages: DataFrame, late_after: int = HOUR) -> DataFrame:
@@ -90,17 +136,36 @@ def activity(messages: DataFrame) -> DataFrame:
     )
 
 
-def overview(activity_rows: DataFrame) -> DataFrame:
-    """The exact totals and rating statistics of everything that :func:`activity` has seen."""
-    is_movie = F.col("side") == "movie"
-    total = F.sum(F.when(is_movie, F.col("rating_count")))
-    return activity_rows.agg(
-        F.zeroifnull(total).alias("total_ratings"),
-        F.count_if(~is_movie).alias("total_users"),
-        F.count_if(is_movie).alias("rated_movies"),
+def overview(table: KeyedTable, changed: DataFrame, earlier: DataFrame | None) -> DataFrame:
+    """The exact totals and rating statistics of everything that :func:`activity` has seen.
+
+    They are the earlier ones plus the changed rows minus the rows that those replace, so only the
+    ids of the batch are read.
+    """
+
+    def shares(rows: DataFrame, sign: int) -> DataFrame:
+        of_movie = F.when(F.col("side") == "movie", sign).otherwise(0)
+        return rows.select(
+            (of_movie * F.col("rating_count")).alias("total_ratings"),
+            (sign - of_movie).alias("total_users"),
+            of_movie.alias("rated_movies"),
+            "min_rating",
+            "max_rating",
+            (of_movie * F.col("rating_sum")).alias("rating_sum"),
+        )
+
+    if earlier is None:
+        parts = shares(table.read(), 1)
+    else:
+        difference = shares(changed, 1).union(shares(table.read(only=changed), -1))
+        parts = earlier.drop("mean_rating").unionByName(difference)
+    counts = "total_ratings", "total_users", "rated_movies"
+    return parts.agg(
+        *[F.zeroifnull(F.sum(name)).alias(name) for name in counts],
         F.min("min_rating").alias("min_rating"),
         F.max("max_rating").alias("max_rating"),
-        (F.sum(F.when(is_movie, F.col("rating_sum"))) / total).alias("mean_rating"),
+        F.try_divide(F.sum("rating_sum"), F.sum("total_ratings")).alias("mean_rating"),
+        F.sum("rating_sum").alias("rating_sum"),
     )
 
 
@@ -123,4 +188,19 @@ ACTIVITY = Monitor(
     "side string, entity_id bigint, rating_count bigint, rating_sum double, "
     "min_rating double, max_rating double",
     keys=("side", "entity_id"),
+    summarize=overview,
 )
+
+
+def live_top_rated(movies: DataFrame, genre: str = "Action", n: int = 10) -> Monitor:
+    """A monitor whose summary is the genre's best-rated titles. The catalog is read once, now.
+
+    A leading title can fall behind any other, so each batch ranks the tallies of all movies.
+    """
+    titles = materialize(filter_genre(movies, genre), "titles")
+
+    def rank(table: KeyedTable, changed: DataFrame, _: DataFrame | None) -> DataFrame:
+        tallies = table.read().join(changed, "movie_id", "left_anti").unionByName(changed)
+        return top_rated(tallies, titles, genre, n=n)
+
+    return replace(RATED_MOVIES, summarize=rank)

@@ -12,7 +12,7 @@ from concurrent.futures import Future
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from reelwise.sources.keyed_tables import KeyedTable
+from reelwise.scratch import scratch_scope
 from reelwise.sources.logs import WriteId
 
 
@@ -26,14 +26,18 @@ def for_each_batch(
     """Call ``handle`` on every micro-batch. If it raises, the query fails.
 
     A restart then replays that batch with the same rows and the same :class:`WriteId`. The id
-    includes the checkpoint's identity, so several streams can append to one table.
+    includes the checkpoint's identity, so several streams can append to one table. The scratch
+    tables that ``handle`` makes are deleted after each batch.
     """
     query_id: Future[str] = Future()
+
+    def process(batch: DataFrame, number: int) -> None:
+        with scratch_scope(batch.sparkSession):
+            handle(batch, WriteId(query_id.result(), number))
+
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     query = (
-        stream.writeStream.foreachBatch(
-            lambda batch, number: handle(batch, WriteId(query_id.result(), number))
-        )
+        stream.writeStream.foreachBatch(process)
         .outputMode(output_mode)
         .option("checkpointLocation", checkpoint)
         .trigger(**trigger)
@@ -41,28 +45,3 @@ def for_each_batch(
     )
     query_id.set_result(query.id)
     return query
-
-
-def keep_table(
-    aggregate: DataFrame,
-    table: KeyedTable,
-    checkpoint: str,
-    interval: str | None = None,
-    state_partitions: int | None = None,
-) -> StreamingQuery:
-    """Mirror a streaming aggregate in a table, writing only the groups that a batch changed.
-
-    The rows are totals and not increments, so replaying a batch counts nothing twice. Every state
-    partition writes files in every batch, so an aggregate of few groups should ask for few.
-    """
-    table.create()
-    # A query takes its number of state partitions from this setting as it starts.
-    settings, key = aggregate.sparkSession.conf, "spark.sql.shuffle.partitions"
-    usual = settings.get(key)
-    settings.set(key, state_partitions or usual)
-    try:
-        return for_each_batch(
-            aggregate, lambda changed, _: table.upsert(changed), checkpoint, interval, "update"
-        )
-    finally:
-        settings.set(key, usual)
