@@ -7,7 +7,7 @@ from collections.abc import Callable, Iterator
 from pathlib import Path
 
 import pytest
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from reelwise.operators.frames import small_frame
 from tests.awkward_tables import awkward_rows, write_tables
@@ -57,14 +57,46 @@ def no_broadcast(configure) -> None:
     configure("spark.sql.autoBroadcastJoinThreshold", -1)
 
 
+@pytest.fixture
+def computed(spark, monkeypatch) -> list[DataFrame]:
+    """Gathers every DataFrame that is written or fetched, also inside jobs and streams."""
+    frames = []
+
+    def record(owner: type, method: str) -> None:
+        original = getattr(owner, method)
+
+        def recorded(self, *arguments, **options):
+            frames.append(self._df if owner is DataFrameWriter else self)
+            return original(self, *arguments, **options)
+
+        monkeypatch.setattr(owner, method, recorded)
+
+    for method in ("parquet", "save", "text"):
+        record(DataFrameWriter, method)
+    for method in ("collect", "toArrow"):
+        record(type(spark.range(0)), method)
+    return frames
+
+
+def _sample_tables(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"set TEST_DATA_DIR to the folder that holds {name}", pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"], name))
+
+
 @pytest.fixture(scope="session")
 def small_tables() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.001"))
+    return _sample_tables("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def tables() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
+    return _sample_tables("sf0.01")
+
+
+@pytest.fixture(scope="session")
+def large_tables() -> str:
+    return _sample_tables("sf0.1")
 
 
 @pytest.fixture(scope="session")

@@ -43,8 +43,11 @@ def test_from_submissions_to_served_lists(spark, run, tmp_path, capsys):
     run("repair --store ~store --log ~log --top 3")
     run("submit --submissions @submissions --movies @movies --topic ~topic")
     run("ingest --topic ~topic --log ~log --quarantine ~bad --checkpoint ~ingest")
-    run(f"train {places} --rank 4 --iterations 2 --top 3")
+    run(f"train {places} --rank 4 --iterations 2 --top 3 --send-to ~sent")
     assert json.loads(capsys.readouterr().out)["rmse"] > 0
+    assert list((tmp_path / "sent").glob("*.json"))
+    run("promote --log ~log --model ~model --rank 2 --iterations 1")
+    assert "promoted" in json.loads(capsys.readouterr().out)
     run("tune --log ~log --model ~model --ranks 2 --reg-params 0.1")
     run("refit --log ~log --model ~model --iterations 1")
     run("backfill --ratings @ratings --log ~log")
@@ -56,6 +59,8 @@ def test_from_submissions_to_served_lists(spark, run, tmp_path, capsys):
     run(f"publish {places} --top 3 --recall 0.9")
     run(f"refresh --topic @rating_messages {places} --checkpoint ~refresh --top 3")
     run("drop-rated --topic @rating_messages --store ~store --checkpoint ~drop")
+    run(f"sync --topic @rating_messages {places} --checkpoint ~sync --top 3 --send-to ~sent")
+    run("lookup 6041 --store ~store")
     run("monitor-model --topic ~topic --model ~model --output ~error --checkpoint ~monitor")
     run(
         "serve --requests @lookup_requests --store ~store --movies @movies "
@@ -80,8 +85,11 @@ def test_streamed_and_merged_ratings_agree(spark, run, small_tables, tmp_path):
 
 def test_monitor_keeps_its_table(spark, run, small_tables, tmp_path):
     run("monitor activity --topic @rating_messages --output ~figures --checkpoint ~checkpoint")
-    figures = monitors.ACTIVITY.table(spark, str(tmp_path / "figures")).read()
-    assert_matches_sql(monitors.overview(figures), streams_sql.STREAM_OVERVIEW_TOTALS, small_tables)
+    totals = monitors.read_summary(spark, str(tmp_path / "figures")).drop("rating_sum")
+    assert_matches_sql(totals, streams_sql.STREAM_OVERVIEW_TOTALS, small_tables)
+    run("monitor-top --topic @rating_messages --movies @movies --output ~top --checkpoint ~other")
+    best = monitors.read_summary(spark, str(tmp_path / "top"))
+    assert_matches_sql(best, streams_sql.STREAM_TOP_RATED_ACTION, small_tables)
 
 
 def test_text_files_feed_reports_dashboard_and_sql(spark, run, tmp_path, capsys):
@@ -107,6 +115,14 @@ def test_query_saves_its_result(spark, run, small_tables, tmp_path):
     assert_matches_sql(saved, reports_sql.TOP_GENRES, small_tables)
 
 
+def test_query_takes_a_genre_and_a_length_where_they_apply(spark, run, small_tables, tmp_path):
+    run(f"query top_rated_action --tables {small_tables} --genre Drama --n 3 --save ~result")
+    statement = reports_sql.TOP_RATED_ACTION.replace("Action", "Drama").replace("<= 10", "<= 3")
+    assert_matches_sql(spark.read.parquet(str(tmp_path / "result")), statement, small_tables)
+    with pytest.raises(SystemExit, match="takes no --genre"):
+        run(f"query top_genres --tables {small_tables} --genre Drama")
+
+
 def test_training_without_a_log_says_so(spark, run, tmp_path, capsys):
     run("train --log ~log --model ~model --store ~store", status=1)
     assert "nothing has been written to" in capsys.readouterr().err

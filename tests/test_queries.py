@@ -21,6 +21,7 @@ ROWS_WHEN_EMPTY = {
         (name, 0, None, None, None)
         for name in ("user_id", "movie_id", "rating", "rated_at", "release_year")
     ],
+    "retrain_and_promote": [(0, 0, 0, None, None, None, None, False)],
     "holdout_rmse": [(0, 0, 0, None, None)],
     "tune_factor_model": [
         (rank, reg_param, 0, 0, None, None, False) for rank in (5, 10) for reg_param in (0.01, 0.1)
@@ -42,11 +43,12 @@ def test_query_matches_its_sql(spark, tables, name):
 
 @pytest.mark.parametrize("name", STATEMENTS)
 def test_query_matches_its_sql_on_odd_rows_with_shuffled_joins(
-    spark, awkward_tables, no_broadcast, name
+    spark, awkward_tables, no_broadcast, computed, name
 ):
     result = QUERIES[name](spark, awkward_tables)
     assert_matches_sql(result, STATEMENTS[name], awkward_tables)
-    assert_scalable_plan(result)
+    for step in computed:
+        assert_scalable_plan(step)
 
 
 @pytest.mark.parametrize("name", [name for name in QUERIES if name != "dashboard_job"])
@@ -76,8 +78,22 @@ def test_scans_read_only_what_is_needed(spark, small_tables, configure, name, sc
 
 
 @pytest.mark.parametrize("name", ["numeric_summary", "box_statistics", "numeric_histograms"])
-def test_profiles_never_shuffle_ratings_for_a_large_catalog(spark, tables, configure, name):
+def test_profiles_never_shuffle_ratings_for_a_large_catalog(
+    spark, tables, configure, computed, name
+):
     configure("spark.sql.autoBroadcastJoinThreshold", "2k")
-    result = QUERIES[name](spark, tables)
-    assert "ratings.parquet" in " ".join(result.inputFiles())
-    assert "SortMergeJoin" not in physical_plan(result)
+    QUERIES[name](spark, tables)
+    over_whole_ratings = [plan for plan in map(physical_plan, computed) if "rated_at" in plan]
+    assert over_whole_ratings
+    assert not any("SortMergeJoin" in plan for plan in over_whole_ratings)
+
+
+def test_filters_on_the_merged_view_reach_the_ratings(spark, tables, configure, no_broadcast):
+    configure("spark.sql.maxMetadataStringLength", 1000)
+    context = spark.sparkContext
+    context.setLocalProperty("spark.jobGroup.id", "views")
+    QUERIES["merged_ratings"](spark, tables)
+    context.setLocalProperty("spark.jobGroup.id", None)
+    plan = physical_plan(spark.sql("SELECT title, rating FROM merged WHERE rated_at > 1700000000"))
+    assert "GreaterThan(rated_at,1700000000)" in plan and "user_id" not in plan
+    assert context.statusTracker().getJobIdsForGroup("views") == []

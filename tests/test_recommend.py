@@ -91,8 +91,9 @@ def search(users, movies, recall):
             "floor": np.full(len(users), -np.inf),
         }
     )
-    shard = Shard(pa.table({"movie_id": np.arange(len(movies)), "features": list(movies)}), batch)
-    return shard.recommend(batch, 10, recall).flatten().field("score").to_numpy().reshape(-1, 10)
+    candidates = pa.table({"movie_id": np.arange(len(movies)), "features": list(movies)})
+    entries = Shard(candidates, batch[:256], recall).recommend(batch, 10)
+    return entries.flatten().field("score").to_numpy().reshape(-1, 10)
 
 
 @pytest.mark.parametrize("centre", [0.0, 0.7])
@@ -146,9 +147,23 @@ def test_new_users_get_the_best_movies_for_their_folded_in_vectors(spark, tables
     assert_same_rows(found, brute_force(vectors, pool, seen, 10))
 
 
-def test_approximate_lists_are_full_and_mostly_the_best(spark, tables):
-    exact = duck(tables).sql(recommendations_sql.RECOMMEND_UNSEEN).fetchall()
-    found = tuples(recommendations.approx_recommend_unseen(spark, tables))
+def test_approximate_lists_are_full_mostly_the_best_and_the_same_in_any_layout(
+    spark, large_tables, configure
+):
+    exact = duck(large_tables).sql(recommendations_sql.RECOMMEND_UNSEEN).fetchall()
+    found = sorted(tuples(recommendations.approx_recommend_unseen(spark, large_tables)))
     worst = {user: score for user, _, _, score in sorted(exact)}
-    assert sorted(row[:2] for row in found) == sorted(row[:2] for row in exact)
-    assert np.mean([score >= worst[user] for user, _, _, score in found]) >= 0.9
+    assert [row[:2] for row in found] == sorted(row[:2] for row in exact)
+    assert 0.9 <= np.mean([score >= worst[user] for user, _, _, score in found]) < 1
+    configure("spark.sql.adaptive.coalescePartitions.enabled", False)
+    for batch_rows, partitions in [(100, 2), (2000, 16)]:
+        configure("spark.sql.execution.arrow.maxRecordsPerBatch", batch_rows)
+        configure("spark.sql.shuffle.partitions", partitions)
+        assert sorted(tuples(recommendations.approx_recommend_unseen(spark, large_tables))) == found
+
+
+def test_similar_movies_have_the_highest_cosines(spark, tables):
+    vectors = {key: np.array(v) for key, v in duck(tables).table("movie_factors").fetchall()}
+    units = {key: v / np.sqrt((v * v).cumsum()[-1]) for key, v in vectors.items() if v.any()}
+    expected = brute_force(units, units, {(key, key) for key in units}, 10)
+    assert_same_rows(recommendations.similar_movies(spark, tables), expected)

@@ -20,7 +20,7 @@ from reelwise.sources.text_files import read_movies, read_ratings
 from reelwise.sources.topics import KafkaTopic
 from reelwise.sources.versions import list_versions
 from tests.awkward_tables import instant
-from tests.support import assert_same_rows, tuples
+from tests.support import assert_same_rows, physical_plan, tuples
 
 
 def failing(rows, name):
@@ -101,11 +101,34 @@ def test_upserts_replace_add_and_survive_compaction(spark, frame, tmp_path):
         table.upsert(frame(changes.items(), table.schema))
         expected |= changes
         assert dict(tuples(table.read())) == expected
-    assert len(list_versions(spark, table.path)) == 2
+    assert list_versions(spark, f"{table.path}/version=1/upserts") == [1, 2]
     wanted = frame([(0,), (0,), (2,), (99,)], "key int")
     assert_same_rows(table.read(only=wanted), [(0, "v"), (2, "y")])
 
 
+def test_small_upserts_never_rewrite_the_snapshot_and_empty_ones_write_nothing(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), "id bigint", ("id",))
+    table.replace(spark.range(1000))
+    assert not table.upsert(spark.range(0))
+    assert not list(tmp_path.glob("*/upserts/*/*"))
+    for number in range(65):
+        assert table.upsert(spark.range(990 + number, 992 + number, numPartitions=1))
+    assert list_versions(spark, table.path) == [1]
+    assert sum("/upserts/" in path for path in table.read().inputFiles()) < 10
+    assert_same_rows(table.read(), spark.range(1056))
+
+
+def test_one_key_is_read_from_one_bucket(spark, frame, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), "id bigint, value string", ("id",))
+    table.replace(spark.range(10_000).withColumn("value", F.lit("old")))
+    table.upsert(frame([(7, "new")], table.schema))
+    for key, expected in [(7, [(7, "new")]), (8, [(8, "old")]), (-1, [])]:
+        found = table.read(only=frame([(key,)], "id int"))
+        assert tuples(found) == expected
+        assert sum("/snapshot/" in path for path in found.inputFiles()) == 1
+        assert "EqualTo(bucket," in physical_plan(found)
+
+
 def test_upserts_that_outweigh_the_snapshot_are_folded_in(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), "id bigint", ("id",), slack_bytes=0)
     table.replace(spark.range(10_000, numPartitions=1))
@@ -159,6 +182,20 @@ def test_report_cells_tell_text_from_numbers(spark, frame, tmp_path):
     ]
 
 
+def test_a_late_failure_leaves_the_earlier_report_intact(spark, tmp_path, monkeypatch):
+    path = tmp_path / "report.json"
+    write_report(spark.range(3), str(path))
+    earlier = path.read_text()
+    last_fails = F.when(F.col("id") < 99, F.col("id")).otherwise(F.raise_error("broken"))
+    with pytest.raises(Exception, match="broken"):
+        write_report(spark.range(100, numPartitions=4).select(last_fails), str(path))
+    monkeypatch.delattr(files.FileWriter, "copy")
+    with pytest.raises(AttributeError):
+        write_report(spark.range(100), str(path))
+    assert path.read_text() == earlier
+    assert not list(tmp_path.glob("_staging*"))
+
+
 def test_lines_report_reads_back(spark, frame, tmp_path):
     report = frame([("é", 0.1), (None, None)], "title string, mean double")
     write_report(report, str(tmp_path / "lines"), layout="lines")
@@ -251,3 +288,18 @@ def test_scratch_space_is_local_only_in_local_mode():
     assert Path(scratch.shared_root(session_stub("local[2]", {}))).is_dir()
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch.shared_root(session_stub("yarn", {}))
+
+
+def test_scratch_tables_go_when_released_and_other_tables_never(spark, tmp_path):
+    def is_there(table):
+        return files.exists(spark, table.inputFiles()[0])
+
+    spark.range(1).write.parquet(str(tmp_path / "own"))
+    own = spark.read.parquet(str(tmp_path / "own"))
+    outer = scratch.materialize(own, "outer")
+    with scratch.scratch_scope(spark):
+        inner = scratch.materialize(outer, "inner")
+    assert is_there(outer) and not is_there(inner)
+    scratch.release(outer, own)
+    files.remove_temporary_folder(spark, str(tmp_path / "own"))
+    assert is_there(own) and not is_there(outer)

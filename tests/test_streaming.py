@@ -7,9 +7,11 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from reelwise import schemas
-from reelwise.operators import lists, reports
+from reelwise.jobs.publishing import publish_recommendations
+from reelwise.operators import lists
 from reelwise.plans import streams_sql
 from reelwise.plans.recommendations import copy_of_store
+from reelwise.sources.key_value import read_recording, recording_connector
 from reelwise.sources.keyed_tables import KeyedTable, current_ratings, list_store
 from reelwise.sources.logs import AppendTable, quarantine, rating_log
 from reelwise.sources.models import read_factor_tables
@@ -19,7 +21,7 @@ from reelwise.streaming import ingest, monitors
 from reelwise.streaming.lists import drop_rated_from_lists, refresh_lists
 from reelwise.streaming.model_error import daily_model_error, track_model_error
 from tests.awkward_tables import message, stored_list
-from tests.support import assert_matches_sql, assert_same_rows, tuples
+from tests.support import assert_matches_sql, assert_same_rows, physical_plan, tuples
 
 
 @pytest.fixture
@@ -146,6 +148,8 @@ def monitored(spark, run_with_mishaps, topic, checkpoint, tmp_path):
     def run(monitor):
         path = str(tmp_path / "figures")
         run_with_mishaps(lambda: monitor.start(topic, path, checkpoint))
+        if monitor.summarize:
+            return monitors.read_summary(spark, path)
         return monitor.table(spark, path).read()
 
     return run
@@ -162,16 +166,43 @@ def test_rating_values(monitored, awkward_tables):
 
 
 def test_overview(monitored, awkward_tables):
-    totals = monitors.overview(monitored(monitors.ACTIVITY))
+    totals = monitored(monitors.ACTIVITY).drop("rating_sum")
     assert_matches_sql(totals, streams_sql.STREAM_OVERVIEW_TOTALS, awkward_tables)
 
 
 def test_top_rated(spark, monitored, awkward_tables):
     movies = read_table(spark, awkward_tables, "movies")
-    best = reports.top_rated(monitored(monitors.RATED_MOVIES), movies)
+    best = monitored(monitors.live_top_rated(movies))
     assert_matches_sql(best, streams_sql.STREAM_TOP_RATED_ACTION, awkward_tables)
 
 
+def test_top_list_and_totals_are_stored_while_the_streams_run(spark, frame, topic, tmp_path):
+    movies = frame([(1, "One", "Action"), (2, "Two", "Action")], schemas.MOVIES)
+    both = {"top": monitors.live_top_rated(movies), "totals": monitors.ACTIVITY}
+    settings = spark.conf.getAll
+    queries = [
+        monitor.start(topic, f"{tmp_path}/{name}", f"{tmp_path}/{name}-position", "1 second")
+        for name, monitor in both.items()
+    ]
+
+    def stored_after(movie, rating):
+        payloads = [(message(user, movie, rating, 0),) for user in range(10)]
+        topic.publish(frame(payloads, "payload string").coalesce(1))
+        for query in queries:
+            query.processAllAvailable()
+        return [tuples(monitors.read_summary(spark, f"{tmp_path}/{name}")) for name in both]
+
+    try:
+        assert stored_after(1, 3.0) == [[(1, "One", 3.0, 10)], [(10, 10, 1, 3.0, 3.0, 3.0, 30.0)]]
+        top, totals = stored_after(2, 5.0)
+        assert top == [(1, "Two", 5.0, 10), (2, "One", 3.0, 10)]
+        assert totals == [(20, 10, 2, 3.0, 5.0, 4.0, 80.0)]
+        assert "rocksdb" in str(queries[1].recentProgress) and spark.conf.getAll == settings
+    finally:
+        for query in queries:
+            query.stop()
+
+
 def test_model_error(spark, run_with_mishaps, awkward_tables, topic, checkpoint, tmp_path):
     model, path = read_factor_tables(spark, awkward_tables), str(tmp_path / "errors")
     run_with_mishaps(lambda: track_model_error(topic, model, path, checkpoint))
@@ -203,3 +234,42 @@ def test_lists_are_refreshed(spark, run_with_mishaps, awkward_tables, topic, che
     run_with_mishaps(lambda: refresh_lists(topic, model, earlier, store, checkpoint))
     entries = lists.user_entries(store.read())
     assert_matches_sql(entries, streams_sql.STREAM_REFRESH_RECOMMENDATIONS, awkward_tables)
+
+
+def test_refreshing_one_user_reads_one_bucket_and_sends_one_list(
+    spark, frame, tables, topic, checkpoint, tmp_path, computed
+):
+    store, inbox = list_store(spark, str(tmp_path / "store")), str(tmp_path / "inbox")
+    model, earlier = read_factor_tables(spark, tables), read_table(spark, tables, "rating_log")
+    user = model.users.first().user_id
+    topic.publish(frame([(message(user, 1, 3.0, 0),)], "payload string").coalesce(1))
+    connect = recording_connector(inbox)
+    refresh_lists(topic, model, earlier, store, checkpoint, connect=connect).awaitTermination()
+    (search,) = [step for step in computed if "MapInArrow" in physical_plan(step)]
+    # One file of the earlier ratings and one of the user vectors.
+    assert sum("/part=" in path for path in search.inputFiles()) == 2
+    assert not any(tables in path for path in search.inputFiles())
+    assert [row.store_key for row in read_recording(spark, inbox).collect()] == [f"user:{user}"]
+
+
+def test_a_client_gets_only_changes_and_loses_none(
+    spark, run_with_mishaps, awkward_tables, topic, checkpoint, tmp_path
+):
+    def unreachable():
+        raise ConnectionError("unreachable")
+
+    store, inbox = copy_of_store(spark, awkward_tables), str(tmp_path / "inbox")
+    client, connect = dict(tuples(store.read())), recording_connector(inbox)
+    model = read_factor_tables(spark, awkward_tables)
+    log = read_table(spark, awkward_tables, "rating_log")
+    with pytest.raises(Exception, match="unreachable"):
+        publish_recommendations(model, log, store, connect=unreachable)
+    for _ in range(2):
+        publish_recommendations(model, log, store, connect=connect)
+    keys = [row.store_key for row in read_recording(spark, inbox).collect()]
+    assert len(keys) == len(set(keys)) and "session:1" not in keys
+
+    run_with_mishaps(lambda: drop_rated_from_lists(topic, store, checkpoint, connect=connect))
+    received = tuples(read_recording(spark, inbox).orderBy("received_at").drop("received_at"))
+    assert len(received) > len(keys)
+    assert client | dict(received) == dict(tuples(store.read()))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from reelwise import schemas
 from reelwise.files import MissingTableError
-from reelwise.jobs import training
+from reelwise.jobs import promotion, training
 from reelwise.operators import factors, lists
 from reelwise.operators import training as als
 from reelwise.operators.ratings import clean_ratings, dedupe_ratings, split_ratings, training_rows
@@ -18,7 +18,7 @@ from reelwise.plans import models, ratings, ratings_sql, recommendations
 from reelwise.plans.shared_sql import SEEN, SENT
 from reelwise.sources.keyed_tables import list_store
 from reelwise.sources.logs import rating_log
-from reelwise.sources.models import load_model, save_model
+from reelwise.sources.models import load_model, read_factor_tables, save_model
 from reelwise.sources.tables import read_table, table_path
 from tests.support import assert_same_rows, brute_force, duck, tuples
 
@@ -111,27 +111,46 @@ def test_one_model_serves_history_and_log(spark, tables):
     assert all(row.rmse < row.baseline_rmse for row in found.values())
 
 
-@pytest.mark.parametrize("obstacle", ["wide ids", "hot key"])
-def test_training_does_without_mllib_where_that_cannot_cope(spark, tables, monkeypatch, obstacle):
+def test_training_takes_ids_of_64_bits(spark, tables):
     log = read_table(spark, tables, "rating_log")
-    if obstacle == "wide ids":
-        log = log.withColumns({key: F.col(key) * 2**40 - 2**45 for key in schemas.PAIR})
+    log = log.withColumns({key: F.col(key) * 2**40 - 2**45 for key in schemas.PAIR})
     split = split_ratings(training.cleaned_table(log))
-    monkeypatch.delattr(als, "ALS")
-    limit = 100 if obstacle == "hot key" else als.MAX_BLOCK_RATINGS
-    model = als.train_als(training_rows(split), max_block_ratings=limit)
+    model = als.train_als(training_rows(split))
     metrics = factors.holdout_metrics(split, model).first()
     assert model.users.dtypes == [("user_id", "bigint"), ("features", "array<float>")]
     assert metrics.scored_count > 0.95 * metrics.test_count
     assert metrics.rmse < 0.8 * metrics.baseline_rmse
 
 
+def test_neither_layout_nor_unrelated_wide_ids_change_a_vector(spark, frame, small_tables):
+    cleaned = training.cleaned_table(read_table(spark, small_tables, "rating_log"))
+    strangers = frame([(2**40 + n, 2**50, 3.0) for n in range(5000)], cleaned.schema.toDDL())
+    plain, other = als.train_als(cleaned), als.train_als(cleaned.union(strangers).repartition(3))
+    assert_same_rows(other.movies.where(F.col("movie_id") < 2**50), plain.movies, tolerance=1e-5)
+
+
+def test_only_a_better_model_is_promoted(spark, tables, tmp_path):
+    log, path = read_table(spark, tables, "rating_log"), str(tmp_path)
+    save_model(read_factor_tables(spark, tables), path)
+    first = promotion.retrain_and_promote(log, path).first()
+    times = np.sort(duck(tables).sql(ratings_sql.CLEAN_RATINGS).df()["rated_at"])
+    cutoff = times[-(-4 * len(times) // 5) - 1]
+    assert (first.rating_count, first.test_count) == (len(times), (times > cutoff).sum())
+    assert first.promoted and first.new_rmse < min(first.stored_rmse, 0.9 * first.baseline_rmse)
+    assert first.live_rmse == pytest.approx(first.new_rmse)
+
+    second = promotion.retrain_and_promote(log, path, als.AlsSettings(2, 1, reg_param=9)).first()
+    assert not second.promoted and second.live_rmse == pytest.approx(second.stored_rmse)
+    assert load_model(spark, path).rank == 10
+
+
 def test_tuning_saves_the_model_with_the_lowest_held_out_error(spark, tables, tmp_path):
     log = read_table(spark, tables, "rating_log")
     tried = training.tune(log, str(tmp_path)).collect()
     (best,) = [row for row in tried if row.is_best]
     assert len(tried) == 4 and best.rmse == min(row.rmse for row in tried)
     assert all(row.train_rmse < row.rmse and row.scored_count == best.scored_count for row in tried)
+    assert best.rmse < 0.85 * duck(tables).sql(ratings_sql.CLEAN_RATINGS).df()["rating"].std()
     saved = load_model(spark, str(tmp_path))
     metrics = factors.holdout_metrics(split_ratings(clean_ratings(log)), saved).first()
     assert (saved.rank, metrics.rmse) == (best.factor_rank, pytest.approx(best.rmse))
@@ -178,6 +197,14 @@ def test_published_lists_are_the_saved_models_best_also_after_a_rerun(
     assert len(records) == len(raters) + 1 and records["session:1"] == "{}"
 
 
+def test_published_movies_are_better_rated_than_the_average(spark, tables):
+    rows = to_pandas(recommendations.train_and_publish(spark, tables))
+    cleaned = duck(tables).sql(ratings_sql.CLEAN_RATINGS).df()
+    means = cleaned.groupby("movie_id")["rating"].mean()
+    assert means[rows["movie_id"]].mean() > cleaned["rating"].mean()
+    assert rows.groupby("movie_id")["score"].nunique().max() > 1
+
+
 def test_users_without_training_rows_or_candidates_get_an_empty_list(spark, frame, tmp_path):
     log, store = rating_log(spark, f"{tmp_path}/log"), list_store(spark, f"{tmp_path}/store")
     log.append(frame([(user, 1, 4.0, 0) for user in range(30)], schemas.RATINGS))
