@@ -16,6 +16,9 @@ from pyspark.sql import functions as F
 from reelwise.llm.frames import bind, store, without_spans
 from reelwise.scratch import release
 
+# Spans grow with the corpus, so they are never broadcast. Hashing them spares the texts a sort.
+_GROWING_SIDE = "shuffle_hash"
+
 
 def chunk_spans(lines: Column, window: int, spacing: int) -> Column:
     """The ``first`` and ``last`` line, from 1, of each chunk of an array of lines.
@@ -64,7 +67,7 @@ def remove_repeated_chunks(
     removals = removals.select(F.struct("key", "spans").alias("removed_lines"))
     spans = F.col("removed_lines.spans")
     joined = docs.drop("removed_lines").join(
-        removals, _row_key() == F.col("removed_lines.key"), "left"
+        removals.hint(_GROWING_SIDE), _row_key() == F.col("removed_lines.key"), "left"
     )
     kept = without_spans(_lines(), spans)
     return joined.withColumns(
@@ -113,7 +116,7 @@ def _first_occurrences(keyed: DataFrame, suspects: DataFrame) -> DataFrame:
         )
 
     return (
-        keyed.join(_spans_per_row(suspects), "key")
+        keyed.join(_spans_per_row(suspects).hint(_GROWING_SIDE), "key")
         .select("doc_id", "key", F.inline(bind(_lines(), contents)))
         .groupBy("bytes")
         .agg(F.min(F.struct("doc_id", "key", "span")).alias("earliest"))
