@@ -5,8 +5,11 @@
    text has can match nothing, so it only adds to that text's total weight, and a text with too
    much such weight is proven to have no near duplicate.
 3. The other texts are bucketed by bands of consistent weighted samples of their shared shingles.
-4. Texts that share a bucket are compared exactly, unless they are in one class already. Comparing
-   each with one central text first settles most of a large family at linear cost.
+4. Each is compared exactly with the most central text of its buckets, which settles most of a large
+   family at linear cost.
+5. Where a bucket still holds several classes, its texts are paired through their rarest shingles
+   (the prefix and positional filters of Xiao et al., 2008). That loses no link, and spares a text
+   just short of the threshold from being compared with its whole family.
 """
 
 from __future__ import annotations
@@ -18,6 +21,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from reelwise.llm.arrays import offsets_of
 from reelwise.llm.components import connected_components
@@ -28,7 +33,8 @@ from reelwise.llm.words import ngrams, padded, words
 from reelwise.scratch import release
 
 _SETS = (
-    "doc_id long, total double, shared double, shingles binary, weights binary, bands array<long>"
+    "doc_id long, centrality double, total double, shared double, shingles binary, weights binary, "
+    "bands array<long>, rarest array<long>, remainders array<double>"
 )
 # A similarity that equals the threshold counts, whichever way its sums were rounded.
 _ROUNDING = 1e-12
@@ -132,7 +138,11 @@ def _weighted_sets(
     threshold: float,
     sampler: WeightedSampler,
 ) -> DataFrame:
-    """The shared shingles, their weights and the band keys of each text that may have a link."""
+    """The shared shingles, their weights and the bucket keys of each text that may have a link.
+
+    A text is the more central the commoner its shingles are, so an original outranks its copies.
+    """
+    schema = to_arrow_schema(StructType.fromDDL(_SETS))
 
     def count(block: pa.Table) -> pa.Table:
         found = _block_shingles(block, size)
@@ -143,42 +153,69 @@ def _weighted_sets(
         frequency = totals(answers)[0, columns]
         weights = counts * inverse_document_frequency(frequency, texts)
         total = np.bincount(rows, weights, len(doc_ids))
-        rows, columns, weights = (values[frequency > 1] for values in (rows, columns, weights))
+        centrality = np.bincount(rows, weights * np.log(frequency), len(doc_ids))
+        rows, columns, weights, frequency = (
+            values[frequency > 1] for values in (rows, columns, weights, frequency)
+        )
         shared = np.bincount(rows, weights, len(doc_ids))
         offsets = offsets_of(np.bincount(rows, minlength=len(doc_ids)))
-        hopeful = np.flatnonzero((shared > 0) & (shared >= threshold * total))
-        spans = [slice(*offsets[row : row + 2]) for row in hopeful]
-        sets = [(keys[columns[span]], weights[span]) for span in spans]
-        band_keys = [sampler.band_keys(*weighted) for weighted in sets]
-        return pa.table(
-            {
-                "doc_id": doc_ids[hopeful],
-                "total": pa.array(total[hopeful], pa.float64()),
-                "shared": pa.array(shared[hopeful], pa.float64()),
-                "shingles": pa.array([elements.tobytes() for elements, _ in sets], pa.binary()),
-                "weights": pa.array([values.tobytes() for _, values in sets], pa.binary()),
-                "bands": pa.array(band_keys, pa.list_(pa.int64())),
+
+        def describe(row: int) -> dict:
+            span = slice(*offsets[row : row + 2])
+            shingles, own = keys[columns[span]], weights[span]
+            by_rarity = np.argsort(frequency[span], kind="stable")
+            remainders = own[by_rarity][::-1].cumsum()[::-1]
+            # A similar text must share one of the shingles up to which enough weight remains.
+            prefix = remainders >= threshold * total[row]
+            return {
+                "doc_id": doc_ids[row],
+                "centrality": centrality[row] / total[row],
+                "total": total[row],
+                "shared": shared[row],
+                "shingles": shingles.tobytes(),
+                "weights": own.tobytes(),
+                "bands": sampler.band_keys(shingles, own),
+                "rarest": shingles[by_rarity[prefix]].view(np.int64),
+                "remainders": remainders[prefix],
             }
-        )
+
+        hopeful = np.flatnonzero((shared > 0) & (shared >= threshold * total))
+        return pa.Table.from_pylist([describe(row) for row in hopeful], schema)
 
     frequencies = blocks.answers(dealt.applyInArrow(count, MESSAGES))
     return dealt.cogroup(frequencies.groupBy("block")).applyInArrow(weigh, _SETS)
 
 
 def _link_within_buckets(sets: DataFrame, threshold: float) -> DataFrame:
-    """The components that comparing all pairs of every bucket would give, without doing so.
+    """Components that hold every link between texts with a common band."""
+    profile = F.struct("centrality", "doc_id", "total", "shared").alias("text")
+    banded = sets.select(F.explode("bands").alias("bucket"), profile)
+    banded, pairs = _pairs_with_centres(banded, threshold)
+    classes = connected_components(_verified(pairs, sets, threshold))
+    unresolved = _entries_of_mixed_buckets(banded, classes, threshold)
+    # Two texts whose rarest common shingle is this one can share no more than remains from it on.
+    rarest = (
+        sets.join(unresolved.select("text.doc_id"), "doc_id", "left_semi")
+        .select("doc_id", "total", F.inline(F.arrays_zip("rarest", "remainders")))
+        .selectExpr("rarest AS bucket", "struct(doc_id, total, remainders AS shared) AS text")
+    )
+    if not unresolved.isEmpty():
+        classes = _merge_classes(store(rarest, "entries"), classes, sets, threshold)
+    release(unresolved)
+    return classes
 
-    After the central links, only texts outside their bucket's largest class can add anything. They
-    take turns as pivots, in growing numbers, and the classes are merged between the turns.
+
+def _merge_classes(
+    entries: DataFrame, classes: DataFrame, sets: DataFrame, threshold: float
+) -> DataFrame:
+    """The classes after adding every link within the entries' buckets.
+
+    Only texts outside their bucket's largest class can add anything. They take turns as pivots, in
+    growing numbers, and the classes are merged between the turns.
     """
-    centrality = (F.col("shared") / F.col("total")).alias("centrality")
-    profile = F.struct(centrality, "doc_id", "total", "shared").alias("text")
-    entries = sets.select(F.explode("bands").alias("band"), profile)
-    entries, pairs = _pairs_with_centres(entries, threshold)
-    classes = connected_components(_verified(pairs, sets, threshold))
     pivots = _FIRST_PIVOTS
     while True:
-        entries = _entries_of_mixed_buckets(entries, classes)
+        entries = _entries_of_mixed_buckets(entries, classes, threshold)
         most_outsiders = entries.agg(F.max("outsiders")).first()[0]
         if not most_outsiders:
             return classes
@@ -203,12 +240,12 @@ def _may_reach(one: Column, other: Column, threshold: float) -> Column:
 def _pairs_with_centres(entries: DataFrame, threshold: float) -> tuple[DataFrame, DataFrame]:
     """The entries of shared buckets, and each text paired with the most central of their texts."""
     centres = store(
-        entries.groupBy("band")
+        entries.groupBy("bucket")
         .agg(F.max("text").alias("centre"), F.count("*").alias("size"))
         .where("size > 1"),
         "centres",
     )
-    crowded = store(entries.join(centres, "band"), "entries")
+    crowded = store(entries.join(centres, "bucket"), "entries")
     release(centres)
     pairs = (
         crowded.where("text.doc_id != centre.doc_id")
@@ -219,32 +256,37 @@ def _pairs_with_centres(entries: DataFrame, threshold: float) -> tuple[DataFrame
     return crowded, pairs
 
 
-def _entries_of_mixed_buckets(entries: DataFrame, classes: DataFrame) -> DataFrame:
+def _entries_of_mixed_buckets(
+    entries: DataFrame, classes: DataFrame, threshold: float
+) -> DataFrame:
     """Entries with their ``class_id``, their bucket's ``largest`` class and its ``outsiders``."""
     labelled = entries.join(classes, F.col("text.doc_id") == F.col("node"), "left").select(
-        "band", "text", F.coalesce("component", "text.doc_id").alias("class_id")
+        "bucket", "text", F.coalesce("component", "text.doc_id").alias("class_id")
     )
     mixed = store(
-        labelled.groupBy("band", "class_id")
-        .count()
-        .groupBy("band")
+        labelled.groupBy("bucket", "class_id")
+        .agg(F.count("*").alias("count"), F.min("text.total").alias("lightest"))
+        .groupBy("bucket")
         .agg(
             F.max(F.struct("count", "class_id"))["class_id"].alias("largest"),
             (F.sum("count") - F.max("count")).alias("outsiders"),
+            F.min("lightest").alias("lightest"),
         )
         .where("outsiders > 0"),
         "buckets",
     )
-    remaining = store(labelled.join(mixed, "band"), "entries")
+    best_partner = F.expr("struct(lightest AS total, text.shared AS shared)")
+    hopeful = _may_reach(F.col("text"), best_partner, threshold)
+    remaining = store(labelled.join(mixed, "bucket").where(hopeful), "entries")
     release(mixed, entries)
     return remaining
 
 
 def _pairs_across_classes(pivots: DataFrame, entries: DataFrame, threshold: float) -> DataFrame:
-    pivots = pivots.select("band", "text", "class_id").toDF("band", "pivot", "pivot_class")
+    pivots = pivots.select("bucket", "text", "class_id").toDF("bucket", "pivot", "pivot_class")
     ids = "text.doc_id", "pivot.doc_id"
     pairs = (
-        entries.join(pivots, "band")
+        entries.join(pivots, "bucket")
         .where("class_id != pivot_class")
         .where(_may_reach(F.col("text"), F.col("pivot"), threshold))
         .select(F.greatest(*ids).alias("doc_id"), F.least(*ids).alias("partner"))
