@@ -8,7 +8,6 @@ corpus-wide counts of just its own n-grams.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -17,16 +16,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelwise.llm.corpus_counts import MESSAGES, Blocks, marked_rows, sums_by, totals
-from reelwise.llm.frames import long_id, shuffle_partitions, store
-from reelwise.llm.words import Tokens, ngrams, padded, text_runs, words
-from reelwise.scratch import release
+from reelwise.llm.frames import long_id, shuffle_partitions
+from reelwise.llm.words import Tokens, ngrams, padded, words
 
 _SCORES = "doc_id long, n_tokens long, target_loss double, background_loss double, score double"
 _UNKNOWN_WORD = np.uint64(1)
+# The vocabulary's size is summed like an n-gram's count, under the last key and in small fractions.
+_VOCABULARY_KEY = np.uint64(2**64 - 1)
+_ONE_WORD = 2**20
 
 
 class _Occurrences(NamedTuple):
-    """The n-grams of a block: first the empty one of each text, then order by order per token."""
+    """The n-grams of a block: first the empty one of each text, then order by order per token.
+
+    ``vocabulary`` counts each known word by the share of its uses in targets that this block has.
+    """
 
     doc_ids: pa.ChunkedArray
     is_target: np.ndarray
@@ -35,6 +39,7 @@ class _Occurrences(NamedTuple):
     places: np.ndarray
     owners: np.ndarray
     weights: np.ndarray
+    vocabulary: float
 
 
 def cross_entropy_difference(
@@ -63,7 +68,6 @@ def cross_entropy_difference(
     key = F.coalesce(long_id("doc_id"), F.xxhash64("text")).alias("key")
     texts = docs.select(long_id("doc_id"), "text", key)
     marks = targets.select(long_id("doc_id")).dropna().toDF("key")
-    vocabulary = _count_vocabulary(texts.join(marks, "key", "left_semi"), min_count, block_bytes)
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = Blocks.at_least(max(size / block_bytes, shuffle_partitions(docs.sparkSession)))
 
@@ -74,14 +78,18 @@ def cross_entropy_difference(
         return blocks.requests(block, keys, sums_by(places, [is_target[tokens.owners]]))
 
     def count_ngrams(block: pa.Table, answers: pa.Table) -> pa.Table:
-        found = _occurrences(block, totals(answers)[0] >= min_count, order)
+        found = _occurrences(block, totals(answers)[0], min_count, order)
         measures = [found.weights * found.is_target[found.owners], found.weights]
-        return blocks.requests(block, found.keys, sums_by(found.places, measures))
+        share = [round(found.vocabulary * _ONE_WORD), 0]
+        counts = np.column_stack([sums_by(found.places, measures), share])
+        return blocks.requests(block, np.append(found.keys, _VOCABULARY_KEY), counts)
 
     def score(block: pa.Table, answers: pa.Table) -> pa.Table:
         of_words = answers["of_words"].to_numpy()
-        found = _occurrences(block, totals(answers.filter(of_words))[0] >= min_count, order)
+        found = _occurrences(block, totals(answers.filter(of_words))[0], min_count, order)
         counts = totals(answers.filter(~of_words), measures=2)
+        # Besides the words, the models know the unknown word and the end mark.
+        vocabulary = round(counts[0, -1] / _ONE_WORD) + 2
         return _score_texts(found, counts, order, smoothing, vocabulary)
 
     dealt = blocks.deal(texts, marks)
@@ -92,30 +100,14 @@ def cross_entropy_difference(
     return dealt.cogroup(counts.groupBy("block")).applyInArrow(score, _SCORES)
 
 
-def _count_vocabulary(targets: DataFrame, min_count: int, run_bytes: int) -> int:
-    """How many tokens the models know, with the unknown word and the end mark."""
-
-    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for run in text_runs(batch["text"], run_bytes):
-                keys, counts = np.unique(words(run).hashes, return_counts=True)
-                yield pa.record_batch({"word": keys.view(np.int64), "count": counts})
-
-    tallies = targets.select("text").mapInArrow(tally, "word long, count long")
-    known = tallies.groupBy("word").agg(F.sum("count").alias("uses")).where(f"uses >= {min_count}")
-    # Storing even this one row frees the shuffle files before the larger ones are written.
-    stored = store(known.agg(F.count("*").alias("words")), "vocabulary")
-    size = stored.first().words + 2
-    release(stored)
-    return size
-
-
-def _occurrences(block: pa.Table, known: np.ndarray, order: int) -> _Occurrences:
-    """``known`` tells which of the block's distinct words, in ascending order, the models know."""
+def _occurrences(block: pa.Table, uses: np.ndarray, min_count: int, order: int) -> _Occurrences:
+    """``uses`` tells how often all targets use each of the block's words, in ascending order."""
     rows, is_target = marked_rows(block)
-    hashes, offsets = words(rows["text"])
-    is_known = known[np.unique(hashes, return_inverse=True)[1]]
-    tokens = Tokens(np.where(is_known, hashes, _UNKNOWN_WORD), offsets)
+    written = words(rows["text"])
+    which = np.unique(written.hashes, return_inverse=True)[1]
+    is_known = uses[which] >= min_count
+    vocabulary = float((1 / uses[which[is_known & is_target[written.owners]]]).sum())
+    tokens = Tokens(np.where(is_known, written.hashes, _UNKNOWN_WORD), written.offsets)
     grams = [ngrams(padded(tokens, n - 1, 1), n) for n in range(1, order + 1)]
     lengths = grams[0].sizes
     every = np.concatenate([np.zeros(len(rows), np.uint64), *(each.hashes for each in grams)])
@@ -123,7 +115,8 @@ def _occurrences(block: pa.Table, known: np.ndarray, order: int) -> _Occurrences
     weights = np.ones(len(every), np.int32)
     weights[: len(rows)] = lengths
     keys, places = np.unique(every, return_inverse=True)
-    return _Occurrences(rows["doc_id"], is_target, lengths, keys, places, owners, weights)
+    doc_ids = rows["doc_id"]
+    return _Occurrences(doc_ids, is_target, lengths, keys, places, owners, weights, vocabulary)
 
 
 def _score_texts(
