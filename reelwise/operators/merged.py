@@ -32,10 +32,8 @@ def register_views(movies: DataFrame, ratings: DataFrame) -> None:
     catalog = with_release_year(movies)
     catalog.createOrReplaceTempView("movies")
     ratings.createOrReplaceTempView("ratings")
-    merged = ratings.join(catalog, "movie_id", "left")
-    merged.select(*ratings.columns, *catalog.drop("movie_id").columns).createOrReplaceTempView(
-        "merged"
-    )
+    columns = ratings.columns + catalog.drop("movie_id").columns
+    ratings.join(catalog, "movie_id", "left").select(columns).createOrReplaceTempView("merged")
 
 
 def weighted_ratings(ratings: DataFrame, movies: DataFrame) -> DataFrame:
