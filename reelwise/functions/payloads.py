@@ -38,7 +38,8 @@ def parse_json(text: Column, data_type: str, allow_non_finite: bool = False) ->
         return F.from_json(wrapped, ", ".join([*fields, "closed boolean, damaged string"]), options)
 
     envelope = enveloped('{"items":[', "]", f"items array<{data_type}>")
-    is_single = ~text.rlike(_MAY_END_THE_ITEMS) | enveloped('{"value":', "")["closed"]
+    is_suspect = text.contains("]") & text.rlike(_MAY_END_THE_ITEMS)
+    is_single = ~is_suspect | enveloped('{"value":', "")["closed"]
 
     def unwrap(parsed: Column) -> Column:
         intact = parsed["damaged"].isNull() & parsed["closed"] & (F.size(parsed["items"]) == 1)
