@@ -40,7 +40,8 @@ def test_each_stage_drops_its_own_cases_and_keeps_the_rest(spark, write_tables):
     )
     docs, remaining = spark.read.parquet(f"{folder}/documents.parquet"), set(texts)
     *filters, (_, pack) = corpus_pipeline.STAGES
-    for (name, stage), dropped in zip(filters, [range(100, 112), [40], [42, 43], [44]], strict=True):
+    planted = [range(100, 112), [40], [42, 43], [44]]
+    for (name, stage), dropped in zip(filters, planted, strict=True):
         docs = store(stage(spark, docs, folder), name)
         remaining -= set(dropped)
         assert docs.columns == list(DOCUMENT_COLUMNS)

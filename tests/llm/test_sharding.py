@@ -43,7 +43,7 @@ def test_matrix_has_exact_margins():
 def test_sorted_input_is_mixed_anew_by_each_seed(spark, monkeypatch):
     monkeypatch.setattr(sharding, "MAX_MATRIX_CELLS", 21)
     rows = spark.range(6001, numPartitions=5)
-    first, again, other = (sorted(tuples(shuffle_into_shards(rows, 7, seed))) for seed in (1, 1, 2))
+    first, again, other = (sorted(tuples(shuffle_into_shards(rows, 7, n))) for n in (1, 1, 2))
     assert first == again != other
     assert_equal_and_gapless([row[1:] for row in first], 7)
     assert np.abs(np.corrcoef(np.array(first).T) - np.eye(3)).max() < 0.05
