@@ -19,8 +19,8 @@ MAX_CLASSES = 64
 # A step covers at most this share of any demand. Covering all lowers a log price by the rate.
 _LARGEST_STEP = 1 / 48
 _LEARNING_RATE = 3.0
-# Pieces up to this share of a sequence are worth most as fillers, so rounding saves them for gaps.
-_FILLER_SHARE = 1 / 4
+# Rounding is tried with the pieces up to each of these shares of a sequence saved for filling gaps.
+_FILLER_SHARES = (0, 1 / 4)
 
 
 class Pattern(NamedTuple):
@@ -43,8 +43,12 @@ def best_configuration(sizes: np.ndarray, prices: np.ndarray, capacity: int) ->
     while worth[room] > 0:
         fitting = np.flatnonzero((sizes <= room) & (prices > 0))
         item = fitting[np.argmax(worth[room - sizes[fitting]] + prices[fitting])]
-        counts[item] += 1
-        room -= sizes[item]
+        # The item is taken as often as that keeps the total at its best.
+        left = worth[room :: -sizes[item]]
+        is_best = left + prices[item] * np.arange(len(left)) >= worth[room] * (1 - 1e-12)
+        copies = max(np.flatnonzero(is_best)[-1], 1)
+        counts[item] += copies
+        room -= copies * sizes[item]
     return counts
 
 
@@ -72,8 +76,8 @@ def plan_packing(histogram: Mapping[int, int], capacity: int) -> list[Pattern]:
     """Patterns that hold exactly the pieces counted in ``histogram``, by length from 1.
 
     The program's uses are rounded down. Each place of a configuration takes the longest piece up to
-    its class that fits; the last place, short ones and any room that is left take the best fit of
-    all. The pieces that rounding leaves over are packed by best fit as well.
+    its class that fits; the last place and any room that is left take the best fit of all.
+    The pieces that rounding leaves over are packed by best fit as well.
     """
     if not histogram:
         return []
@@ -85,11 +89,15 @@ def plan_packing(histogram: Mapping[int, int], capacity: int) -> list[Pattern]:
 
     longest = [members[-1] for members in classes]
     places = [(np.repeat(longest, each)[::-1].tolist(), int(used)) for each, used in uses.items()]
-    stock, patterns = _Stock(histogram, capacity), []
-    for limits, sequences in sorted(places, reverse=True):
-        fixed = [limit for limit in limits[:-1] or limits if limit > _FILLER_SHARE * capacity]
-        patterns += stock.fill(fixed, sequences)
-    return patterns + stock.fill([], sum(histogram.values()))
+
+    def rounded(filler_share: float) -> list[Pattern]:
+        stock, patterns = _Stock(histogram, capacity), []
+        for limits, sequences in sorted(places, reverse=True):
+            fixed = [limit for limit in limits[:-1] or limits if limit > filler_share * capacity]
+            patterns += stock.fill(fixed, sequences)
+        return patterns + stock.fill([], sum(histogram.values()))
+
+    return min(map(rounded, _FILLER_SHARES), key=lambda plan: sum(each.sequences for each in plan))
 
 
 class _Stock:
