@@ -1,64 +1,73 @@
 """Removing runs of lines that occur earlier in the corpus.
 
-Texts are cut into chunks wherever a rolling hash over the hashes of a few lines hits zero. Such
-boundaries depend on those lines alone, so a passage is cut alike wherever it stands. A chunk runs
-from one boundary through the next, so neighbours share a boundary's lines and nothing outside a
-chunk decides on it. All of this uses built-in functions only.
+A rolling hash over the hashes of a few lines decides whether the middle one is a boundary. That
+depends on those lines alone, so a passage is cut alike wherever it stands. A chunk runs from one
+boundary through the next. The chance of a boundary grows with the lines' bytes, so two paragraphs
+make a chunk just as a dozen menu entries do. All of this uses built-in functions only.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelwise.llm.frames import bind, store, without_spans
 from reelwise.scratch import release
 
+REACH = 1
+SPACING = 256
+
 # Spans grow with the corpus, so they are never broadcast. Hashing them spares the texts a sort.
 _GROWING_SIDE = "shuffle_hash"
 
 
-def chunk_spans(lines: Column, window: int, spacing: int) -> Column:
+def chunk_spans(lines: Column, reach: int = REACH, spacing: int = SPACING) -> Column:
     """The ``first`` and ``last`` line, from 1, of each chunk of an array of lines.
 
-    One in ``spacing`` runs of ``window`` lines is a boundary, and so are both ends of the text.
+    A line's window is itself and ``reach`` lines to either side. The line is a boundary if the
+    window's rolling hash modulo ``spacing`` is less than the window's bytes, or if it starts or
+    ends the text. A text of one line has no chunk.
     """
 
-    def boundaries(hashes: Column) -> Column:
-        def is_boundary(start: Column) -> Column:
-            turned = [_rotate(F.get(hashes, start + (age - 1)), age) for age in range(window)]
-            rolling_hash = reduce(lambda left, right: left.bitwiseXOR(right), turned)
-            return start.between(2, F.size(hashes) - window) & (rolling_hash % spacing == 0)
+    def measure(line: Column) -> Column:
+        return F.struct(F.xxhash64(line).alias("hash"), F.octet_length(line).alias("bytes"))
+
+    def boundaries(measured: Column) -> Column:
+        def is_boundary(number: Column) -> Column:
+            rolling_hash, size = F.lit(0).cast("long"), F.lit(0)
+            for age in range(2 * reach + 1):
+                line = F.get(measured, number + (reach - age - 1))
+                rolling_hash = rolling_hash.bitwiseXOR(_rotate(F.zeroifnull(line["hash"]), age))
+                size += F.zeroifnull(line["bytes"])
+            return number.isin(1, F.size(measured)) | (F.pmod(rolling_hash, spacing) < size)
 
-        return F.filter(F.sequence(F.lit(1), F.size(hashes)), is_boundary)
+        return F.filter(F.sequence(F.lit(1), F.size(measured)), is_boundary)
 
-    def between(starts: Column) -> Column:
-        ends = F.transform(starts, lambda start: start + (window - 1))
+    def between(numbers: Column) -> Column:
         return F.zip_with(
-            F.concat(F.array(F.lit(1)), starts),
-            F.concat(ends, F.array(F.size(lines))),
+            F.slice(numbers, 1, F.size(numbers) - 1),
+            F.slice(numbers, 2, F.size(numbers) - 1),
             lambda first, last: F.struct(first.alias("first"), last.alias("last")),
         )
 
-    return bind(bind(F.transform(lines, lambda line: F.xxhash64(line)), boundaries), between)
+    return bind(bind(F.transform(lines, measure), boundaries), between)
 
 
 def remove_repeated_chunks(
-    docs: DataFrame, window: int = 2, spacing: int = 2, min_bytes: int = 50
+    docs: DataFrame, reach: int = REACH, spacing: int = SPACING, min_bytes: int = 50
 ) -> DataFrame:
     """Every row, its ``text`` without repeated chunks, and the number of ``removed_lines``.
 
-    A chunk of several lines and ``min_bytes`` goes if the same bytes form a chunk earlier in that
+    A chunk of at least ``min_bytes`` goes if the same bytes form a chunk earlier in that
     text or under a lower ``doc_id``; null is the lowest. So the first occurrence of every line
-    stays. Lines end at line feeds, and texts of any length are read whole.
+    stays. Two neighbouring lines of ``spacing`` bytes together are a chunk whatever surrounds
+    them, and are never missed. Lines end at line feeds, and texts of any length are read whole.
 
     Null, empty and one-line texts pass unchanged. Rows equal in id and text count as one document
     and get the same result. No rows give no rows. A column ``removed_lines`` is replaced.
     """
     keyed = docs.select("doc_id", "text", _row_key().alias("key")).where("text IS NOT NULL")
-    suspects = _chunks_with_repeated_hashes(keyed, window, spacing, min_bytes)
+    suspects = _chunks_with_repeated_hashes(keyed, reach, spacing, min_bytes)
     repeats = suspects.join(_first_occurrences(keyed, suspects), ["key", "span"], "left_anti")
     removals = store(_spans_per_row(repeats), "repeated-chunks")
     release(suspects)
@@ -79,7 +88,7 @@ def remove_repeated_chunks(
 
 
 def _chunks_with_repeated_hashes(
-    keyed: DataFrame, window: int, spacing: int, min_bytes: int
+    keyed: DataFrame, reach: int, spacing: int, min_bytes: int
 ) -> DataFrame:
     """The ``key`` and ``span`` of the chunks whose hash is not unique. No text is shuffled."""
 
@@ -88,16 +97,14 @@ def _chunks_with_repeated_hashes(
             return F.when(F.octet_length(content) >= min_bytes, F.xxhash64(content))
 
         return F.transform(
-            chunk_spans(lines, window, spacing),
+            chunk_spans(lines, reach, spacing),
             lambda span: F.struct(
                 span.alias("span"), bind(_content(lines, span), digest).alias("hash")
             ),
         )
 
     chunks = store(
-        keyed.select("key", F.inline(bind(_lines(), hashed_chunks))).where(
-            "hash IS NOT NULL AND span.last > span.first"
-        ),
+        keyed.select("key", F.inline(bind(_lines(), hashed_chunks))).where("hash IS NOT NULL"),
         "chunks",
     )
     # With both sides read from tables, Spark splits the join's partitions around a common chunk.

@@ -1,5 +1,6 @@
 """Removing repeated chunks of lines."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from reelwise.llm import line_dedup, queries
@@ -8,13 +9,13 @@ from tests.llm.corpus import DOCS, prose
 from tests.support import assert_same_rows, physical_plan, tuples
 
 
-def lines(seed, count):
-    return [prose((seed, number), 12) for number in range(count)]
+def lines(seed, count, words=12):
+    return [prose((seed, number), words) for number in range(count)]
 
 
 def brute_force(docs):
     seen, expected = set(), []
-    spans = chunk_spans(F.split("text", "\n"), window=2, spacing=2)
+    spans = chunk_spans(F.split("text", "\n"))
     for doc_id, text, chunks in docs.select("doc_id", "text", spans).orderBy("doc_id").collect():
         own, gone = text.split("\n"), set()
         for first, last in chunks:
@@ -46,6 +47,27 @@ def test_a_passage_is_found_at_any_shift_and_stays_where_it_came_first(frame, no
         assert gone <= set(passage) and len(gone) >= 14
 
 
+@pytest.mark.parametrize("sizes", [(30, 30), (1, 55), (55, 1), (2, 50, 2), (40, 0, 40)])
+def test_a_passage_of_few_long_lines_goes_whole_whatever_surrounds_it(frame, sizes):
+    passage = [prose(("shared", number), size) for number, size in enumerate(sizes)]
+    own = {n: (lines((n, "head"), n % 4, n + 2), lines((n, "tail"), n % 3, 3)) for n in range(24)}
+    docs = [(n, "\n".join(before + passage + after)) for n, (before, after) in own.items()]
+    cleaned = [(n, "\n".join(before + after), len(sizes)) for n, (before, after) in own.items()]
+    assert_same_rows(remove_repeated_chunks(frame(docs, DOCS)), [(*docs[0], 0), *cleaned[1:]])
+
+
+def test_short_lines_are_cut_seldom_and_alike_at_every_shift(frame):
+    menu = lines("menu", 600, words=1)
+    docs = frame([(n, "\n".join(lines(n, n) + menu + lines(-n, 2))) for n in range(6)], DOCS)
+    cuts = {
+        tuple(last - shift for _, last in spans if 1 < last - shift < len(menu))
+        for shift, spans in docs.select("doc_id", chunk_spans(F.split("text", "\n"))).collect()
+    }
+    assert len(cuts) == 1
+    expected = 3 * sum(map(len, menu)) / line_dedup.SPACING
+    assert len(cuts.pop()) == pytest.approx(expected, rel=0.4)
+
+
 def test_odd_rows_and_clashing_columns(frame):
     text, long = "\n".join(lines("copy", 7)), "\n".join(lines("long", 20_000))
     cases = [
@@ -67,8 +89,8 @@ def test_odd_rows_and_clashing_columns(frame):
 
 
 def test_equal_hashes_alone_remove_nothing(frame, monkeypatch):
-    def every_chunk(keyed, window, spacing, min_bytes):
-        spans = chunk_spans(F.split("text", "\n"), window, spacing)
+    def every_chunk(keyed, reach, spacing, min_bytes):
+        spans = chunk_spans(F.split("text", "\n"), reach, spacing)
         return keyed.select("key", F.explode(spans).alias("span"))
 
     monkeypatch.setattr(line_dedup, "_chunks_with_repeated_hashes", every_chunk)
