@@ -92,18 +92,23 @@ def write_shards(sharded: DataFrame, path: str) -> None:
 
 
 def _assign_shards(permuted: DataFrame, shards: int, seed: int) -> DataFrame:
-    rows = permuted.withColumn("sender", F.shiftright("position", _ROW_BITS))
-    sizes = dict(sorted(rows.groupBy("sender").count().collect()))
-    cuts = [
-        (sender, shard, stop - count, stop)
+    """Cut each partition into runs of positions, one for each cell in its row of the matrix."""
+    senders = permuted.groupBy(F.shiftright("position", _ROW_BITS))
+    sizes = dict(sorted(senders.count().collect()))
+    runs = [
+        (shard, first, first + count - 1)
         for sender, counts in zip(sizes, communication_matrix(list(sizes.values()), shards, seed))
-        for shard, (count, stop) in enumerate(zip(counts, accumulate(counts)))
-        if count
+        for shard, first in enumerate(accumulate(counts[:-1], initial=sender << _ROW_BITS))
+        if (count := counts[shard])
     ]
-    matrix = small_frame(rows.sparkSession, cuts, "sender long, shard int, start long, stop long")
-    place = F.col("position").bitwiseAND(2**_ROW_BITS - 1)
-    return rows.join(F.broadcast(matrix), "sender").where(
-        (place >= F.col("start")) & (place < F.col("stop"))
+    # Joined by stretches of a run's mean length, a row meets about two runs, not one per shard.
+    length = sum(sizes.values()) // max(len(runs), 1) + 1
+    matrix = small_frame(permuted.sparkSession, runs, "shard int, first long, last long")
+    stretches = F.expr(f"explode(sequence(first DIV {length}, last DIV {length}))")
+    return (
+        permuted.withColumn("stretch", F.expr(f"position DIV {length}"))
+        .join(F.broadcast(matrix.withColumn("stretch", stretches)), "stretch")
+        .where("position BETWEEN first AND last")
     )
 
 

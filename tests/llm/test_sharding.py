@@ -51,6 +51,13 @@ def test_sorted_input_is_mixed_anew_by_each_seed(spark, monkeypatch):
     assert neighbours_together == pytest.approx(1 / 7, abs=0.02)
 
 
+def test_uneven_partitions_fill_a_thousand_shards(spark):
+    rows = spark.range(20_000, numPartitions=1).union(spark.range(20_000, 20_011, numPartitions=6))
+    found = tuples(shuffle_into_shards(rows, 1000))
+    assert sorted(row[0] for row in found) == list(range(20_011))
+    assert_equal_and_gapless([row[1:] for row in found], 1000)
+
+
 def test_odd_rows_and_clashing_columns_pass_through(frame):
     rows = [(None, None, None, 5), (1, "", 2, 5), (2, "é" * 10**6, 3, 5), *[(3, "same", 4, 5)] * 20]
     result = shuffle_into_shards(frame(rows, f"{DOCS}, position int, shard int"), 30)
