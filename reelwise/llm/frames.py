@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from threading import Lock
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,6 +12,9 @@ from pyspark.sql import functions as F
 from reelwise.scratch import materialize
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# One stack of earlier values per session, so that the last thread to finish restores the original.
+_EARLIER_CLEANUP: WeakKeyDictionary[SparkSession, list[str]] = WeakKeyDictionary()
+_CLEANUP_LOCK = Lock()
 
 
 def store(rows: DataFrame, label: str) -> DataFrame:
@@ -18,12 +23,15 @@ def store(rows: DataFrame, label: str) -> DataFrame:
     Those files are as large as the corpus, and would otherwise stay until a garbage collection.
     """
     settings = rows.sparkSession.conf
-    earlier = settings.get(_SHUFFLE_CLEANUP)
-    settings.set(_SHUFFLE_CLEANUP, "true")
+    with _CLEANUP_LOCK:
+        earlier = _EARLIER_CLEANUP.setdefault(rows.sparkSession, [])
+        earlier.append(settings.get(_SHUFFLE_CLEANUP))
+        settings.set(_SHUFFLE_CLEANUP, "true")
     try:
         return materialize(rows, label, compression="zstd")
     finally:
-        settings.set(_SHUFFLE_CLEANUP, earlier)
+        with _CLEANUP_LOCK:
+            settings.set(_SHUFFLE_CLEANUP, earlier.pop())
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

@@ -1,6 +1,8 @@
-"""Word hashes, connected components and the command line."""
+"""Word hashes, connected components, scratch tables and the command line."""
 
 import random
+from concurrent.futures import ThreadPoolExecutor
+from threading import Event
 
 import numpy as np
 import pyarrow as pa
@@ -8,6 +10,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from reelwise.llm import frames
 from reelwise.llm.__main__ import main
 from reelwise.llm.arrays import slices
 from reelwise.llm.components import connected_components
@@ -44,6 +47,27 @@ def test_components_of_a_chain_and_a_star_spread_over_tasks(frame, configure, no
     assert sorted(tuples(result)) == sorted(pair for pair in expected.items() if pair[0] != pair[1])
 
 
+def test_overlapping_stores_leave_the_settings_as_they_were(spark, configure, monkeypatch):
+    configure(frames._SHUFFLE_CLEANUP, "false")
+    began, may_end = ({label: Event() for label in ("first", "second")} for _ in range(2))
+
+    def write(rows, label, **options):
+        began[label].set()
+        assert may_end[label].wait(30)
+        return spark.conf.get(frames._SHUFFLE_CLEANUP)
+
+    monkeypatch.setattr(frames, "materialize", write)
+    with ThreadPoolExecutor(2) as pool:
+        running = {}
+        for label in began:
+            running[label] = pool.submit(frames.store, spark.range(1), label)
+            assert began[label].wait(30)
+        for label, stored in running.items():
+            may_end[label].set()
+            assert stored.result() == "true"
+    assert spark.conf.get(frames._SHUFFLE_CLEANUP) == "false"
+
+
 def test_command_line_writes_a_query_and_never_over_a_folder(spark, small_tables, tmp_path):
     arguments = ["document_shards", "--tables", small_tables, "--output", str(tmp_path / "out")]
     main(arguments)
