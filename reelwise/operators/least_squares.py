@@ -105,20 +105,19 @@ def sweeps(
     depends on the lineage of the one before, so a lost executor costs only a part of one sweep.
     A sweep's vectors can be read until the next sweep is asked for.
     """
-    solver = Solver(vector_length(movies), reg_param)
     rated = distinct_ids(cleaned, "movie_id")
     start = movies.join(rated, "movie_id", "left_semi").select("movie_id", "features")
     few = fetch_at_most(start, broadcast_movies)
     if few is None:
-        return _joined_sweeps(cleaned, start, solver)
-    return _broadcast_sweeps(cleaned, few, solver)
+        return _joined_sweeps(cleaned, start, reg_param)
+    return _broadcast_sweeps(cleaned, few, reg_param)
 
 
-def _joined_sweeps(cleaned: DataFrame, start: DataFrame, solver: Solver) -> Iterator[Sweep]:
+def _joined_sweeps(cleaned: DataFrame, start: DataFrame, reg_param: float) -> Iterator[Sweep]:
     """Sweeps for any number of movies: each side is joined to the ratings, fitted and written."""
     skews = {key: KeySkew(cleaned, other) for key, other in _OTHER_SIDE.items()}
     movies = materialize(start, "vectors")
-    ids = movies.select("movie_id")
+    solver, ids = Solver(vector_length(movies), reg_param), movies.select("movie_id")
     kept = materialize(lookup_join(cleaned, ids, "movie_id", "left_semi", skews["user_id"]), "kept")
 
     def fit(key: str, fixed: DataFrame) -> DataFrame:
@@ -132,13 +131,14 @@ def _joined_sweeps(cleaned: DataFrame, start: DataFrame, solver: Solver) -> Iter
         release(users)
 
 
-def _broadcast_sweeps(cleaned: DataFrame, movies: pa.Table, solver: Solver) -> Iterator[Sweep]:
+def _broadcast_sweeps(cleaned: DataFrame, movies: pa.Table, reg_param: float) -> Iterator[Sweep]:
     """Sweeps for few enough movies to broadcast, which also bounds the ratings of one user.
 
     The ratings are grouped by user once. A sweep is then one scan, in which each task fits its
     users and sums up what they say about each movie; only those sums are shuffled.
     """
     spark = cleaned.sparkSession
+    solver = Solver(len(movies["features"][0]) if len(movies) else 1, reg_param)
     ids = F.broadcast(spark.createDataFrame(movies.select(["movie_id"])))
     histories = materialize(
         cleaned.join(ids, "movie_id", "left_semi")
