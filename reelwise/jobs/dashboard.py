@@ -12,10 +12,9 @@ from pyspark.sql.types import StructType
 
 from reelwise.functions.titles import year_from_pattern
 from reelwise.operators import catalog, profiling, reports
-from reelwise.operators.frames import fits_broadcast, small_frame
+from reelwise.operators.frames import small_frame
 from reelwise.operators.merged import enrich_ratings
 from reelwise.operators.profiling import NumericProfile
-from reelwise.scratch import materialize
 from reelwise.session import run_together
 from reelwise.sources.versions import latest_version, new_version
 
@@ -36,12 +35,12 @@ def _views(movies: DataFrame, ratings: DataFrame) -> dict[str, dict[str, _Builde
     def profile_numbers() -> tuple[DataFrame, ...]:
         years = catalog.with_release_year(movies, year_from_pattern).drop("title", "genres")
         rows = enrich_ratings(ratings, years)
-        # Many passes read these rows. If the join takes a shuffle, it should take only one.
-        rows = rows if fits_broadcast(years) else materialize(rows, "merged")
-        profile = NumericProfile(rows)
-        return rows, profile.summary(), *profile.boxes_and_histograms()
+        # Numbering writes the merged rows down, so the other passes need not join them again.
+        series = profiling.numeric_series(rows, rows.columns, SERIES_ORDER)
+        profile = NumericProfile(series, rows.columns)
+        return series, profile.summary(), *profile.boxes_and_histograms()
 
-    (users, tallies, values), (numbers, summary, boxes, histograms) = run_together(
+    (users, tallies, values), (series, summary, boxes, histograms) = run_together(
         movies.sparkSession, [partial(reports.roll_up, ratings), profile_numbers]
     )
     stars = reports.rating_profile(values)
@@ -69,12 +68,12 @@ def _views(movies: DataFrame, ratings: DataFrame) -> dict[str, dict[str, _Builde
         "rating_by_year": {
             "years": lambda: reports.avg_rating_by_year(tallies, movies, year_from_pattern),
         },
-        "correlation": {"matrix": lambda: profiling.correlation_matrix(numbers)},
+        "correlation": {"matrix": lambda: profiling.correlation_matrix(series.drop("row_index"))},
         "numeric_columns": {
             "summary": lambda: summary,
             "boxes": lambda: boxes,
             "histograms": lambda: histograms,
-            "series": lambda: profiling.numeric_series(numbers, numbers.columns, SERIES_ORDER),
+            "series": lambda: series,
         },
         "categorical_columns": {
             "top_values": lambda: profiling.top_values(counts, MAX_TOP_CATEGORIES),

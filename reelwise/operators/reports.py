@@ -140,6 +140,7 @@ def roll_up(ratings: DataFrame) -> Rollup:
         .groupingSets([[key] for key in keys], *keys)
         .agg(grouped_by.alias("grouped_by"), *_tallies(F.col("value"))),
         "rollup",
+        partition_by=["grouped_by"],
     )
 
     def part(key: str, *more: str) -> DataFrame:

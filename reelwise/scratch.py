@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import posixpath
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
 from weakref import WeakKeyDictionary
@@ -53,16 +53,19 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
             files.remove_temporary_folder(spark, folder)
 
 
-def materialize(rows: DataFrame, label: str, **options: str) -> DataFrame:
+def materialize(
+    rows: DataFrame, label: str, partition_by: Sequence[str] = (), **options: str
+) -> DataFrame:
     """Write ``rows`` to a scratch table, with these Parquet options, and read them from there.
 
     This cuts the lineage in a way that survives the loss of executors, and it tells the optimizer
-    the true size of the rows, so that it broadcasts them only if they are small.
+    the true size of the rows, so that it broadcasts them only if they are small. Columns in
+    ``partition_by`` come last, and a filter on them reads only the matching folders.
     """
     spark = rows.sparkSession
     folder = scratch_folder(spark, label)
     path = posixpath.join(folder, "rows")
-    rows.write.options(**options).parquet(path)
+    rows.write.options(**options).parquet(path, partitionBy=list(partition_by) or None)
     table = spark.read.schema(rows.schema).parquet(path)
     _TABLE_FOLDERS[table] = folder
     return table

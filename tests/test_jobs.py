@@ -83,6 +83,8 @@ def test_dashboard_stores_all_nine_views(spark, request, source, tmp_path):
         assert dashboard.read_dataset(spark, output, view, dataset).count() == count
     for name, statement in DASHBOARD_STATEMENTS.items():
         assert_matches_sql(dashboard.read_dataset(spark, output, *name), statement, folder)
+    series = dashboard.read_dataset(spark, output, "numeric_columns", "series")
+    assert_matches_sql(series.select("row_index", "rating"), profiles_sql.RATING_SERIES, folder)
 
 
 def test_merging_the_same_ratings_again_changes_nothing(spark, frame, tmp_path):
