@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelwise.llm.decontamination import drop_contaminated, find_leaks
+from reelwise.llm.decontamination import drop_contaminated, find_leaks, with_lines_as_items
 from reelwise.llm.frames import store
 from reelwise.llm.line_dedup import remove_repeated_chunks
 from reelwise.llm.near_dedup import drop_near_duplicates
@@ -42,8 +42,8 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold an item of ``benchmark``."""
-    leaks = find_leaks(docs, read_corpus_table(spark, sf_dir, "benchmark"))
+    """Drop the documents that hold an item of ``benchmark``, or a long line left over from one."""
+    leaks = find_leaks(docs, with_lines_as_items(read_corpus_table(spark, sf_dir, "benchmark")))
     return drop_contaminated(docs, leaks).select(*DOCUMENT_COLUMNS)
 
 

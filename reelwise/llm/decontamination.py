@@ -25,6 +25,7 @@ from reelwise.llm.words import Tokens, ngrams, text_runs, words
 from reelwise.scratch import release
 
 _LEAKS = "doc_id long, item_id long, similarity double"
+_WORD = r"[\pL\pN\pM]+"
 
 
 class Matching(NamedTuple):
@@ -72,6 +73,23 @@ def find_leaks(
     return reduce(DataFrame.union, found)
 
 
+def with_lines_as_items(benchmark: DataFrame, min_words: int = 13) -> DataFrame:
+    """The ``item_id`` and ``text`` of each item, and of each of its lines of ``min_words``.
+
+    Seeking these too finds an item that has lost some of its lines. A line that different items
+    share, such as an instruction, is not added. Null and empty items add nothing.
+    """
+    line = F.explode(F.split("text", "\n")).alias("line")
+    lines = (
+        benchmark.select("item_id", F.xxhash64("text").alias("item"), line)
+        .where(F.regexp_count("line", F.lit(_WORD)) >= min_words)
+        .groupBy("line")
+        .agg(F.min("item_id").alias("item_id"), (F.min("item") == F.max("item")).alias("is_own"))
+        .where("is_own")
+    )
+    return benchmark.select("item_id", "text").union(lines.select("item_id", "line"))
+
+
 def flag_contaminated(docs: DataFrame, leaks: DataFrame) -> DataFrame:
     """Per document: ``doc_id``, ``contaminated``, ``n_items`` and the best ``similarity``, or 0."""
     summary = leaks.groupBy("doc_id").agg(

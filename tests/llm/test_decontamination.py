@@ -9,7 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from reelwise.llm import queries
-from reelwise.llm.decontamination import drop_contaminated, find_leaks
+from reelwise.llm.decontamination import drop_contaminated, find_leaks, with_lines_as_items
 from reelwise.llm.simhash import HammingIndex, WindowHasher
 from reelwise.llm.words import words
 from tests.llm.corpus import DOCS, edited, plain_words, prose, shingle_counts
@@ -79,6 +79,16 @@ def test_most_edited_items_are_found(frame):
     assert all(doc_id == item_id and 0.8 <= similarity < 1 for doc_id, item_id, similarity in found)
 
 
+def test_a_long_line_gives_its_item_away_unless_other_items_share_it(frame):
+    instruction, question, answer = prose("instruction", 30), prose("ask", 13), prose("reply", 12)
+    item = "\n".join([instruction, question, answer])
+    items = [(1, item), (1, item), (2, f"{instruction}\n{prose(2, 20)}"), (3, None), (None, "")]
+    items = frame([(*each, 0) for each in items], f"{ITEMS}, line int")
+    held = [instruction, question, answer, item]
+    docs = frame([(n, f"{prose(n, 9)} {text}\nThe end.") for n, text in enumerate(held)], DOCS)
+    assert set(tuples(find_leaks(docs, with_lines_as_items(items)))) == {(1, 1, 1.0), (3, 1, 1.0)}
+
+
 def test_odd_rows_and_clashing_columns(frame):
     item = prose("item", 20)
     items = frame([(1, item), (1, item), (None, item), (2, None), (3, ""), (4, "a b")], ITEMS)

@@ -32,15 +32,16 @@ def test_each_stage_drops_its_own_cases_and_keeps_the_rest(spark, write_tables):
     texts |= {n: prose(n, 200).upper().replace(" ", " $$$ ") for n in range(100, 112)}
     texts |= {40: texts[0], 41: f"{texts[1]}\nA new end.", 42: edited(texts[30], 50), 43: ""}
     texts[44] = f"{prose('before', 100)} {prose('item', 25)} {prose('after', 100)}"
+    texts[45] = f"{prose('start', 100)}\n{prose('answer', 20)} {prose('finish', 100)}"
     documents = [(n, text, None, "web", text and len(text) or 0, 0) for n, text in texts.items()]
     folder = write_tables(
         documents=[*documents, documents[5]],
         labels=[(n, int(n < 100), 0) for n in [*range(25), 32, 43, *range(100, 110)]],
-        benchmark=[(1, prose("item", 25))],
+        benchmark=[(1, prose("item", 25)), (2, f"{prose('question', 30)}\n{prose('answer', 20)}")],
     )
     docs, remaining = spark.read.parquet(f"{folder}/documents.parquet"), set(texts)
     *filters, (_, pack) = corpus_pipeline.STAGES
-    planted = [range(100, 112), [40], [42, 43], [44]]
+    planted = [range(100, 112), [40], [42, 43], [44, 45]]
     for (name, stage), dropped in zip(filters, planted, strict=True):
         docs = store(stage(spark, docs, folder), name)
         remaining -= set(dropped)
