@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import math
 import struct
+from collections.abc import Callable
 from typing import NamedTuple
 
 import numpy as np
@@ -47,6 +48,15 @@ class Blocks(NamedTuple):
             hops += 1
         return cls(max(math.ceil(count ** (1 / hops)), 2), hops)
 
+    @property
+    def size(self) -> int:
+        """How many blocks there are."""
+        return self.fan_out**self.hops
+
+    def ranges_of(self, keys: np.ndarray) -> np.ndarray:
+        """The number of each key's range."""
+        return (keys // np.uint64(2**64 // self.size + 1)).astype(np.int64)
+
     def deal(self, texts: DataFrame, marks: DataFrame) -> GroupedData:
         """Group rows into blocks by their ``key``, along with the keys in ``marks``.
 
@@ -55,7 +65,7 @@ class Blocks(NamedTuple):
         rows = texts.withColumn("is_mark", F.lit(False)).unionByName(
             marks.select("key", F.lit(True).alias("is_mark")), allowMissingColumns=True
         )
-        block = F.pmod(F.xxhash64("key"), self.fan_out**self.hops)
+        block = F.pmod(F.xxhash64("key"), self.size)
         return rows.withColumn("block", block).groupBy("block")
 
     def requests(
@@ -65,8 +75,7 @@ class Blocks(NamedTuple):
         sender = group["block"][0].as_py()
         # At each hop, one digit of the sender's number gives way to that digit of the key's range.
         digit_value = self.fan_out ** (self.hops - 1 - hop)
-        key_ranges = keys // np.uint64(2**64 // self.fan_out**self.hops + 1)
-        digits = (key_ranges // digit_value % self.fan_out).astype(np.int64)
+        digits = self.ranges_of(keys) // digit_value % self.fan_out
         cuts = np.searchsorted(digits, np.arange(self.fan_out + 1)).tolist()
         lowest = sender - sender // digit_value % self.fan_out * digit_value
         rows = [
@@ -81,12 +90,20 @@ class Blocks(NamedTuple):
         ]
         return pa.Table.from_pylist(rows, _MESSAGES)
 
-    def answers(self, requests: DataFrame, hop: int = 0) -> DataFrame:
-        """The replies to all blocks' requests. :func:`totals` reads those of one ``block``."""
+    def answers(
+        self,
+        requests: DataFrame,
+        finish: Callable[[np.ndarray], np.ndarray] = np.asarray,
+        hop: int = 0,
+    ) -> DataFrame:
+        """The replies to all blocks' requests. :func:`totals` reads those of one ``block``.
+
+        ``finish`` sees the sums of a whole range of keys, and gives the measures to reply with.
+        """
 
         def reply_with_sums(received: pa.Table) -> pa.Table:
             inbox = _Inbox(received)
-            return inbox.replies(inbox.sums())
+            return inbox.replies(finish(inbox.sums()))
 
         def pass_sums_on(received: pa.Table) -> pa.Table:
             inbox = _Inbox(received)
@@ -98,7 +115,7 @@ class Blocks(NamedTuple):
         groups = requests.groupBy("block")
         if hop == self.hops - 1:
             return groups.applyInArrow(reply_with_sums, MESSAGES)
-        answers = self.answers(groups.applyInArrow(pass_sums_on, MESSAGES), hop + 1)
+        answers = self.answers(groups.applyInArrow(pass_sums_on, MESSAGES), finish, hop + 1)
         return groups.cogroup(answers.groupBy("block")).applyInArrow(pass_totals_back, MESSAGES)
 
 

@@ -3,7 +3,8 @@
 A target model is counted from the wanted documents and a background model from all. They match in
 order, smoothing and vocabulary, so a token's two losses differ only through the text behind them.
 Neither model is ever gathered in one place: each block of documents gets back the exact
-corpus-wide counts of just its own n-grams.
+corpus-wide counts of just its own n-grams. A first exchange numbers the shared vocabulary, so that
+the n-grams of the second travel under short keys.
 """
 
 from __future__ import annotations
@@ -17,10 +18,11 @@ from pyspark.sql import functions as F
 
 from reelwise.llm.corpus_counts import MESSAGES, Blocks, marked_rows, sums_by, totals
 from reelwise.llm.frames import long_id, shuffle_partitions
-from reelwise.llm.words import Tokens, ngrams, padded, words
+from reelwise.llm.ngram_keys import FIRST_NUMBER, ngram_keys
+from reelwise.llm.words import Tokens, words
 
 _SCORES = "doc_id long, n_tokens long, target_loss double, background_loss double, score double"
-_UNKNOWN_WORD = np.uint64(1)
+_UNKNOWN_WORD = FIRST_NUMBER
 # The vocabulary's size is summed like an n-gram's count, under the last key and in small fractions.
 _VOCABULARY_KEY = np.uint64(2**64 - 1)
 _ONE_WORD = 2**20
@@ -77,8 +79,13 @@ def cross_entropy_difference(
         keys, places = np.unique(tokens.hashes, return_inverse=True)
         return blocks.requests(block, keys, sums_by(places, [is_target[tokens.owners]]))
 
+    def rank_words(sums: np.ndarray) -> np.ndarray:
+        uses = sums[0]
+        ranks = np.argsort(np.argsort(-uses, kind="stable"))
+        return np.array([uses, ranks]) * (uses >= min_count)
+
     def count_ngrams(block: pa.Table, answers: pa.Table) -> pa.Table:
-        found = _occurrences(block, totals(answers)[0], min_count, order)
+        found = _occurrences(block, answers, blocks, order)
         measures = [found.weights * found.is_target[found.owners], found.weights]
         share = [round(found.vocabulary * _ONE_WORD), 0]
         counts = np.column_stack([sums_by(found.places, measures), share])
@@ -86,32 +93,33 @@ def cross_entropy_difference(
 
     def score(block: pa.Table, answers: pa.Table) -> pa.Table:
         of_words = answers["of_words"].to_numpy()
-        found = _occurrences(block, totals(answers.filter(of_words))[0], min_count, order)
+        found = _occurrences(block, answers.filter(of_words), blocks, order)
         counts = totals(answers.filter(~of_words), measures=2)
         # Besides the words, the models know the unknown word and the end mark.
         vocabulary = round(counts[0, -1] / _ONE_WORD) + 2
         return _score_texts(found, counts, order, smoothing, vocabulary)
 
     dealt = blocks.deal(texts, marks)
-    word_counts = blocks.answers(dealt.applyInArrow(count_words, MESSAGES))
+    word_counts = blocks.answers(dealt.applyInArrow(count_words, MESSAGES), rank_words)
     requests = dealt.cogroup(word_counts.groupBy("block")).applyInArrow(count_ngrams, MESSAGES)
     ngram_counts = blocks.answers(requests).withColumn("of_words", F.lit(False))
     counts = word_counts.withColumn("of_words", F.lit(True)).union(ngram_counts)
     return dealt.cogroup(counts.groupBy("block")).applyInArrow(score, _SCORES)
 
 
-def _occurrences(block: pa.Table, uses: np.ndarray, min_count: int, order: int) -> _Occurrences:
-    """``uses`` tells how often all targets use each of the block's words, in ascending order."""
+def _occurrences(block: pa.Table, answers: pa.Table, blocks: Blocks, order: int) -> _Occurrences:
+    """``answers`` has each known word's uses in all targets and its rank in its range of keys."""
     rows, is_target = marked_rows(block)
     written = words(rows["text"])
-    which = np.unique(written.hashes, return_inverse=True)[1]
-    is_known = uses[which] >= min_count
-    vocabulary = float((1 / uses[which[is_known & is_target[written.owners]]]).sum())
-    tokens = Tokens(np.where(is_known, written.hashes, _UNKNOWN_WORD), written.offsets)
-    grams = [ngrams(padded(tokens, n - 1, 1), n) for n in range(1, order + 1)]
-    lengths = grams[0].sizes
-    every = np.concatenate([np.zeros(len(rows), np.uint64), *(each.hashes for each in grams)])
-    owners = np.concatenate([np.arange(len(rows)), *[grams[0].owners] * order], dtype=np.int32)
+    distinct, which = np.unique(written.hashes, return_inverse=True)
+    uses, ranks = totals(answers, measures=2)
+    numbers = _UNKNOWN_WORD + (uses > 0) * (1 + ranks * blocks.size + blocks.ranges_of(distinct))
+    in_targets = uses[which[is_target[written.owners]]]
+    vocabulary = float((1 / in_targets[in_targets > 0]).sum())
+    grams = ngram_keys(Tokens(which, written.offsets), numbers, order)
+    lengths, texts = written.sizes + 1, np.arange(len(rows), dtype=np.int32)
+    every = np.concatenate([np.zeros(len(rows), np.uint64), *grams])
+    owners = np.concatenate([texts, *[texts.repeat(lengths)] * order])
     weights = np.ones(len(every), np.int32)
     weights[: len(rows)] = lengths
     keys, places = np.unique(every, return_inverse=True)

@@ -4,11 +4,15 @@ import math
 from collections import Counter
 from statistics import fmean
 
+import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
 from reelwise.llm import corpus_counts, queries
+from reelwise.llm.arrays import offsets_of
 from reelwise.llm.lm_scoring import cross_entropy_difference
+from reelwise.llm.ngram_keys import FIRST_NUMBER, ngram_keys
+from reelwise.llm.words import Tokens
 from tests.llm.corpus import DOCS, plain_words, prose
 from tests.support import assert_same_rows, tuples
 
@@ -47,6 +51,34 @@ def brute_force(docs, targets, order):
         yield n, len(plain_words(text)) + 1, *losses, losses[0] - losses[1]
 
 
+@pytest.mark.parametrize("order", [1, 2, 3, 5, 70])
+def test_keys_are_equal_exactly_where_the_ngrams_are(order):
+    numbers = np.array([2, 3, 3, 4, 4095, 4096, 2**21 - 1, 2**21, 2**31 - 1, 2**31, 2**40])
+    dice = np.random.default_rng(order)
+    texts = [dice.integers(len(numbers), size=size) for size in (0, 1, 3000, 0, 2)]
+    tokens = Tokens(np.concatenate(texts), offsets_of([len(text) for text in texts]))
+    framed = [[None] * order + numbers[text].tolist() + [None] for text in texts]
+    grams = [
+        tuple(text[at - back : at + 1])
+        for back in range(order)
+        for text in framed
+        for at in range(order, len(text))
+    ]
+    keys = ngram_keys(tokens, numbers, order).ravel().tolist()
+    assert len(set(zip(grams, keys, strict=True))) == len(set(grams)) == len(set(keys))
+    assert not {0, 2**64 - 1} & set(keys)
+
+
+def test_keys_are_short_and_fill_the_ranges_evenly_despite_a_common_word():
+    places = np.random.default_rng(0).integers(60_000, size=300_000)
+    places[::3] = 0
+    tokens = Tokens(places, offsets_of([len(places)]))
+    keys = np.unique(ngram_keys(tokens, FIRST_NUMBER + np.arange(60_000), 2))
+    assert not (keys % 2**32).any()
+    per_range = np.bincount(corpus_counts.Blocks(200, 1).ranges_of(keys), minlength=200)
+    assert per_range.max() < 1.2 * per_range.mean()
+
+
 def test_query_matches_brute_force(spark, small_tables):
     docs = tuples(pq.read_table(f"{small_tables}/documents.parquet", columns=["doc_id", "text"]))
     labels = tuples(pq.read_table(f"{small_tables}/labels.parquet"))
