@@ -191,7 +191,10 @@ def _link_within_buckets(sets: DataFrame, threshold: float) -> DataFrame:
     profile = F.struct("centrality", "doc_id", "total", "shared").alias("text")
     banded = sets.select(F.explode("bands").alias("bucket"), profile)
     banded, pairs = _pairs_with_centres(banded, threshold)
-    classes = connected_components(_verified(pairs, sets, threshold))
+    # Two Python steps in one stage would leave every core with a second worker for good.
+    links = store(_verified(pairs, sets, threshold), "links")
+    classes = connected_components(links)
+    release(links)
     unresolved = _entries_of_mixed_buckets(banded, classes, threshold)
     # Two texts whose rarest common shingle is this one can share no more than remains from it on.
     rarest = (
