@@ -1,8 +1,10 @@
 """Finding the documents that hold a benchmark item, verbatim or lightly edited.
 
 Windows of about each item's size slide over the documents. A window whose SimHash is within a
-Hamming radius of one of the item's own windows makes a candidate, and the exact weighted overlap of
-shingles then decides. The corpus is only scanned, never shuffled.
+Hamming radius of one of the item's own windows makes a candidate. Edits can push every window out
+of the radius, so each of the item's anchors makes one too: shingles that weigh so much together
+that no stretch reaches the threshold without any of them. The exact weighted overlap of shingles
+then decides, and no leak is missed. The corpus is only scanned, never shuffled.
 """
 
 from __future__ import annotations
@@ -161,6 +163,13 @@ class _Item:
         weights = np.log1p(item_count / frequency)
         self._shares = weights / (weights @ self._counts)
 
+    def anchors(self, threshold: float) -> np.ndarray:
+        """The rarest shingles, so many that all the others together stay below the threshold."""
+        order = np.argsort(self._shares, kind="stable")
+        reached = np.cumsum((self._shares * self._counts)[order])
+        # The margin covers the rounding of overlaps.
+        return self._keys[order[reached >= threshold - 1e-9]]
+
     def best_overlap(self, shingles: np.ndarray) -> float:
         """The largest share of this item's weight within an item's length of the shingles."""
         which = np.minimum(np.searchsorted(self._keys, shingles), len(self._keys) - 1)
@@ -179,7 +188,7 @@ class _Item:
 
 
 class _ItemIndex:
-    """A block of items with a Hamming index for each shape of window."""
+    """A block of items with a Hamming index for each shape of window, and one of its anchors."""
 
     def __init__(self, items: pa.Table, item_count: int, matching: Matching):
         tokens = words(items["text"])
@@ -198,25 +207,31 @@ class _ItemIndex:
             _, fingerprints = WindowHasher(Tokens(hashes, offsets_of(sizes)), size).windows(size, 1)
             index = HammingIndex(fingerprints, matching.radius)
             self._indexes[size, stride] = index, np.repeat(numbers, sizes - size + 1)
+        anchors = [item.anchors(matching.threshold) for item in self._items.values()]
+        self._anchors = HammingIndex(np.concatenate([np.empty(0, np.uint64), *anchors]), 0)
+        self._anchor_owners = np.repeat(list(self._items), [len(each) for each in anchors])
 
     def search(self, tokens: Tokens) -> dict[tuple[int, int], float]:
         """The similarity for each number of a text and of an item that it holds."""
         shingles, offsets = ngrams(tokens, self._matching.shingle_words)
         found = {}
-        for row, number, start, stop in self._candidates(tokens):
+        for row, number, start, stop in self._candidates(tokens, Tokens(shingles, offsets)):
             stretch = shingles[offsets[row] : offsets[row + 1]][max(start, 0) : stop]
             similarity = self._items[number].best_overlap(stretch)
             if similarity >= found.get((row, number), self._matching.threshold):
                 found[row, number] = similarity
         return found
 
-    def _candidates(self, tokens: Tokens) -> Iterator[tuple[int, int, int, int]]:
-        """Text, item and the stretch of words around each cluster of matching windows."""
+    def _candidates(self, tokens: Tokens, shingles: Tokens) -> Iterator[tuple[int, int, int, int]]:
+        """Text, item and the stretch of words around each cluster of windows and anchors found."""
         hasher, hits = WindowHasher(tokens, self._longest), [np.empty(0, np.int64)]
         for window, (index, owners) in self._indexes.items():
             starts, fingerprints = hasher.windows(*window)
             for probe, entry in index.matches(fingerprints):
                 hits.append(np.unique(owners[entry] << 32 | starts[probe]))
+        starts = ranges(tokens.offsets[:-1], shingles.sizes)
+        for probe, entry in self._anchors.matches(shingles.hashes):
+            hits.append(self._anchor_owners[entry] << 32 | starts[probe])
         numbers, at = np.divmod(np.unique(np.concatenate(hits)), 2**32)
         rows = np.searchsorted(tokens.offsets, at, "right") - 1
         at, reach = at - tokens.offsets[rows], self._sizes[numbers]

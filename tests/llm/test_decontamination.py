@@ -79,6 +79,26 @@ def test_most_edited_items_are_found(frame):
     assert all(doc_id == item_id and 0.8 <= similarity < 1 for doc_id, item_id, similarity in found)
 
 
+def test_items_with_several_changed_words_match_brute_force(frame):
+    # The items and their damaged copies are made up for the test.
+    items = [(n, prose(n, 29 + n)) for n in range(40)]
+    items += [(100 + n, f"{prose('instruction', 20)} {prose((n, 'ask'), 25)}") for n in range(5)]
+    items.append((200, f"{'over and over ' * 9}{prose('tail', 20)}"))
+    docs = []
+    for number, text in items:
+        own, middle = text.split(), len(text.split()) // 2
+        copies = [edited(text, *range(middle, middle + count)) for count in range(1, 8)]
+        copies.append(edited(text, middle - 6, middle + 6))
+        copies.append(" ".join(own[:middle] + own[middle + 3 :]))
+        copies.append(" ".join([*own[:middle], prose("inserted", 3), *own[middle:]]))
+        docs += [f"{prose('before', number % 9)} {copy} {prose('end', 9)}" for copy in copies]
+        docs.append("too short")
+    docs = list(enumerate(docs))
+    expected = list(brute_force(docs, items))
+    assert len(expected) > 200
+    assert_same_rows(find_leaks(frame(docs, DOCS), frame(items, ITEMS)), expected)
+
+
 def test_a_long_line_gives_its_item_away_unless_other_items_share_it(frame):
     instruction, question, answer = prose("instruction", 30), prose("ask", 13), prose("reply", 12)
     item = "\n".join([instruction, question, answer])
