@@ -80,7 +80,9 @@ def _templates(
     outlines: DataFrame, min_pages: int, min_share: float, prose_share: float
 ) -> DataFrame:
     """Per ``host``, the hashes of its ``template``: at most a mean page's over ``min_share``."""
-    hashes = F.max(F.array_distinct("subtrees.hash")).alias("hashes")
+    # A subtree may be prose on short pages only, so it is counted without its last bit.
+    unmarked = F.transform("subtrees.hash", lambda each: each - each % 2)
+    hashes = F.max(F.array_distinct(unmarked)).alias("hashes")
     distinct = store(outlines.groupBy("host", "content").agg(hashes), "distinct-pages")
     sizes = store(
         distinct.groupBy("host").agg(F.count("*").alias("pages")).where(f"pages >= {min_pages}"),
@@ -93,6 +95,7 @@ def _templates(
         .count()
         .where(F.col("count") >= min_pages)
         .join(sizes, "host")
+        .withColumn("hash", F.explode(F.array("hash", F.col("hash") + 1)))
         .where(F.col("count") >= needed * F.col("pages"))
         .groupBy("host")
         .agg(F.collect_list("hash").alias("template")),

@@ -63,19 +63,18 @@ def outline(html: str) -> dict[str, list]:
 
     A block is None where the page itself declares it not to be main text. A subtree has a ``hash``
     of its place, its tags and its text, and its ``first`` and ``last`` block from 1. The hash is
-    odd for prose: a paragraph or the like, a part of the declared article, or most of the page.
+    odd for prose: a paragraph or the like, or most of the page's main text.
     """
     page = _Page()
     # Browsers read marked sections as comments, whereas HTMLParser fails on some of them.
     page.feed(html.replace("<![", "<! ["))
     page.close()
-    is_main, is_declared = page.main_blocks()
-    blocks = [text if wanted else None for text, wanted in zip(page.blocks, is_main)]
+    blocks = [text if wanted else None for text, wanted in zip(page.blocks, page.main_blocks())]
     sizes = list(accumulate((len(text or "") for text in blocks), initial=0))
     subtrees = []
     for element in page.elements:
         size = sizes[element.stop] - sizes[element.start]
-        is_prose = size > 0 and (is_declared or element.tag in _PROSE or 2 * size > sizes[-1])
+        is_prose = size > 0 and (element.tag in _PROSE or 2 * size > sizes[-1])
         subtrees.append((element.digest // 4 * 2 + is_prose, element.start + 1, element.stop))
     return {"blocks": blocks, "subtrees": subtrees}
 
@@ -134,8 +133,8 @@ class _Page(HTMLParser):
             self._pop()
         self._end_block()
 
-    def main_blocks(self) -> tuple[list[bool], bool]:
-        """Which blocks may be main text, and whether the page declares where its article is."""
+    def main_blocks(self) -> list[bool]:
+        """Which blocks may be main text."""
         sizes = list(accumulate(map(len, self.blocks), initial=0))
         titles = list(accumulate((tag == "h1" for tag in self._tags), initial=0))
         paragraphs = list(accumulate((tag == "p" for tag in self._tags), initial=0))
@@ -157,8 +156,8 @@ class _Page(HTMLParser):
         for region in in_article, in_main:
             inside = [free and within for free, within in zip(is_free, region)]
             if any(wanted and not links for wanted, links in zip(inside, self._mostly_links)):
-                return inside, True
-        return [free and not links for free, links in zip(is_free, self._mostly_links)], False
+                return inside
+        return [free and not links for free, links in zip(is_free, self._mostly_links)]
 
     def _covered(self, elements: Iterable[_Element]) -> list[bool]:
         changes = [0] * (len(self.blocks) + 1)

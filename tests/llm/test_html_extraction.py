@@ -66,6 +66,20 @@ def test_unmarked_templates_go_by_host_and_quoted_prose_stays(frame, no_broadcas
     assert_same_rows(result.select("page_id", "text", "template_blocks"), expected)
 
 
+@pytest.mark.parametrize("region", ["main", "article"])
+def test_unmarked_templates_go_inside_a_declared_region(frame, region):
+    pages, expected = [], []
+    for n in range(20):
+        # On the first two pages, the terms are longer than the article.
+        paragraphs = [prose(n, 5 if n < 2 else 90), *["A common quote."] * (n % 2)]
+        body = "".join(f"<p>{text}</p>" for text in paragraphs)
+        notice = "<div><p>This section is in English.</p></div>" * (n < 12)
+        markup = f"<{region}>{notice}{body}<div>{prose('terms', 40)}</div></{region}>"
+        pages.append((n, f"http://big.test/{n}", markup))
+        expected.append((n, "\n".join(paragraphs)))
+    assert_same_rows(extract_main_text(frame(pages, PAGES)).select("page_id", "text"), expected)
+
+
 def test_odd_rows_and_clashing_columns(frame):
     paragraphs = [prose(n, 10) for n in range(10_000)]
     cases = [
