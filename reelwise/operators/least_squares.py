@@ -7,8 +7,10 @@ added up before the shuffle. So no task ever holds all the ratings of a blockbus
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from functools import partial
 from itertools import islice
 
 import pyarrow as pa
@@ -16,7 +18,8 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelwise.operators import normal_equations
+from reelwise.operators import block_equations, normal_equations
+from reelwise.operators.block_equations import PARCELS_SCHEMA
 from reelwise.operators.factors import FactorModel, vector_length
 from reelwise.operators.frames import fetch_at_most, small_frame
 from reelwise.operators.joins import KeySkew, lookup_join
@@ -27,11 +30,17 @@ from reelwise.scratch import materialize, release
 
 REG_PARAM = 0.01
 BROADCAST_MOVIES = 100_000
+# About the most ratings that pass through a block, and the most numbers in its vectors or its sums.
+BLOCK_SIZE = 64_000_000
 
 _OTHER_SIDE = {"user_id": "movie_id", "movie_id": "user_id"}
+_USERS_SCHEMA = "user_id bigint, features array<double>"
+# Every further block keeps a further core busy, but needs its own copies of the vectors.
+_FEWEST_BLOCKS = 6
 
 # The arithmetic is sent along with the tasks, so executors don't need this package installed.
 cloudpickle.register_pickle_by_value(normal_equations)
+cloudpickle.register_pickle_by_value(block_equations)
 
 
 def _sum_and_solve(
@@ -98,6 +107,7 @@ def sweeps(
     movies: DataFrame,
     reg_param: float = REG_PARAM,
     broadcast_movies: int = BROADCAST_MOVIES,
+    block_size: int = BLOCK_SIZE,
 ) -> Iterator[Sweep]:
     """Alternate without end, starting from the vectors in ``movies``.
 
@@ -109,26 +119,76 @@ def sweeps(
     start = movies.join(rated, "movie_id", "left_semi").select("movie_id", "features")
     few = fetch_at_most(start, broadcast_movies)
     if few is None:
-        return _joined_sweeps(cleaned, start, reg_param)
+        return _block_sweeps(cleaned, movies, reg_param, block_size)
     return _broadcast_sweeps(cleaned, few, reg_param)
 
 
-def _joined_sweeps(cleaned: DataFrame, start: DataFrame, reg_param: float) -> Iterator[Sweep]:
-    """Sweeps for any number of movies: each side is joined to the ratings, fitted and written."""
-    skews = {key: KeySkew(cleaned, other) for key, other in _OTHER_SIDE.items()}
-    movies = materialize(start, "vectors")
-    solver, ids = Solver(vector_length(movies), reg_param), movies.select("movie_id")
-    kept = materialize(lookup_join(cleaned, ids, "movie_id", "left_semi", skews["user_id"]), "kept")
+def _histories(ratings: DataFrame) -> DataFrame:
+    """One row per user, with all their ``ratings``."""
+    entry = F.struct("movie_id", "rating")
+    return ratings.groupBy("user_id").agg(F.collect_list(entry).alias("ratings"))
 
-    def fit(key: str, fixed: DataFrame) -> DataFrame:
-        return materialize(_fit_side(kept, key, fixed, solver, skews[key]), "vectors")
 
+def _block_count(total: int, block_size: int) -> int:
+    return max(math.ceil(total / block_size), _FEWEST_BLOCKS)
+
+
+def _gather_blocks(movies: DataFrame, parcels: DataFrame, blocks: int) -> DataFrame:
+    """One partition per ``block``, in which its ``movies``, packed, lead its other ``parcels``."""
+    leading = movies.mapInArrow(block_equations.pack_by_block, PARCELS_SCHEMA)
+    return (
+        leading.withColumn("lead", F.lit(True))
+        .unionByName(parcels.withColumn("lead", F.lit(False)))
+        .repartitionById(blocks, "block")
+        .sortWithinPartitions(F.desc("lead"))
+    )
+
+
+def _block_sweeps(
+    cleaned: DataFrame, start: DataFrame, reg_param: float, block_size: int
+) -> Iterator[Sweep]:
+    """Sweeps for any number of movies, between blocks of users and blocks of movies.
+
+    The ratings are grouped by user and dealt out to blocks once. No sweep joins them to vectors:
+    each movie knows its ``readers``, the blocks that need it. See ``block_equations`` for the rest.
+    """
+    start = materialize(start.select("movie_id", "features"), "vectors")
+    solver, movie_count = Solver(vector_length(start), reg_param), start.count()
+    # A block that cannot hold all the vectors must have room for one per rating.
+    per_rating = 1 if movie_count * solver.rank <= block_size else solver.rank
+    user_blocks = _block_count(cleaned.count() * per_rating, block_size)
+    homes = _block_count(movie_count * len(solver.pairs), block_size)
+
+    ratings = cleaned.selectExpr("bigint(user_id)", "bigint(movie_id)", "double(rating)")
+    deal = partial(block_equations.pack_in_turn, user_blocks)
+    histories = materialize(_histories(ratings).mapInArrow(deal, PARCELS_SCHEMA), "histories")
+    readers = (
+        histories.mapInArrow(block_equations.count_uses, "movie_id bigint, block int, uses bigint")
+        .repartition("movie_id")
+        .groupBy("movie_id", "block")
+        .agg(F.sum("uses").alias("uses"))
+        .groupBy("movie_id")
+        .agg(F.collect_list(F.struct("block", "uses")).alias("readers"))
+    )
+    movies = materialize(readers.join(start, "movie_id"), "vectors")
+    release(start)
+
+    home = F.pmod(F.xxhash64("movie_id"), F.lit(homes)).cast("int")
+    share = partial(block_equations.movie_shares, solver, block_size // len(solver.pairs))
     while True:
-        users = fit("user_id", movies)
-        release(movies)
-        movies = fit("movie_id", users)
-        yield Sweep(users, movies)
-        release(users)
+        copies = movies.select("movie_id", "features", home.alias("home"), F.inline("readers"))
+        by_user = _gather_blocks(copies, histories, user_blocks)
+        users = by_user.mapInArrow(partial(block_equations.user_vectors, solver), _USERS_SCHEMA)
+        at_home = movies.select("movie_id", "readers", home.alias("block"))
+        by_movie = _gather_blocks(at_home, by_user.mapInArrow(share, PARCELS_SCHEMA), homes)
+        fitted = by_movie.mapInArrow(
+            partial(block_equations.movie_vectors, solver),
+            "movie_id bigint, readers array<struct<block: int, uses: bigint>>, "
+            "rating_count bigint, features array<double>, squared_error double",
+        )
+        earlier, movies = movies, materialize(fitted, "vectors")
+        yield Sweep(users, movies.drop("readers"))
+        release(earlier)
 
 
 def _broadcast_sweeps(cleaned: DataFrame, movies: pa.Table, reg_param: float) -> Iterator[Sweep]:
@@ -140,19 +200,13 @@ def _broadcast_sweeps(cleaned: DataFrame, movies: pa.Table, reg_param: float) ->
     spark = cleaned.sparkSession
     solver = Solver(len(movies["features"][0]) if len(movies) else 1, reg_param)
     ids = F.broadcast(spark.createDataFrame(movies.select(["movie_id"])))
-    histories = materialize(
-        cleaned.join(ids, "movie_id", "left_semi")
-        .groupBy("user_id")
-        .agg(F.collect_list(F.struct("movie_id", "rating")).alias("ratings")),
-        "histories",
-    )
+    histories = materialize(_histories(cleaned.join(ids, "movie_id", "left_semi")), "histories")
     products = [f"products[{i}]" for i in range(len(solver.pairs))]
 
     def sweep(fixed: pa.Table) -> tuple[DataFrame, pa.Table]:
         shared = spark.sparkContext.broadcast(fixed.sort_by("movie_id"))
         users = histories.mapInArrow(
-            lambda batches: solver.user_vectors(batches, shared.value),
-            "user_id bigint, features array<double>",
+            lambda batches: solver.user_vectors(batches, shared.value), _USERS_SCHEMA
         )
         shares = histories.mapInArrow(
             lambda batches: solver.movie_products(batches, shared.value),

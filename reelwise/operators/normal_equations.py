@@ -19,11 +19,13 @@ def product_pairs(rank: int) -> list[tuple[int, int]]:
     return [(i, j) for i in range(rank + 1) for j in range(i, rank + 1)]
 
 
-def _matrix(lists: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
+def as_matrix(lists: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
+    """Lists of one length as the rows of a matrix of doubles."""
     return pc.list_flatten(lists).to_numpy().astype(float).reshape(-1, width)
 
 
-def _lists(matrix: np.ndarray) -> pa.ListArray:
+def as_lists(matrix: np.ndarray) -> pa.ListArray:
+    """The rows of a matrix as lists."""
     offsets = np.arange(len(matrix) + 1, dtype=np.int32) * matrix.shape[1]
     return pa.ListArray.from_arrays(offsets, matrix.ravel())
 
@@ -37,11 +39,11 @@ class Solver:
     def solve_batches(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Replace each row's ``products`` by its ``features`` and their ``squared_error``."""
         for batch in batches:
-            sums = _matrix(batch["products"], len(self.pairs))
-            vectors, errors = self._solve(sums, batch["rating_count"].to_numpy())
+            sums = as_matrix(batch["products"], len(self.pairs))
+            vectors, errors = self.solve(sums, batch["rating_count"].to_numpy())
             yield (
                 batch.drop_columns("products")
-                .append_column("features", _lists(vectors))
+                .append_column("features", as_lists(vectors))
                 .append_column("squared_error", pa.array(errors))
             )
 
@@ -50,7 +52,7 @@ class Solver:
     ) -> Iterator[pa.RecordBatch]:
         """Fit each user to their ``ratings`` of the ``movies``, which are sorted by id."""
         for batch, vectors, *_ in self._fit_users(histories, movies):
-            yield pa.record_batch({"user_id": batch["user_id"], "features": _lists(vectors)})
+            yield pa.record_batch({"user_id": batch["user_id"], "features": as_lists(vectors)})
 
     def movie_products(
         self, histories: Iterable[pa.RecordBatch], movies: pa.Table
@@ -63,12 +65,12 @@ class Solver:
         rated = np.flatnonzero(counts)
         ids = movies["movie_id"].to_numpy()[rated]
         yield pa.record_batch(
-            {"movie_id": ids, "rating_count": counts[rated], "products": _lists(sums[rated])}
+            {"movie_id": ids, "rating_count": counts[rated], "products": as_lists(sums[rated])}
         )
 
     def _fit_users(self, histories: Iterable[pa.RecordBatch], movies: pa.Table) -> Iterator[tuple]:
         """Each batch with its users' vectors and, per rating, the user's and movie's position."""
-        ids, fixed = movies["movie_id"].to_numpy(), _matrix(movies["features"], self.rank)
+        ids, fixed = movies["movie_id"].to_numpy(), as_matrix(movies["features"], self.rank)
         for batch in histories:
             counts = batch["ratings"].value_lengths().to_numpy()
             entries = batch["ratings"].flatten()
@@ -76,14 +78,15 @@ class Solver:
             movie = np.searchsorted(ids, entries.field("movie_id").to_numpy())
             rating = entries.field("rating").to_numpy()
             sums = self._products(user, len(batch), [*fixed.T.take(movie, axis=1), rating])
-            yield batch, self._solve(sums, counts)[0], user, movie, rating
+            yield batch, self.solve(sums, counts)[0], user, movie, rating
 
     def _products(self, owner: np.ndarray, owners: int, parts: list[np.ndarray]) -> np.ndarray:
         """Per owner, the summed products of the ``parts``: a vector's components and the rating."""
         sums = [np.bincount(owner, parts[i] * parts[j], owners) for i, j in self.pairs]
         return np.column_stack(sums)
 
-    def _solve(self, sums: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def solve(self, sums: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The best vector for each row of summed products, and its squared error."""
         matrix = np.empty((len(sums), self.rank + 1, self.rank + 1))
         rows, columns = np.transpose(self.pairs)
         matrix[:, rows, columns] = matrix[:, columns, rows] = sums

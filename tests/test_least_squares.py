@@ -1,6 +1,7 @@
 """Folding in and refitting, against the same mathematics done vector by vector in NumPy."""
 
 from itertools import islice
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -8,6 +9,7 @@ import pytest
 from reelwise.jobs.training import cleaned_table
 from reelwise.operators import least_squares
 from reelwise.operators.factors import score_pairs
+from reelwise.operators.training import AlsSettings, starting_vectors
 from reelwise.plans import models, ratings_sql
 from reelwise.sources.tables import read_tables
 from tests.support import assert_same_rows, duck
@@ -73,6 +75,41 @@ def test_sweeps_give_the_same_when_the_movies_are_too_many_to_broadcast(spark, f
     assert_same_rows(score_pairs(cleaned, sweep.model()), expected, tolerance=1e-8)
 
 
+@pytest.fixture
+def long_tail(spark, frame):
+    """Ratings of a few popular and many rare movies, and vectors for all but every ninth movie."""
+    chance = np.random.default_rng(3)
+    users, movies = chance.integers(3000, size=30_000), 4000 ** chance.random(30_000)
+    pairs = set(zip(users.tolist(), movies.astype(int).tolist())) | {(-1, 9)}
+    rows = [(user, movie, chance.integers(1, 11) / 2) for user, movie in pairs]
+    ratings = frame(rows, "user_id bigint, movie_id bigint, rating double")
+    ids = spark.range(4100).where("id % 9 > 0").toDF("movie_id")
+    return ratings, starting_vectors(ids, AlsSettings())
+
+
+def shuffle_files(spark):
+    disk = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+    return {path for root in disk.localDirsString() for path in Path(root).glob("*/shuffle_*.data")}
+
+
+def test_a_sweep_over_many_movies_shuffles_less_than_a_vector_per_rating(spark, long_tail):
+    ratings, start = long_tail
+    sweeps = least_squares.sweeps(ratings, start, broadcast_movies=5)
+    next(sweeps)
+    earlier = shuffle_files(spark)
+    next(sweeps)
+    shuffled = sum(path.stat().st_size for path in shuffle_files(spark) - earlier)
+    assert shuffled < 80 * ratings.count()
+
+
+@pytest.mark.parametrize("block_size", [20_000, least_squares.BLOCK_SIZE])
+def test_sweeps_in_blocks_of_any_size_equal_broadcast_ones(long_tail, block_size):
+    in_blocks = least_squares.sweeps(*long_tail, broadcast_movies=5, block_size=block_size)
+    found, expected = next(islice(zip(in_blocks, least_squares.sweeps(*long_tail)), 1, None))
+    assert_same_rows(found.users, expected.users, tolerance=1e-8)
+    assert_same_rows(found.movies, expected.movies, tolerance=1e-8)
+
+
 def test_learning_curve_stops_at_the_first_small_gain(spark, small_tables):
     expected, previous = [], np.inf
     for number, rows in zip(range(1, 21), fitted_after_each_sweep(small_tables)):
