@@ -53,7 +53,7 @@ def _along_and_across(vectors: DataFrame, origin: np.ndarray, taste: np.ndarray)
     )
 
 
-def _best_entries(lists: DataFrame, k: int) -> DataFrame:
+def best_entries(lists: DataFrame, k: int) -> DataFrame:
     """Each user's best ``k`` entries out of at most one list per shard."""
     sortable = F.transform(
         F.flatten(F.collect_list("entries")),
@@ -129,7 +129,7 @@ class MovieShards:
                     .applyInArrow(search, vector_search.LISTS_SCHEMA)
                     .where(F.size("entries") > 0)
                 )
-                improved = materialize(_best_entries(lists.unionByName(more), k), "lists")
+                improved = materialize(best_entries(lists.unionByName(more), k), "lists")
                 release(lists)
                 lists = improved
             release(visits)

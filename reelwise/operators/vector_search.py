@@ -6,6 +6,9 @@ score found so far. Memory follows the batch and one cell, never users times mov
 
 A batch has the columns ``user_id``, ``features`` (empty if the user has no vector), ``seen`` (which
 of the shard's movies to leave out) and ``floor`` (the lowest score of interest).
+
+When all vectors have length one, the best scores are those of the closest vectors. ``Boxes`` and
+``nearest`` use that to visit only a vector's surroundings.
 """
 
 from __future__ import annotations
@@ -23,13 +26,17 @@ CELL_SIZE = 256
 # Matrix products add in an order of their own. They only shortlist, with this relative margin, and
 # the shortlist is scored again from left to right, so that equal vectors always tie.
 MARGIN = 1e-9
+_COSINE_MARGIN = 1e-12
+_ROWS_AT_ONCE = 1024
 
 LISTS_SCHEMA = "user_id bigint, entries array<struct<movie_id: bigint, score: double>>"
 
+_LISTS_COLUMNS = ["user_id", "entries"]
 _NO_ENTRIES = pa.array([], pa.struct({"movie_id": pa.int64(), "score": pa.float64()}))
 
 
-def _feature_matrix(rows: pa.Table | pa.RecordBatch) -> np.ndarray:
+def feature_matrix(rows: pa.Table | pa.RecordBatch) -> np.ndarray:
+    """The ``features`` of at least one row, in double precision."""
     return pc.list_flatten(rows["features"]).to_numpy().astype(float).reshape(len(rows), -1)
 
 
@@ -80,6 +87,15 @@ class _Lists(NamedTuple):
         kept = order[np.searchsorted(users[order], touched)[:, None] + np.arange(k)]
         self.movies[touched], self.scores[touched] = movies[kept], scores[kept]
 
+    def entries(self, ids: np.ndarray) -> pa.ListArray:
+        """The lists with these ``ids`` for the positions, and without stand-ins."""
+        found = self.movies < len(ids)
+        entries = pa.StructArray.from_arrays(
+            [ids[self.movies[found]], self.scores[found]], ["movie_id", "score"]
+        )
+        offsets = np.concatenate([[0], found.sum(axis=1).cumsum()]).astype(np.int32)
+        return pa.ListArray.from_arrays(offsets, entries)
+
 
 class Shard:
     """At least one movie, arranged for searching by users like those in ``typical_users``.
@@ -90,13 +106,13 @@ class Shard:
 
     def __init__(self, movies: pa.Table, typical_users: pa.RecordBatch, recall: float = 1.0):
         movies = movies.sort_by("movie_id")
-        self.ids, self.vectors = movies["movie_id"].to_numpy(), _feature_matrix(movies)
+        self.ids, self.vectors = movies["movie_id"].to_numpy(), feature_matrix(movies)
         self.longest = np.linalg.norm(self.vectors, axis=1).max()
         self.earlier_copies = _earlier_copies(self.vectors)
 
         # Stretching the movies and shrinking the users along the same axes leaves all scores as
         # they are. Stretching where users differ from zero most makes the ceilings far tighter.
-        users = _feature_matrix(typical_users)
+        users = feature_matrix(typical_users)
         spread, axes = np.linalg.eigh(users.T @ users)
         stretch = np.sqrt(spread / (spread.max() or 1.0) + 1e-3)
         points, self.shrink = self.vectors @ (axes * stretch), axes / stretch
@@ -114,17 +130,11 @@ class Shard:
 
     def recommend(self, users: pa.RecordBatch, k: int) -> pa.ListArray:
         """Per user, the best ``k`` movies that are not ``seen`` and score at least ``floor``."""
-        lists = self._search(users, k, self.reach(k))
-        found = lists.movies < len(self.ids)
-        entries = pa.StructArray.from_arrays(
-            [self.ids[lists.movies[found]], lists.scores[found]], ["movie_id", "score"]
-        )
-        offsets = np.concatenate([[0], found.sum(axis=1).cumsum()]).astype(np.int32)
-        return pa.ListArray.from_arrays(offsets, entries)
+        return self._search(users, k, self.reach(k)).entries(self.ids)
 
     def _search(self, users: pa.RecordBatch, k: int, reach: float) -> _Lists:
         """Visit the cells, the most appealing first, with radii shortened to ``reach`` of them."""
-        vectors = _feature_matrix(users)
+        vectors = feature_matrix(users)
         seen_counts = users["seen"].value_lengths().fill_null(0).to_numpy()
         seen = self._seen_by_cell(users["seen"].flatten().to_numpy(), seen_counts)
         lengths = np.linalg.norm(vectors @ self.shrink, axis=1)
@@ -163,7 +173,7 @@ class Shard:
         """The share of the radii that still finds ``recall`` of these users' exact lists."""
         if recall >= 1:
             return 1.0
-        exact, vectors = self._search(probes, k, reach=1.0), _feature_matrix(probes)
+        exact, vectors = self._search(probes, k, reach=1.0), feature_matrix(probes)
         user, place = np.nonzero(exact.movies < len(self.ids))
         cell = self.cell_of[exact.movies[user, place]]
         gap = exact.scores[user, -1] - (vectors[user] * self.centres[cell]).sum(axis=1)
@@ -194,3 +204,107 @@ def search(
         if len(others):
             entries = pa.ListArray.from_arrays(np.zeros(len(others) + 1, np.int32), _NO_ENTRIES)
             yield pa.record_batch({"user_id": others, "entries": entries})
+
+
+class _Cut(NamedTuple):
+    """A box that spans ``low`` to ``high`` on an axis, parted at ``middle`` into two ``sides``."""
+
+    axis: int
+    low: float
+    middle: float
+    high: float
+    sides: tuple
+
+
+class Boxes:
+    """All of space, cut into ``count`` boxes that hold equal shares of the ``vectors``.
+
+    Between vectors of length one, the squared distance is ``2 - 2 * cosine``. So a box holds no
+    vector of a higher cosine than the distance to its walls allows.
+    """
+
+    def __init__(self, vectors: np.ndarray, count: int):
+        offsets = vectors - vectors.mean(axis=0)
+        self._axes = np.linalg.eigh(offsets.T @ offsets).eigenvectors.T
+        self.members: list[np.ndarray] = []
+        points = self._axes @ vectors.T
+
+        def cut(rows: np.ndarray, boxes: int, walls: dict) -> _Cut | int:
+            if boxes == 1:
+                self.members.append(rows)
+                return len(self.members) - 1
+            axis = points[:, rows].var(axis=1).argmax()
+            rows = rows[np.argsort(points[axis, rows])]
+            below, above = np.split(rows, [len(rows) * (boxes // 2) // boxes])
+            (low, high), middle = walls.get(axis, (-np.inf, np.inf)), points[axis, above[0]]
+            sides = (
+                cut(below, boxes // 2, walls | {axis: (low, middle)}),
+                cut(above, boxes - boxes // 2, walls | {axis: (middle, high)}),
+            )
+            return _Cut(axis, low, middle, high, sides)
+
+        self._root = cut(np.arange(len(vectors)), min(count, len(vectors)), {})
+
+    def visits(self, vectors: np.ndarray, floors: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+        """Boxes, with the rows whose unit vectors lie there or could reach their floors there.
+
+        Each row comes to its own box first. Floors may be raised in place along the way.
+        """
+        points = self._axes @ vectors.T
+
+        def from_outside(box: _Cut | int, rows: np.ndarray, squared: np.ndarray) -> Iterator:
+            hopeful = 1 - squared / 2 >= floors[rows] - _COSINE_MARGIN
+            rows, squared = rows[hopeful], squared[hopeful]
+            if len(rows) and isinstance(box, int):
+                yield box, rows
+            elif len(rows):
+                along = points[box.axis, rows]
+                rest = squared - (along - along.clip(box.low, box.high)) ** 2
+                for side, walls in zip(box.sides, [(box.low, box.middle), (box.middle, box.high)]):
+                    yield from from_outside(side, rows, rest + (along - along.clip(*walls)) ** 2)
+
+        def from_inside(box: _Cut | int, rows: np.ndarray) -> Iterator:
+            if len(rows) and isinstance(box, int):
+                yield box, rows
+            elif len(rows):
+                gaps = points[box.axis, rows] - box.middle
+                for side, own in zip(box.sides, [gaps < 0, gaps >= 0]):
+                    yield from from_inside(side, rows[own])
+                for side, other in zip(box.sides, [gaps >= 0, gaps < 0]):
+                    yield from from_outside(side, rows[other], gaps[other] ** 2)
+
+        return from_inside(self._root, np.arange(len(vectors)))
+
+    def send(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Each row once for every box that it visits, with that box's number as ``region``."""
+        for batch in filter(len, batches):
+            boxes, rows = zip(*self.visits(feature_matrix(batch), batch["floor"].to_numpy()))
+            regions = np.repeat(boxes, list(map(len, rows)))
+            yield batch.take(np.concatenate(rows)).append_column("region", pa.array(regions))
+
+
+def nearest(visitors: pa.Table, movies: pa.Table, k: int) -> pa.Table:
+    """Each visitor's ``k`` ``entries`` of the highest cosine, none below its ``floor``.
+
+    All vectors have length one. A visitor is a movie too, and its ``user_id`` is left out.
+    """
+    if not len(visitors) or not len(movies):
+        no_lists = pa.ListArray.from_arrays([0], _NO_ENTRIES)
+        return pa.table([pa.array([], pa.int64()), no_lists], _LISTS_COLUMNS)
+    movies = movies.sort_by("movie_id")
+    ids, vectors = movies["movie_id"].to_numpy(), feature_matrix(movies)
+    own_ids, asking = visitors["user_id"].to_numpy(), feature_matrix(visitors)
+    floors = visitors["floor"].to_numpy()[:, None].repeat(k, axis=1)
+    lists = _Lists(np.full(floors.shape, len(ids)), floors)
+    boxes, margins = Boxes(vectors, -(-len(ids) // CELL_SIZE)), np.full(len(asking), _COSINE_MARGIN)
+
+    for number, rows in boxes.visits(asking, lists.scores[:, -1]):
+        cell = boxes.members[number]
+        for part in np.split(rows, range(_ROWS_AT_ONCE, len(rows), _ROWS_AT_ONCE)):
+            bars = lists.scores[part, -1] - _COSINE_MARGIN
+            found, slots = _shortlist(asking[part] @ vectors[cell].T, bars, margins[part], k + 1)
+            other = own_ids[part[found]] != ids[cell[slots]]
+            if other.any():
+                user, movie = part[found[other]], cell[slots[other]]
+                lists.offer(user, movie, (asking[user] * vectors[movie]).cumsum(axis=1)[:, -1])
+    return pa.table([own_ids, lists.entries(ids)], _LISTS_COLUMNS)

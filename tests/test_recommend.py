@@ -8,7 +8,7 @@ from reelwise import schemas
 from reelwise.operators import vector_search
 from reelwise.operators.factors import FactorModel
 from reelwise.operators.movie_shards import MovieShards
-from reelwise.operators.recommend import Recommender, list_rows
+from reelwise.operators.recommend import Recommender, list_rows, similar_movies
 from reelwise.operators.vector_search import Shard
 from reelwise.plans import models, recommendations, recommendations_sql
 from reelwise.plans.shared_sql import SEEN
@@ -167,3 +167,35 @@ def test_similar_movies_have_the_highest_cosines(spark, tables):
     units = {key: v / np.sqrt((v * v).cumsum()[-1]) for key, v in vectors.items() if v.any()}
     expected = brute_force(units, units, {(key, key) for key in units}, 10)
     assert_same_rows(recommendations.similar_movies(spark, tables), expected)
+
+
+@pytest.mark.parametrize(("count", "region_movies"), [(1500, 400), (60, 4), (7, 1)])
+def test_similar_movies_stay_exact_across_regions(frame, count, region_movies):
+    vectors = tastes(count, 7)
+    vectors[::5], vectors[1::50], vectors[2] = vectors[0], 3 * vectors[0], 0
+    movies = dict(zip((np.random.default_rng(8).permutation(count) * 2**33 - 5).tolist(), vectors))
+    wide = {key: vector.astype(float) for key, vector in movies.items() if vector.any()}
+    units = {key: v / np.sqrt((v * v).cumsum()[-1]) for key, v in wide.items()}
+    found = similar_movies(
+        frame(movies.items(), "movie_id bigint, features array<float>"), region_movies=region_movies
+    )
+    expected = brute_force(units, units, {(key, key) for key in units}, 10)
+    assert sorted(tuples(found)) == sorted(expected)
+
+
+def test_a_movie_is_compared_with_hardly_more_others_in_a_larger_catalog(monkeypatch):
+    compared, shortlist = [], vector_search._shortlist
+
+    def count_pairs(rough, *rest):
+        compared[-1] += rough.size
+        return shortlist(rough, *rest)
+
+    monkeypatch.setattr(vector_search, "_shortlist", count_pairs)
+    for count in (10_000, 40_000):
+        vectors = tastes(count, 9).astype(float)
+        units = (vectors / np.linalg.norm(vectors, axis=1)[:, None]).tolist()
+        ids, floors = np.arange(count), np.full(count, -np.inf)
+        movies = pa.table({"movie_id": ids, "user_id": ids, "features": units, "floor": floors})
+        compared.append(0)
+        vector_search.nearest(movies, movies, 10)
+    assert compared[1] / 40_000 < 1.5 * compared[0] / 10_000
