@@ -12,11 +12,20 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelwise.operators.frames import by_task_groups, column, fits_broadcast, present, small_frame
+from reelwise.operators.frames import (
+    by_task_groups,
+    column,
+    estimated_bytes,
+    fits_broadcast,
+    present,
+    small_frame,
+)
 
 # The sketch tracks many more keys than it reports, within the range that Spark allows.
 _TRACKED_PER_REPORTED = 25
 _TRACKED_KEYS = range(50_000, 1_000_001)
+# A hash table cannot spill, and takes many times the room of the compressed rows.
+_HASHED_BYTES_PER_PARTITION = 16 * 2**20
 
 
 class KeySkew:
@@ -57,8 +66,20 @@ class KeySkew:
         return {key: math.ceil(count / share) for key, count in counts.items() if count > share}
 
 
+def worth_hashing(lookup: DataFrame) -> bool:
+    """Whether ``lookup`` is too large to broadcast, yet each task can hold its share of it."""
+    partitions = int(lookup.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    room = partitions * _HASHED_BYTES_PER_PARTITION
+    return not fits_broadcast(lookup) and estimated_bytes(lookup) <= room
+
+
 def lookup_join(
-    rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner", skew: KeySkew | None = None
+    rows: DataFrame,
+    lookup: DataFrame,
+    key: str,
+    how: str = "inner",
+    skew: KeySkew | None = None,
+    hashed: bool = False,
 ) -> DataFrame:
     """The ``inner``, ``left``, ``left_semi`` or ``left_anti`` join of ``rows`` to ``lookup``.
 
@@ -66,7 +87,7 @@ def lookup_join(
     """
     if not fits_broadcast(lookup):
         if not fits_broadcast(rows):
-            return salted_join(rows, lookup, key, how, skew)
+            return salted_join(rows, lookup, key, how, skew, hashed)
         # Spark can broadcast the left side only in an inner join, but always to thin out the right.
         if how != "inner":
             lookup = lookup.join(rows.select(key), key, "left_semi")
@@ -74,18 +95,28 @@ def lookup_join(
 
 
 def salted_join(
-    rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner", skew: KeySkew | None = None
+    rows: DataFrame,
+    lookup: DataFrame,
+    key: str,
+    how: str = "inner",
+    skew: KeySkew | None = None,
+    hashed: bool = False,
 ) -> DataFrame:
     """Join with each hot key's rows dealt out over several tasks, which all get its lookup rows.
 
     Pass ``skew`` to reuse a measurement, or to take it from rows that are cheaper to scan.
+    If the lookup is ``hashed``, the rows stream past it instead of being held and sorted.
     """
+
+    def join(left: DataFrame, right: DataFrame, *keys: str) -> DataFrame:
+        return left.join(right.hint("shuffle_hash") if hashed else right, list(keys), how)
+
     spark = rows.sparkSession
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     hot = (skew or KeySkew(rows, key)).pieces(partitions)
     # These joins drop null keys before the shuffle, so without hot keys nothing needs a salt.
     if not hot and how in ("inner", "left_semi"):
-        return _own_columns_first(rows, rows.join(lookup, key, how))
+        return _own_columns_first(rows, join(rows, lookup, key))
     key_type = rows.schema[key].dataType.simpleString()
     hot_keys = small_frame(spark, hot.items(), f"{key} {key_type}, _pieces int")
     # Null keys match nothing, so they can go anywhere without copies on the other side.
@@ -100,7 +131,7 @@ def salted_join(
         .join(F.broadcast(hot_keys), key, "left")
         .withColumn("_salt", F.explode(F.sequence(F.lit(0), pieces - 1)))
     )
-    joined = salted.drop("_pieces").join(copied.drop("_pieces"), [key, "_salt"], how)
+    joined = join(salted.drop("_pieces"), copied.drop("_pieces"), key, "_salt")
     return _own_columns_first(rows, joined.drop("_salt"))
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from reelwise.operators.catalog import with_release_year
 from reelwise.operators.frames import fits_broadcast
-from reelwise.operators.joins import lookup_join
+from reelwise.operators.joins import lookup_join, worth_hashing
 from reelwise.operators.reports import pool_tallies
 from reelwise.scratch import materialize
 
@@ -20,20 +20,22 @@ WEIGHT = "merged_rows"
 
 def enrich_ratings(ratings: DataFrame, movies: DataFrame, how: str = "left") -> DataFrame:
     """The merged ratings row by row. With ``how="inner"``, ratings of unknown movies drop out."""
-    return lookup_join(ratings, movies, "movie_id", how)
+    return lookup_join(ratings, movies, "movie_id", how, hashed=worth_hashing(movies))
 
 
 def register_views(movies: DataFrame, ratings: DataFrame) -> None:
     """Offer ``movies``, ``ratings`` and their join ``merged`` to SQL.
 
     The join is a plain one, so that filters on the view reach the scans. With both sides read from
-    tables, adaptive execution splits the partitions of a much-rated movie.
+    tables, adaptive execution splits the partitions of a much-rated movie. A large catalog is
+    hashed, so that a task holds its share of the movies and none of the ratings.
     """
     catalog = with_release_year(movies)
     catalog.createOrReplaceTempView("movies")
     ratings.createOrReplaceTempView("ratings")
     columns = ratings.columns + catalog.drop("movie_id").columns
-    ratings.join(catalog, "movie_id", "left").select(columns).createOrReplaceTempView("merged")
+    lookup = catalog.hint("shuffle_hash") if worth_hashing(catalog) else catalog
+    ratings.join(lookup, "movie_id", "left").select(columns).createOrReplaceTempView("merged")
 
 
 def weighted_ratings(ratings: DataFrame, movies: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ from itertools import islice
 import pytest
 from pyspark.sql import functions as F
 
+from reelwise.operators import joins, merged
 from reelwise.operators.joins import KeySkew, lookup_join
 from reelwise.operators.ranking import number_rows, top_n, top_per_group
 from tests.support import assert_same_rows, physical_plan, tuples
@@ -65,6 +66,30 @@ def test_few_rows_thin_out_a_large_lookup_before_any_shuffle(skewed, lookup, con
     assert_same_rows(joined, lookup.join(skewed, "key", how))
 
 
+def merged_both_ways(spark, skewed, lookup):
+    ratings, movies = skewed.toDF("user_id", "movie_id"), lookup.toDF("movie_id", "title")
+    merged.register_views(movies, ratings)
+    return spark.table("merged").drop("release_year"), merged.enrich_ratings(ratings, movies)
+
+
+def test_ratings_meet_a_large_catalog_without_being_sorted(spark, skewed, lookup, no_broadcast):
+    expected = tuples(skewed.join(lookup, "key", "left").select("id", "key", "value"))
+    for rows in merged_both_ways(spark, skewed, lookup):
+        assert "ShuffledHashJoin" in physical_plan(rows) and "Sort" not in physical_plan(rows)
+        assert_same_rows(rows, expected)
+
+
+def test_a_catalog_is_hashed_only_between_small_and_huge(
+    spark, skewed, lookup, configure, monkeypatch
+):
+    for rows in merged_both_ways(spark, skewed, lookup):
+        assert "BroadcastHashJoin" in physical_plan(rows)
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    monkeypatch.setattr(joins, "_HASHED_BYTES_PER_PARTITION", 10)
+    for rows in merged_both_ways(spark, skewed, lookup):
+        assert "SortMergeJoin" in physical_plan(rows)
+
+
 def test_key_skew_finds_the_hot_key(skewed):
     skew = KeySkew(skewed, "key")
     assert skew.largest_count == pytest.approx(ROWS / 3, rel=0.01)
