language_model_scores: count n-grams with fewer sorts

Symptom: Scoring 0.51 GB of documents took 471 CPU seconds a GB, 415 of them in Python.
Evidence: In a profile of the tasks, np.unique with an inverse took 42% of the time: each block argsorted all its words three times and all its n-grams three times.
Fix: Number words with Arrow's dictionary encoding, count n-grams without an inverse, place each unigram once per distinct word, and find a text's own counts with a plain sort. Scores are unchanged.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 690 -> 467 s, shuffle 1.70 -> 1.70 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.21 GB, longest task 14 -> 8 s, peak JVM execution memory of a task 137 -> 137 MB; at 6 GB of input CPU 6122 -> 3912 s, shuffle 21.14 -> 21.14 GB, spill 0.00 -> 0.00 GB, read 12.08 -> 12.08 GB, longest task 28 -> 12 s, peak JVM execution memory of a task 170 -> 170 MB; with hot keys, at 0.6 GB of input CPU 524 -> 290 s, shuffle 0.52 -> 0.52 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 12 -> 5 s, peak JVM execution memory of a task 68 -> 68 MB.

@@ -13,9 +13,11 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelwise.llm.arrays import run_starts
 from reelwise.llm.corpus_counts import MESSAGES, Blocks, marked_rows, sums_by, totals
 from reelwise.llm.frames import long_id, shuffle_partitions
 from reelwise.llm.ngram_keys import FIRST_NUMBER, ngram_keys
@@ -23,24 +25,25 @@ from reelwise.llm.words import Tokens, words
 
 _SCORES = "doc_id long, n_tokens long, target_loss double, background_loss double, score double"
 _UNKNOWN_WORD = FIRST_NUMBER
+# Every token ends an empty n-gram, which is counted under the first key.
+_EMPTY_KEY = np.uint64(0)
 # The vocabulary's size is summed like an n-gram's count, under the last key and in small fractions.
 _VOCABULARY_KEY = np.uint64(2**64 - 1)
 _ONE_WORD = 2**20
 
 
 class _Occurrences(NamedTuple):
-    """The n-grams of a block: first the empty one of each text, then order by order per token.
+    """The n-grams of a block. ``keys`` has a row for each order and a column for each token.
 
+    ``written`` has each word's place among the block's distinct words.
     ``vocabulary`` counts each known word by the share of its uses in targets that this block has.
     """
 
     doc_ids: pa.ChunkedArray
     is_target: np.ndarray
     lengths: np.ndarray
+    written: Tokens
     keys: np.ndarray
-    places: np.ndarray
-    owners: np.ndarray
-    weights: np.ndarray
     vocabulary: float
 
 
@@ -75,9 +78,8 @@ def cross_entropy_difference(
 
     def count_words(block: pa.Table) -> pa.Table:
         rows, is_target = marked_rows(block)
-        tokens = words(rows["text"])
-        keys, places = np.unique(tokens.hashes, return_inverse=True)
-        return blocks.requests(block, keys, sums_by(places, [is_target[tokens.owners]]))
+        keys, written = _distinct_words(rows["text"])
+        return blocks.requests(block, keys, sums_by(written.hashes, [is_target[written.owners]]))
 
     def rank_words(sums: np.ndarray) -> np.ndarray:
         uses = sums[0]
@@ -85,11 +87,7 @@ def cross_entropy_difference(
         return np.array([uses, ranks]) * (uses >= min_count)
 
     def count_ngrams(block: pa.Table, answers: pa.Table) -> pa.Table:
-        found = _occurrences(block, answers, blocks, order)
-        measures = [found.weights * found.is_target[found.owners], found.weights]
-        share = [round(found.vocabulary * _ONE_WORD), 0]
-        counts = np.column_stack([sums_by(found.places, measures), share])
-        return blocks.requests(block, np.append(found.keys, _VOCABULARY_KEY), counts)
+        return blocks.requests(block, *_block_counts(_occurrences(block, answers, blocks, order)))
 
     def score(block: pa.Table, answers: pa.Table) -> pa.Table:
         of_words = answers["of_words"].to_numpy()
@@ -107,48 +105,81 @@ def cross_entropy_difference(
     return dealt.cogroup(counts.groupBy("block")).applyInArrow(score, _SCORES)
 
 
+def _distinct_words(texts: pa.ChunkedArray) -> tuple[np.ndarray, Tokens]:
+    """The ascending hashes of the distinct words, and the texts as places among them."""
+    tokens = words(texts)
+    encoded = pc.dictionary_encode(tokens.hashes)
+    distinct, places = np.unique(encoded.dictionary.to_numpy(), return_inverse=True)
+    return distinct, Tokens(places.take(encoded.indices.to_numpy()), tokens.offsets)
+
+
 def _occurrences(block: pa.Table, answers: pa.Table, blocks: Blocks, order: int) -> _Occurrences:
     """``answers`` has each known word's uses in all targets and its rank in its range of keys."""
     rows, is_target = marked_rows(block)
-    written = words(rows["text"])
-    distinct, which = np.unique(written.hashes, return_inverse=True)
+    distinct, written = _distinct_words(rows["text"])
     uses, ranks = totals(answers, measures=2)
     numbers = _UNKNOWN_WORD + (uses > 0) * (1 + ranks * blocks.size + blocks.ranges_of(distinct))
-    in_targets = uses[which[is_target[written.owners]]]
+    in_targets = uses[written.hashes[is_target.repeat(written.sizes)]]
     vocabulary = float((1 / in_targets[in_targets > 0]).sum())
-    grams = ngram_keys(Tokens(which, written.offsets), numbers, order)
-    lengths, texts = written.sizes + 1, np.arange(len(rows), dtype=np.int32)
-    every = np.concatenate([np.zeros(len(rows), np.uint64), *grams])
-    owners = np.concatenate([texts, *[texts.repeat(lengths)] * order])
-    weights = np.ones(len(every), np.int32)
-    weights[: len(rows)] = lengths
-    keys, places = np.unique(every, return_inverse=True)
-    doc_ids = rows["doc_id"]
-    return _Occurrences(doc_ids, is_target, lengths, keys, places, owners, weights, vocabulary)
+    keys = ngram_keys(written, numbers, order)
+    return _Occurrences(rows["doc_id"], is_target, written.sizes + 1, written, keys, vocabulary)
+
+
+def _block_counts(found: _Occurrences) -> tuple[np.ndarray, np.ndarray]:
+    """The block's distinct keys, ascending, and their counts in its targets and in all of it."""
+    in_target = found.is_target.repeat(found.lengths)
+    keys, uses = np.unique(found.keys, return_counts=True)
+    target_keys, target_uses = np.unique(found.keys.compress(in_target, axis=1), return_counts=True)
+    counts = np.array([np.zeros_like(uses), uses])
+    counts[0, np.searchsorted(keys, target_keys)] = target_uses
+    tokens, share = [in_target.sum(), len(in_target)], [round(found.vocabulary * _ONE_WORD), 0]
+    return np.hstack([_EMPTY_KEY, keys, _VOCABULARY_KEY]), np.column_stack([tokens, counts, share])
+
+
+def _places(found: _Occurrences) -> list[np.ndarray]:
+    """For each order, where each token's key stands among those of :func:`_block_counts`."""
+    # A word has the same unigram wherever it stands, so only one of each needs sorting.
+    spelling = np.insert(found.written.hashes + 1, found.written.offsets[1:], 0)
+    unigrams = np.empty(spelling.max(initial=-1) + 1, np.uint64)
+    unigrams[spelling] = found.keys[0]
+    places = 1 + np.unique(np.concatenate([unigrams, *found.keys[1:]]), return_inverse=True)[1]
+    return [places[spelling], *places[len(unigrams) :].reshape(found.keys[1:].shape)]
+
+
+def _own_counts(places: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """For each token, how many tokens of its text have the same place."""
+    count, owners = len(places), np.arange(len(lengths), dtype=np.int32).repeat(lengths)
+    # Sorting these numbers is several times faster than a stable argsort of the places.
+    places, tokens = np.divmod(np.sort(places * count + np.arange(count)), count)
+    sizes = np.diff(np.flatnonzero(run_starts(places, owners[tokens])), append=count)
+    own = np.empty(count, np.int32)
+    own[tokens] = sizes.repeat(sizes)
+    return own
 
 
 def _score_texts(
     found: _Occurrences, counts: np.ndarray, order: int, smoothing: float, vocabulary: int
 ) -> pa.Table:
     lengths = found.lengths
-    texts, ends = len(lengths), lengths.cumsum()
+    ends = lengths.cumsum()
     firsts = ends - lengths
-    cells = np.unique(found.places * texts + found.owners, return_inverse=True)[1]
-    own = np.bincount(cells, found.weights)[cells]
+    places = _places(found)
+    own = [_own_counts(row, lengths) for row in places]
 
-    def losses(others: np.ndarray) -> np.ndarray:
-        by_order = others[texts:].reshape(order, -1)
-        histories = np.repeat(others[:texts], lengths)
+    def losses(model: np.ndarray, is_counted: np.ndarray) -> np.ndarray:
+        left_out = is_counted.repeat(lengths)
+        by_order = [model.take(places[n]) - own[n] * left_out for n in range(order)]
+        histories = np.repeat(model[0] - lengths * is_counted, lengths)
         probability = 1 / vocabulary
         for seen in by_order:
             probability = (seen + smoothing * probability) / (histories + smoothing)
             # An n-gram is the history of the next token. Texts start as often as they end.
             histories = np.roll(seen, 1)
-            histories[firsts] = by_order[0, ends - 1]
+            histories[firsts] = by_order[0][ends - 1]
         return -np.log2(probability)
 
-    target = losses(counts[0, found.places] - own * found.is_target[found.owners])
-    background = losses(counts[1, found.places] - own)
+    target = losses(counts[0], found.is_target)
+    background = losses(counts[1], np.ones_like(found.is_target))
     per_token = {"target_loss": target, "background_loss": background, "score": target - background}
     means = {name: np.add.reduceat(bits, firsts) / lengths for name, bits in per_token.items()}
     return pa.table({"doc_id": found.doc_ids, "n_tokens": lengths} | means)

@@ -5,10 +5,11 @@ from collections import Counter
 from statistics import fmean
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from reelwise.llm import corpus_counts, queries
+from reelwise.llm import corpus_counts, lm_scoring, queries
 from reelwise.llm.arrays import offsets_of
 from reelwise.llm.lm_scoring import cross_entropy_difference
 from reelwise.llm.ngram_keys import FIRST_NUMBER, ngram_keys
@@ -103,3 +104,36 @@ def test_odd_rows_match_brute_force_and_target_like_texts_score_lowest(frame, mo
 def test_without_targets(frame, docs):
     result = cross_entropy_difference(frame(docs, DOCS), frame([], "doc_id long"))
     assert_same_rows(result, list(brute_force(docs, set(), 2)))
+
+
+@pytest.mark.parametrize("order", [1, 2])
+def test_wordless_and_repeated_rows_and_blocks_of_only_targets(frame, order):
+    docs = [(1, None), (1, None), (2, ""), (3, "?!"), (None, None), (None, "b a b")]
+    docs += [(4, "a a a b a"), (4, "a a a b a"), (4, "b c"), (5, "a")]
+    targets = {1, 4, *range(100, 200)}
+    marks = frame([(n,) for n in targets], "doc_id long")
+    result = cross_entropy_difference(frame(docs, DOCS), marks, order)
+    assert_same_rows(result, list(brute_force(docs, targets, order)))
+
+
+def test_a_block_is_counted_and_scored_with_one_indirect_sort_of_its_tokens(monkeypatch):
+    unique, sorted_sizes = np.unique, []
+
+    def recorded(values, **options):
+        if options.get("return_inverse"):
+            sorted_sizes.append(np.size(values))
+        return unique(values, **options)
+
+    docs = [(n, f"{prose(n % 3, 20)} " * 100) for n in range(6)]
+    rows = [{"doc_id": n, "text": text, "key": n, "is_mark": False} for n, text in docs]
+    block = pa.Table.from_pylist([row | {"block": 0} for row in rows])
+    distinct = len({word for _, text in docs for word in plain_words(text)})
+    blocks = corpus_counts.Blocks(2, 1)
+    unknown = blocks.requests(block, np.zeros(distinct, np.uint64), np.zeros((2, distinct), int))
+    monkeypatch.setattr(np, "unique", recorded)
+
+    found = lm_scoring._occurrences(block, unknown, blocks, 2)
+    assert sum(sorted_sizes) == distinct
+    scores = lm_scoring._score_texts(found, lm_scoring._block_counts(found)[1], 2, 100.0, 2)
+    assert sum(sorted_sizes) < 1.1 * found.lengths.sum()
+    assert_same_rows(scores, list(brute_force(docs, set(), 2)))
