backtest_recommendations: read the whole history only once

Symptom: The backtest read 34.8 million rows for 8.4 million rows of input.
Evidence: It wrote all 5.7 million distinct past pairs and scanned them four times: for popularity, for the liked pairs and for each method's lists. The log was scanned twice.
Fix: Read each table once. Keep past pairs only for users who go on to like something and pool the rest into a count per movie; with a single shard, both methods share one gathering of seen movies.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1530 -> 1385 s, shuffle 1.62 -> 1.44 GB, spill 0.00 -> 0.00 GB, read 3.25 -> 1.55 GB, longest task 20 -> 18 s, peak JVM execution memory of a task 839 -> 667 MB; at 6 GB of input CPU 7878 -> 5660 s, shuffle 15.27 -> 14.76 GB, spill 8.05 -> 0.00 GB, read 31.67 -> 13.63 GB, longest task 77 -> 107 s, peak JVM execution memory of a task 1174 -> 738 MB; with hot keys, at 1 GB of input CPU 1351 -> 1227 s, shuffle 1.29 -> 1.16 GB, spill 0.00 -> 0.00 GB, read 2.65 -> 1.39 GB, longest task 20 -> 19 s, peak JVM execution memory of a task 604 -> 399 MB.

@@ -12,9 +12,9 @@ from reelwise.functions.numbers import DAY, period_start
 from reelwise.functions.payloads import key_owner, list_entries
 from reelwise.operators.factors import FactorModel
 from reelwise.operators.frames import present
-from reelwise.operators.joins import lookup_join
+from reelwise.operators.joins import lookup_join, worth_hashing
 from reelwise.operators.messages import VALID, decode_messages
-from reelwise.operators.ratings import drop_incomplete, exclude_seen
+from reelwise.operators.ratings import distinct_ids, drop_incomplete, exclude_seen
 from reelwise.operators.recommend import Recommender, list_rows
 from reelwise.schemas import PAIR
 from reelwise.scratch import materialize
@@ -28,12 +28,16 @@ def backtest(
     There is a row for the ``model`` and one for lists of the most ``popular`` unseen movies. Both
     cover the users with a vector who go on to like a movie that could have been recommended.
     """
-    seen = materialize(drop_incomplete(past).select(*PAIR).distinct(), "seen")
-    raters = seen.groupBy("movie_id").agg(F.count("*").cast("double").alias("raters"))
-    movies = materialize(model.movies.join(raters, "movie_id"), "candidates")
     enjoyed = drop_incomplete(future).where(F.col("rating") >= liked_from).select(*PAIR)
+    enjoyed = materialize(enjoyed.distinct(), "enjoyed")
+    # Spark can split a busy user's join only if the other side comes straight from a table.
+    fans = materialize(distinct_ids(enjoyed, "user_id"), "fans")
+    history = materialize(_pooled_history(past, fans), "history")
+    seen = history.where(present("user_id")).select(*PAIR)
+    raters = history.groupBy("movie_id").agg(F.sum("raters").cast("double").alias("raters"))
+    movies = materialize(model.movies.join(raters, "movie_id"), "candidates")
     possible = lookup_join(enjoyed, movies.select("movie_id"), "movie_id", "left_semi")
-    liked = materialize(exclude_seen(possible.distinct(), seen), "liked")
+    liked = materialize(exclude_seen(possible, seen), "liked")
     counts = liked.groupBy("user_id").agg(F.count("*").alias("liked_count"))
     users = materialize(model.users.join(counts, "user_id"), "judges")
 
@@ -51,6 +55,22 @@ def backtest(
     return judge("model", FactorModel(users, movies)).union(judge("popular", popular))
 
 
+def _pooled_history(past: DataFrame, fans: DataFrame) -> DataFrame:
+    """Distinct ``raters`` per user and movie, with all users but the ``fans`` pooled under null.
+
+    Only fans get a list. The others just add to popularity, for which a row per movie is enough.
+    """
+    fans = fans.withColumn("fan_id", F.col("user_id"))
+    return (
+        drop_incomplete(past)
+        .select(*PAIR)
+        .distinct()
+        .join(fans.hint("shuffle_hash") if worth_hashing(fans) else fans, "user_id", "left")
+        .groupBy(F.col("fan_id").alias("user_id"), "movie_id")
+        .agg(F.count("*").alias("raters"))
+    )
+
+
 def ranking_metrics(entries: DataFrame, liked: DataFrame, users: DataFrame, k: int) -> DataFrame:
     """Mean precision, recall and NDCG of lists, given the liked pairs and ``liked_count``."""
     ideals = list(accumulate(1 / math.log2(place + 1) for place in range(1, k + 1)))

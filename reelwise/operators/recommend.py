@@ -53,7 +53,8 @@ class Recommender:
         if first is None:
             self._shards = MovieShards(self._users, movies, shard_movies, tile_users)
             first = self._shards.first().toArrow()
-        self._first_ids = spark.createDataFrame(first.select(["movie_id"]))
+        # In a fixed order, so that searches of the same movies can share what users have seen.
+        self._first_ids = spark.createDataFrame(first.select(["movie_id"]).sort_by("movie_id"))
         self._first = spark.sparkContext.broadcast(first)
 
     def for_users(self, vectors: DataFrame) -> Recommender:
