@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from reelwise.functions.numbers import dot, root_mean_square
 from reelwise.operators.catalog import distinct_movie_genres
-from reelwise.operators.joins import KeySkew, lookup_join
+from reelwise.operators.frames import present
+from reelwise.operators.joins import JoinGrid, KeySkew, lookup_join
 from reelwise.operators.ratings import TEST, distinct_ids, rated_pairs, training_rows
 
 
@@ -57,10 +58,16 @@ def score_pairs(
     """
     how = "left" if keep_unscored else "inner"
     source = pairs if source is None else source
+    lookups = {
+        key: vectors.select(key, F.col("features").alias(f"_{side}"))
+        for side, key, vectors in model.sides()
+    }
+    skews = {key: KeySkew(source, key) for key in lookups}
     scored = pairs
-    for side, key, vectors in model.sides():
-        lookup = vectors.select(key, F.col("features").alias(f"_{side}"))
-        scored = lookup_join(scored, lookup, key, how, KeySkew(source, key))
+    if grid := JoinGrid.if_cheaper(pairs, lookups, skews):
+        scored = grid.deal(pairs if keep_unscored else pairs.where(present(*lookups)))
+    for key, lookup in lookups.items():
+        scored = lookup_join(scored, lookup, key, how, skews[key], hashed=bool(grid), grid=grid)
     return scored.select(*pairs.columns, dot("_user", "_movie", model.rank).alias("prediction"))
 
 

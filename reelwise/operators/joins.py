@@ -26,6 +26,8 @@ _TRACKED_PER_REPORTED = 25
 _TRACKED_KEYS = range(50_000, 1_000_001)
 # A hash table cannot spill, and takes many times the room of the compressed rows.
 _HASHED_BYTES_PER_PARTITION = 16 * 2**20
+# Copies of a lookup row in different partitions don't compress as its repeats in joined rows do.
+_ROWS_PER_COPY = 2
 
 
 class KeySkew:
@@ -54,6 +56,11 @@ class KeySkew:
         )
         return counts.pop(None, 0), counts
 
+    @property
+    def total(self) -> int:
+        """How many rows have a key."""
+        return self._counts[0]
+
     @property
     def largest_count(self) -> int:
         """About how many rows the commonest key has; 0 if no key stands out."""
@@ -66,6 +73,71 @@ class KeySkew:
         return {key: math.ceil(count / share) for key, count in counts.items() if count > share}
 
 
+class JoinGrid:
+    """Partitions in which rows meet two large lookups after a single shuffle.
+
+    Each of the two keys is hashed into blocks, and each pair of blocks is a partition, a ``_cell``.
+    A row goes to one cell, and a lookup row to all cells of its block. The pieces of a hot key lie
+    in neighbouring blocks.
+    """
+
+    def __init__(self, blocks: dict[str, int], hot_keys: dict[str, DataFrame]):
+        self._blocks, self._hot_keys = blocks, hot_keys
+        self._cells = math.prod(blocks.values())
+
+    @classmethod
+    def if_cheaper(
+        cls, rows: DataFrame, lookups: dict[str, DataFrame], skews: dict[str, KeySkew]
+    ) -> JoinGrid | None:
+        """The grid of about one cell per shuffle partition that copies the fewest lookup rows.
+
+        There is none if a side is small enough to broadcast, if the copies would cost about as much
+        as shuffling the rows again, or if a task could not hold its two blocks as hash tables.
+        """
+        if any(fits_broadcast(side) for side in (rows, *lookups.values())):
+            return None
+        # Equal keys of different types hash to different blocks.
+        if any(rows.schema[key].dataType != lookups[key].schema[key].dataType for key in lookups):
+            return None
+        partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        counts = {key: max(lookup.count(), 1) for key, lookup in lookups.items()}
+        smaller, larger = sorted(counts, key=counts.get)
+        blocks = {smaller: max(round(math.sqrt(partitions * counts[smaller] / counts[larger])), 1)}
+        blocks[larger] = math.ceil(partitions / blocks[smaller])
+        copies = counts[smaller] * blocks[larger] + counts[larger] * blocks[smaller]
+        held = sum(estimated_bytes(lookup) // blocks[key] for key, lookup in lookups.items())
+        if held > _HASHED_BYTES_PER_PARTITION or copies * _ROWS_PER_COPY > skews[larger].total:
+            return None
+        hot_keys = {key: _hot_keys(rows, key, skews[key].pieces(partitions)) for key in lookups}
+        return cls(blocks, hot_keys)
+
+    def deal(self, rows: DataFrame) -> DataFrame:
+        """Each row in its ``_cell``."""
+        placed = rows
+        for key, hot_keys in self._hot_keys.items():
+            placed = self._with_block(_salted(placed, key, hot_keys, self._cells), key)
+        return self._into_cells(placed, rows.columns)
+
+    def copies(self, lookup: DataFrame, key: str) -> DataFrame:
+        """Each lookup row in every ``_cell`` that may hold rows with its key."""
+        (other,) = self._blocks.keys() - {key}
+        pieces = _copied(lookup, key, self._hot_keys[key]).where(F.col("_salt") < self._blocks[key])
+        across = F.explode(F.sequence(F.lit(0), F.lit(self._blocks[other] - 1)))
+        placed = self._with_block(pieces, key).withColumn(f"_{other}_block", across)
+        return self._into_cells(placed, lookup.columns)
+
+    def _with_block(self, salted: DataFrame, key: str) -> DataFrame:
+        block = F.pmod(F.hash(key).cast("bigint") + F.col("_salt"), self._blocks[key])
+        return salted.withColumn(f"_{key}_block", block.cast("int"))
+
+    def _into_cells(self, placed: DataFrame, names: list[str]) -> DataFrame:
+        first, second = self._blocks
+        cell = F.col(f"_{first}_block") * self._blocks[second] + F.col(f"_{second}_block")
+        numbered = placed.select(*map(column, names), cell.alias("_cell"))
+        # Unlike hashed partitions, these are kept by a join on the cell and a further key.
+        return numbered.repartitionById(self._cells, "_cell")
+
+
 def worth_hashing(lookup: DataFrame) -> bool:
     """Whether ``lookup`` is too large to broadcast, yet each task can hold its share of it."""
     partitions = int(lookup.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -80,6 +152,7 @@ def lookup_join(
     how: str = "inner",
     skew: KeySkew | None = None,
     hashed: bool = False,
+    grid: JoinGrid | None = None,
 ) -> DataFrame:
     """The ``inner``, ``left``, ``left_semi`` or ``left_anti`` join of ``rows`` to ``lookup``.
 
@@ -87,7 +160,7 @@ def lookup_join(
     """
     if not fits_broadcast(lookup):
         if not fits_broadcast(rows):
-            return salted_join(rows, lookup, key, how, skew, hashed)
+            return salted_join(rows, lookup, key, how, skew, hashed, grid)
         # Spark can broadcast the left side only in an inner join, but always to thin out the right.
         if how != "inner":
             lookup = lookup.join(rows.select(key), key, "left_semi")
@@ -101,24 +174,37 @@ def salted_join(
     how: str = "inner",
     skew: KeySkew | None = None,
     hashed: bool = False,
+    grid: JoinGrid | None = None,
 ) -> DataFrame:
     """Join with each hot key's rows dealt out over several tasks, which all get its lookup rows.
 
     Pass ``skew`` to reuse a measurement, or to take it from rows that are cheaper to scan.
     If the lookup is ``hashed``, the rows stream past it instead of being held and sorted.
+    Rows that a ``grid`` has dealt out are salted already, and stay where they are.
     """
 
     def join(left: DataFrame, right: DataFrame, *keys: str) -> DataFrame:
         return left.join(right.hint("shuffle_hash") if hashed else right, list(keys), how)
 
-    spark = rows.sparkSession
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    if grid:
+        return _own_columns_first(rows, join(rows, grid.copies(lookup, key), key, "_cell"))
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     hot = (skew or KeySkew(rows, key)).pieces(partitions)
     # These joins drop null keys before the shuffle, so without hot keys nothing needs a salt.
     if not hot and how in ("inner", "left_semi"):
         return _own_columns_first(rows, join(rows, lookup, key))
+    hot_keys = _hot_keys(rows, key, hot)
+    salted, copied = _salted(rows, key, hot_keys, partitions), _copied(lookup, key, hot_keys)
+    return _own_columns_first(rows, join(salted, copied, key, "_salt").drop("_salt"))
+
+
+def _hot_keys(rows: DataFrame, key: str, pieces: dict) -> DataFrame:
     key_type = rows.schema[key].dataType.simpleString()
-    hot_keys = small_frame(spark, hot.items(), f"{key} {key_type}, _pieces int")
+    return small_frame(rows.sparkSession, pieces.items(), f"{key} {key_type}, _pieces int")
+
+
+def _salted(rows: DataFrame, key: str, hot_keys: DataFrame, partitions: int) -> DataFrame:
+    """The rows with a ``_salt``, the number of the piece of their key that they belong to."""
     # Null keys match nothing, so they can go anywhere without copies on the other side.
     pieces = F.when(F.col(key).isNull(), 2 * partitions).otherwise(F.nvl("_pieces", F.lit(1)))
     # The salt comes from another id of the row, and from its source partition, which separates
@@ -126,13 +212,17 @@ def salted_join(
     other_ids = [column(name) for name, kind in rows.dtypes if kind == "bigint" and name != key]
     salt = F.pmod(F.hash(F.spark_partition_id(), *other_ids[:1]), pieces)
     salted = rows.join(F.broadcast(hot_keys), key, "left").withColumn("_salt", salt)
-    copied = (
+    return salted.drop("_pieces")
+
+
+def _copied(lookup: DataFrame, key: str, hot_keys: DataFrame) -> DataFrame:
+    """Each lookup row once for every ``_salt`` of its key."""
+    return (
         lookup.where(present(key))
         .join(F.broadcast(hot_keys), key, "left")
-        .withColumn("_salt", F.explode(F.sequence(F.lit(0), pieces - 1)))
+        .withColumn("_salt", F.explode(F.sequence(F.lit(0), F.nvl("_pieces", F.lit(1)) - 1)))
+        .drop("_pieces")
     )
-    joined = join(salted.drop("_pieces"), copied.drop("_pieces"), key, "_salt")
-    return _own_columns_first(rows, joined.drop("_salt"))
 
 
 def _own_columns_first(rows: DataFrame, joined: DataFrame) -> DataFrame:
