language_model_scores: sum and rank the vocabulary once

Symptom: The stage that sums n-gram counts read 518 MB of shuffle, though the n-gram requests are only 342 MB.
Evidence: The word counts fed two steps through different shuffles, so Spark read the 175 MB of word requests and ranked the vocabulary twice.
Fix: Partition the word counts by block once, so that both steps read the same shuffle. Scores are unchanged.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 690 -> 467 s, shuffle 1.70 -> 1.70 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.21 GB, longest task 14 -> 8 s, peak JVM execution memory of a task 137 -> 137 MB; at 6 GB of input CPU 6122 -> 3912 s, shuffle 21.14 -> 21.14 GB, spill 0.00 -> 0.00 GB, read 12.08 -> 12.08 GB, longest task 28 -> 12 s, peak JVM execution memory of a task 170 -> 170 MB; with hot keys, at 0.6 GB of input CPU 524 -> 290 s, shuffle 0.52 -> 0.52 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 12 -> 5 s, peak JVM execution memory of a task 68 -> 68 MB.

@@ -99,6 +99,8 @@ def cross_entropy_difference(
 
     dealt = blocks.deal(texts, marks)
     word_counts = blocks.answers(dealt.applyInArrow(count_words, MESSAGES), rank_words)
+    # Both later steps read this one shuffle, so the vocabulary is summed and ranked only once.
+    word_counts = word_counts.repartition("block")
     requests = dealt.cogroup(word_counts.groupBy("block")).applyInArrow(count_ngrams, MESSAGES)
     ngram_counts = blocks.answers(requests).withColumn("of_words", F.lit(False))
     counts = word_counts.withColumn("of_words", F.lit(True)).union(ngram_counts)

@@ -15,7 +15,7 @@ from reelwise.llm.lm_scoring import cross_entropy_difference
 from reelwise.llm.ngram_keys import FIRST_NUMBER, ngram_keys
 from reelwise.llm.words import Tokens
 from tests.llm.corpus import DOCS, plain_words, prose
-from tests.support import assert_same_rows, tuples
+from tests.support import assert_same_rows, physical_plan, tuples
 
 
 def brute_force(docs, targets, order):
@@ -137,3 +137,10 @@ def test_a_block_is_counted_and_scored_with_one_indirect_sort_of_its_tokens(monk
     scores = lm_scoring._score_texts(found, lm_scoring._block_counts(found)[1], 2, 100.0, 2)
     assert sum(sorted_sizes) < 1.1 * found.lengths.sum()
     assert_same_rows(scores, list(brute_force(docs, set(), 2)))
+
+
+def test_words_and_ngrams_are_each_summed_once(frame):
+    docs = [(1, "a b a"), (1, "a b a"), (2, None), (None, "b c")]
+    result = cross_entropy_difference(frame(docs, DOCS), frame([(1,)], "doc_id long"))
+    assert_same_rows(result.collect(), list(brute_force(docs, {1}, 2)))
+    assert physical_plan(result).partition("== Initial Plan ==")[0].count("reply_with_sums") == 2
